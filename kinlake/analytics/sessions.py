@@ -4,25 +4,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinlake.functions.numbers import floor_div, money, sum_or_zero
-from kinlake.functions.times import DAY, HOUR, MINUTE, date_of_micros, shifted
+from kinlake.functions.times import DAY, HOUR, MINUTE, shifted, utc_date
 from kinlake.operators.rows import require_columns, union_all
 from kinlake.operators.timeline import running, split_intervals, steps
 
+BOUNDS = ("session_start", "session_end")
+
 
 def daily_time_online(sessions: DataFrame) -> DataFrame:
     """Microseconds per user and UTC date in which at least one of the user's sessions was open.
 
     Sessions are cut at full hours, so each user and hour is an independent piece of work. Within it, a
-    session adds only what reaches beyond all that started before.
+    session adds only what reaches beyond all that started before. A day that a session covers wholly is
+    left in one piece, since it settles that day's result by itself.
     """
-    start, end = F.col("piece_start"), F.col("piece_end")
+    start, end = (F.unix_micros(bound) for bound in BOUNDS)
+    days = split_intervals(sessions, *BOUNDS, DAY)
+    pieces = split_intervals(days, *BOUNDS, F.when(end - start == DAY, DAY).otherwise(HOUR))
     user_hour = Window.partitionBy("user_id", floor_div(start, HOUR)).orderBy(start)
     covered_until = F.max(end).over(user_hour.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        split_intervals(sessions, "session_start", "session_end", HOUR)
-        .withColumn("added", F.greatest(end - F.greatest(start, covered_until), F.lit(0)))
-        .groupBy("user_id", date_of_micros(start).alias("date"))
-        .agg(F.sum("added").alias("time_online"))
+        pieces.withColumn("added", F.greatest(end - F.greatest(start, covered_until), F.lit(0)))
+        .groupBy("user_id", utc_date("session_start").alias("date"))
+        .agg(F.least(F.sum("added"), F.lit(DAY)).alias("time_online"))
     )
 
 
@@ -32,10 +36,8 @@ def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
     Sessions are cut at midnight, so every date starts from zero. Openings and closings at the same
     instant cancel out before the running count, which is spread over the minutes of the day.
     """
-    pieces = split_intervals(sessions, "session_start", "session_end", DAY)
-    changes = pieces.select(
-        date_of_micros(F.col("piece_start")).alias("date"),
-        steps(up=F.timestamp_micros("piece_start"), down=F.timestamp_micros("piece_end")),
+    changes = split_intervals(sessions, *BOUNDS, DAY).select(
+        utc_date("session_start").alias("date"), steps(up=F.col("session_start"), down=F.col("session_end"))
     )
     net_changes = changes.groupBy("date", "at").agg(F.sum("step").alias("step"))
     levels = running(net_changes, ["date"], "at", {"open": (F.sum, F.col("step"))}, slice_width=MINUTE)

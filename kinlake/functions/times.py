@@ -1,6 +1,8 @@
 """Instants, UTC dates and durations. Nothing here depends on the session time zone or the wall clock."""
 
 from datetime import UTC, date, datetime, time, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ DATE_TEXT = r"(?!0000)\d{4}-\d{2}-\d{2}"
 ZONE_TEXT = r"(?:Z|[+-]\d{2}:\d{2})"
 TIME_TEXT = DATE_TEXT + r"(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?" + ZONE_TEXT + "?)?"
 DATE_LENGTH = len("YYYY-MM-DD")
+MAX_DAY_PREFIXES = 7
 
 
 def start_of(day: date) -> datetime:
@@ -69,12 +72,7 @@ def leading_date(text: Column) -> Column:
 
 def utc_date(instant: Column | str) -> Column:
     """The UTC calendar date of an instant."""
-    return date_of_micros(F.unix_micros(instant))
-
-
-def date_of_micros(micros: Column) -> Column:
-    """The UTC calendar date of a number of microseconds since the epoch."""
-    return F.date_from_unix_date(floor_div(micros, DAY).cast("int"))
+    return F.date_from_unix_date(floor_div(F.unix_micros(instant), DAY).cast("int"))
 
 
 def following_midnight(day: Column | str) -> Column:
@@ -87,6 +85,16 @@ def within_days(instant: Column, first: date, last: date) -> Column:
     return (instant >= start_of(first)) & (instant < end_of(last))
 
 
+def starts_within_days(text: Column, first: date, last: date) -> Column:
+    """True for text that starts with one of the given dates.
+
+    A source can narrow its scan by the prefixes, which unlike a range mean the same in every collation.
+    """
+    days = days_from(first, last)
+    prefixes = sorted({day.isoformat() if len(days) <= MAX_DAY_PREFIXES else f"{day:%Y-%m}" for day in days})
+    return reduce(or_, map(text.startswith, prefixes)) & leading_date(text).between(first, last)
+
+
 def elapsed(start: Column | str, end: Column | str) -> Column:
     """Microseconds from one instant to another; negative if ``end`` comes first."""
     return F.unix_micros(end) - F.unix_micros(start)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinlake.graph.components import chain_labels, contract, name_groups
+from kinlake.graph.components import chain_labels, merge_ends, name_groups
 from kinlake.graph.edges import both_ways, degrees
 from kinlake.operators.joins import skew_join
 from kinlake.operators.rows import union_all
@@ -27,7 +27,7 @@ def communities(edges: DataFrame, sweeps: int = 4, min_gain: float = 0.01, max_l
             labels = checkpoint(_move_nodes(edges, labels, total_degree, upward=sweep % 2 == 0))
         levels.append(labels)
         nodes = materialize(labels.groupBy(F.col("label").alias("id")).agg(F.sum("degree").alias("degree")))
-        edges = materialize(contract(edges, labels).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        edges = materialize(merge_ends(edges, labels).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
         if _gain_left(edges, nodes, total_degree) < min_gain:
             break
     return name_groups(chain_labels(levels), "community")

@@ -25,11 +25,11 @@ def component_labels(edges: DataFrame) -> DataFrame:
         choices = edges.select(F.explode(F.array("src", "dst")).alias("id"), lower_end.alias("label"))
         merge = checkpoint(choices.groupBy("id").agg(F.min_by("label", F.xxhash64("label", step)).alias("label")))
         merges.append(merge)
-        edges = materialize(contract(edges, merge).distinct())
+        edges = materialize(merge_ends(edges, merge).distinct())
     return chain_labels(merges)
 
 
-def contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def merge_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace both ends of each edge by their ``label``, and drop the edges that end up inside one."""
     for end in ("src", "dst"):
         labelled = skew_join(edges, labels.select(F.col("id").alias(end), "label"), end)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ def require_columns(rows: DataFrame, *names: str) -> DataFrame:
     """Drop the rows in which any of the named columns is null or empty text."""
     types = dict(rows.dtypes)
     filled = [F.col(name) != "" if types[name] == "string" else F.col(name).isNotNull() for name in names]
-    return rows.where(reduce(lambda left, right: left & right, filled))
+    return rows.where(reduce(and_, filled))
 
 
 def empty_text_to_null(rows: DataFrame) -> DataFrame:

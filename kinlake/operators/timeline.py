@@ -100,18 +100,18 @@ def steps(up: Column, down: Column) -> Column:
     return F.inline(F.array(*pairs))
 
 
-def split_intervals(rows: DataFrame, start: str, end: str, width: int) -> DataFrame:
-    """Cut each interval ``[start, end)`` at every multiple of ``width`` microseconds.
+def split_intervals(rows: DataFrame, start: str, end: str, width: Column | int) -> DataFrame:
+    """Cut each interval ``[start, end)`` at every multiple of ``width`` microseconds, one row per piece.
 
-    Gives one row per piece, with ``piece_start`` and ``piece_end`` in microseconds since the epoch.
     Intervals that do not end after they start have no pieces.
     """
     first, last = F.unix_micros(start), F.unix_micros(end)
     slices = F.sequence(floor_div(first, width), floor_div(last - 1, width))
     border = F.col("_slice") * width
+    bounds = {start: F.greatest(first, border), end: F.least(last, border + width)}
     return (
         rows.where(last > first)
         .withColumn("_slice", F.explode(slices))
-        .withColumns({"piece_start": F.greatest(first, border), "piece_end": F.least(last, border + width)})
+        .withColumns({name: F.timestamp_micros(micros) for name, micros in bounds.items()})
         .drop("_slice")
     )

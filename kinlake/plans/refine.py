@@ -4,12 +4,14 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinlake import schemas
 from kinlake.functions.times import following_midnight
 from kinlake.gold.activity import user_activity_per_day
 from kinlake.gold.impact import notif_impact_per_day
+from kinlake.operators.rows import table_counts
 from kinlake.runtime import run_together
 from kinlake.schemas import Table
 from kinlake.silver.cleaning import clean
@@ -83,3 +85,10 @@ def load_warehouse(lake: Lake, warehouse: Warehouse, day: date) -> None:
     run_together(lake.spark, [partial(warehouse.replace, table, rows) for table, rows in gold.items()])
     backups = [partial(lake.write, Layer.BACKUP, table, warehouse.read(table), day) for table in gold]
     run_together(lake.spark, backups)
+
+
+def restore_warehouse(lake: Lake, warehouse: Warehouse, day: date) -> DataFrame:
+    """Replace both warehouse tables with a run date's backup, and return their row counts."""
+    backups = {table: lake.read(Layer.BACKUP, table, day) for table in schemas.GOLD_TO_WAREHOUSE.values()}
+    run_together(lake.spark, [partial(warehouse.replace, table, rows) for table, rows in backups.items()])
+    return table_counts({table.name: warehouse.read(table) for table in backups})

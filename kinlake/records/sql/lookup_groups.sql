@@ -1,2 +1,4 @@
 -- uses: groups_with_members, id_requests
-SELECT * FROM groups_with_members WHERE id IN (SELECT id FROM id_requests WHERE method = 'GET' AND collection = 'groups')
+SELECT *
+FROM groups_with_members
+WHERE id IN (SELECT id FROM id_requests WHERE method = 'GET' AND collection = 'groups')

@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinlake.functions.times import leading_date, utc_date, within_days
+from kinlake.functions.times import leading_date, starts_within_days, utc_date, within_days
 from kinlake.graph.edges import node_ids
 from kinlake.operators.rows import conform
 from kinlake.schemas import GRAPH_NODES, RELATIONSHIPS, Table
@@ -38,12 +38,11 @@ class Store(ABC):
         """The rows dated ``first`` to ``last``, with that date in the column ``ds``.
 
         A timestamp belongs to its UTC date, and a time kept as text to the date it starts with. Either
-        way the filter is a range on the bare column, which the store applies itself.
+        way the filter is on the bare column, so the store applies it itself.
         """
         rows, time = self.scan(table, (first, last)), F.col(table.time_column)
         if dict(rows.dtypes)[table.time_column] == "string":
-            day = leading_date(time)
-            wanted = (time >= str(first)) & (time < str(last + timedelta(days=1))) & day.isNotNull()
+            day, wanted = leading_date(time), starts_within_days(time, first, last)
         else:
             day, wanted = utc_date(time), within_days(time, first, last)
         dated = rows.where(wanted).withColumn(RUN_DATE_COLUMN, day)

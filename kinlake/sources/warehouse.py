@@ -74,6 +74,16 @@ class Warehouse:
             self._register(table)
         return stored
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run a statement in which the stored tables go by their plain names."""
+        self.attach()
+        previous = self.spark.catalog.currentDatabase()
+        self.spark.catalog.setCurrentDatabase(f"`{self.database}`")
+        try:
+            return self.spark.sql(statement)
+        finally:
+            self.spark.catalog.setCurrentDatabase(previous)
+
     def _name(self, table: Table) -> str:
         return f"`{self.database}`.`{table.name}`"
 
