@@ -5,13 +5,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinlake.functions.numbers import is_finite, sum_or_zero
+from kinlake.functions.numbers import is_finite
 from kinlake.functions.times import DAY, HOUR
 from kinlake.gold.impact import CLICKED, NOTIFICATION_KEY
 from kinlake.operators.joins import skew_join
 from kinlake.operators.ranking import first_per_key, last_per_key
-from kinlake.operators.rows import require_columns
+from kinlake.operators.rows import require_columns, union_all
 from kinlake.operators.timeline import asof_join, running
+from kinlake.runtime import checkpoint
 
 SEND_COLUMNS = (*NOTIFICATION_KEY, "content", "notification_time")
 
@@ -27,11 +28,7 @@ def notification_funnel(
 
     Takes the raw tables, since a send counts in any state. One visit or purchase may serve several sends.
     """
-    sends = (
-        require_columns(notifications, *SEND_COLUMNS)
-        .groupBy("user_id", "content", "notification_time")
-        .agg(F.count_distinct("notification_id").alias("sends"))
-    )
+    sends = require_columns(notifications, *SEND_COLUMNS).select(*SEND_COLUMNS).distinct().drop("notification_id")
     starts = require_columns(events, "user_id", "session_id", "event_time").where(F.col("event_type") == "START")
     sales = require_columns(purchases, "user_id", "purchase_id", "purchase_time").where(
         is_finite(F.col("amount")) & (F.col("amount") > 0)
@@ -41,17 +38,16 @@ def notification_funnel(
         instants = outcomes.select("user_id", time).distinct()
         return asof_join(rows, instants, ["user_id"], since, time, ahead=True, tolerance=within)
 
-    visits = followed_by(sends, "notification_time", starts, "event_time", visit_within)
-    visits = visits.withColumn("since", F.coalesce("event_time", "notification_time"))
-    visited = F.col("event_time").isNotNull()
-    converted = visited & F.col("purchase_time").isNotNull()
+    visits = checkpoint(followed_by(sends, "notification_time", starts, "event_time", visit_within))
+    visited = F.isnotnull("event_time")
+    outcomes = followed_by(visits.where(visited), "event_time", sales, "purchase_time", purchase_within)
     return (
-        followed_by(visits, "since", sales, "purchase_time", purchase_within)
+        union_all([outcomes, visits.where(~visited)])
         .groupBy("content")
         .agg(
-            F.sum("sends").alias("sends"),
-            sum_or_zero(F.when(visited, F.col("sends"))).alias("visited"),
-            sum_or_zero(F.when(converted, F.col("sends"))).alias("converted"),
+            F.count("*").alias("sends"),
+            F.count("event_time").alias("visited"),
+            F.count("purchase_time").alias("converted"),
         )
     )
 

@@ -54,7 +54,7 @@ def top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_since(spark: SparkSession, data_dir: str, first: date = defaults.PERIOD_START) -> DataFrame:
     """All daily user activity from a date on, most messages first."""
-    return reports.activity_since(Views(spark, data_dir).activity(), first)
+    return reports.activity_since(Views(spark, data_dir).activity(since=first), first)
 
 
 def preview_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:

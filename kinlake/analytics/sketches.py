@@ -14,8 +14,8 @@ from kinlake.schemas import MESSAGES, NOTIFICATIONS, PURCHASES, SESSION_EVENTS,
 HLL_REGISTER_BITS = 14
 DAILY_USER_SKETCHES = Table("daily_user_sketches", {"date": "date", "events": "bigint", "users": "binary"})
 
-# A percentile's rank is off by at most the number of sessions divided by this accuracy.
-PERCENTILE_ACCURACY = 2000
+# A KLL sketch of this size holds about 100 KiB of real durations and misses a rank by less than 0.1%.
+KLL_SIZE = 4096
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # The column by which the event store distributes each table.
@@ -54,10 +54,13 @@ def approx_active_users(sketches: DataFrame, days: int = 30) -> DataFrame:
 
 def approx_session_percentiles(sessions: DataFrame) -> DataFrame:
     """Per start date, the sessions of non-negative length and their median, 90th and 99th percentile."""
-    percentiles = F.percentile_approx("duration", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
-    named = [percentiles[index].alias(name) for index, name in enumerate(PERCENTILES)]
-    per_day = sessions.where(F.col("duration") >= 0).groupBy("session_date")
-    return per_day.agg(F.count("*").alias("sessions"), *named)
+    per_day = (
+        sessions.where(F.col("duration") >= 0)
+        .groupBy("session_date")
+        .agg(F.count("*").alias("sessions"), F.kll_sketch_agg_bigint("duration", KLL_SIZE).alias("sketch"))
+    )
+    percentiles = {name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)) for name, q in PERCENTILES.items()}
+    return per_day.withColumns(percentiles).drop("sketch")
 
 
 def hot_keys(rows: DataFrame, key: str, share: float = 0.005) -> DataFrame:

@@ -10,21 +10,19 @@ EVENT_STORE_NAMESPACE = UUID("f47ac10b-58cc-4372-a567-0e02b2c3d479")
 
 UUID_TEXT = r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"
 
+# The 13th hex digit of a UUID is its version, 5. The 17th keeps only its two low bits, below the variant
+# bits 10: the pattern looks it up in these pairs of old and new digit, which are appended to the digest.
+VARIANT_DIGITS = "".join(f" {digit:x}{8 + digit % 4:x}" for digit in range(16))
+DIGEST_PARTS = r"^(.{8})(.{4}).(.{3})(.)(.{3})(.{12}).*? \4(.).*"
+UUID_LAYOUT = "$1-$2-5$3-$7$5-$6"
+
 
 def uuid5_key(prefix: str, number: Column | str, namespace: UUID = EVENT_STORE_NAMESPACE) -> Column:
-    """The lower-case version 5 UUID (RFC 4122) of ``"<prefix>-<number>"``; null for a null number."""
+    """The lower-case version 5 UUID (RFC 4122) of ``"<prefix>-<number>"``; null for a null number.
+
+    One replacement lays out the digest. Cutting it with several substrings would compute it anew for each
+    of them wherever Spark copies the key into a filter.
+    """
     digits = (F.col(number) if isinstance(number, str) else number).cast("string")
     digest = F.sha1(F.concat(F.lit(namespace.bytes + f"{prefix}-".encode()), digits.cast("binary")))
-    variant = F.translate(digest.substr(17, 1), "0123456789abcdef", "89ab" * 4)
-    return F.concat(
-        digest.substr(1, 8),
-        F.lit("-"),
-        digest.substr(9, 4),
-        F.lit("-5"),
-        digest.substr(14, 3),
-        F.lit("-"),
-        variant,
-        digest.substr(18, 3),
-        F.lit("-"),
-        digest.substr(21, 12),
-    )
+    return F.regexp_replace(F.concat(digest, F.lit(VARIANT_DIGITS)), DIGEST_PARTS, UUID_LAYOUT)

@@ -1,6 +1,9 @@
-"""Strictly typed access to JSON. Each decoder gives null unless the value has exactly the wanted type."""
+"""Strictly typed access to JSON. Each decoder gives null unless the value has exactly the wanted type.
 
-from collections.abc import Iterable
+Read as text, the number ``1`` and the string ``"1"`` look alike, and Spark's variant type rejects objects
+that repeat a field. So every string is tagged with a leading mark before parsing: a field's value is then
+either a marked, decoded string or the JSON text of something else.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,66 +13,47 @@ from kinlake.functions.text import matches_whole
 from kinlake.functions.times import parse_timestamp_lenient
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-MALFORMED = "_malformed"
+STRING_MARK = "'"
 
-# Dot-separated words, an at sign, and a domain that ends in two or more letters. The possessive
-# repeats accept the same addresses as plain ones but need no stack, however long the text.
+# The possessive repeats in these patterns match what plain ones would, but need no stack for long text.
+STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 EMAIL_TEXT = r"[A-Za-z0-9_%+'-]++(?:\.[A-Za-z0-9_%+'-]++)*+@(?:[A-Za-z0-9-]++\.)++[A-Za-z]{2,}"
 
 
-def json_object(text: Column, names: Iterable[str]) -> Column:
-    """A struct of the named fields as variants, or null unless the text is one well-formed JSON object.
+def json_object(text: Column) -> Column:
+    """The fields of the text, for :func:`json_field`, or null unless it is one well-formed JSON object."""
+    return F.when(_is_one_value(text), _fields(F.regexp_replace(text, STRING_LITERAL, f'"{STRING_MARK}$1')))
 
-    Names are case-sensitive and of a repeated field the last counts.
-    """
-    schema = ", ".join(f"`{name}` variant" for name in names) + f", {MALFORMED} string"
-    options = {**STRICT_JSON, "columnNameOfCorruptRecord": MALFORMED}
-    parsed = F.array(F.from_json(text, schema, options))
-    well_formed = F.get(F.filter(parsed, lambda fields: fields[MALFORMED].isNull()), 0)
-    return F.when(_is_one_value(text), well_formed)
 
-
-def _is_one_value(text: Column) -> Column:
-    """Spark's parser ignores whatever follows the first value; inside an array, that has to parse too."""
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return (alone == 1) & (followed == 2)
-
-
-def _typed(value: Column, kind: str) -> Column:
-    return F.when(F.schema_of_variant(value) == kind.upper(), F.try_variant_get(value, "$", kind))
-
-
-def is_absent(value: Column) -> Column:
-    """True for a missing field and for JSON null."""
-    return value.isNull() | F.is_variant_null(value)
+def json_field(fields: Column, name: str) -> Column:
+    """The value of a field, for a decoder; null if it is missing or null. Of a repeated field the last counts."""
+    position = F.array_position(F.reverse(F.map_keys(fields)), STRING_MARK + name)
+    return F.get(F.map_values(fields), (F.size(fields) - position).cast("int"))
 
 
 def json_string(value: Column) -> Column:
     """Any JSON string. Numbers are not strings."""
-    return _typed(value, "string")
+    return F.when(value.startswith(STRING_MARK), F.substr(value, F.lit(len(STRING_MARK) + 1)))
 
 
 def json_integer(value: Column) -> Column:
     """A number written as a 64-bit integer, so neither ``"1"`` nor ``1.0``."""
-    return _typed(value, "bigint")
+    return F.when(matches_whole(value, "-?[0-9]+"), value.try_cast("bigint"))
 
 
 def json_boolean(value: Column) -> Column:
     """JSON ``true`` or ``false``."""
-    return _typed(value, "boolean")
+    return F.when(value.isin("true", "false"), value == "true")
 
 
 def json_uuid(value: Column) -> Column:
     """A string of 8-4-4-4-12 hex digits, returned in lower case."""
-    text = json_string(value)
-    return F.when(matches_whole(text, UUID_TEXT), F.lower(text))
+    return F.when(matches_whole(value, STRING_MARK + UUID_TEXT), F.lower(json_string(value)))
 
 
 def json_email(value: Column) -> Column:
     """A string that is an email address as written, without trimming."""
-    text = json_string(value)
-    return F.when(matches_whole(text, EMAIL_TEXT), text)
+    return F.when(matches_whole(value, STRING_MARK + EMAIL_TEXT), json_string(value))
 
 
 def json_timestamp(value: Column) -> Column:
@@ -79,6 +63,20 @@ def json_timestamp(value: Column) -> Column:
 
 def json_ids(value: Column) -> Column:
     """The distinct integers N among an array's entries of the form ``{"id": N}``; others are skipped."""
-    entries = F.try_variant_get(value, "$", "array<variant>")
-    ids = F.transform(entries, lambda entry: json_integer(F.try_variant_get(entry, "$.id", "variant")))
+    entries = F.when(value.startswith("["), F.from_json(value, "array<string>", STRICT_JSON))
+    ids = F.transform(F.transform(entries, _fields), lambda entry: json_integer(json_field(entry, "id")))
     return F.array_distinct(F.array_compact(ids))
+
+
+def _fields(marked: Column) -> Column:
+    return F.from_json(marked, "map<string,string>", STRICT_JSON)
+
+
+def _is_one_value(text: Column) -> Column:
+    """Spark's parser ignores whatever follows the first value; inside an array, that has to parse too."""
+
+    def elements(closing: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), text, F.lit(closing)))
+
+    # Text with a bracket of its own could close the array early, and would then not grow with the addition.
+    return (elements(",0]") == 2) & (~text.contains("]") | (elements("]") == 1))

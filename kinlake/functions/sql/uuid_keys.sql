@@ -4,6 +4,7 @@ WITH ids AS (
     UNION SELECT 'user', user_id FROM notification_states
     UNION SELECT 'user', users_id FROM groups_users_user
     UNION SELECT 'user', TRY_CAST(path[8:] AS BIGINT) FROM api_requests WHERE path LIKE '/users/%'
+    UNION SELECT 'user', unnest([from_user_id, to_user_id]) FROM relationships
     UNION SELECT 'group', id FROM app_groups
     UNION SELECT 'notification', notification_id FROM notification_states
 ),

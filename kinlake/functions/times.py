@@ -17,9 +17,9 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 DATE_TEXT = r"(?!0000)\d{4}-\d{2}-\d{2}"
-ZONE_TEXT = r"(?:Z|[+-]\d{2}:\d{2})"
-TIME_TEXT = DATE_TEXT + r"(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?" + ZONE_TEXT + "?)?"
+TIME_TEXT = DATE_TEXT + r"(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?(?:Z|[+-]\d{2}:\d{2})?)?"
 DATE_LENGTH = len("YYYY-MM-DD")
+FULL_TIME_LENGTH = len("YYYY-MM-DDThh:mm:ss.ffffffZ")
 MAX_DAY_PREFIXES = 7
 
 
@@ -45,18 +45,17 @@ def parse_timestamp_lenient(text: Column) -> Column:
 
     The format is checked first because a plain cast would accept ``2024`` and give ``12:30`` today's date.
     """
-    missing_part = (
-        F.when(F.length(text) == DATE_LENGTH, "T00:00:00Z")
-        .when(text.rlike(ZONE_TEXT + r"\z"), "")
-        .otherwise("Z")
-    )
+    has_zone = text.endswith("Z") | F.substring(text, -len("+hh:mm"), 1).isin("+", "-")
+    missing_part = F.when(F.octet_length(text) == DATE_LENGTH, "T00:00:00Z").when(has_zone, "").otherwise("Z")
     return F.when(matches_whole(text, TIME_TEXT), F.concat(text, missing_part).try_cast("timestamp"))
 
 
 def parse_timestamp_strict(text: Column) -> Column:
     """Like :func:`parse_timestamp_lenient`, but unreadable text fails the job. Null stays null."""
-    failure = F.raise_error(F.concat(F.lit("Unreadable time: "), text))
-    return F.when(text.isNotNull(), F.coalesce(parse_timestamp_lenient(text), failure))
+    # Full-length UTC text, as the lake writes it, leaves a cast nothing to guess and can skip the pattern.
+    is_full = (F.octet_length(text) == FULL_TIME_LENGTH) & text.endswith("Z") & (F.instr(text, "T") > DATE_LENGTH)
+    parsed = F.when(is_full, text.try_cast("timestamp")).otherwise(parse_timestamp_lenient(text))
+    return F.when(text.isNotNull(), F.coalesce(parsed, F.raise_error(F.concat(F.lit("Unreadable time: "), text))))
 
 
 def format_timestamp(instant: Column) -> Column:

@@ -1,15 +1,14 @@
 """Whether notifications succeeded, and how much session time followed them on the same day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinlake.functions.ids import uuid5_key
-from kinlake.functions.numbers import sum_or_zero
-from kinlake.functions.times import utc_date
+from kinlake.functions.numbers import floor_div, sum_or_zero
+from kinlake.functions.times import HOUR, utc_date
 from kinlake.gold.sessions import reconstruct_sessions
 from kinlake.operators.joins import skew_join
 from kinlake.operators.rows import require_columns, union_all
-from kinlake.operators.timeline import running
 
 CLICKED = "CLICKED"
 NOTIFICATION_KEY = ("user_id", "notification_id")
@@ -43,19 +42,32 @@ def attach_read_state(notifications: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def sessions_after(notifications: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Add ``time_after``: the total duration of the user's sessions from the notification to midnight.
+    """Per impact key, the summed duration of the sessions that follow each of its notifications.
 
-    A session counts in full if it starts at or after the notification on the same UTC date. Both tables
-    share one timeline with a running sum, so the work is their sum and not their product.
+    A session counts in full if it is the user's and starts at or after the notification on the same UTC
+    date. Joining the two would give a busy account notifications times sessions. Instead both go on one
+    timeline, and two running sums read it backwards: one over the rows within each of a user's hours, and
+    one over the totals of a day's hours.
     """
+    sends = notifications.groupBy(*IMPACT_KEY, F.col("notification_time").alias("at")).agg(F.count("*").alias("sent"))
     starts = sessions.select(
         "user_id", F.col("session_date").alias("notif_date"), F.col("session_start").alias("at"), "duration"
     )
-    timeline = union_all([notifications.withColumn("at", F.col("notification_time")), starts])
-    totals = {"time_after": (F.sum, F.col("duration"))}
-    summed = running(timeline, ["user_id", "notif_date"], "at", totals, ahead=True)
-    return summed.where(F.col("duration").isNull()).select(
-        *notifications.columns, F.coalesce("time_after", F.lit(0)).alias("time_after")
+    rest_of_hour = Window.partitionBy("user_id", "hour").orderBy(F.desc("at"))
+    hours = (
+        union_all([sends, starts])
+        .withColumn("hour", floor_div(F.unix_micros("at"), HOUR))
+        .withColumn("earned", F.col("sent") * F.sum("duration").over(rest_of_hour))
+        .groupBy(*IMPACT_KEY, "hour")
+        .agg(*(F.sum(name).alias(name) for name in ("sent", "earned", "duration")))
+    )
+    user_day = Window.partitionBy("user_id", "notif_date").orderBy(F.desc("hour"))
+    later_hours = user_day.rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        hours.withColumn("earned_later", F.col("sent") * F.sum("duration").over(later_hours))
+        .where(F.isnotnull("sent"))
+        .groupBy(*IMPACT_KEY)
+        .agg((sum_or_zero("earned") + sum_or_zero("earned_later")).alias("time_spend_after_success"))
     )
 
 
@@ -67,12 +79,8 @@ def notif_impact_per_day(
     ``time_spend_after_success`` adds up, in microseconds, the session time after each notification, so a
     text sent twice counts a later session twice. With ``only_successful``, failures stay but earn nothing.
     """
-    sends = attach_read_state(notifications, marks).groupBy(*IMPACT_KEY, "notification_time").count()
-    earned = F.col("time_after") * F.col("count")
-    if only_successful:
-        earned = F.when(F.col("is_success"), earned)
-    return (
-        sessions_after(sends, reconstruct_sessions(events))
-        .groupBy(*IMPACT_KEY)
-        .agg(sum_or_zero(earned).alias("time_spend_after_success"))
-    )
+    impact = sessions_after(attach_read_state(notifications, marks), reconstruct_sessions(events))
+    if not only_successful:
+        return impact
+    earned = F.when(F.col("is_success"), F.col("time_spend_after_success")).otherwise(0)
+    return impact.withColumn("time_spend_after_success", earned)

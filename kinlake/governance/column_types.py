@@ -17,6 +17,9 @@ DECIMAL_TEXT = INTEGER_TEXT + r"\.[0-9]+"
 LONG_INTEGER_TEXT = r"-?[0-9]{19}"
 SPECIAL_DOUBLE_TEXT = r"-?[0-9]\.[0-9]+E-?[0-9]+|-?Infinity|NaN"
 
+# Most cells are words or UUIDs. This one quick test settles them, sparing them all the others.
+NUMBER_OR_TIME_LIKE = r"[-+0-9.: ETZ]++|-?Infinity|NaN"
+
 REPORTED_KINDS = ("missing", "integers", "decimals", "times", "texts")
 CELL_KINDS = (*REPORTED_KINDS, "long_integers", "special_doubles")
 
@@ -60,9 +63,10 @@ def _cell_kinds(rows: DataFrame) -> DataFrame:
 def _kind(cell: Column) -> Column:
     return (
         F.when(cell.isNull() | (cell == ""), "missing")
+        .when(~matches_whole(cell, NUMBER_OR_TIME_LIKE), "texts")
+        .when(parse_timestamp_lenient(cell).isNotNull(), "times")
         .when(matches_whole(cell, INTEGER_TEXT), "integers")
         .when(matches_whole(cell, DECIMAL_TEXT), "decimals")
-        .when(parse_timestamp_lenient(cell).isNotNull(), "times")
         .when(matches_whole(cell, LONG_INTEGER_TEXT) & cell.try_cast("bigint").isNotNull(), "long_integers")
         .when(matches_whole(cell, SPECIAL_DOUBLE_TEXT), "special_doubles")
         .otherwise("texts")

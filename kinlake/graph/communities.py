@@ -1,11 +1,14 @@
 """Communities by the Louvain method (Blondel and others, 2008), with all nodes moving at once."""
 
+from __future__ import annotations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinlake.functions.numbers import sum_or_zero
 from kinlake.graph.components import chain_labels, merge_ends, name_groups
-from kinlake.graph.edges import both_ways, degrees
-from kinlake.operators.joins import skew_join
+from kinlake.graph.edges import both_ways, degrees, ordered_ends, with_degrees
+from kinlake.operators.joins import broadcast_if_few, skew_join
 from kinlake.operators.rows import union_all
 from kinlake.runtime import checkpoint, materialize
 
@@ -17,47 +20,61 @@ def communities(edges: DataFrame, sweeps: int = 4, min_gain: float = 0.01, max_l
     become the nodes of the next, smaller level. It ends when no merging can add ``min_gain`` to the
     modularity. Ties are broken by hashes of the ids, so the same edges give the same communities.
     """
-    edges = materialize(edges.withColumn("weight", F.lit(1).cast("bigint")))
-    nodes = materialize(degrees(edges))
-    total_degree = 2.0 * max(edges.count(), 1)
-    levels = []
-    for _ in range(max_levels):
-        labels = nodes.withColumn("label", F.col("id"))
+    edges = materialize(ordered_ends(edges).withColumn("weight", F.lit(1).cast("bigint")))
+    level = _Level(degrees(edges), edges, total_degree=2.0 * max(edges.count(), 1))
+    divisions = []
+    while not divisions or (len(divisions) < max_levels and level.gain_left() >= min_gain):
+        labels = level.nodes.withColumn("label", F.col("id"))
         for sweep in range(sweeps):
-            labels = checkpoint(_move_nodes(edges, labels, total_degree, upward=sweep % 2 == 0))
-        levels.append(labels)
-        nodes = materialize(labels.groupBy(F.col("label").alias("id")).agg(F.sum("degree").alias("degree")))
-        edges = materialize(merge_ends(edges, labels).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-        if _gain_left(edges, nodes, total_degree) < min_gain:
-            break
-    return name_groups(chain_labels(levels), "community")
+            labels = checkpoint(level.move_nodes(labels, upward=sweep % 2 == 0))
+        divisions.append(labels)
+        level = level.coarsened(labels)
+    return name_groups(chain_labels(divisions), "community")
 
 
-def _move_nodes(edges: DataFrame, labels: DataFrame, total_degree: float, upward: bool) -> DataFrame:
-    """Move each node to the neighbouring community that raises the modularity most.
+class _Level:
+    """A weighted graph whose nodes stand for groups of users; a node's ``degree`` is that of all its users."""
 
-    Two neighbours that moved at once would only swap places, so a sweep allows moves in one direction of
-    the communities' hash order, and the next sweep in the other.
-    """
-    neighbours = skew_join(both_ways(edges), labels.select(F.col("id").alias("dst"), "label"), "dst")
-    ties = neighbours.select(F.col("src").alias("id"), "label", "weight")
-    options = union_all([ties, labels.select("id", "label", F.lit(0).alias("weight"))])
-    options = options.groupBy("id", "label").agg(F.sum("weight").alias("weight"))
-    options = skew_join(options, labels.groupBy("label").agg(F.sum("degree").alias("volume")), "label")
-    options = skew_join(options, labels.withColumnRenamed("label", "current"), "id")
-
-    stays = F.col("label") == F.col("current")
-    others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") / total_degree * others
-    best = F.max(F.struct(gain, stays, F.xxhash64("label"), "label"))["label"]
-    allowed = (F.xxhash64(best) > F.xxhash64("current")) == upward
-    moved = options.groupBy("id", "degree", "current")
-    return moved.agg(F.when(allowed, best).otherwise(F.col("current")).alias("label")).drop("current")
-
-
-def _gain_left(edges: DataFrame, nodes: DataFrame, total_degree: float) -> float:
-    """An upper bound on the modularity that merging nodes can still add: the sum of all pairs' gains."""
-    for end in ("src", "dst"):
-        edges = skew_join(edges, nodes.toDF(end, f"{end}_degree"), end)
-    surplus = F.col("weight") - F.col("src_degree") / total_degree * F.col("dst_degree")
-    return 2 * (edges.where(surplus > 0).agg(F.sum(surplus)).first()[0] or 0) / total_degree
+    def __init__(self, nodes: DataFrame, edges: DataFrame, total_degree: float):
+        self.nodes = materialize(nodes)
+        self._node_count = self.nodes.count()
+        self._edges = materialize(with_degrees(edges, self.nodes))
+        self._total_degree = total_degree
+
+    def move_nodes(self, labels: DataFrame, upward: bool) -> DataFrame:
+        """Move each node to the neighbouring community that raises the modularity most.
+
+        Two neighbours that moved at once would only swap places, so a sweep allows moves in one direction of
+        the communities' hash order, and the next sweep in the other.
+        """
+        own_degree = F.when(F.col("src") < F.col("dst"), F.col("src_degree")).otherwise(F.col("dst_degree"))
+        ties = self._look_up(both_ways(self._edges), labels.select(F.col("id").alias("dst"), "label"), "dst").select(
+            F.col("src").alias("id"), own_degree.alias("degree"), "label", "weight"
+        )
+        options = (
+            union_all([ties, labels.withColumn("current", F.col("label"))])
+            .groupBy("id", "degree", "label")
+            .agg(sum_or_zero("weight").alias("weight"), F.max("current").alias("current"))
+        )
+        volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
+
+        stays = F.isnotnull("current")
+        others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
+        gain = F.col("weight") - F.col("degree") / self._total_degree * others
+        best, current = F.max(F.struct(gain, stays, F.xxhash64("label"), "label"))["label"], F.max("current")
+        choice = F.when((F.xxhash64(best) > F.xxhash64(current)) == upward, best).otherwise(current)
+        return self._look_up(options, volumes, "label").groupBy("id", "degree").agg(choice.alias("label"))
+
+    def coarsened(self, labels: DataFrame) -> _Level:
+        """The graph in which each community is a node."""
+        nodes = labels.groupBy(F.col("label").alias("id")).agg(F.sum("degree").alias("degree"))
+        merged = merge_ends(self._edges, broadcast_if_few(labels, self._node_count))
+        return _Level(nodes, merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), self._total_degree)
+
+    def gain_left(self) -> float:
+        """An upper bound on the modularity that merging nodes can still add: the sum of all pairs' gains."""
+        surplus = F.col("weight") - F.col("src_degree") / self._total_degree * F.col("dst_degree")
+        return 2 * self._edges.where(surplus > 0).agg(sum_or_zero(surplus)).first()[0] / self._total_degree
+
+    def _look_up(self, rows: DataFrame, per_node: DataFrame, key: str) -> DataFrame:
+        return skew_join(rows, broadcast_if_few(per_node, self._node_count), key)

@@ -1,5 +1,7 @@
 """Shortest chains of friendship, by breadth-first search."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from kinlake.operators.joins import broadcast_if_few, skew_join
 from kinlake.operators.rows import union_all
 from kinlake.runtime import checkpoint
 
+DWINDLE_FACTOR = 16
+
 
 def best_connected(edges: DataFrame) -> DataFrame:
     """The ``id`` with the most edges, the smallest on a tie; no row if there are no edges."""
@@ -17,18 +21,29 @@ def best_connected(edges: DataFrame) -> DataFrame:
 def distances_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """For every node that undirected edges connect to a source: its ``hops`` and the node it is reached by.
 
-    ``via_user_id`` is the smallest neighbour that is one hop nearer. A neighbour of the frontier can only be
-    in the frontier, the level before it or the next level, so two levels tell what is new.
+    ``via_user_id`` is the smallest neighbour that is one hop nearer. Social graphs have a few huge levels and
+    a long thin tail, so once the frontier has dwindled, the edges into finished levels are cleared away.
     """
     arcs = checkpoint(both_ways(edges))
-    start = sources.select("id", F.lit(0).alias("hops"), F.lit(None).cast("bigint").alias("via"))
-    levels = [checkpoint(start)]
-    sizes = [levels[0].count()]
+    start = checkpoint(sources.select("id", F.lit(0).alias("hops"), F.lit(None).cast("bigint").alias("via")))
+    finished, levels, sizes = [], [start], [start.count()]
     while sizes[-1]:
-        frontier = broadcast_if_few(levels[-1].select(F.col("id").alias("src"), "hops"), sizes[-1])
-        seen = broadcast_if_few(union_all(levels[-2:]).select("id"), sum(sizes[-2:]))
-        reached = skew_join(arcs, frontier, "src").groupBy(F.col("dst").alias("id"))
-        reached = reached.agg((F.min("hops") + 1).alias("hops"), F.min("src").alias("via"))
-        levels.append(checkpoint(reached.join(seen, "id", "left_anti")))
+        if sizes[-1] * DWINDLE_FACTOR < sum(sizes):
+            finished.append(checkpoint(union_all(levels[:-1]).hint("rebalance")))
+            arcs = checkpoint(skew_join(arcs, finished[-1].select(F.col("id").alias("dst")), "dst", "left_anti"))
+            levels, sizes = levels[-1:], sizes[-1:]
+        levels.append(checkpoint(_next_level(arcs, levels[-2:], sizes[-2:])))
         sizes.append(levels[-1].count())
-    return union_all(levels).toDF("user_id", "hops", "via_user_id")
+    return union_all([*finished, *levels]).toDF("user_id", "hops", "via_user_id")
+
+
+def _next_level(arcs: DataFrame, last_two: Sequence[DataFrame], sizes: Sequence[int]) -> DataFrame:
+    """A neighbour of the frontier is new unless it is in the frontier or the level before it."""
+    frontier = broadcast_if_few(last_two[-1].select(F.col("id").alias("src"), "hops"), sizes[-1])
+    seen = broadcast_if_few(union_all(last_two).select("id"), sum(sizes))
+    return (
+        skew_join(arcs, frontier, "src")
+        .groupBy(F.col("dst").alias("id"))
+        .agg((F.min("hops") + 1).alias("hops"), F.min("src").alias("via"))
+        .join(seen, "id", "left_anti")
+    )

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinlake.operators.joins import skew_join
+
 # The kinds of edge that the app knows.
 FRIEND = "FRIEND"
 FOLLOW = "FOLLOW"
@@ -49,6 +51,13 @@ def degrees(edges: DataFrame) -> DataFrame:
     return ends.groupBy("id").agg(F.count("*").alias("degree"))
 
 
+def with_degrees(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add ``src_degree`` and ``dst_degree`` from a table of ``id`` and ``degree``."""
+    for end in ("src", "dst"):
+        edges = skew_join(edges, nodes.toDF(end, f"{end}_degree"), end)
+    return edges
+
+
 def _edges_of(relationships: DataFrame, kind: str) -> DataFrame:
     edges = relationships.where(F.col("relationship_type") == kind)
     renamed = edges.select(F.col("from_user_id").alias("src"), F.col("to_user_id").alias("dst"))

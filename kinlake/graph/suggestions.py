@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinlake.graph.edges import both_ways, degrees
-from kinlake.operators.joins import skew_join
+from kinlake.operators.joins import fan_out_join, skew_join
 from kinlake.operators.ranking import top_per_group
 from kinlake.operators.rows import union_all
 from kinlake.runtime import checkpoint, materialize
@@ -41,7 +41,7 @@ def _best(scores: DataFrame, origin: str, places: int) -> DataFrame:
 
 def _count_chains(first_steps: DataFrame, arcs: DataFrame, origin: str = "user_id") -> DataFrame:
     """Extend steps from an origin to ``via`` by one more friendship, and count the chains to each end."""
-    chains = skew_join(first_steps, arcs.toDF("via", "suggested_id"), "via")
+    chains = fan_out_join(arcs.toDF("via", "suggested_id"), first_steps, "via")
     return chains.groupBy(origin, "suggested_id").agg(F.count("*").alias("mutual_friends"))
 
 
@@ -66,7 +66,8 @@ def _through_hubs(arcs: DataFrame, hubs: DataFrame, tie_counts: DataFrame, count
     places = count + 1 + hub_ties
     shared = checkpoint(_shared_hubs(members.select("circle").distinct(), arcs, hubs, places))
     ranking = _best(_add_largest_hub(shared, arcs), "circle", places)
-    shortlisted = skew_join(members, ranking, "circle").where(F.col("rank") <= count + 1 + F.col("ties"))
+    needed = members.withColumn("rank", F.explode(F.sequence(F.lit(1), (count + 1 + F.col("ties")).cast("int"))))
+    shortlisted = skew_join(needed, ranking, ["circle", "rank"])
 
     candidates = union_all([direct, shortlisted.select(*PAIR, F.lit(0).alias("mutual_friends"))])
     candidates = candidates.groupBy(*PAIR).agg(F.sum("mutual_friends").alias("direct"))

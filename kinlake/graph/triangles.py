@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinlake.graph.edges import degrees
+from kinlake.graph.edges import degrees, with_degrees
 from kinlake.operators.joins import skew_join
 from kinlake.runtime import checkpoint
 
@@ -17,10 +17,8 @@ def triangles_per_user(edges: DataFrame) -> DataFrame:
     """
     edges = checkpoint(edges)
     nodes = checkpoint(degrees(edges))
-    for end in ("src", "dst"):
-        edges = skew_join(edges, nodes.toDF(end, f"{end}_degree"), end)
     ends = [F.struct(F.col(f"{end}_degree").alias("degree"), F.col(end).alias("id")) for end in ("src", "dst")]
-    upward = edges.groupBy(F.least(*ends)["id"].alias("id"))
+    upward = with_degrees(edges, nodes).groupBy(F.least(*ends)["id"].alias("id"))
     lists = checkpoint(upward.agg(F.collect_list(F.greatest(*ends)["id"]).alias("above")))
 
     steps = lists.where(F.size("above") > 1).withColumn("middle", F.explode("above"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinlake.operators.joins import skew_join
+from kinlake.operators.joins import fan_out_join, skew_join
 from kinlake.operators.ranking import assign_ids, top_per_group
 from kinlake.operators.rows import require_columns, union_all
 from kinlake.runtime import checkpoint
@@ -37,7 +37,7 @@ def recommend_groups(members: DataFrame, count: int = 10, popular_groups: int =
     groups = checkpoint(members.groupBy("group_id").agg(F.count("*").alias("size")))
 
     neighbours = _similar_groups(members, users, groups)
-    related = skew_join(members.withColumnRenamed("group_id", "seed"), neighbours, "seed")
+    related = fan_out_join(members.withColumnRenamed("group_id", "seed"), neighbours, "seed")
     fillers = _popular_candidates(users, groups, count, popular_groups).withColumn("similarity", F.lit(0.0))
     eligible = (
         union_all([related, fillers])

@@ -12,6 +12,7 @@ from kinlake.gold.activity import activity_per_user
 from kinlake.runtime import checkpoint, run_together
 
 MEASURES = ("active_days", "sessions", "messages", "spend")
+LEAST_DEVIATION = 1e-12
 
 
 def user_segments(activity: DataFrame, segments: int = 5, restarts: int = 3) -> DataFrame:
@@ -22,10 +23,10 @@ def user_segments(activity: DataFrame, segments: int = 5, restarts: int = 3) ->
     """
     totals = activity_per_user(activity).withColumn("spend", F.col("spend").cast("double"))
     users = checkpoint(totals.select("user_id", *MEASURES))
-    if users.isEmpty():
+    point = _standardised(users, [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES])
+    if not point:
         return users.withColumn("segment", F.lit(0))
 
-    point = _standardised(users, [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES])
     points = users.select(array_to_vector(F.array(*point)).alias("features"))
     fits = [partial(KMeans(k=segments, seed=seed, maxIter=20, tol=0.01).fit, points) for seed in range(restarts)]
     best = min(run_together(users.sparkSession, fits), key=lambda model: model.summary.trainingCost)
@@ -38,9 +39,10 @@ def user_segments(activity: DataFrame, segments: int = 5, restarts: int = 3) ->
 
 
 def _standardised(rows: DataFrame, values: Sequence[Column]) -> list[Column]:
-    """The values shifted and scaled to mean 0 and variance 1 over the rows; a constant becomes 0."""
+    """The values that vary among the rows, shifted and scaled to mean 0 and variance 1."""
     moments = rows.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in values)).first()
     return [
-        (value - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
+        (value - mean) / deviation
         for value, (mean, deviation) in zip(values, moments, strict=True)
+        if deviation is not None and deviation > LEAST_DEVIATION
     ]

@@ -25,3 +25,19 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     keys = [on] if isinstance(on, str) else list(on)
     detached = {key: F.greatest(key, key) for key in keys}
     return left.withColumns(detached).join(right.withColumns(detached), keys, how).withColumns(detached)
+
+
+def fan_out_join(left: DataFrame, right: DataFrame, on: str, rows_per_part: int = 2000) -> DataFrame:
+    """An inner join of distinct left rows in which each has many partners on the right.
+
+    Spark sizes and splits join tasks by the bytes that they read, so it overlooks a key that is modest in
+    both inputs and huge in the output. Here a key's left rows are dealt into parts of about
+    ``rows_per_part``, and only a key with several parts has its right rows copied, once to each.
+    """
+    parts = left.groupBy(on).agg(F.ceil(F.count("*") / rows_per_part).alias("_parts")).where(F.col("_parts") > 1)
+    count = F.coalesce("_parts", F.lit(1))
+    dealt = skew_join(left, parts, on, "left").withColumn("_part", F.pmod(F.xxhash64(*left.columns), count))
+    copied = skew_join(right, parts, on, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), count - 1)))
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [on, "_part"]
+    return dealt.repartition(tasks, *keys).join(copied.repartition(tasks, *keys), keys).drop("_parts", "_part")

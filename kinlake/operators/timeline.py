@@ -36,7 +36,7 @@ def running(
     Each slice is reduced to one row. A window over those rows yields what every slice inherits from the
     ones before it, and that opening balance joins the slice as an extra first row.
     """
-    position = -F.unix_micros(time) if ahead else F.unix_micros(time)
+    position = _position(time, ahead)
     values = {name: value for name, (_, value) in totals.items()}
     combined = {name: aggregate(name) for name, (aggregate, _) in totals.items()}
     sliced = rows.withColumns({"_position": position, "_slice": floor_div(position, slice_width), **values})
@@ -85,13 +85,29 @@ def asof_join(
             right.select(*keys, F.col(right_time).alias("_time"), F.struct(*payload).alias("_match")),
         ]
     )
-    nearest = {"_match": (F.min if ahead else F.max, F.col("_match"))}
-    matched = running(timeline, keys, "_time", nearest, ahead=ahead).where(F.col(left_time).isNotNull())
+    nearest = F.min if ahead else F.max
+    if tolerance is not None and tolerance <= HOUR:
+        matched = _match_nearby(timeline, keys, nearest, ahead)
+    else:
+        matched = running(timeline, keys, "_time", {"_match": (nearest, F.col("_match"))}, ahead=ahead)
 
     match = F.col("_match")
     if tolerance is not None:
         match = F.when(F.abs(elapsed(left_time, match[right_time])) <= tolerance, match)
-    return matched.select(*left.columns, *(match[name].alias(name) for name in payload))
+    return matched.where(F.isnotnull(left_time)).select(*left.columns, *(match[name].alias(name) for name in payload))
+
+
+def _match_nearby(timeline: DataFrame, keys: Sequence[str], nearest: Aggregate, ahead: bool) -> DataFrame:
+    """A match within an hour lies in a row's own slice or the one before, so right rows simply join both."""
+    position = _position("_time", ahead)
+    own = floor_div(position, HOUR)
+    slices = F.when(F.isnull("_match"), F.array(own)).otherwise(F.array(own, own + 1))
+    so_far = Window.partitionBy(*keys, "_slice").orderBy(position)
+    return timeline.withColumn("_slice", F.explode(slices)).withColumn("_match", nearest("_match").over(so_far))
+
+
+def _position(time: str, ahead: bool) -> Column:
+    return -F.unix_micros(time) if ahead else F.unix_micros(time)
 
 
 def steps(up: Column, down: Column) -> Column:

@@ -2,8 +2,8 @@
 -- uses: posted_objects, posted_fields
 WITH members AS (
     SELECT request_id, list(DISTINCT u.id ORDER BY u.id) AS member_ids
-    FROM posted_objects, json_each(body, '$.users') AS entry, app_users u
-    WHERE posted_objects.path = '/groups' AND json_type(body, '$.users') = 'ARRAY'
+    FROM posted_fields f, json_each(f.value) AS entry, app_users u
+    WHERE f.name = 'users' AND f.type = 'ARRAY'
         AND json_type(entry.value, '$.id') IN ('BIGINT', 'UBIGINT') AND u.id::VARCHAR = (entry.value ->> '$.id')
     GROUP BY request_id
 ),

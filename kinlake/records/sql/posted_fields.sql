@@ -10,6 +10,7 @@ SELECT
     request_id,
     name,
     type,
+    value,
     as_text,
     if(type IN ('BIGINT', 'UBIGINT'), TRY_CAST(value AS BIGINT), NULL) AS as_integer,
     if(type = 'BOOLEAN', TRY_CAST(value AS BOOLEAN), NULL) AS as_boolean,

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinlake.functions.json_values import (
-    is_absent,
     json_boolean,
     json_email,
+    json_field,
     json_ids,
     json_integer,
     json_object,
@@ -105,13 +105,13 @@ def validate(requests: DataFrame, record: RecordType) -> DataFrame:
     rows hold no values. Undeclared fields, secrets and the body itself, which may hold both, are left out;
     ``request_id`` leads back to it.
     """
-    body = json_object(F.col("body"), [field.name for field in record.fields])
-    parsed = _evaluated_once(posted_to(requests, record.path), "fields", body)
-    values = F.struct(*(field.decode(F.col("fields")[field.name]).alias(field.column) for field in record.fields))
-    decoded = _evaluated_once(parsed, "values", values)
+    parsed = _evaluated_once(posted_to(requests, record.path), "object", json_object(F.col("body")))
+    fields = F.struct(*(json_field(F.col("object"), field.name).alias(field.column) for field in record.fields))
+    values = F.struct(*(field.decode(F.col("fields")[field.column]).alias(field.column) for field in record.fields))
+    decoded = _evaluated_once(_evaluated_once(parsed, "fields", fields), "values", values)
 
     checks = {field.name: _passes(field) for field in record.fields if field.presence != "lenient"}
-    errors = F.when(F.isnull("fields"), F.array(F.lit("body"))).otherwise(failed_checks(checks))
+    errors = F.when(F.isnull("object"), F.array(F.lit("body"))).otherwise(failed_checks(checks))
     is_valid = F.size("errors") == 0
     return decoded.withColumn("errors", errors).select(
         "request_id",
@@ -136,7 +136,7 @@ def valid_records(validated: DataFrame) -> DataFrame:
 
 def _passes(field: Field) -> Column:
     is_decoded = F.col("values")[field.column].isNotNull()
-    return is_decoded | is_absent(F.col("fields")[field.name]) if field.presence == "optional" else is_decoded
+    return is_decoded | F.col("fields")[field.column].isNull() if field.presence == "optional" else is_decoded
 
 
 def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -101,5 +101,7 @@ def _first_created(rows: DataFrame, key: str, cutoff: Cutoff, within: Sequence[s
 
 
 def _drop_future(rows: DataFrame, column: str, cutoff: Cutoff) -> DataFrame:
-    """Parse a column of time text and keep the readable times up to and including the cut-off."""
-    return rows.withColumn(column, parse_timestamp_lenient(F.col(column))).where(F.col(column) <= cutoff)
+    """Keep the times up to and including the cut-off. Times that come as text are parsed, or else dropped."""
+    if dict(rows.dtypes)[column] == "string":
+        rows = rows.withColumn(column, parse_timestamp_lenient(F.col(column)))
+    return rows.where(F.col(column) <= cutoff)

@@ -12,6 +12,11 @@ PACKAGE_FOLDER = Path(__file__).parent
 USES_LINE = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def definition_names() -> set[str]:
+    """The names of all definitions, those of shared intermediate tables included."""
+    return {path.stem for path in PACKAGE_FOLDER.glob("*/sql/*.sql")}
+
+
 def definition(name: str) -> str:
     """The named definition as one statement over the source tables."""
     return with_dependencies(_text(name))

@@ -1,14 +1,14 @@
 """Silver and gold tables computed on demand from the sources, for analysis without a lake."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kinlake import defaults
+from kinlake.functions.times import start_of
 from kinlake.gold.activity import user_activity_per_day
 from kinlake.gold.impact import notif_impact_per_day
 from kinlake.gold.sessions import reconstruct_sessions
-from kinlake.operators.rows import require_columns
 from kinlake.schemas import MESSAGES, NOTIFICATIONS, PURCHASES, READ_MARKS, SESSION_EVENTS, Table
 from kinlake.silver.cleaning import clean
 from kinlake.sources.stores import ParquetStore
@@ -29,17 +29,16 @@ class Views:
         """A whole source table, cleaned."""
         return clean(table, self.raw(table), self._cutoff)
 
-    def dated(self, table: Table) -> DataFrame:
-        """The cleaned rows that have a time."""
-        return require_columns(self.silver(table), table.time_column)
-
     def sessions(self) -> DataFrame:
         """All complete sessions."""
         return reconstruct_sessions(self.silver(SESSION_EVENTS))
 
-    def activity(self) -> DataFrame:
-        """The gold table of daily user activity."""
-        return user_activity_per_day(*map(self.silver, (SESSION_EVENTS, MESSAGES, PURCHASES)))
+    def activity(self, since: date | None = None) -> DataFrame:
+        """The gold table of daily user activity; with ``since``, earlier events are not even read."""
+        inputs = {table: self.silver(table) for table in (SESSION_EVENTS, MESSAGES, PURCHASES)}
+        if since:
+            inputs = {table: rows.where(rows[table.time_column] >= start_of(since)) for table, rows in inputs.items()}
+        return user_activity_per_day(*inputs.values())
 
     def impact(self, only_successful: bool = False) -> DataFrame:
         """The gold table of notification impact."""

@@ -50,7 +50,9 @@ def write_tables(folder, tables, part="all"):
     for table in SOURCE_TABLES:
         directory = Path(folder) / f"{table.name}.parquet"
         directory.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(table, tables.get(table, [])), directory / f"{part}.parquet")
+        # A running stream must never see half a file, so it is written under a hidden name first.
+        pq.write_table(arrow_table(table, tables.get(table, [])), directory / ".arriving")
+        (directory / ".arriving").rename(directory / f"{part}.parquet")
     return str(folder)
 
 
