@@ -20,9 +20,10 @@ UUID_LAYOUT = "$1-$2-5$3-$7$5-$6"
 def uuid5_key(prefix: str, number: Column | str, namespace: UUID = EVENT_STORE_NAMESPACE) -> Column:
     """The lower-case version 5 UUID (RFC 4122) of ``"<prefix>-<number>"``; null for a null number.
 
-    One replacement lays out the digest. Cutting it with several substrings would compute it anew for each
-    of them wherever Spark copies the key into a filter.
+    One replacement lays out the digest, where several substrings would each compute it anew. The key is
+    null exactly if the number is, which lets Spark answer a join's null check without computing it at all.
     """
     digits = (F.col(number) if isinstance(number, str) else number).cast("string")
     digest = F.sha1(F.concat(F.lit(namespace.bytes + f"{prefix}-".encode()), digits.cast("binary")))
-    return F.regexp_replace(F.concat(digest, F.lit(VARIANT_DIGITS)), DIGEST_PARTS, UUID_LAYOUT)
+    key = F.regexp_replace(F.concat(digest, F.lit(VARIANT_DIGITS)), DIGEST_PARTS, UUID_LAYOUT)
+    return F.when(F.isnotnull(number), F.coalesce(key, F.lit("")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinlake import defaults, schemas
 from kinlake.functions.times import end_of
+from kinlake.gold import impact, sessions
 from kinlake.plans import refine
 from kinlake.sources.lake import Lake, Layer
 from kinlake.sources.stores import ParquetStore
@@ -36,3 +37,14 @@ def notif_impact_successful_only(spark: SparkSession, data_dir: str) -> DataFram
 def reconstruct_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session that has a START and an END, with its user, bounds, duration and date."""
     return Views(spark, data_dir).sessions()
+
+
+def session_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session's earliest START and latest END, including the sessions that lack one of them."""
+    return sessions.session_bounds(Views(spark, data_dir).silver(schemas.SESSION_EVENTS))
+
+
+def attach_read_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered notification with whether it was clicked, or marked as read in the relational store."""
+    views = Views(spark, data_dir)
+    return impact.attach_read_state(views.silver(schemas.NOTIFICATIONS), views.silver(schemas.READ_MARKS))

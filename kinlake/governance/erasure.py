@@ -24,7 +24,7 @@ def erasure_requests(requests: DataFrame) -> DataFrame:
 
 
 def erase_users(tables: Mapping[Table, DataFrame], user_ids: DataFrame, folder: str) -> DataFrame:
-    """Write the tables to ``folder`` without the rows of the given users, and count what went.
+    """Write the tables to the new ``folder`` without the rows of the given users, and count what went.
 
     The output has the layout of a source folder, so the other jobs can run on it. The inputs stay unchanged.
     """

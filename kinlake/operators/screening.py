@@ -13,14 +13,15 @@ QUARANTINED = "quarantined"
 
 def failed_checks(checks: Mapping[str, Column]) -> Column:
     """The names of the checks that are false or null, in alphabetical order."""
-    names = [F.when(checks[name], None).otherwise(name) for name in sorted(checks)]
-    return F.array_compact(F.array(*names))
+    names = [F.when(checks[name], "").otherwise(name) for name in sorted(checks)]
+    return F.array_remove(F.array(*names), "")
 
 
 def write_screened(rows: DataFrame, reasons: str, folder: str) -> DataFrame:
     """Write rows without reasons to ``screening=accepted`` and the others to ``screening=quarantined``.
 
-    One pass writes both, so the checks run once. Returns all rows as stored, with the column ``screening``.
+    One pass writes both into the new ``folder``, so the checks run once. Returns all rows as stored, with
+    the column ``screening``.
     """
     routed = rows.withColumn("screening", F.when(F.size(reasons) == 0, ACCEPTED).otherwise(QUARANTINED))
     return write_and_read(routed, folder, partition_by="screening")

@@ -68,8 +68,8 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_files(downloads: DataFrame, uploads: DataFrame, folder: str) -> DataFrame:
     """Answer each download of a ``file_name`` with the version that was current at its ``received_at``.
 
-    Every served version is written once to ``folder``, however many requests got it. The result carries its
-    bytes in ``content``, which are only read if the caller selects that column.
+    Every served version is written once to the new ``folder``, however many requests got it. The result carries
+    its bytes in ``content``, which are only read if the caller selects that column.
     """
     versions = uploads.groupBy("file_name", "uploaded_at").agg(F.max("upload_id").alias("upload_id"))
     answers = materialize(asof_join(downloads, versions, ["file_name"], "received_at", "uploaded_at"))

@@ -16,7 +16,7 @@ def insert_users(requests: DataFrame, users: VersionedTable, log_folder: str) ->
     """Add the valid sign-ups whose email is free, and return each request's ``outcome`` and new ``id``.
 
     Of several sign-ups with one email the earliest wins, so applying the same requests again adds nobody.
-    The outcomes ``inserted``, ``duplicate`` and ``invalid`` are kept apart below ``log_folder``.
+    The outcomes ``inserted``, ``duplicate`` and ``invalid`` are kept apart in the new ``log_folder``.
     """
     sign_ups = validate_and_store(requests, SIGN_UP, f"{log_folder}/requests")
     existing = users.read()

@@ -58,6 +58,11 @@ def upsert_notifications(spark: SparkSession, data_dir: str, since: date = defau
     return _upsert(ParquetStore(spark, data_dir), NOTIFICATION, since)
 
 
+def list_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The public profile of every user."""
+    return lookups.lookup_users(ParquetStore(spark, data_dir).read(USERS))
+
+
 def lookup_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request for a known user with that user's profile."""
     store = ParquetStore(spark, data_dir)

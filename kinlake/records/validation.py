@@ -123,7 +123,7 @@ def validate(requests: DataFrame, record: RecordType) -> DataFrame:
 
 
 def validate_and_store(requests: DataFrame, record: RecordType, folder: str) -> DataFrame:
-    """Validate, write the accepted records and the rejects apart, and return both as stored."""
+    """Validate, write the accepted records and the rejects apart in a new folder, and return both as stored."""
     stored = write_screened(validate(requests, record), "errors", folder)
     # Taken from the folder name, a filter on validity skips the other half's files.
     return stored.withColumn("is_valid", F.col("screening") == ACCEPTED).drop("screening")

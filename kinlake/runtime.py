@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from kinlake.sources.folders import write_and_read
+
 T = TypeVar("T")
 
 # Results do not depend on these settings; they make the jobs cheaper and their files more portable.
@@ -73,10 +75,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of the plan that made it, and in a loop of self-joins that
     estimate compounds until planning takes longer than the work.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return write_and_read(rows, scratch_folder(rows.sparkSession, "step"))
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

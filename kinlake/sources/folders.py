@@ -67,6 +67,6 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def write_and_read(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
-    """Replace a folder with the rows as Parquet and return them as stored."""
-    parquet_writer(rows).save(folder, partitionBy=partition_by)
+    """Write the rows to a folder that must not exist yet, as Parquet, and return them as stored."""
+    rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)

@@ -64,7 +64,7 @@ class ParquetStore(Store):
     def read(self, table: Table) -> DataFrame:
         return self.scan(table)
 
-    def stream(self, table: Table, max_batch_bytes: int = 64 * 2**30) -> DataFrame:
+    def stream(self, table: Table, max_batch_bytes: int = 16 * 2**30) -> DataFrame:
         """A table as a stream of the files that arrive for it, in batches of bounded size."""
         reader = self.spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", max_batch_bytes)
         # A plain path would have to be a directory; a pattern may also match a single file.

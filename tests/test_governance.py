@@ -54,6 +54,10 @@ def test_erasure_leaves_other_rows_unchanged_and_is_final(spark, awkward_dir, tm
     again = erasure.erase_users(erased.read_all(erasure.PERSONAL_TABLES), user_ids, f"{tmp_path}/twice")
     assert rows_of(again.select("rows_removed")) == [(0,)] * 9
 
+    with pytest.raises(Exception, match="already exists"):
+        erasure.erase_users(erased.read_all(erasure.PERSONAL_TABLES), user_ids, erased.folder)
+    assert_same_rows(rows_of(erased.read(schemas.SESSION_EVENTS)), kept)
+
 
 def test_quarantine_stores_passing_rows_unchanged_and_the_others_with_their_rules(spark, awkward_dir, tmp_path):
     quarantine(spark, ParquetStore(spark, awkward_dir).read_all([schemas.PURCHASES]), str(tmp_path))

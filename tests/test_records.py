@@ -31,8 +31,9 @@ def assert_fresh(new_ids, existing):
 
 
 def test_rejects_are_stored_apart_and_no_password_is_stored(spark, store, tmp_path):
-    validate_and_store(store.read(API_REQUESTS), SIGN_UP, str(tmp_path))
-    accepted, rejected = (spark.read.parquet(f"{tmp_path}/screening={name}") for name in ("accepted", "quarantined"))
+    folder = f"{tmp_path}/sign_ups"
+    validate_and_store(store.read(API_REQUESTS), SIGN_UP, folder)
+    accepted, rejected = (spark.read.parquet(f"{folder}/screening={name}") for name in ("accepted", "quarantined"))
     assert set(rows_of(accepted.select("is_valid", F.size("errors") > 0))) == {(True, False)}
     assert set(rows_of(rejected.select("is_valid", F.size("errors") > 0))) == {(False, True)}
     assert "made-up-secret" not in str(rows_of(accepted) + rows_of(rejected))
@@ -111,7 +112,7 @@ def test_a_download_gets_the_bytes_that_were_current_at_its_time(spark, tmp_path
     uploads = frame(spark, FILE_UPLOADS, [(5, first, "a", b"old"), (1, second, "a", b"lost"), (2, second, "a", b"")])
     requests = [(1, utc("2023-12-31"), "a"), (2, utc("2024-01-08"), "a"), (3, second, "a"), (4, second, "A")]
     downloads = frame(spark, "request_id bigint, received_at timestamp, file_name string", requests)
-    served = files.fetch_files(downloads, uploads, str(tmp_path))
+    served = files.fetch_files(downloads, uploads, f"{tmp_path}/served")
     assert dict(rows_of(served.select("request_id", "content"))) == {1: None, 2: b"old", 3: b"", 4: None}
 
 
