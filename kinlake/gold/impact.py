@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kinlake.functions.ids import uuid5_key
 from kinlake.functions.numbers import floor_div, sum_or_zero
+from kinlake.functions.text import matches_whole
 from kinlake.functions.times import HOUR, utc_date
 from kinlake.gold.sessions import reconstruct_sessions
 from kinlake.operators.joins import skew_join
@@ -17,7 +18,7 @@ IMPACT_KEY = ("user_id", "content_notif", "notif_date", "is_success")
 
 def reads(marks: DataFrame) -> DataFrame:
     """The marks that say "read" in any letter case, under the ids that the event store uses."""
-    read = require_columns(marks, *NOTIFICATION_KEY).where(F.lower("status") == "read")
+    read = require_columns(marks, *NOTIFICATION_KEY).where(matches_whole(F.col("status"), "(?i)read"))
     return read.select(
         uuid5_key("user", "user_id").alias("user_id"),
         uuid5_key("notification", "notification_id").alias("notification_id"),

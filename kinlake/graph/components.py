@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinlake.graph.edges import degrees, ordered_ends
+from kinlake.graph.edges import degrees, ordered_ends, without_nodes
 from kinlake.operators.joins import skew_join
 from kinlake.runtime import checkpoint, materialize
 
@@ -67,8 +67,7 @@ def core_edges(edges: DataFrame, min_degree: int) -> DataFrame:
         weak = checkpoint(degrees(edges).where(F.col("degree") < min_degree).select("id"))
         if weak.isEmpty():
             return edges
-        for end in ("src", "dst"):
-            edges = skew_join(edges, weak.toDF(end), end, "left_anti")
+        edges = without_nodes(edges, weak)
 
 
 def dense_rings(edges: DataFrame, min_partners: int = 4) -> DataFrame:

@@ -1,16 +1,43 @@
-"""Shortest chains of friendship, by breadth-first search."""
+"""Shortest chains of friendship, by a breadth-first search that lengthens its stride on thin graphs."""
+
+from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinlake.graph.edges import both_ways, degrees
+from kinlake.functions.numbers import sum_or_zero
+from kinlake.graph.edges import both_ways, degrees, without_nodes
 from kinlake.operators.joins import broadcast_if_few, skew_join
+from kinlake.operators.ranking import first_per_key
 from kinlake.operators.rows import union_all
-from kinlake.runtime import checkpoint
+from kinlake.runtime import checkpoint, materialize
+
+# The frontier has dwindled once this many times more nodes lie behind it.
+DWINDLE_FACTOR = 8
+
+# The most pairs of routes that may be joined to double the stride.
+DOUBLING_BUDGET = 1_000_000
+
+
+@dataclass(frozen=True)
+class _Layer:
+    """The nodes that one step reached. Those at the full ``depth`` are the frontier of the next step."""
+
+    nodes: DataFrame
+    depth: int
+    size: int
+    frontier_size: int
+
+    @classmethod
+    def stored(cls, nodes: DataFrame, depth: int) -> _Layer:
+        nodes = checkpoint(nodes)
+        return cls(nodes, depth, *nodes.agg(F.count("*"), F.count_if(F.col("hops") == depth)).first())
 
-DWINDLE_FACTOR = 16
+    def frontier(self) -> _Layer:
+        return _Layer(self.nodes.where(F.col("hops") == self.depth), self.depth, self.frontier_size, self.frontier_size)
 
 
 def best_connected(edges: DataFrame) -> DataFrame:
@@ -22,28 +49,44 @@ def distances_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """For every node that undirected edges connect to a source: its ``hops`` and the node it is reached by.
 
     ``via_user_id`` is the smallest neighbour that is one hop nearer. Social graphs have a few huge levels and
-    a long thin tail, so once the frontier has dwindled, the edges into finished levels are cleared away.
+    a long thin tail. Whenever the frontier has dwindled, the finished nodes are cleared out of the graph, and
+    if the rest is thin enough its routes are doubled in length, so a long chain takes few steps.
     """
-    arcs = checkpoint(both_ways(edges))
-    start = checkpoint(sources.select("id", F.lit(0).alias("hops"), F.lit(None).cast("bigint").alias("via")))
-    finished, levels, sizes = [], [start], [start.count()]
-    while sizes[-1]:
-        if sizes[-1] * DWINDLE_FACTOR < sum(sizes):
-            finished.append(checkpoint(union_all(levels[:-1]).hint("rebalance")))
-            arcs = checkpoint(skew_join(arcs, finished[-1].select(F.col("id").alias("dst")), "dst", "left_anti"))
-            levels, sizes = levels[-1:], sizes[-1:]
-        levels.append(checkpoint(_next_level(arcs, levels[-2:], sizes[-2:])))
-        sizes.append(levels[-1].count())
-    return union_all([*finished, *levels]).toDF("user_id", "hops", "via_user_id")
-
-
-def _next_level(arcs: DataFrame, last_two: Sequence[DataFrame], sizes: Sequence[int]) -> DataFrame:
-    """A neighbour of the frontier is new unless it is in the frontier or the level before it."""
-    frontier = broadcast_if_few(last_two[-1].select(F.col("id").alias("src"), "hops"), sizes[-1])
-    seen = broadcast_if_few(union_all(last_two).select("id"), sum(sizes))
-    return (
-        skew_join(arcs, frontier, "src")
-        .groupBy(F.col("dst").alias("id"))
-        .agg((F.min("hops") + 1).alias("hops"), F.min("src").alias("via"))
-        .join(seen, "id", "left_anti")
+    routes, stride = both_ways(edges).withColumns({"length": F.lit(1), "via": F.col("src")}), 1
+    start = sources.select("id", F.lit(0).alias("hops"), F.lit(None).cast("bigint").alias("via"))
+    finished, layers = [], [_Layer.stored(start, depth=0)]
+    while (last := layers[-1]).frontier_size:
+        if last.frontier_size * DWINDLE_FACTOR < sum(layer.size for layer in layers):
+            behind = union_all(layer.nodes for layer in layers).where(F.col("hops") < last.depth)
+            finished.append(behind)
+            routes, layers = checkpoint(without_nodes(routes, behind)), [last.frontier()]
+            if _doubling_cost(routes, stride) <= DOUBLING_BUDGET:
+                routes, stride = materialize(_doubled(routes, stride)), 2 * stride
+        layers.append(_Layer.stored(_advance(routes, layers[-2:]), last.depth + stride))
+    return union_all([*finished, *(layer.nodes for layer in layers)]).toDF("user_id", "hops", "via_user_id")
+
+
+def _advance(routes: DataFrame, last_two: Sequence[_Layer]) -> DataFrame:
+    """Follow all routes from the frontier. A route that turns back can only end in the last two layers."""
+    frontier = last_two[-1].frontier()
+    origins = broadcast_if_few(frontier.nodes.select(F.col("id").alias("src"), "hops"), frontier.size)
+    arrivals = skew_join(routes, origins, "src").select(
+        F.col("dst").alias("id"), (F.col("hops") + F.col("length")).alias("hops"), "via"
     )
+    seen = union_all(layer.nodes.select("id") for layer in last_two)
+    seen = broadcast_if_few(seen, sum(layer.size for layer in last_two))
+    return first_per_key(arrivals, ["id"], ["hops", "via"]).join(seen, "id", "left_anti")
+
+
+def _doubled(routes: DataFrame, stride: int) -> DataFrame:
+    """From the shortest routes of up to ``stride`` hops, those of up to twice as many."""
+    heads = routes.where(F.col("length") == stride).select("src", F.col("dst").alias("middle"))
+    joined = skew_join(heads, routes.withColumnRenamed("src", "middle"), "middle").drop("middle")
+    longer = joined.where(F.col("src") != F.col("dst")).withColumn("length", F.col("length") + stride)
+    return first_per_key(union_all([routes, longer]), ["src", "dst"], ["length", "via"])
+
+
+def _doubling_cost(routes: DataFrame, stride: int) -> float:
+    """Routes run both ways, so as many full strides end at a node as start there."""
+    pairs = F.count_if(F.col("length") == stride).cast("double") * F.count("*")
+    return routes.groupBy("src").agg(pairs.alias("pairs")).agg(sum_or_zero("pairs")).first()[0]

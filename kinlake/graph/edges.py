@@ -58,6 +58,13 @@ def with_degrees(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return edges
 
 
+def without_nodes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges of which neither end is an ``id`` of ``nodes``."""
+    for end in ("src", "dst"):
+        edges = skew_join(edges, nodes.select(F.col("id").alias(end)), end, "left_anti")
+    return edges
+
+
 def _edges_of(relationships: DataFrame, kind: str) -> DataFrame:
     edges = relationships.where(F.col("relationship_type") == kind)
     renamed = edges.select(F.col("from_user_id").alias("src"), F.col("to_user_id").alias("dst"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinlake.operators.joins import skew_join
-from kinlake.runtime import checkpoint
+from kinlake.runtime import checkpoint, shuffle_tasks
 
 
 def pagerank(
@@ -45,4 +45,5 @@ def _shard(links: DataFrame, links_per_shard: int) -> DataFrame:
     split = fan_out.where(F.col("shards") > 1).select("src", "shards").toDF("dst", "dst_shards")
     annotated = skew_join(skew_join(links, fan_out, "src"), split, "dst", "left").fillna(1, ["dst_shards"])
     placed = annotated.withColumn("shard", F.pmod(F.hash("dst"), F.col("shards"))).drop("shards")
-    return checkpoint(placed).repartition("src", "shard").sortWithinPartitions("src", "shard")
+    tasks = min(links.count() // links_per_shard + 1, shuffle_tasks(links.sparkSession))
+    return checkpoint(placed).repartition(tasks, "src", "shard").sortWithinPartitions("src", "shard")

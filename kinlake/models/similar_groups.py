@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinlake.functions.numbers import WIDE_INTEGER
-from kinlake.operators.joins import skew_join
+from kinlake.operators.joins import fan_out_join, skew_join
 from kinlake.operators.rows import union_all
 from kinlake.runtime import checkpoint
 
@@ -37,9 +37,10 @@ def similar_groups(members: DataFrame, threshold: float = 0.5) -> DataFrame:
         F.lit(1.0).alias("similarity"),
     )
 
-    pairs = union_all([alike, identical])
-    for side, name in (("small", "one"), ("large", "other")):
-        pairs = skew_join(pairs, twins.select("set_id", "group_id").toDF(side, name), side)
+    # All copies of one set pair with all copies of the other, which only the result itself requires.
+    copies = twins.select("set_id", "group_id")
+    halves = checkpoint(skew_join(union_all([alike, identical]), copies.toDF("small", "one"), "small"))
+    pairs = fan_out_join(halves, copies.toDF("large", "other"), "large", rows_per_part=100)
     return pairs.where((F.col("small") != F.col("large")) | (F.col("one") < F.col("other"))).select(
         F.least("one", "other").alias("group_a"),
         F.greatest("one", "other").alias("group_b"),

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinlake.runtime import shuffle_tasks
+
 BROADCAST_ROW_LIMIT = 500_000
 
 
@@ -38,6 +40,5 @@ def fan_out_join(left: DataFrame, right: DataFrame, on: str, rows_per_part: int
     count = F.coalesce("_parts", F.lit(1))
     dealt = skew_join(left, parts, on, "left").withColumn("_part", F.pmod(F.xxhash64(*left.columns), count))
     copied = skew_join(right, parts, on, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), count - 1)))
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = [on, "_part"]
+    keys, tasks = [on, "_part"], shuffle_tasks(left.sparkSession)
     return dealt.repartition(tasks, *keys).join(copied.repartition(tasks, *keys), keys).drop("_parts", "_part")

@@ -7,6 +7,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinlake.functions.checks import failed_checks
 from kinlake.functions.json_values import (
     json_boolean,
     json_email,
@@ -18,8 +19,8 @@ from kinlake.functions.json_values import (
     json_timestamp,
     json_uuid,
 )
-from kinlake.operators.screening import ACCEPTED, failed_checks, write_screened
 from kinlake.records.requests import posted_to
+from kinlake.sources.quarantine import ACCEPTED, write_screened
 
 
 @dataclass(frozen=True)

@@ -27,13 +27,37 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+
+# Spark's defaults suit a cluster. On one machine they leave cores idle and start jobs just to list files.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(2 * (os.cpu_count() or 1)),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 MAX_CONCURRENT_JOBS = 12
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Without ``master``, the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("kinlake").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_single_machine(spark):
+        set_unless_chosen(spark, SINGLE_MACHINE_SETTINGS)
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """True if all tasks run inside this application's own process."""
+    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
+
+
+def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the user has not made, and return their names."""
+    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, settings[key])
+    return open_keys
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,12 +69,17 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*])?", context.master):
+    if not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="kinlake-"))
     return context.getCheckpointDir()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle before adaptive execution merges the small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def unique_name(label: str) -> str:
     """A folder or database name that no other run uses."""
     return f"{label}_{uuid.uuid4().hex}"

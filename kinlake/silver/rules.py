@@ -6,11 +6,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinlake.functions.checks import failed_checks
 from kinlake.functions.numbers import is_finite
 from kinlake.operators.rows import stack_labelled
-from kinlake.operators.screening import failed_checks, write_screened
 from kinlake.runtime import run_together
 from kinlake.schemas import ACTIVITIES, PURCHASES, READ_MARKS, Table
+from kinlake.sources.quarantine import write_screened
 
 # The values that the app is meant to write.
 CURRENCIES = ("EUR", "USD", "GBP")

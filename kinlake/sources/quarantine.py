@@ -1,8 +1,6 @@
-"""Checking rows and setting the failures aside with their reasons."""
+"""Storing checked rows with the failures set aside."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinlake.sources.folders import write_and_read
@@ -11,12 +9,6 @@ ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
 
-def failed_checks(checks: Mapping[str, Column]) -> Column:
-    """The names of the checks that are false or null, in alphabetical order."""
-    names = [F.when(checks[name], "").otherwise(name) for name in sorted(checks)]
-    return F.array_remove(F.array(*names), "")
-
-
 def write_screened(rows: DataFrame, reasons: str, folder: str) -> DataFrame:
     """Write rows without reasons to ``screening=accepted`` and the others to ``screening=quarantined``.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kinlake.analytics.notifications import status_changes
 from kinlake.analytics.revenue import PURCHASE_KEY, distinct_purchases
+from kinlake.functions.checks import failed_checks
 from kinlake.functions.numbers import floor_div, money
 from kinlake.functions.times import HOUR, utc_date
 from kinlake.gold.activity import user_activity_per_day
@@ -14,7 +15,6 @@ from kinlake.gold.impact import CLICKED, NOTIFICATION_KEY, reads
 from kinlake.gold.sessions import session_bounds
 from kinlake.operators.ranking import last_per_key, top_per_group
 from kinlake.operators.rows import require_columns, union_all
-from kinlake.operators.screening import failed_checks
 from kinlake.records.upserts import WRITE_ORDER
 from kinlake.records.validation import MESSAGE, valid_records, validate
 from kinlake.silver import cleaning

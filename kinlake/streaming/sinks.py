@@ -141,12 +141,10 @@ def _for_each_update(
 def _start(spark: SparkSession, writer: DataStreamWriter, target: Target, name: str) -> StreamingQuery:
     trigger = {"processingTime": target.every} if target.every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{target.folder}/progress/{name}").trigger(**trigger)
-    # A stream copies the session's settings as it starts. Those that the user chose are respected.
-    unset = {key: value for key, value in STATE_STORE_SETTINGS.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
+    # A stream copies the session's settings as it starts, so they can be taken back right away.
+    borrowed = set_unless_chosen(spark, STATE_STORE_SETTINGS)
     try:
         return writer.start()
     finally:
-        for key in unset:
+        for key in borrowed:
             spark.conf.unset(key)

@@ -8,6 +8,7 @@ import pytest
 
 from kinlake.graph import queries
 from kinlake.graph.components import connected_components
+from kinlake.graph.distances import distances_from
 from kinlake.graph.pagerank import pagerank
 from kinlake.graph.store import GraphStore
 from kinlake.graph.suggestions import friend_suggestions
@@ -34,6 +35,12 @@ def hops_from(source, adjacent):
     return hops
 
 
+def expected_distances(source, adjacent):
+    hops = hops_from(source, adjacent)
+    nearer = {node: [other for other in adjacent[node] if hops[other] < hops[node]] for node in hops}
+    return [(node, hops[node], min(nearer[node], default=None)) for node in hops]
+
+
 def component_of(node, adjacent):
     reached = hops_from(node, adjacent)
     return min(reached), len(reached)
@@ -94,14 +101,19 @@ def test_a_long_chain_is_one_component(spark):
 def test_distances(spark, request, tables):
     folder = request.getfixturevalue(tables)
     adjacent = neighbours(defined_rows(folder, "friend_arcs"))
-    hops = hops_from(min(adjacent, key=lambda node: (-len(adjacent[node]), node)), adjacent) if adjacent else {}
-    expected = [
-        (node, count, min((other for other in adjacent[node] if hops[other] < count), default=None))
-        for node, count in hops.items()
-    ]
+    source = min(adjacent, key=lambda node: (-len(adjacent[node]), node), default=None)
+    expected = expected_distances(source, adjacent) if adjacent else []
     assert_same_rows(rows_of(queries.friend_distances(spark, folder)), expected)
 
 
+def test_distances_along_a_long_braided_loop(spark):
+    generator = random.Random(4)
+    ids = generator.sample(range(5000), 1200)
+    edges = [*pairwise([*ids, ids[0]]), *((ids[n], ids[n + generator.randint(2, 3)]) for n in range(0, 1100, 2))]
+    result = distances_from(frame(spark, "id bigint", [(ids[0],)]), frame(spark, EDGES, edges))
+    assert_same_rows(rows_of(result), expected_distances(ids[0], neighbours(edges)))
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "shapes_dir", "empty_dir"])
 def test_mutual_follow_rings(spark, request, tables):
     folder = request.getfixturevalue(tables)
