@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kinlake.operators.ranking import last_per_key
+from kinlake.runtime import set_unless_chosen
 from kinlake.sources.versioned import Merge, VersionedTable
 
 STATE_STORE_SETTINGS = {
