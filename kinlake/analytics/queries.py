@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinlake import defaults
 from kinlake.analytics import engagement, notifications, reports, revenue, sessions, sketches
-from kinlake.gold.impact import IMPACT_KEY, attach_read_state
+from kinlake.gold.impact import IMPACT_KEY, counted_sends
 from kinlake.operators.rows import conform, table_counts
 from kinlake.schemas import (
     ACTIVITIES,
@@ -43,7 +43,7 @@ def notification_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten days on which the largest share of notifications was clicked or read."""
     views = Views(spark, data_dir)
     # The rate needs only the keys of the impact table, so no session is rebuilt for it.
-    outcomes = attach_read_state(views.silver(NOTIFICATIONS), views.silver(READ_MARKS))
+    outcomes = counted_sends(views.silver(NOTIFICATIONS), views.silver(READ_MARKS))
     return reports.notification_success_rate(outcomes.select(*IMPACT_KEY).distinct())
 
 

@@ -104,6 +104,11 @@ def shifted(instant: Column | str, micros: int) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + micros)
 
 
+def floored(instant: Column | str, micros: int) -> Column:
+    """The start of the period of ``micros`` in which an instant lies, such as its UTC hour."""
+    return F.timestamp_micros(floor_div(F.unix_micros(instant), micros) * micros)
+
+
 def as_interval(micros: Column) -> Column:
     """Microseconds as a day-time interval."""
     return F.expr("INTERVAL '0 00:00:00.000001' DAY TO SECOND") * micros

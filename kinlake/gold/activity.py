@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kinlake.functions.numbers import money, sum_or_zero
 from kinlake.functions.times import elapsed, utc_date
+from kinlake.operators.copies import thin_copies
 from kinlake.operators.rows import require_columns, union_all
 
 
@@ -63,6 +64,6 @@ def _session_contributions(events: DataFrame) -> DataFrame:
         bounds = [F.min(time).alias("first_event"), F.max(time).alias("last_event")]
         return events.groupBy(*keys).agg(one_session, *bounds).drop("session_id")
     # A stream allows one aggregation only, but it may follow a deduplication.
-    new_sessions = events.select(*keys).dropDuplicates().select("user_id", "date", one_session)
+    new_sessions = thin_copies(events.select(*keys)).dropDuplicates().select("user_id", "date", one_session)
     times = events.select("user_id", "date", time.alias("first_event"), time.alias("last_event"))
     return union_all([new_sessions, times])

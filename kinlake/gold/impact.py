@@ -27,30 +27,35 @@ def reads(marks: DataFrame) -> DataFrame:
 
 
 def attach_read_state(notifications: DataFrame, marks: DataFrame) -> DataFrame:
-    """The dated rows of the cleaned notifications, with ``is_success``: clicked, or ever marked as read.
+    """Add ``is_success`` to the cleaned notifications: clicked, or ever marked as read.
 
     Marks are reduced to one per notification first, so several of them never multiply a row.
     """
     was_read = reads(marks).select(*NOTIFICATION_KEY).distinct().withColumn("is_read", F.lit(True))
-    joined = skew_join(require_columns(notifications, "notification_time"), was_read, NOTIFICATION_KEY, "left")
-    return joined.select(
-        *NOTIFICATION_KEY,
-        "notification_time",
-        F.col("content").alias("content_notif"),
-        utc_date("notification_time").alias("notif_date"),
-        ((F.col("state") == CLICKED) | F.col("is_read").isNotNull()).alias("is_success"),
+    is_success = (F.col("state") == CLICKED) | F.isnotnull("is_read")
+    joined = skew_join(notifications, was_read, NOTIFICATION_KEY, "left")
+    return joined.select(*notifications.columns, is_success.alias("is_success"))
+
+
+def counted_sends(notifications: DataFrame, marks: DataFrame) -> DataFrame:
+    """The dated notifications under their impact key and time ``at``; ``sent`` counts the repeats of a row."""
+    distinct = (
+        require_columns(notifications, "notification_time")
+        .groupBy(*NOTIFICATION_KEY, "content", "state", F.col("notification_time").alias("at"))
+        .agg(F.count("*").alias("sent"))
+        .withColumns({"content_notif": F.col("content"), "notif_date": utc_date("at")})
     )
+    return attach_read_state(distinct, marks).select(*IMPACT_KEY, "at", "sent")
 
 
-def sessions_after(notifications: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Per impact key, the summed duration of the sessions that follow each of its notifications.
+def sessions_after(sends: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per impact key, the summed duration of the sessions that follow each of its counted sends.
 
     A session counts in full if it is the user's and starts at or after the notification on the same UTC
     date. Joining the two would give a busy account notifications times sessions. Instead both go on one
     timeline, and two running sums read it backwards: one over the rows within each of a user's hours, and
     one over the totals of a day's hours.
     """
-    sends = notifications.groupBy(*IMPACT_KEY, F.col("notification_time").alias("at")).agg(F.count("*").alias("sent"))
     starts = sessions.select(
         "user_id", F.col("session_date").alias("notif_date"), F.col("session_start").alias("at"), "duration"
     )
@@ -80,7 +85,7 @@ def notif_impact_per_day(
     ``time_spend_after_success`` adds up, in microseconds, the session time after each notification, so a
     text sent twice counts a later session twice. With ``only_successful``, failures stay but earn nothing.
     """
-    impact = sessions_after(attach_read_state(notifications, marks), reconstruct_sessions(events))
+    impact = sessions_after(counted_sends(notifications, marks), reconstruct_sessions(events))
     if not only_successful:
         return impact
     earned = F.when(F.col("is_success"), F.col("time_spend_after_success")).otherwise(0)

@@ -1,7 +1,6 @@
 -- uses: clean_user_notifications, read_marks
-SELECT user_id, notification_id, notification_time, content AS content_notif, notification_time::DATE AS notif_date,
+SELECT *,
     state = 'CLICKED' OR EXISTS (
         FROM read_marks r WHERE r.user_id = n.user_id AND r.notification_id = n.notification_id
     ) AS is_success
 FROM clean_user_notifications n
-WHERE notification_time IS NOT NULL

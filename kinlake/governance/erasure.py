@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinlake.functions.ids import uuid5_key
-from kinlake.operators.joins import skew_join
+from kinlake.operators.joins import broadcast_if_few, skew_join
 from kinlake.operators.rows import table_counts
 from kinlake.records.requests import with_path_id
 from kinlake.runtime import materialize, run_together
@@ -29,6 +29,7 @@ def erase_users(tables: Mapping[Table, DataFrame], user_ids: DataFrame, folder:
     The output has the layout of a source folder, so the other jobs can run on it. The inputs stay unchanged.
     """
     erased = materialize(user_ids.select("id", uuid5_key("user", "id").alias("uuid")))
+    erased = broadcast_if_few(erased, erased.count())
 
     def rewrite(table: Table) -> tuple[str, DataFrame]:
         kept = _without_users(table, tables[table], erased)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinlake.graph.edges import both_ways, degrees
-from kinlake.operators.joins import fan_out_join, skew_join
+from kinlake.operators.joins import broadcast_if_few, fan_out_join, skew_join
 from kinlake.operators.ranking import top_per_group
 from kinlake.operators.rows import union_all
 from kinlake.runtime import checkpoint, materialize
@@ -23,13 +23,13 @@ def friend_suggestions(friendships: DataFrame, blocks: DataFrame, count: int = 1
     friendships = materialize(friendships)
     ties = union_all([friendships, blocks])
     tie_counts = materialize(degrees(ties))
-    hubs = tie_counts.where(F.col("degree") > hub_ties).select("id")
+    hubs = tie_counts.where(F.col("degree") > hub_ties)
     arcs = both_ways(friendships)
 
-    if hubs.isEmpty():
-        scores = _count_chains(arcs.toDF("user_id", "via"), arcs)
+    if hub_count := hubs.count():
+        scores = _through_hubs(arcs, broadcast_if_few(hubs.toDF("via", "size"), hub_count), tie_counts, count, hub_ties)
     else:
-        scores = _through_hubs(arcs, materialize(hubs), tie_counts, count, hub_ties)
+        scores = _count_chains(arcs.toDF("user_id", "via"), arcs)
 
     strangers = skew_join(scores, both_ways(ties).toDF(*PAIR), PAIR, "left_anti")
     return _best(strangers.where(F.col("user_id") != F.col("suggested_id")), "user_id", count)
@@ -54,13 +54,13 @@ def _through_hubs(arcs: DataFrame, hubs: DataFrame, tie_counts: DataFrame, count
     ahead only through an ordinary mutual friend, and those chains are all counted.
     """
     steps = arcs.toDF("user_id", "via")
-    ordinary_steps = skew_join(steps, hubs.toDF("user_id"), "user_id", "left_anti")
-    to_hubs = checkpoint(skew_join(ordinary_steps, hubs.toDF("via"), "via", "left_semi"))
+    ordinary_steps = skew_join(steps, hubs.withColumnRenamed("via", "user_id"), "user_id", "left_anti")
+    to_hubs = checkpoint(skew_join(ordinary_steps, hubs, "via", "left_semi"))
     direct = _count_chains(steps.join(to_hubs, ["user_id", "via"], "left_anti"), arcs)
 
     # An ordinary user has at most hub_ties friends, which bounds the list. The largest hub comes first.
     circle = F.sort_array(F.collect_list(F.struct("size", "via")), asc=False)["via"].alias("circle")
-    members = skew_join(to_hubs, tie_counts.toDF("via", "size"), "via").groupBy("user_id").agg(circle)
+    members = skew_join(to_hubs, hubs, "via").groupBy("user_id").agg(circle)
     members = checkpoint(members.join(tie_counts.toDF("user_id", "ties"), "user_id"))
 
     places = count + 1 + hub_ties
@@ -84,7 +84,7 @@ def _shared_hubs(circles: DataFrame, arcs: DataFrame, hubs: DataFrame, places: i
     id, so of that hub's friends the first ``places`` are enough.
     """
     smaller_hubs = circles.select("circle", F.explode(F.slice("circle", 2, F.size("circle"))).alias("via"))
-    hub_friends = skew_join(arcs.toDF("via", "suggested_id"), hubs.toDF("via"), "via", "left_semi")
+    hub_friends = skew_join(arcs.toDF("via", "suggested_id"), hubs, "via", "left_semi")
     first_friends = top_per_group(hub_friends, ["via"], ["suggested_id"], places)
     fallback = skew_join(circles.withColumn("via", F.get("circle", 0)), first_friends, "via")
     found = [

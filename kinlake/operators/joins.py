@@ -11,7 +11,7 @@ BROADCAST_ROW_LIMIT = 500_000
 
 
 def broadcast_if_few(ids: DataFrame, row_count: int) -> DataFrame:
-    """Broadcast a frame of a few numeric columns if its counted rows allow it; otherwise let it shuffle."""
+    """Broadcast a frame of a few ids and numbers if its counted rows allow it; otherwise let it shuffle."""
     return F.broadcast(ids) if row_count <= BROADCAST_ROW_LIMIT else ids
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from kinlake.analytics.notifications import status_changes
 from kinlake.analytics.revenue import PURCHASE_KEY, distinct_purchases
 from kinlake.functions.checks import failed_checks
-from kinlake.functions.numbers import floor_div, money
-from kinlake.functions.times import HOUR, utc_date
+from kinlake.functions.numbers import money
+from kinlake.functions.times import HOUR, floored, utc_date
 from kinlake.gold.activity import user_activity_per_day
 from kinlake.gold.impact import CLICKED, NOTIFICATION_KEY, reads
 from kinlake.gold.sessions import session_bounds
+from kinlake.operators.copies import thin_copies
 from kinlake.operators.ranking import last_per_key, top_per_group
 from kinlake.operators.rows import require_columns, union_all
 from kinlake.records.upserts import WRITE_ORDER
@@ -35,7 +36,7 @@ def session_events_to_silver(events: DataFrame, target: Target) -> LiveTable:
     rejects = events.withColumn("errors", failed_checks(checks)).where(F.size("errors") > 0)
 
     usable = require_columns(cleaning.clean_session_events(events), "event_time")
-    dated = usable.dropDuplicates().withColumn("event_date", utc_date("event_time"))
+    dated = thin_copies(usable).dropDuplicates().withColumn("event_date", utc_date("event_time"))
     writers = max(1, events.sparkSession.sparkContext.defaultParallelism // CORES_PER_DATE_WRITER)
     spread = dated.repartition("event_date", F.pmod(F.hash(*events.columns), F.lit(writers)))
 
@@ -117,7 +118,7 @@ def hourly_revenue(purchases: DataFrame, target: Target) -> LiveTable:
 
     def booking(payments: DataFrame, sign: int = 1) -> DataFrame:
         return payments.select(
-            F.timestamp_micros(floor_div(F.unix_micros("purchase_time"), HOUR) * HOUR).alias("hour_start"),
+            floored("purchase_time", HOUR).alias("hour_start"),
             "currency",
             F.lit(sign).alias("purchases"),
             money(F.col("amount") * sign).alias("revenue"),
@@ -149,8 +150,9 @@ def trending_groups(messages: DataFrame, target: Target, places: int = 10) -> Li
     """
     key = ["window_start", "group_id"]
     window_start = F.window("created_at", "24 hours", "6 hours")["start"].alias("window_start")
+    sent = require_columns(cleaning.clean_messages(messages), "created_at")
     counts = (
-        require_columns(cleaning.clean_messages(messages), "created_at")
+        thin_copies(sent.select(floored("created_at", 6 * HOUR).alias("created_at"), "group_id", "message_id"))
         .select(window_start, "group_id", "message_id")
         .dropDuplicates()
         .groupBy(*key)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinlake.functions.times import DAY, HOUR, MINUTE
+from kinlake.operators.copies import thin_copies
 from kinlake.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_few, fan_out_join, skew_join
 from kinlake.operators.ranking import assign_ids, first_per_key, last_per_key
 from kinlake.operators.timeline import asof_join, running, split_intervals
@@ -107,6 +108,14 @@ def test_fan_out_join_spreads_the_output_of_a_hot_key(spark):
     assert max(per_task) < sum(per_task) / 4
 
 
+def test_thinning_removes_copies_but_no_distinct_row(spark):
+    key = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 3 == 1, F.col("id").cast("string"))
+    rows = spark.range(9000, numPartitions=2).select(key, F.timestamp_micros(F.lit(-1)).alias("at")).toDF("key", "at")
+    thinned = rows_of(thin_copies(rows))
+    assert set(thinned) == set(rows_of(rows))
+    assert len(thinned) == 3000 + 2 * 2
+
+
 def test_only_counted_small_frames_are_broadcast(without_broadcasts):
     rows = without_broadcasts.range(10)
     assert "Broadcast" in executed_plan(rows.join(broadcast_if_few(rows, BROADCAST_ROW_LIMIT), "id"))
