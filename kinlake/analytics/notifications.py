@@ -5,10 +5,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinlake.functions.numbers import is_finite
+from kinlake.functions.numbers import is_finite, sum_or_zero
 from kinlake.functions.times import DAY, HOUR
 from kinlake.gold.impact import CLICKED, NOTIFICATION_KEY
-from kinlake.operators.joins import skew_join
 from kinlake.operators.ranking import first_per_key, last_per_key
 from kinlake.operators.rows import require_columns, union_all
 from kinlake.operators.timeline import asof_join, running
@@ -28,7 +27,11 @@ def notification_funnel(
 
     Takes the raw tables, since a send counts in any state. One visit or purchase may serve several sends.
     """
-    sends = require_columns(notifications, *SEND_COLUMNS).select(*SEND_COLUMNS).distinct().drop("notification_id")
+    sends = (
+        require_columns(notifications, *SEND_COLUMNS)
+        .groupBy("user_id", "content", "notification_time")
+        .agg(F.count_distinct("notification_id").alias("sent"))
+    )
     starts = require_columns(events, "user_id", "session_id", "event_time").where(F.col("event_type") == "START")
     sales = require_columns(purchases, "user_id", "purchase_id", "purchase_time").where(
         is_finite(F.col("amount")) & (F.col("amount") > 0)
@@ -36,34 +39,25 @@ def notification_funnel(
 
     def followed_by(rows: DataFrame, since: str, outcomes: DataFrame, time: str, within: int) -> DataFrame:
         instants = outcomes.select("user_id", time).distinct()
-        return asof_join(rows, instants, ["user_id"], since, time, ahead=True, tolerance=within)
+        return asof_join(rows, instants, ["user_id"], since, time, ahead=True, tolerance=within, reduced=True)
 
     visits = checkpoint(followed_by(sends, "notification_time", starts, "event_time", visit_within))
     visited = F.isnotnull("event_time")
     outcomes = followed_by(visits.where(visited), "event_time", sales, "purchase_time", purchase_within)
-    return (
-        union_all([outcomes, visits.where(~visited)])
-        .groupBy("content")
-        .agg(
-            F.count("*").alias("sends"),
-            F.count("event_time").alias("visited"),
-            F.count("purchase_time").alias("converted"),
-        )
-    )
+    stages = {"sends": "notification_time", "visited": "event_time", "converted": "purchase_time"}
+    reached = [sum_or_zero(F.when(F.isnotnull(time), F.col("sent"))).alias(stage) for stage, time in stages.items()]
+    return union_all([outcomes, visits.where(~visited)]).groupBy("content").agg(*reached)
 
 
 def purchase_attribution(purchases: DataFrame, notifications: DataFrame, lookback: int = 7 * DAY) -> DataFrame:
     """Each dated, cleaned purchase with the last clicked notification sent to its user within the lookback.
 
-    Of notifications sent at the same instant, the smallest id and then the smallest text wins. The search
-    runs once per user and instant, however often a purchase was delivered.
+    Of notifications sent at the same instant, the smallest id and then the smallest text wins.
     """
     clicks = require_columns(notifications, *SEND_COLUMNS).where(F.col("state") == CLICKED).select(*SEND_COLUMNS)
     candidates = first_per_key(clicks, ["user_id", "notification_time"], ["notification_id", "content"])
     dated = require_columns(purchases, "purchase_time")
-    moments = dated.select("user_id", "purchase_time").distinct()
-    winners = asof_join(moments, candidates, ["user_id"], "purchase_time", "notification_time", tolerance=lookback)
-    return skew_join(dated, winners, moments.columns, "left").select(
+    return asof_join(dated, candidates, ["user_id"], "purchase_time", "notification_time", tolerance=lookback).select(
         "user_id", "purchase_id", "purchase_time", "amount", "notification_id", "content", "notification_time"
     )
 

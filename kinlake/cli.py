@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinlake import catalog
 from kinlake.analytics import reports
-from kinlake.config import Deployment
+from kinlake.config import ConfigError, Deployment
 from kinlake.plans.backfill import backfill
 from kinlake.plans.daily import run_daily
 from kinlake.plans.refine import restore_warehouse
@@ -34,7 +34,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         _print_queries()
         return
-    result = args.run(build_session(args.master), args)
+    try:
+        result = args.run(build_session(args.master), args)
+    except (ConfigError, FileNotFoundError) as error:
+        raise SystemExit(f"kinlake: {error}") from error
     if args.output:
         result.write.parquet(args.output)
     else:

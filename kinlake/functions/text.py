@@ -9,7 +9,8 @@ VISIBLE_CHARACTER = r"[^\p{IsWhite_Space}\x1c-\x1f]"
 
 def has_visible_text(text: Column) -> Column:
     """True if the text holds more than white space."""
-    return text.rlike(VISIBLE_CHARACTER)
+    # Nearly all text starts with a visible ASCII character, which spares decoding it for the pattern.
+    return ((text >= "!") & (text < "~")) | text.rlike(VISIBLE_CHARACTER)
 
 
 def matches_whole(text: Column, pattern: str) -> Column:

@@ -1,9 +1,11 @@
 """Whether notifications succeeded, and how much session time followed them on the same day."""
 
+from uuid import UUID
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinlake.functions.ids import uuid5_key
+from kinlake.functions.ids import EVENT_STORE_NAMESPACE, uuid5_key
 from kinlake.functions.numbers import floor_div, sum_or_zero
 from kinlake.functions.text import matches_whole
 from kinlake.functions.times import HOUR, utc_date
@@ -16,36 +18,38 @@ NOTIFICATION_KEY = ("user_id", "notification_id")
 IMPACT_KEY = ("user_id", "content_notif", "notif_date", "is_success")
 
 
-def reads(marks: DataFrame) -> DataFrame:
+def reads(marks: DataFrame, namespace: UUID = EVENT_STORE_NAMESPACE) -> DataFrame:
     """The marks that say "read" in any letter case, under the ids that the event store uses."""
     read = require_columns(marks, *NOTIFICATION_KEY).where(matches_whole(F.col("status"), "(?i)read"))
     return read.select(
-        uuid5_key("user", "user_id").alias("user_id"),
-        uuid5_key("notification", "notification_id").alias("notification_id"),
+        uuid5_key("user", "user_id", namespace).alias("user_id"),
+        uuid5_key("notification", "notification_id", namespace).alias("notification_id"),
         F.col("updated_at").alias("read_at"),
     )
 
 
-def attach_read_state(notifications: DataFrame, marks: DataFrame) -> DataFrame:
+def attach_read_state(notifications: DataFrame, marks: DataFrame, namespace: UUID = EVENT_STORE_NAMESPACE) -> DataFrame:
     """Add ``is_success`` to the cleaned notifications: clicked, or ever marked as read.
 
     Marks are reduced to one per notification first, so several of them never multiply a row.
     """
-    was_read = reads(marks).select(*NOTIFICATION_KEY).distinct().withColumn("is_read", F.lit(True))
+    was_read = reads(marks, namespace).select(*NOTIFICATION_KEY).distinct().withColumn("is_read", F.lit(True))
     is_success = (F.col("state") == CLICKED) | F.isnotnull("is_read")
     joined = skew_join(notifications, was_read, NOTIFICATION_KEY, "left")
     return joined.select(*notifications.columns, is_success.alias("is_success"))
 
 
-def counted_sends(notifications: DataFrame, marks: DataFrame) -> DataFrame:
-    """The dated notifications under their impact key and time ``at``; ``sent`` counts the repeats of a row."""
-    distinct = (
-        require_columns(notifications, "notification_time")
-        .groupBy(*NOTIFICATION_KEY, "content", "state", F.col("notification_time").alias("at"))
+def counted_sends(notifications: DataFrame, marks: DataFrame, namespace: UUID = EVENT_STORE_NAMESPACE) -> DataFrame:
+    """How many notification rows were ``sent`` per impact key and instant ``at``.
+
+    Counting collapses redelivered rows and blasts to a single account, which no window could split.
+    """
+    outcomes = attach_read_state(require_columns(notifications, "notification_time"), marks, namespace)
+    return (
+        outcomes.withColumns({"content_notif": F.col("content"), "notif_date": utc_date("notification_time")})
+        .groupBy(*IMPACT_KEY, F.col("notification_time").alias("at"))
         .agg(F.count("*").alias("sent"))
-        .withColumns({"content_notif": F.col("content"), "notif_date": utc_date("at")})
     )
-    return attach_read_state(distinct, marks).select(*IMPACT_KEY, "at", "sent")
 
 
 def sessions_after(sends: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -78,14 +82,18 @@ def sessions_after(sends: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def notif_impact_per_day(
-    notifications: DataFrame, marks: DataFrame, events: DataFrame, only_successful: bool = False
+    notifications: DataFrame,
+    marks: DataFrame,
+    events: DataFrame,
+    namespace: UUID = EVENT_STORE_NAMESPACE,
+    only_successful: bool = False,
 ) -> DataFrame:
     """One row per user, notification text, UTC date and success, from the three cleaned tables.
 
     ``time_spend_after_success`` adds up, in microseconds, the session time after each notification, so a
     text sent twice counts a later session twice. With ``only_successful``, failures stay but earn nothing.
     """
-    impact = sessions_after(counted_sends(notifications, marks), reconstruct_sessions(events))
+    impact = sessions_after(counted_sends(notifications, marks, namespace), reconstruct_sessions(events))
     if not only_successful:
         return impact
     earned = F.when(F.col("is_success"), F.col("time_spend_after_success")).otherwise(0)

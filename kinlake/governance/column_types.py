@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from kinlake.functions.text import matches_whole
 from kinlake.functions.times import parse_timestamp_lenient
-from kinlake.operators.rows import stack_labelled, union_all
+from kinlake.operators.rows import conform, empty_text_to_null, stack_labelled, union_all
+from kinlake.schemas import Table
 
 INTEGER_TEXT = r"-?[0-9]{1,18}"
 DECIMAL_TEXT = INTEGER_TEXT + r"\.[0-9]+"
@@ -53,6 +54,12 @@ def infer_types(tables: Mapping[str, DataFrame]) -> DataFrame:
     return counts.select("table_name", "column_name", inferred.alias("inferred_type"), *REPORTED_KINDS)
 
 
+def with_inferred_types(rows: DataFrame) -> DataFrame:
+    """An all-text table, such as bronze files without a declared schema, in the types that its text allows."""
+    types = dict(infer_types({"untyped": rows}).select("column_name", "inferred_type").collect())
+    return conform(empty_text_to_null(rows), Table("untyped", {name: types[name] for name in rows.columns}))
+
+
 def _cell_kinds(rows: DataFrame) -> DataFrame:
     """A row per cell, and one without a kind per header entry, so that an empty table is reported too."""
     cells = rows.unpivot([], rows.columns, "column_name", "cell")

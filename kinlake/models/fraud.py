@@ -65,18 +65,22 @@ def _with_history(payments: DataFrame, sessions: DataFrame) -> DataFrame:
     visits = sessions.where(F.col("duration") >= 0).select(
         "user_id", steps(up=F.col("session_start"), down=shifted("session_end", 1))
     )
-    made = payments.withColumns({"at": F.col("purchase_time"), "recent": F.lit(1), "bought": F.lit(1)})
-    expired = payments.select("user_id", shifted("purchase_time", RECENT + 1).alias("at"), F.lit(-1).alias("recent"))
-    totals = {f"total_{name}": (F.sum, F.col(name)) for name in ("step", "recent", "bought", "log_amount")}
-    history = running(union_all([made, expired, visits]), ["user_id"], "at", totals).where(F.isnotnull("bought"))
+    made = payments.groupBy("user_id", F.col("purchase_time").alias("at")).agg(
+        F.count("*").alias("bought"), F.sum("log_amount").alias("log_amount")
+    )
+    expired = made.select("user_id", shifted("at", RECENT + 1).alias("at"), F.col("bought").alias("expired"))
+    totals = {f"total_{name}": (F.sum, F.col(name)) for name in ("step", "bought", "expired", "log_amount")}
+    moments = running(union_all([made, expired, visits]), ["user_id"], "at", totals).where(F.isnotnull("bought"))
+    moments = moments.select("user_id", F.col("at").alias("purchase_time"), *totals).fillna(0)
+    history = skew_join(payments, moments, ["user_id", "purchase_time"])
 
     earlier = (F.col("total_log_amount") - F.col("log_amount")).cast("double")
     expected = (earlier + PRIOR_PURCHASES * (usual or 0.0)) / (F.col("total_bought") - 1 + PRIOR_PURCHASES)
     return history.select(
         *(name for name in payments.columns if name != "log_amount"),
-        (F.col("total_recent") - 1).alias("recent_purchases"),
+        (F.col("total_bought") - F.col("total_expired") - 1).alias("recent_purchases"),
         ((logarithm - expected) / (spread or 1.0)).alias("amount_deviation"),
-        (F.coalesce("total_step", F.lit(0)) > 0).alias("in_session"),
+        (F.col("total_step") > 0).alias("in_session"),
     )
 
 

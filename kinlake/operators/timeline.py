@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kinlake.functions.numbers import floor_div
 from kinlake.functions.times import HOUR, elapsed
+from kinlake.operators.joins import skew_join
 from kinlake.operators.rows import union_all
 
 Aggregate = Callable[[str], Column]
@@ -72,29 +73,35 @@ def asof_join(
     *,
     ahead: bool = False,
     tolerance: int | None = None,
+    reduced: bool = False,
 ) -> DataFrame:
     """Attach to each left row its key's latest right row at or before it, or the next one if ``ahead``.
 
     A match more than ``tolerance`` microseconds away counts as none, and without a match the right
     columns are null. ``right`` holds at most one row per key and time, and neither time may be null.
+
+    The search runs once per key and instant, and its answer is joined back to however many rows share them.
+    If ``left`` is already ``reduced`` to a few rows per key and instant, those two shuffles are spared.
     """
+    probes = left if reduced else left.select(*keys, left_time).distinct()
     payload = [right_time, *(name for name in right.columns if name not in (*keys, right_time))]
-    timeline = union_all(
-        [
-            left.withColumn("_time", F.col(left_time)),
-            right.select(*keys, F.col(right_time).alias("_time"), F.struct(*payload).alias("_match")),
-        ]
-    )
-    nearest = F.min if ahead else F.max
+    offers = right.select(*keys, F.col(right_time).alias("_time"), F.struct(*payload).alias("_match"))
+    timeline = union_all([probes.withColumn("_time", F.col(left_time)), offers])
+
+    nearest, match = F.min if ahead else F.max, F.col("_match")
     if tolerance is not None and tolerance <= HOUR:
-        matched = _match_nearby(timeline, keys, nearest, ahead)
+        searched = _match_nearby(timeline, keys, nearest, ahead)
     else:
-        matched = running(timeline, keys, "_time", {"_match": (nearest, F.col("_match"))}, ahead=ahead)
+        searched = running(timeline, keys, "_time", {"_match": (nearest, match)}, ahead=ahead)
 
-    match = F.col("_match")
     if tolerance is not None:
         match = F.when(F.abs(elapsed(left_time, match[right_time])) <= tolerance, match)
-    return matched.where(F.isnotnull(left_time)).select(*left.columns, *(match[name].alias(name) for name in payload))
+    found = [match[name].alias(name) for name in payload]
+    answers = searched.where(F.isnotnull(left_time)).select(*probes.columns, *found)
+    if reduced:
+        return answers
+    matches = answers.where(F.isnotnull(right_time))
+    return skew_join(left, matches, [*keys, left_time], "left").select(*left.columns, *payload)
 
 
 def _match_nearby(timeline: DataFrame, keys: Sequence[str], nearest: Aggregate, ahead: bool) -> DataFrame:

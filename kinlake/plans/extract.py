@@ -30,9 +30,12 @@ def extract_days(sources: Sources, lake: Lake, table: Table, days: Sequence[date
     lake.write_days(Layer.BRONZE, table, sources.relational.read_days(table, min(days), max(days)), days)
 
 
-def export_graph_nodes(sources: Sources, lake: Lake) -> None:
-    """Replace the undated bronze table of graph nodes, one column per property. Edges are not exported."""
-    lake.write(Layer.BRONZE, GRAPH_NODES, sources.graph.read(GRAPH_NODES))
+def export_graph_nodes(sources: Sources, lake: Lake, nodes: Table = GRAPH_NODES) -> None:
+    """Replace the undated bronze table of graph nodes, one column per property. Edges are not exported.
+
+    The app's nodes have only an id. For a graph with more, pass ``GRAPH_NODES.with_types(properties)``.
+    """
+    lake.write(Layer.BRONZE, nodes, sources.graph.read(nodes))
 
 
 def extract_stores(

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 COMPLETE_MARKER = "_SUCCESS"
 
+Writer = Callable[[DataFrame], DataFrameWriter]
+
 
 class Folders:
     """Listing and completion markers below one root, through the session's Hadoop file system."""
@@ -32,23 +34,22 @@ class Folders:
         return self._fs.exists(self._path(folder, COMPLETE_MARKER))
 
     def replace_days(
-        self,
-        folder: str,
-        rows: DataFrame,
-        day_column: str,
-        days: Sequence[date],
-        writer: Callable[[DataFrame], DataFrameWriter],
+        self, folder: str, rows: DataFrame, day_column: str, days: Sequence[date] | None, writer: Writer
     ) -> None:
-        """Make the given days of a partitioned folder hold exactly their rows; other days stay as they are.
+        """Make the given days of a partitioned folder, or all of them, hold exactly their share of ``rows``.
 
-        All days are written by one job. That job does not touch a day without rows, so a day whose files
-        are still the old ones afterwards is overwritten with nothing.
+        One job writes all days, and the old files stay readable until it has succeeded. It does not touch a
+        day without rows, so a day whose files are still the old ones afterwards is overwritten with nothing.
         """
-        partitions = [f"{folder}/{day_column}={day}" for day in days]
-        files_before = {partition: self.names(partition) for partition in partitions}
+        if days is None:
+            partitions = [name for name in self.names(folder) if name.startswith(f"{day_column}=")]
+        else:
+            partitions = [f"{day_column}={day}" for day in days]
+            rows = rows.where(F.col(day_column).isin(list(days)))
+        files_before = {f"{folder}/{name}": self.names(f"{folder}/{name}") for name in partitions}
 
-        wanted = rows.where(F.col(day_column).isin(list(days))).hint("rebalance", day_column)
-        writer(wanted).option("partitionOverwriteMode", "dynamic").partitionBy(day_column).save(folder)
+        by_day = writer(rows.hint("rebalance", day_column)).partitionBy(day_column)
+        by_day.option("partitionOverwriteMode", "dynamic").save(folder)
 
         for partition, files in files_before.items():
             if files - {COMPLETE_MARKER} and files == self.names(partition):
@@ -62,8 +63,8 @@ class Folders:
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its whole target folder with Parquet files."""
-    return rows.write.format("parquet").mode("overwrite").option("partitionOverwriteMode", "static")
+    """A writer that replaces its target folder with Parquet files."""
+    return rows.write.format("parquet").mode("overwrite")
 
 
 def write_and_read(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:

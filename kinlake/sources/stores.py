@@ -57,7 +57,7 @@ class ParquetStore(Store):
     folder: str
 
     def scan(self, table: Table, days: DayRange | None = None) -> DataFrame:
-        if table is GRAPH_NODES:
+        if table.name == GRAPH_NODES.name:
             return node_ids(self.scan(RELATIONSHIPS))
         return self.spark.read.schema(table.ddl).parquet(f"{self.folder}/{table.name}.parquet")
 
@@ -140,7 +140,7 @@ class Neo4jStore(Store):
     connector: str = "org.neo4j.spark.DataSource"
 
     def scan(self, table: Table, days: DayRange | None = None) -> DataFrame:
-        if table is not GRAPH_NODES:
+        if table.name != GRAPH_NODES.name:
             raise ValueError(f"A graph store exports its nodes only, not {table.name}.")
         reader = self.spark.read.format(self.connector).options(**self.options)
         return reader.load(url=self.url, labels=self.label, partitions=self.connections)

@@ -41,13 +41,12 @@ class Warehouse:
         return self.spark.table(self._name(table)).select(*table.columns)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace a table wholly; no earlier row survives."""
+        """Replace a table wholly; no earlier row survives. If a dated table's job fails, its old rows stay."""
         typed = conform(rows, table)
         if table.time_column:
-            writer = parquet_writer(typed.hint("rebalance", table.time_column)).partitionBy(table.time_column)
+            self._folders.replace_days(self._folder(table), typed, table.time_column, None, parquet_writer)
         else:
-            writer = parquet_writer(typed)
-        writer.save(self._folder(table))
+            parquet_writer(typed).save(self._folder(table))
         self._register(table)
 
     def replace_days(self, table: Table, rows: DataFrame, days: Sequence[date]) -> None:

@@ -5,8 +5,9 @@ from datetime import datetime
 import pytest
 
 from kinlake import schemas
-from kinlake.governance import erasure, queries
+from kinlake.governance import column_types, erasure, queries
 from kinlake.silver.rules import CURRENCIES, quarantine
+from kinlake.sources.lake import Layer
 from kinlake.sources.stores import ParquetStore
 from tests.support import assert_same_rows, rows_of, sql_rows, store_id
 
@@ -40,6 +41,13 @@ def test_types_inferred_from_text_agree_with_the_typed_source(spark, request, ta
     assert_same_rows(rows_of(queries.infer_bronze_types(spark, folder)), expected)
 
 
+def test_bronze_can_be_read_typed_without_a_schema(spark, sample_dir, lake):
+    lake.write(Layer.BRONZE, schemas.PURCHASES, ParquetStore(spark, sample_dir).read(schemas.PURCHASES))
+    typed = column_types.with_inferred_types(lake.read_untyped(schemas.PURCHASES))
+    assert dict(typed.dtypes) == schemas.PURCHASES.columns
+    assert_same_rows(rows_of(typed), rows_of(lake.read(Layer.BRONZE, schemas.PURCHASES)))
+
+
 def test_erasure_leaves_other_rows_unchanged_and_is_final(spark, awkward_dir, tmp_path):
     source, erased = ParquetStore(spark, awkward_dir), ParquetStore(spark, f"{tmp_path}/once")
     user_ids = erasure.erasure_requests(source.read(schemas.API_REQUESTS))

@@ -62,8 +62,10 @@ def test_asof_join_equals_brute_force(spark, ahead, tolerance):
 
     probes = frame(spark, "key string, at timestamp, value bigint", left)
     quotes = frame(spark, "key string, quoted_at timestamp, quote bigint", right)
-    result = asof_join(probes, quotes, ["key"], "at", "quoted_at", ahead=ahead, tolerance=tolerance)
-    assert_same_rows(rows_of(result), [expected(*row) for row in left])
+    for reduced in (False, True):
+        options = {"ahead": ahead, "tolerance": tolerance, "reduced": reduced}
+        result = asof_join(probes, quotes, ["key"], "at", "quoted_at", **options)
+        assert_same_rows(rows_of(result), [expected(*row) for row in left])
 
 
 def test_intervals_are_cut_without_empty_pieces(spark):

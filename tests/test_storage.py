@@ -103,6 +103,13 @@ def test_replacing_a_warehouse_table_leaves_no_earlier_row(spark, warehouse):
     assert rows_of(table) == [("new", TUESDAY, 1, timedelta(seconds=1.5), 2, 0.5)]
 
 
+def test_a_failed_load_leaves_the_warehouse_as_it_was(spark, warehouse):
+    warehouse.replace(WAREHOUSE_ACTIVITY, activity(spark, ("old", MONDAY)))
+    with pytest.raises(Exception, match="broken"):
+        warehouse.replace(WAREHOUSE_ACTIVITY, failing(activity(spark, ("broken", MONDAY)).repartition(2), "user_id"))
+    assert stored_keys(warehouse) == [("old", MONDAY)]
+
+
 def test_reloading_a_day_is_repeatable_and_touches_no_other_day(spark, warehouse):
     warehouse.replace(WAREHOUSE_ACTIVITY, activity(spark, ("old", MONDAY), ("old", TUESDAY)))
     monday = f"{warehouse.root}/{WAREHOUSE_ACTIVITY.name}/date={MONDAY}"

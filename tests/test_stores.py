@@ -5,8 +5,10 @@ from datetime import date
 import pytest
 from pyspark.sql.datasource import DataSource, DataSourceReader
 
+from kinlake.plans.extract import export_graph_nodes
 from kinlake.schemas import GRAPH_NODES, MEMBERSHIPS, MESSAGES, USERS
-from kinlake.sources.stores import CassandraStore, JdbcStore, Neo4jStore
+from kinlake.sources.lake import Layer
+from kinlake.sources.stores import CassandraStore, JdbcStore, Neo4jStore, Sources
 from tests.support import assert_same_rows, executed_plan, frame, rows_of, utc
 
 DAY = date(2024, 1, 30)
@@ -78,9 +80,11 @@ def test_the_wide_column_store_asks_its_connector_for_the_table(spark, echo_conn
     assert rows_of(store.read(MESSAGES)) == [(None, None, None, None, options)]
 
 
-def test_the_graph_store_asks_its_connector_for_the_nodes(spark, echo_connector):
+def test_the_graph_store_exports_the_chosen_node_properties(spark, lake, echo_connector):
     store = Neo4jStore(spark, "neo4j://graph.example", connections=3, connector=echo_connector)
-    assert store.scan(GRAPH_NODES).first().content == "labels=User partitions=3 url=neo4j://graph.example"
+    nodes = GRAPH_NODES.with_types({"content": "string"})
+    export_graph_nodes(Sources(store, store, store), lake, nodes)
+    assert rows_of(lake.read(Layer.BRONZE, nodes)) == [(7, "labels=User partitions=3 url=neo4j://graph.example")]
     assert store.read(GRAPH_NODES).dtypes == [("id", "bigint")]
     with pytest.raises(ValueError, match="nodes only"):
         store.read(MESSAGES)
