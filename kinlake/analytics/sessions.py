@@ -64,8 +64,7 @@ def session_messages_and_spend(sessions: DataFrame, messages: DataFrame, purchas
     measures = ("messages", "purchases", "spend")
     totals = {name: (F.sum, F.col(name)) for name in measures}
     return (
-        running(union_all([readings, sent, bought]), ["user_id"], "at", totals)
-        .where(F.col("step").isNotNull())
+        running(union_all([readings, sent, bought]), ["user_id"], "at", totals, wanted=F.isnotnull("step"))
         .groupBy("session_id", "user_id")
         .agg(*(sum_or_zero(F.col(name) * F.col("step")).alias(name) for name in measures))
         .withColumn("spend", F.col("spend").cast("double"))

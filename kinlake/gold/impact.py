@@ -18,14 +18,14 @@ NOTIFICATION_KEY = ("user_id", "notification_id")
 IMPACT_KEY = ("user_id", "content_notif", "notif_date", "is_success")
 
 
-def reads(marks: DataFrame, namespace: UUID = EVENT_STORE_NAMESPACE) -> DataFrame:
-    """The marks that say "read" in any letter case, under the ids that the event store uses."""
-    read = require_columns(marks, *NOTIFICATION_KEY).where(matches_whole(F.col("status"), "(?i)read"))
-    return read.select(
-        uuid5_key("user", "user_id", namespace).alias("user_id"),
-        uuid5_key("notification", "notification_id", namespace).alias("notification_id"),
-        F.col("updated_at").alias("read_at"),
-    )
+def reads(marks: DataFrame) -> DataFrame:
+    """The marks that name a user and a notification and say "read" in any letter case."""
+    return require_columns(marks, *NOTIFICATION_KEY).where(matches_whole(F.col("status"), "(?i)read"))
+
+
+def with_event_store_ids(marks: DataFrame, namespace: UUID = EVENT_STORE_NAMESPACE) -> DataFrame:
+    """Replace the marks' integer ids by the UUIDs under which the event store knows the same things."""
+    return marks.withColumns({key: uuid5_key(key.removesuffix("_id"), key, namespace) for key in NOTIFICATION_KEY})
 
 
 def attach_read_state(notifications: DataFrame, marks: DataFrame, namespace: UUID = EVENT_STORE_NAMESPACE) -> DataFrame:
@@ -33,9 +33,9 @@ def attach_read_state(notifications: DataFrame, marks: DataFrame, namespace: UUI
 
     Marks are reduced to one per notification first, so several of them never multiply a row.
     """
-    was_read = reads(marks, namespace).select(*NOTIFICATION_KEY).distinct().withColumn("is_read", F.lit(True))
+    was_read = with_event_store_ids(reads(marks).select(*NOTIFICATION_KEY).distinct(), namespace)
+    joined = skew_join(notifications, was_read.withColumn("is_read", F.lit(True)), NOTIFICATION_KEY, "left")
     is_success = (F.col("state") == CLICKED) | F.isnotnull("is_read")
-    joined = skew_join(notifications, was_read, NOTIFICATION_KEY, "left")
     return joined.select(*notifications.columns, is_success.alias("is_success"))
 
 

@@ -7,13 +7,14 @@ adds its weight to the log-odds. Scores order purchases by risk; they are not ca
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinlake.analytics.revenue import distinct_purchases
+from kinlake.analytics.revenue import PURCHASE_KEY
 from kinlake.functions.ids import uuid5_key
 from kinlake.functions.times import MINUTE, shifted
 from kinlake.graph.edges import BLOCKED, FRIEND, degrees, directed_edges, undirected_edges
 from kinlake.models.classifier import sigmoid
 from kinlake.operators.joins import skew_join
-from kinlake.operators.rows import union_all
+from kinlake.operators.ranking import first_per_key
+from kinlake.operators.rows import require_columns, union_all
 from kinlake.operators.timeline import running, steps
 from kinlake.runtime import checkpoint
 
@@ -32,23 +33,28 @@ PRIOR_PURCHASES = 3
 
 
 def fraud_scores(purchases: DataFrame, sessions: DataFrame, relationships: DataFrame) -> DataFrame:
-    """One row per distinct dated purchase with its evidence, ``fraud_score`` and the ``reasons`` for it.
+    """One row per distinct purchase with its evidence, ``fraud_score`` and the ``reasons`` for it.
 
     * ``recent_purchases``: the buyer's other purchases in the ten minutes up to this one.
     * ``amount_deviation``: how far the amount lies above the buyer's earlier ones, in standard deviations
       of all amounts' logarithms.
     * ``in_session``: whether one of the buyer's sessions was open.
     * ``friends`` and ``blocked_by``: the buyer's ties in the user graph.
+
+    A retried purchase is scored at its first attempt. One without a time has no history, so the first three
+    are null and it is scored on the graph alone.
     """
+    attempts = purchases.select(*PURCHASE_KEY, "purchase_time", "amount", F.isnull("purchase_time").alias("undated"))
+    firsts = first_per_key(attempts, PURCHASE_KEY, ["undated", "purchase_time", "amount"]).drop("undated")
     log_amount = F.log1p(F.abs("amount")).cast("decimal(12,8)")
-    payments = checkpoint(distinct_purchases(purchases).withColumn("log_amount", log_amount))
+    payments = checkpoint(firsts.withColumn("log_amount", log_amount))
     evidence = skew_join(_with_history(payments, sessions), _standing(relationships), "user_id", "left")
     evidence = evidence.fillna(0, ["friends", "blocked_by"])
 
     signals = {
         "rapid_purchases": _ramp(F.col("recent_purchases"), 0, 4),
         "unusual_amount": _ramp(F.col("amount_deviation"), 1.5, 3.5),
-        "outside_session": (~F.col("in_session")).cast("double"),
+        "outside_session": F.col("in_session").eqNullSafe(False).cast("double"),
         "often_blocked": _ramp(F.col("blocked_by") / (F.col("blocked_by") + F.col("friends") + 1), 0.1, 0.5),
         "no_friends": (F.col("friends") == 0).cast("double"),
     }
@@ -65,14 +71,15 @@ def _with_history(payments: DataFrame, sessions: DataFrame) -> DataFrame:
     visits = sessions.where(F.col("duration") >= 0).select(
         "user_id", steps(up=F.col("session_start"), down=shifted("session_end", 1))
     )
-    made = payments.groupBy("user_id", F.col("purchase_time").alias("at")).agg(
+    dated = require_columns(payments, "purchase_time")
+    made = dated.groupBy("user_id", F.col("purchase_time").alias("at")).agg(
         F.count("*").alias("bought"), F.sum("log_amount").alias("log_amount")
     )
     expired = made.select("user_id", shifted("at", RECENT + 1).alias("at"), F.col("bought").alias("expired"))
     totals = {f"total_{name}": (F.sum, F.col(name)) for name in ("step", "bought", "expired", "log_amount")}
-    moments = running(union_all([made, expired, visits]), ["user_id"], "at", totals).where(F.isnotnull("bought"))
+    moments = running(union_all([made, expired, visits]), ["user_id"], "at", totals, wanted=F.isnotnull("bought"))
     moments = moments.select("user_id", F.col("at").alias("purchase_time"), *totals).fillna(0)
-    history = skew_join(payments, moments, ["user_id", "purchase_time"])
+    history = skew_join(payments, moments, ["user_id", "purchase_time"], "left")
 
     earlier = (F.col("total_log_amount") - F.col("log_amount")).cast("double")
     expected = (earlier + PRIOR_PURCHASES * (usual or 0.0)) / (F.col("total_bought") - 1 + PRIOR_PURCHASES)
@@ -91,5 +98,5 @@ def _standing(relationships: DataFrame) -> DataFrame:
 
 
 def _ramp(value: Column, low: float, high: float) -> Column:
-    """0 up to ``low``, 1 from ``high``, and a straight line in between."""
+    """0 for null and up to ``low``, 1 from ``high``, and a straight line in between."""
     return F.least(F.greatest((value - low) / (high - low), F.lit(0.0)), F.lit(1.0))

@@ -24,6 +24,7 @@ def running(
     time: str,
     totals: Mapping[str, tuple[Aggregate, Column]],
     *,
+    wanted: Column | None = None,
     ahead: bool = False,
     inclusive: bool = True,
     slice_width: int = HOUR,
@@ -32,7 +33,7 @@ def running(
 
     ``totals`` maps each new column to ``F.sum``, ``F.min`` or ``F.max`` and the value to aggregate. Rows
     at the same instant, the row itself among them, count only if ``inclusive``. An aggregate over nothing
-    is null. ``time`` must not be null.
+    is null. All rows count, but only those that satisfy ``wanted`` are returned. ``time`` must not be null.
 
     Each slice is reduced to one row. A window over those rows yields what every slice inherits from the
     ones before it, and that opening balance joins the slice as an extra first row.
@@ -40,15 +41,17 @@ def running(
     position = _position(time, ahead)
     values = {name: value for name, (_, value) in totals.items()}
     combined = {name: aggregate(name) for name, (aggregate, _) in totals.items()}
-    sliced = rows.withColumns({"_position": position, "_slice": floor_div(position, slice_width), **values})
+    helpers = {"_position": position, "_slice": floor_div(position, slice_width)}
+    sliced = rows.withColumns({**helpers, "_wanted": F.lit(True) if wanted is None else wanted, **values})
 
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
         sliced.groupBy(*keys, "_slice")
-        .agg(*(total.alias(name) for name, total in combined.items()))
+        .agg(F.bool_or("_wanted").alias("_wanted"), *(total.alias(name) for name, total in combined.items()))
         .withColumns({name: total.over(earlier_slices) for name, total in combined.items()})
+        .where("_wanted")
         .dropna(how="all", subset=list(totals))
-        .withColumns({"_position": F.col("_slice") * slice_width - 1, "_opening": F.lit(True)})
+        .withColumns({"_position": F.col("_slice") * slice_width - 1, "_wanted": F.lit(False)})
     )
 
     so_far = (
@@ -59,8 +62,8 @@ def running(
     return (
         union_all([sliced, openings])
         .withColumns({name: total.over(so_far) for name, total in combined.items()})
-        .where(F.col("_opening").isNull())
-        .drop("_position", "_slice", "_opening")
+        .where("_wanted")
+        .drop("_wanted", *helpers)
     )
 
 
@@ -88,16 +91,16 @@ def asof_join(
     offers = right.select(*keys, F.col(right_time).alias("_time"), F.struct(*payload).alias("_match"))
     timeline = union_all([probes.withColumn("_time", F.col(left_time)), offers])
 
-    nearest, match = F.min if ahead else F.max, F.col("_match")
+    nearest = F.min if ahead else F.max
+    match, is_probe = F.col("_match"), F.isnotnull(left_time)
     if tolerance is not None and tolerance <= HOUR:
-        searched = _match_nearby(timeline, keys, nearest, ahead)
+        searched = _match_nearby(timeline, keys, nearest, ahead).where(is_probe)
     else:
-        searched = running(timeline, keys, "_time", {"_match": (nearest, match)}, ahead=ahead)
+        searched = running(timeline, keys, "_time", {"_match": (nearest, match)}, wanted=is_probe, ahead=ahead)
 
     if tolerance is not None:
         match = F.when(F.abs(elapsed(left_time, match[right_time])) <= tolerance, match)
-    found = [match[name].alias(name) for name in payload]
-    answers = searched.where(F.isnotnull(left_time)).select(*probes.columns, *found)
+    answers = searched.select(*probes.columns, *(match[name].alias(name) for name in payload))
     if reduced:
         return answers
     matches = answers.where(F.isnotnull(right_time))

@@ -11,7 +11,7 @@ from kinlake.functions.checks import failed_checks
 from kinlake.functions.numbers import money
 from kinlake.functions.times import HOUR, floored, utc_date
 from kinlake.gold.activity import user_activity_per_day
-from kinlake.gold.impact import CLICKED, NOTIFICATION_KEY, reads
+from kinlake.gold.impact import CLICKED, NOTIFICATION_KEY, reads, with_event_store_ids
 from kinlake.gold.sessions import session_bounds
 from kinlake.operators.copies import thin_copies
 from kinlake.operators.ranking import last_per_key, top_per_group
@@ -67,13 +67,13 @@ def notification_success(notifications: DataFrame, marks: DataFrame, target: Tar
     """
     sent = require_columns(cleaning.clean_notifications(notifications), "notification_time")
     outcomes = (
-        union_all([sent, reads(marks).withColumn("is_mark", F.lit(True))])
+        union_all([sent, with_event_store_ids(reads(marks))])
         .groupBy(*NOTIFICATION_KEY)
         .agg(
             F.min("notification_time").alias("sent_at"),
             F.bool_or(F.col("state") == CLICKED).alias("clicked"),
-            F.bool_or(F.isnotnull("is_mark")).alias("is_read"),
-            F.min("read_at").alias("first_read_at"),
+            F.bool_or(F.isnotnull("status")).alias("is_read"),
+            F.min("updated_at").alias("first_read_at"),
         )
         .where(F.isnotnull("sent_at"))
         .withColumn("is_success", F.col("clicked") | F.col("is_read"))
