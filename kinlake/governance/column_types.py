@@ -18,8 +18,7 @@ DECIMAL_TEXT = INTEGER_TEXT + r"\.[0-9]+"
 LONG_INTEGER_TEXT = r"-?[0-9]{19}"
 SPECIAL_DOUBLE_TEXT = r"-?[0-9]\.[0-9]+E-?[0-9]+|-?Infinity|NaN"
 
-# Most cells are words or UUIDs. This one quick test settles them, sparing them all the others.
-NUMBER_OR_TIME_LIKE = r"[-+0-9.: ETZ]++|-?Infinity|NaN"
+LONGEST_WITHOUT_POINT = len("YYYY-MM-DDThh:mm:ss+hh:mm")
 
 REPORTED_KINDS = ("missing", "integers", "decimals", "times", "texts")
 CELL_KINDS = (*REPORTED_KINDS, "long_integers", "special_doubles")
@@ -68,9 +67,12 @@ def _cell_kinds(rows: DataFrame) -> DataFrame:
 
 
 def _kind(cell: Column) -> Column:
+    # Most cells are words or UUIDs. Two quick tests settle those without trying any pattern.
+    is_word = (cell >= "A") & ~cell.isin("NaN", "Infinity")
+    is_too_long = (F.octet_length(cell) > LONGEST_WITHOUT_POINT) & ~cell.contains(".")
     return (
         F.when(cell.isNull() | (cell == ""), "missing")
-        .when(~matches_whole(cell, NUMBER_OR_TIME_LIKE), "texts")
+        .when(is_word | is_too_long, "texts")
         .when(parse_timestamp_lenient(cell).isNotNull(), "times")
         .when(matches_whole(cell, INTEGER_TEXT), "integers")
         .when(matches_whole(cell, DECIMAL_TEXT), "decimals")

@@ -12,6 +12,7 @@ from kinlake.plans.extract import extract_days, extract_stores
 from kinlake.plans.refine import bronze_to_silver, build_gold, clean_days, load_warehouse
 from kinlake.runtime import run_together
 from kinlake.schemas import LAKE_TABLES, READ_MARKS
+from kinlake.silver.cleaning import clean_read_marks
 from kinlake.sources.lake import Lake, Layer
 from kinlake.sources.stores import Sources
 from kinlake.sources.warehouse import Warehouse
@@ -42,10 +43,15 @@ def run_daily(
 
 
 def missed_mark_days(sources: Sources, lake: Lake, day: date) -> list[date]:
-    """Earlier days whose read marks silver lacks, as on a first run or after an outage.
+    """Earlier days of which silver lacks read marks: on a first run, after an outage, or because they came late.
 
     A notification read last week is still a success today, so the run has to catch up on them.
     """
     earlier = sources.relational.read(READ_MARKS).where(F.col("updated_at") < start_of(day))
-    in_source = {row.day for row in earlier.select(utc_date("updated_at").alias("day")).distinct().collect()}
-    return sorted(in_source.difference(lake.stored_days(Layer.SILVER, READ_MARKS)))
+    in_source = _marks_per_day(clean_read_marks(earlier))
+    in_silver = _marks_per_day(lake.read_days(Layer.SILVER, READ_MARKS, lake.stored_days(Layer.SILVER, READ_MARKS)))
+    return sorted(past for past, marks in in_source.items() if marks > in_silver.get(past, 0))
+
+
+def _marks_per_day(marks: DataFrame) -> dict[date, int]:
+    return dict(marks.groupBy(utc_date("updated_at")).count().collect())

@@ -1,10 +1,12 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from kinlake import cli
-from kinlake.config import ConfigError, Deployment
+from kinlake.config import VARIABLE, ConfigError, Deployment
 from kinlake.runtime import unique_name
+from kinlake.sources.stores import Store
 from tests.support import assert_matches_definition, rows_of
 
 
@@ -63,6 +65,16 @@ def test_credentials_come_from_the_environment_and_are_never_shown(spark, monkey
     assert "made-up" not in repr(site.sources())
 
 
+@pytest.mark.parametrize("example", ["export.toml", "live.toml"])
+def test_the_example_configurations_are_complete(spark, tmp_path, monkeypatch, example):
+    path = Path(__file__).parent.parent / "examples" / example
+    for name in VARIABLE.findall(path.read_text()):
+        monkeypatch.setenv(name, str(tmp_path))
+    site = Deployment.load(spark, path)
+    assert isinstance(site.sources().graph, Store)
+    assert site.lake().root.endswith(f"{tmp_path}/lake")
+
+
 @pytest.mark.parametrize(("settings", "message"), [({}, "no section"), ({"relational": {"kind": "x"}}, "one of")])
 def test_a_faulty_configuration_is_explained(spark, settings, message):
     with pytest.raises(ConfigError, match=message):

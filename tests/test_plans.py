@@ -64,6 +64,9 @@ def test_reads_of_earlier_days_count_but_later_and_undated_ones_do_not(spark, tm
     assert outcomes == {"earlier": True, "today": True, "later": False, "undated": False}
     assert missed_mark_days(sources, lake, date(2024, 1, 31)) == []
 
+    write_tables(tmp_path / "source", {schemas.READ_MARKS: [(9, 1, 3, "read", utc("2024-01-03 08:00"))]}, part="late")
+    assert missed_mark_days(sources, lake, date(2024, 1, 31)) == [date(2024, 1, 3)]
+
 
 def test_each_step_fails_on_a_day_that_was_never_written(lake, warehouse):
     with pytest.raises(NotWrittenError):
