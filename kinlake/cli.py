@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
@@ -34,6 +35,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         _print_queries()
         return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("kinlake").setLevel(logging.INFO)
     try:
         result = args.run(build_session(args.master), args)
     except (ConfigError, FileNotFoundError) as error:
@@ -84,7 +87,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a folder of source tables."""
     query = catalog.all_queries()[args.name]
-    parsers = _date_parameters(query)
+    parsers = _parameters(query)
     settings = dict(setting.partition("=")[::2] for setting in args.set)
     if unknown := settings.keys() - parsers.keys():
         raise SystemExit(f"{args.name} takes no {', '.join(sorted(unknown))}; it takes: {', '.join(parsers) or 'none'}")
@@ -100,11 +103,11 @@ def _print_queries() -> None:
     for area in catalog.AREAS:
         print(f"{area}:")
         for name, query in catalog.queries_in(area).items():
-            print(f"  {name}({', '.join(_date_parameters(query))})\n      {query.__doc__}")
+            print(f"  {name}({', '.join(_parameters(query))})\n      {query.__doc__}")
 
 
-def _date_parameters(query: catalog.Query) -> dict[str, Callable[[str], date]]:
-    parsers = {date: date.fromisoformat, datetime: _instant}
+def _parameters(query: catalog.Query) -> dict[str, Callable[[str], object]]:
+    parsers = {date: date.fromisoformat, datetime: _instant, str | None: str}
     return {name: parsers[kind] for name, kind in inspect.get_annotations(query).items() if kind in parsers}
 
 
@@ -116,7 +119,7 @@ def _instant(text: str) -> datetime:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kinlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="List the ready-made queries and the dates that they take.")
+    commands.add_parser("list", help="List the ready-made queries with their parameters.")
 
     def command(name: str, run: Command, on_folder: bool = False) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -145,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, on_folder=True)
     query.add_argument("name", choices=catalog.all_queries(), metavar="name")
-    query.add_argument("--set", action="append", default=[], metavar="NAME=DATE", help="a date that the query takes")
+    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
 
     stream = command("stream", _stream, on_folder=True)
     stream.add_argument("name", choices=catalog.queries_in("streaming"), metavar="name")

@@ -36,8 +36,9 @@ def infer_bronze_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_types.infer_types({table.name: lake.read_untyped(table) for table in schemas.LAKE_TABLES})
 
 
-def erase_requested_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def erase_requested_users(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the tables anew without the users who asked for erasure, and report what went."""
     store = ParquetStore(spark, data_dir)
     user_ids = erasure.erasure_requests(store.read(schemas.API_REQUESTS))
-    return erasure.erase_users(store.read_all(erasure.PERSONAL_TABLES), user_ids, scratch_folder(spark, "erased"))
+    tables = store.read_all(erasure.PERSONAL_TABLES)
+    return erasure.erase_users(tables, user_ids, folder or scratch_folder(spark, "erased"))

@@ -20,11 +20,13 @@ from kinlake.schemas import RELATIONSHIPS, USERS
 from kinlake.sources.stores import ParquetStore
 
 
-def add_relationships(spark: SparkSession, data_dir: str, since: date = defaults.PERIOD_START) -> DataFrame:
+def add_relationships(
+    spark: SparkSession, data_dir: str, since: date = defaults.PERIOD_START, folder: str | None = None
+) -> DataFrame:
     """Append the edges created from a date on to the stored graph of the others; describe every node."""
     relationships = _relationships(spark, data_dir)
     is_new = F.col("created_at") >= start_of(since)
-    graph = GraphStore(spark, scratch_folder(spark, "graph"))
+    graph = GraphStore(spark, folder or scratch_folder(spark, "graph"))
     graph.load(relationships.where(~is_new | F.isnull("created_at")))
     graph.add_relationships(relationships.where(is_new), version=1)
     return graph.degrees().select("id", (F.col("version") == 1).alias("is_new"), "out_edges", "in_edges")

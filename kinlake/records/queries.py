@@ -1,6 +1,6 @@
 """Ready-made runs of the API's bulk operations over a folder of source tables.
 
-Those that store something do so in a fresh folder in the cluster's shared storage.
+Those that store something take a new ``folder`` for it, by default one in the cluster's shared storage.
 """
 
 from datetime import date
@@ -19,43 +19,47 @@ from kinlake.sources.stores import ParquetStore
 from kinlake.sources.versioned import VersionedTable
 
 
-def validate_user_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_user_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Validate the sign-ups, store the valid ones without undeclared fields and set the rejects aside."""
-    return _validate(ParquetStore(spark, data_dir), SIGN_UP)
+    return _validate(ParquetStore(spark, data_dir), SIGN_UP, folder)
 
 
-def validate_message_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_message_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Validate the posted messages, store the valid ones and set the rejects aside with their errors."""
-    return _validate(ParquetStore(spark, data_dir), MESSAGE)
+    return _validate(ParquetStore(spark, data_dir), MESSAGE, folder)
 
 
-def validate_notification_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_notification_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Validate the posted notifications, store the valid ones and set the rejects aside with their errors."""
-    return _validate(ParquetStore(spark, data_dir), NOTIFICATION)
+    return _validate(ParquetStore(spark, data_dir), NOTIFICATION, folder)
 
 
-def insert_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def insert_users(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Add the valid sign-ups to the user table under new ids; give each request's outcome."""
-    store, folder = ParquetStore(spark, data_dir), scratch_folder(spark, "sign_ups")
+    store, folder = ParquetStore(spark, data_dir), folder or scratch_folder(spark, "sign_ups")
     return inserts.insert_users(store.read(API_REQUESTS), _stored_copy(store, USERS, folder), f"{folder}/log")
 
 
-def insert_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def insert_groups(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Add the posted groups under new ids and link their members; list the groups created."""
-    store, folder = ParquetStore(spark, data_dir), scratch_folder(spark, "new_groups")
+    store, folder = ParquetStore(spark, data_dir), folder or scratch_folder(spark, "new_groups")
     groups, memberships = _stored_copy(store, GROUPS, folder), _stored_copy(store, MEMBERSHIPS, folder)
     requests, users = store.read(API_REQUESTS), store.read(USERS)
     return inserts.insert_groups(requests, groups, memberships, users, f"{folder}/log", version=1)
 
 
-def upsert_messages(spark: SparkSession, data_dir: str, since: date = defaults.PERIOD_START) -> DataFrame:
+def upsert_messages(
+    spark: SparkSession, data_dir: str, since: date = defaults.PERIOD_START, folder: str | None = None
+) -> DataFrame:
     """Merge the message writes received from a date on into the table of the earlier ones."""
-    return _upsert(ParquetStore(spark, data_dir), MESSAGE, since)
+    return _upsert(ParquetStore(spark, data_dir), MESSAGE, since, folder)
 
 
-def upsert_notifications(spark: SparkSession, data_dir: str, since: date = defaults.PERIOD_START) -> DataFrame:
+def upsert_notifications(
+    spark: SparkSession, data_dir: str, since: date = defaults.PERIOD_START, folder: str | None = None
+) -> DataFrame:
     """Merge the notification writes received from a date on into the table of the earlier ones."""
-    return _upsert(ParquetStore(spark, data_dir), NOTIFICATION, since)
+    return _upsert(ParquetStore(spark, data_dir), NOTIFICATION, since, folder)
 
 
 def list_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,37 +109,39 @@ def group_member_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.group_member_pages(store.read(MEMBERSHIPS), store.read(USERS))
 
 
-def ingest_files(spark: SparkSession, data_dir: str, since: date = defaults.PERIOD_START) -> DataFrame:
+def ingest_files(
+    spark: SparkSession, data_dir: str, since: date = defaults.PERIOD_START, folder: str | None = None
+) -> DataFrame:
     """Store the uploads before a date, merge the later ones in, and list the resulting file store."""
     uploads = ParquetStore(spark, data_dir).read(FILE_UPLOADS)
-    file_store = files.FileStore(spark, scratch_folder(spark, "files"))
+    file_store = files.FileStore(spark, folder or scratch_folder(spark, "files"))
     is_new = F.col("uploaded_at") >= start_of(since)
     file_store.ingest(uploads.where(~is_new))
     file_store.ingest(uploads.where(is_new))
     return file_store.listing()
 
 
-def fetch_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Answer every download request with the file version that was stored at the time."""
     store = ParquetStore(spark, data_dir)
     downloads = with_path_text(store.read(API_REQUESTS), "GET", "/storage/download/", "file_name")
-    answers = files.fetch_files(downloads, store.read(FILE_UPLOADS), scratch_folder(spark, "downloads"))
+    answers = files.fetch_files(downloads, store.read(FILE_UPLOADS), folder or scratch_folder(spark, "downloads"))
     return answers.drop("received_at", "content")
 
 
-def _validate(store: ParquetStore, record: RecordType) -> DataFrame:
-    folder = scratch_folder(store.spark, "validation")
+def _validate(store: ParquetStore, record: RecordType, folder: str | None) -> DataFrame:
+    folder = folder or scratch_folder(store.spark, "validation")
     return validate_and_store(store.read(API_REQUESTS), record, folder).drop("received_at")
 
 
 def _stored_copy(store: ParquetStore, table: Table, folder: str) -> VersionedTable:
     stored = VersionedTable(store.spark, f"{folder}/{table.name}", table.columns)
-    stored.append(store.read(table))
+    stored.append(store.read(table), version=0)
     return stored
 
 
-def _upsert(store: ParquetStore, record: RecordType, since: date) -> DataFrame:
-    requests, folder = store.read(API_REQUESTS), scratch_folder(store.spark, "upserts")
+def _upsert(store: ParquetStore, record: RecordType, since: date, folder: str | None) -> DataFrame:
+    requests, folder = store.read(API_REQUESTS), folder or scratch_folder(store.spark, "upserts")
     is_new = F.col("received_at") >= start_of(since)
     upserts.upsert(requests.where(~is_new), record, f"{folder}/table", f"{folder}/log/history")
     merged = upserts.upsert(requests.where(is_new), record, f"{folder}/table", f"{folder}/log/batch")

@@ -20,8 +20,8 @@ def upsert(
 ) -> DataFrame:
     """Merge a batch of requests into the table in ``table_folder`` and return its new state.
 
-    Rejects go to the new ``log_folder``. Stored rows keep the time of their write, so batches may come in any order
-    or twice. Until the merge is complete, readers get the previous state. Where batches are small beside
+    Rejects go to the new ``log_folder``. Stored rows keep the time of their write, so batches may come in any
+    order or twice. Until the merge is complete, readers get the previous state. Where batches are small beside
     the table, a greater ``max_parts`` lets that many pile up before the table is written anew.
     """
 

@@ -55,7 +55,7 @@ def clean_session_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_session_events(ParquetStore(spark, data_dir).read(schemas.SESSION_EVENTS))
 
 
-def strict_rule_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_rule_quarantine(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Quarantine the purchases, activities and read marks that break a domain rule; count each verdict."""
     tables = ParquetStore(spark, data_dir).read_all(rules.RULES)
-    return rules.quarantine(spark, tables, scratch_folder(spark, "strict_rules"))
+    return rules.quarantine(spark, tables, folder or scratch_folder(spark, "strict_rules"))

@@ -1,5 +1,6 @@
 """The lake: bronze CSV and silver, gold and backup Parquet, one folder per table and run date."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 from enum import StrEnum
@@ -12,6 +13,8 @@ from kinlake.runtime import scratch_folder
 from kinlake.schemas import Table
 from kinlake.sources.folders import Folders, parquet_writer
 
+log = logging.getLogger(__name__)
+
 RUN_DATE_COLUMN = "ds"
 
 # RFC 4180 quoting with nothing trimmed, so that quotes, backslashes, padding and line breaks survive.
@@ -79,12 +82,14 @@ class Lake:
         """Replace one run date of a table."""
         writer = csv_writer if layer is Layer.BRONZE else parquet_writer
         writer(rows.select(*table.columns)).save(self.folder(layer, table, day))
+        log.info("Wrote %s table %s, %s", layer, table.name, day or "undated")
 
     def write_days(self, layer: Layer, table: Table, rows: DataFrame, days: Sequence[date]) -> None:
         """Replace many run dates in one job. Each row names its run date in the column ``ds``."""
         writer = csv_writer if layer is Layer.BRONZE else parquet_writer
         dated = rows.select(*table.columns, RUN_DATE_COLUMN)
         self._folders.replace_days(self._table_folder(layer, table), dated, RUN_DATE_COLUMN, days, writer)
+        log.info("Wrote %s table %s, %d days", layer, table.name, len(days))
 
     def read(self, layer: Layer, table: Table, day: date | None = None) -> DataFrame:
         """One run date of a table with its declared types.

@@ -1,5 +1,6 @@
 """The warehouse: typed catalog tables that analysts query with SQL."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Self
@@ -12,6 +13,8 @@ from kinlake.runtime import scratch_folder, unique_name
 from kinlake.schemas import USER_SNAPSHOT, WAREHOUSE_ACTIVITY, WAREHOUSE_IMPACT, Table
 from kinlake.sources.folders import Folders, parquet_writer
 
+log = logging.getLogger(__name__)
+
 WAREHOUSE_TABLES = (WAREHOUSE_ACTIVITY, WAREHOUSE_IMPACT, USER_SNAPSHOT)
 
 
@@ -48,6 +51,7 @@ class Warehouse:
         else:
             parquet_writer(typed).save(self._folder(table))
         self._register(table)
+        log.info("Loaded warehouse table %s", table.name)
 
     def replace_days(self, table: Table, rows: DataFrame, days: Sequence[date]) -> None:
         """Replace the given event dates by their share of ``rows``, which may be nothing.
@@ -57,6 +61,7 @@ class Warehouse:
         typed = conform(rows, table)
         self._folders.replace_days(self._folder(table), typed, table.time_column, days, parquet_writer)
         self._register(table)
+        log.info("Loaded warehouse table %s, %d days", table.name, len(days))
 
     def create_if_absent(self, table: Table, rows: DataFrame) -> bool:
         """Create a table from ``rows`` unless it is already stored. Returns whether it was created."""

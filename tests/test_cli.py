@@ -44,6 +44,11 @@ def test_a_query_takes_its_dates_from_the_command_line(spark, run, awkward_dir,
         run("query", "activity_since", "--data", awkward_dir, "--set", "day=2024-01-31")
 
 
+def test_a_query_stores_its_tables_in_the_given_folder(run, awkward_dir, tmp_path):
+    run("query", "validate_user_records", "--data", awkward_dir, "--set", f"folder={tmp_path}/sign_ups")
+    assert (tmp_path / "sign_ups" / "screening=quarantined").is_dir()
+
+
 def test_a_stream_catches_up_and_shows_its_table(run, awkward_dir, tmp_path):
     assert "complete" in run("stream", "stream_sessions", "--data", awkward_dir, "--target", tmp_path)
 
