@@ -73,9 +73,8 @@ def _advance(routes: DataFrame, last_two: Sequence[_Layer]) -> DataFrame:
     arrivals = skew_join(routes, origins, "src").select(
         F.col("dst").alias("id"), (F.col("hops") + F.col("length")).alias("hops"), "via"
     )
-    seen = union_all(layer.nodes.select("id") for layer in last_two)
-    seen = broadcast_if_few(seen, sum(layer.size for layer in last_two))
-    return first_per_key(arrivals, ["id"], ["hops", "via"]).join(seen, "id", "left_anti")
+    nearest = first_per_key(union_all([arrivals, *(layer.nodes for layer in last_two)]), ["id"], ["hops", "via"])
+    return nearest.where(F.col("hops") > frontier.depth)
 
 
 def _doubled(routes: DataFrame, stride: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinlake.functions.numbers import sum_or_zero
 from kinlake.operators.joins import skew_join
 from kinlake.runtime import checkpoint, shuffle_tasks
 
@@ -18,24 +19,26 @@ def pagerank(
     """
     nodes, links = checkpoint(nodes), checkpoint(links)
     node_count = max(nodes.count(), 1)
-    earned = damping * F.coalesce("inflow", F.lit(0.0))
+    inflow = F.coalesce("inflow", F.lit(0.0))
     every_shard = F.explode(F.sequence(F.lit(0), F.col("dst_shards") - 1)).alias("shard")
+    # Scores travel as multiples of the base, so every iteration can reuse the compiled pass over the links.
+    passed_on = F.sum(damping * (1 + inflow) / F.col("out_links")).alias("inflow")
 
     sharded = _shard(links, links_per_shard).persist()
     try:
-        base = 1 / node_count
+        unit = base = 1 / node_count
         inflows = sharded.select("dst", "dst_shards", F.lit(0.0).alias("inflow")).limit(0)
         for _ in range(iterations):
-            senders = inflows.select(F.col("dst").alias("src"), every_shard, "inflow")
-            received = sharded.join(senders, ["src", "shard"], "left").groupBy("dst", "dst_shards")
-            inflows = checkpoint(received.agg(F.sum((base + earned) / F.col("out_links")).alias("inflow")))
-            base = (1 - (inflows.agg(F.sum(earned)).first()[0] or 0)) / node_count
+            senders = inflows.select(F.col("dst").alias("src"), every_shard, (inflow * (unit / base)).alias("inflow"))
+            received = sharded.join(senders, ["src", "shard"], "left")
+            inflows = checkpoint(received.groupBy("dst", "dst_shards").agg(passed_on))
+            unit, base = base, (1 - base * inflows.agg(sum_or_zero("inflow")).first()[0]) / node_count
     finally:
         sharded.unpersist()
 
     followers = links.groupBy("dst").agg(F.count("*").alias("followers"))
     ranked = nodes.toDF("dst").join(inflows, "dst", "left").join(followers, "dst", "left")
-    return ranked.select(F.col("dst").alias("user_id"), (base + earned).alias("score"), "followers").fillna(0)
+    return ranked.select(F.col("dst").alias("user_id"), (base + unit * inflow).alias("score"), "followers").fillna(0)
 
 
 def _shard(links: DataFrame, links_per_shard: int) -> DataFrame:
