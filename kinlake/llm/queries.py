@@ -1,6 +1,6 @@
 """Ready-made queries over a corpus folder with the tables ``documents``, ``labels`` and ``benchmark``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinlake.llm.boilerplate_lines import remove_boilerplate_lines
@@ -10,9 +10,11 @@ from kinlake.llm.near_duplicates import near_duplicate_groups
 from kinlake.llm.packing import pack_sequences
 from kinlake.llm.shingles import Similarity
 from kinlake.llm.token_counts import count_tokens
+from kinlake.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
+FOLDS = 5
 
 
 def document_token_counts(spark: SparkSession, folder: str, tokenizer_file: str = TOKENIZER_FILE) -> DataFrame:
@@ -31,6 +33,14 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer_file: str = TOK
     return pack_sequences(count_tokens(_documents(spark, folder), tokenizer_file))
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score and prediction, and whether its label was held out from training."""
+    docs = read_table(spark, folder, "documents")
+    scores = score_toxicity(spread(docs), train_outside_held_out_fold(docs, read_table(spark, folder, "labels")))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds a benchmark item, verbatim or with other numbers, names and units."""
     return flag_contamination(_documents(spark, folder), read_table(spark, folder, "benchmark"))
@@ -42,5 +52,15 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
     return cleaned.select("doc_id", "source", "text", "n_lines", "n_removed_lines")
 
 
+def is_held_out() -> Column:
+    """Whether ``doc_id`` is in the fifth of all ids that is kept for measuring the model; a null id is not."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(0)
+
+
+def train_outside_held_out_fold(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A toxicity model that has seen no held-out label."""
+    return train_toxicity_model(docs, labels.where(~is_held_out()))
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents"))
