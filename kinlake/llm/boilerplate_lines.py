@@ -2,7 +2,7 @@
 
 from math import sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinlake.llm.documents import keyed
@@ -18,8 +18,6 @@ LINE_PADDING = " \t\r"
 def remove_boilerplate_lines(
     docs: DataFrame,
     min_sites: int = MIN_SITES,
-    keep_first: bool = False,
-    precision: int = SKETCH_PRECISION,
     id_column: str = "doc_id",
     text_column: str = "text",
     site_column: str = "source",
@@ -27,37 +25,32 @@ def remove_boilerplate_lines(
     """Take every line that occurs on ``min_sites`` or more distinct sites out of every text.
 
     Lines end at line feeds and are compared without the spaces, tabs and carriage returns around them. Blank
-    lines stay, and so does a line that a few sites repeat any number of times. With ``keep_first``, the
-    document with the smallest id keeps the line, so that a widely copied article is not lost altogether.
+    lines stay, and so does a line that a few sites repeat any number of times.
 
-    Every row is returned, also a repeated one, with its new text, its former ``n_lines`` and
+    Every row is returned, also a repeated one or one without an id, with its new text, its former ``n_lines`` and
     ``n_removed_lines``; input columns of those two names are replaced. A null or empty text stays as it is and
-    has no lines. A null site counts as no site, and a null id sorts first. The texts are shuffled once; all
-    counting is done on 64-bit hashes.
+    has no lines. A null site counts as no site. The texts are shuffled once; all counting is done on 64-bit hashes.
     """
-    rows = keyed(docs, id_column, text_column).withColumn("lines", F.split("text", "\n"))
-    site = F.col("row")[site_column]
-    numbered = rows.select("key", F.when(site.isNotNull(), F.xxhash64(site)).alias("site"), F.posexplode("lines"))
-    content = F.btrim("col", F.lit(LINE_PADDING))
-    lines = materialize(numbered.where(content != "").select("key", "site", "pos", F.xxhash64(content).alias("line")))
+    cleaned = _cleaned(keyed(docs, id_column, text_column), min_sites, text_column, site_column, spare_first=False)
+    row = F.col("row").withField("n_lines", F.col("n_lines")).withField("n_removed_lines", F.col("n_removed"))
+    return cleaned.select(row.alias("row")).select("row.*")
 
-    unwanted = skew_join(lines, widespread_lines(lines, min_sites, precision), "line", "left_semi")
-    if keep_first:
-        firsts = unwanted.groupBy("line").agg(F.min("key").alias("first"))
-        unwanted = skew_join(unwanted, firsts, "line").where(F.col("key") != F.col("first"))
-    removals = unwanted.groupBy("key").agg(F.collect_set("pos").alias("removed"))
 
-    text = F.col("row")[text_column]
-    marked = skew_join(rows.select("key", "row"), removals, "key", "left").withColumn("lines", F.split(text, "\n"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    rebuilt = F.array_join(F.transform(kept, lambda position: F.col("lines")[position]), "\n")
-    row = (
-        F.col("row")
-        .withField(text_column, F.when(F.col("removed").isNull(), text).otherwise(rebuilt))
-        .withField("n_lines", F.when(text != "", F.size("lines")).otherwise(0).cast("long"))
-        .withField("n_removed_lines", F.coalesce(F.array_size("removed"), F.lit(0)).cast("long"))
-    )
-    return marked.select(row.alias("row")).select("row.*")
+def drop_boilerplate(
+    docs: DataFrame,
+    min_sites: int = MIN_SITES,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    site_column: str = "source",
+) -> DataFrame:
+    """Like :func:`remove_boilerplate_lines`, as a filter that returns just the input's columns.
+
+    Each widespread line stays in the one document with the smallest id, a null first, so that an article which
+    many sites have copied is not lost altogether. A document that loses all its lines is dropped.
+    """
+    cleaned = _cleaned(keyed(docs, id_column, text_column), min_sites, text_column, site_column, spare_first=True)
+    has_text = F.btrim(F.col("row")[text_column], F.lit(LINE_PADDING + "\n")) != ""
+    return cleaned.where((F.col("n_removed") == 0) | has_text).select("row.*")
 
 
 def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, precision: int = SKETCH_PRECISION) -> DataFrame:
@@ -77,3 +70,32 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, precision: in
     counted = doubtful.groupBy("line").agg(F.count_distinct("site").alias("n_sites"), F.lit(True).alias("is_exact"))
     certain = possible.where(is_certain).withColumn("is_exact", F.lit(False))
     return certain.unionByName(counted.where(F.col("n_sites") >= min_sites))
+
+
+def _cleaned(rows: DataFrame, min_sites: int, text_column: str, site_column: str, spare_first: bool) -> DataFrame:
+    """Each ``row`` with its new text, ``n_lines`` and ``n_removed``."""
+    text, site = F.col("row")[text_column], F.col("row")[site_column]
+    site_hash, content = F.when(site.isNotNull(), F.xxhash64(site)), F.btrim("col", F.lit(LINE_PADDING))
+    numbered = rows.select("key", site_hash.alias("site"), "text").select("key", "site", F.posexplode(_lines("text")))
+    lines = materialize(numbered.where(content != "").select("key", "site", "pos", F.xxhash64(content).alias("line")))
+
+    unwanted = skew_join(lines, materialize(widespread_lines(lines, min_sites)), "line", "left_semi")
+    if spare_first:
+        firsts = unwanted.groupBy("line").agg(F.min("key").alias("first"))
+        unwanted = skew_join(unwanted, firsts, "line").where(F.col("key") != F.col("first"))
+    removals = unwanted.groupBy("key").agg(F.collect_set("pos").alias("removed"))
+
+    # Exploding a one-element array keeps the optimizer from splitting the text again for each line that is kept.
+    marked = skew_join(rows.select("key", "row"), removals, "key", "left")
+    marked = marked.withColumn("lines", F.explode_outer(F.array(_lines(text))))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
+    rebuilt = F.array_join(F.transform(kept, lambda position: F.col("lines")[position]), "\n")
+    return marked.select(
+        F.col("row").withField(text_column, F.when(F.col("removed").isNull(), text).otherwise(rebuilt)).alias("row"),
+        F.when(text != "", F.size("lines")).otherwise(0).cast("long").alias("n_lines"),
+        F.coalesce(F.array_size("removed"), F.lit(0)).cast("long").alias("n_removed"),
+    )
+
+
+def _lines(text: Column | str) -> Column:
+    return F.split(text, "\n")
