@@ -12,6 +12,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -20,7 +21,8 @@ from tokenizers import Tokenizer
 from kinlake.llm.batches import balanced_slices, byte_lengths, from_utf8_bytes, offsets_of, text_function, utf8_bytes
 from kinlake.llm.documents import text_or_empty
 
-ENCODE_BYTES = 32 << 10
+SPLIT_BYTES = 4 << 20
+ENCODE_BYTES = 2 << 10
 REMEMBERED_PIECES = 1_000_000
 REMEMBERED_LENGTH = 32
 
@@ -33,13 +35,19 @@ SPACE_ENDINGS = [
 ]
 
 # Steps of a tokenizer that treat a word the same whatever surrounds it.
+LOWERCASE = {"type": "Lowercase"}
 LOCAL_NORMALIZERS = (
+    LOWERCASE,
     {"type": "NFC"},
     {"type": "NFD"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-WORD_PATTERN = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
+WORD_SPLITTER = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
 WORD_ENDS = " \n.,;:!?"
 
 
@@ -67,7 +75,8 @@ def count_tokens(
         return pa.array(state.counter.count(texts))
 
     n_bytes = F.octet_length(text_or_empty(text_column)).cast("long")
-    return docs.select(id_column, n_bytes.alias("n_bytes"), text_function(count, "long")(text_column).alias("n_tokens"))
+    n_tokens = text_function(count, "long", batch_bytes=SPLIT_BYTES)(text_column)
+    return docs.select(id_column, n_bytes.alias("n_bytes"), n_tokens.alias("n_tokens"))
 
 
 class JsonEncoder:
@@ -78,26 +87,30 @@ class JsonEncoder:
         self._tokenizer = Tokenizer.from_buffer(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.cut_before = WORD_ENDS if self._works_word_by_word(json.loads(vocabulary)) else ""
 
-    def lengths(self, pieces: list[str], opening: bool) -> list[int]:
-        """The tokens of each piece, which are the same at the opening of a text as inside it."""
-        return [len(tokens) for tokens in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-
-    @staticmethod
-    def _works_word_by_word(config: dict) -> bool:
+        config = json.loads(vocabulary)
         normalizer, splitter = config.get("normalizer"), config.get("pre_tokenizer") or {}
         normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
-        splitters = splitter.get("pretokenizers") or [splitter]
-        return (
+        splitters, added = splitter.get("pretokenizers") or [splitter], config.get("added_tokens", [])
+        works_word_by_word = (
             all(step in LOCAL_NORMALIZERS for step in normalizers)
-            and (splitters[0].get("use_regex", False) or splitters[0].get("pattern") == WORD_PATTERN)
+            and (splitters[0].get("use_regex", False) or splitters[0] == WORD_SPLITTER)
             and all(step["type"] in ("Split", "ByteLevel") and not step.get("add_prefix_space") for step in splitters)
-            and not any(
-                token["lstrip"] or token["rstrip"] or set(token["content"]) & set(WORD_ENDS)
-                for token in config.get("added_tokens", [])
-            )
+            and not any(token["lstrip"] or token["rstrip"] or set(token["content"]) & set(WORD_ENDS) for token in added)
         )
+        self.cut_before = WORD_ENDS if works_word_by_word else ""
+        self._drops_spaces = splitters[0] == WORD_SPLITTER
+        self._drops_case = LOWERCASE in normalizers and not any(token["content"].isalpha() for token in added)
+
+    def simplest(self, pieces: pa.Array) -> pa.Array:
+        """The pieces without the leading space and the capitals that this tokenizer ignores, so that more are equal."""
+        if self._drops_spaces:
+            pieces = pc.ascii_ltrim(pieces, " \n")
+        return pc.if_else(pc.utf8_is_alpha(pieces), pc.ascii_lower(pieces), pieces) if self._drops_case else pieces
+
+    def lengths(self, pieces: list[str], opening: bool) -> list[int]:
+        """The tokens of each piece, which are the same at the opening of a text as inside it."""
+        return [len(tokens) for tokens in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
 
 class SentencePieceEncoder:
@@ -108,6 +121,10 @@ class SentencePieceEncoder:
         tokens = map(self._model.id_to_piece, range(len(self._model)))
         self.cut_before = "" if any(SPACE_MARK in token.lstrip(SPACE_MARK) for token in tokens) else " "
 
+    def simplest(self, pieces: pa.Array) -> pa.Array:
+        """The pieces as they are, since spaces and capitals count."""
+        return pieces
+
     def lengths(self, pieces: list[str], opening: bool) -> list[int]:
         """The tokens of each piece. The model marks the opening of a text, so inner pieces follow a lead word."""
         lead = "" if opening else "a"
@@ -139,7 +156,8 @@ class TokenCounter:
         lengths = np.empty(len(pieces), np.int64)
         lengths[opening] = self._encode(pieces.filter(opening), opening=True)
         inner = pieces.filter(~opening).dictionary_encode()
-        lengths[~opening] = self._recall(inner.dictionary)[inner.indices.to_numpy()]
+        simplest = self._encoder.simplest(inner.dictionary).dictionary_encode()
+        lengths[~opening] = self._recall(simplest.dictionary)[simplest.indices.to_numpy()][inner.indices.to_numpy()]
         return np.diff(offsets_of(lengths)[np.searchsorted(bounds, offsets)])
 
     def _recall(self, pieces: pa.Array) -> np.ndarray:
@@ -153,9 +171,9 @@ class TokenCounter:
         return lengths
 
     def _encode(self, pieces: pa.Array, opening: bool) -> np.ndarray:
-        lengths = np.empty(len(pieces), np.int64)
+        strings, lengths = pieces.to_numpy(zero_copy_only=False).tolist(), np.empty(len(pieces), np.int64)
         for part in balanced_slices(byte_lengths(pieces), ENCODE_BYTES):
-            lengths[part] = self._encoder.lengths(pieces[part].to_numpy(zero_copy_only=False).tolist(), opening)
+            lengths[part] = self._encoder.lengths(strings[part], opening)
         return lengths
 
 
