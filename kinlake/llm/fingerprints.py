@@ -93,12 +93,12 @@ class PrefixHashes:
         points, offsets = code_points(texts)
         self.starts, self.ends = offsets[:-1], offsets[1:]
         blocks = len(points) // BLOCK + 1
-        # Shifted by one place, so that a running sum at a position leaves that position out.
+        # Shifted by one place, so that a running sum at a position leaves it out; the inverses shift back.
         symbols = np.pad(points + 1, (1, blocks * BLOCK - len(points) - 1)).reshape(blocks, BLOCK)
 
         inverses = [pow(base, -1, prime) for base, prime in zip(BASES, PRIMES, strict=True)]
         self._block_powers, powers = _powers(BASES, BLOCK, blocks), _powers(BASES, 1, BLOCK)
-        self._block_inverses, self._inverses = _powers(inverses, BLOCK, blocks), _powers(inverses, 1, BLOCK)
+        self._block_inverses, self._inverses = _powers(inverses, BLOCK, blocks), _powers(inverses, 1, BLOCK + 1)[:, 1:]
         self._within = np.empty((len(PRIMES), blocks, BLOCK), np.uint32)
         for first in range(0, blocks, BLOCKS_AT_ONCE):
             part = slice(first, first + BLOCKS_AT_ONCE)
