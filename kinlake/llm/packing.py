@@ -84,27 +84,28 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> Packing:
     """
     before = [0, *accumulate(sizes)]
     rooms: list[tuple[int, int]] = []
-    loads, bins, positions, opened = [], [], [], 0
+    loads, bins, positions, open_room = [], [], [], 0
     for index, size in enumerate(sizes):
         tightest = bisect_left(rooms, (size, 0))
         if tightest < len(rooms):
             room, chosen = rooms.pop(tightest)
+            open_room -= room
         else:
             # The smallest items are already needed to fill the open bins.
-            spare_end = max(index + 1, bisect_right(before, before[-1] - (opened - before[index])) - 1)
+            spare_end = max(index + 1, bisect_left(before, before[-1] - open_room))
             offers = [
                 (cost / _expected_load(capacity, sizes, before, index, spare_end), capacity)
                 for capacity, cost in costs.items()
                 if capacity >= size
             ]
             room, chosen = min(offers)[1], len(loads)
-            opened += room
             loads.append(0)
         bins.append(chosen)
         positions.append(loads[chosen])
         loads[chosen] += size
-        if room > size:
+        if room - size >= sizes[-1]:
             insort(rooms, (room - size, chosen))
+            open_room += room - size
     downsized = [min((capacity for capacity in costs if capacity >= load), key=costs.get) for load in loads]
     return Packing(bins, positions, downsized)
 
