@@ -40,11 +40,15 @@ class UrlModel:
 
     def block_probability(self, host: Column, path: Column) -> Column:
         """How likely a URL with this host and path is to be unwanted."""
-        weights = F.from_json(F.lit(json.dumps([round(weight, 6) for weight in self.weights])), "array<double>")
         # For a long, hash() is the Murmur3 value by which HashingTF chose the bucket in training.
         buckets = F.transform(_grams(host, path), lambda gram: F.pmod(F.hash(gram), F.lit(len(self.weights))))
-        margin = F.aggregate(F.array_distinct(buckets), F.lit(self.intercept), lambda total, at: total + weights[at])
-        return 1 / (1 + F.exp(-margin))
+
+        def margin(weights: Column) -> Column:
+            return F.aggregate(F.array_distinct(buckets), F.lit(self.intercept), lambda total, at: total + weights[at])
+
+        # The weights travel as one literal, bound outside the sum in case Spark evaluates it before folding constants.
+        literal = F.lit(json.dumps([[round(weight, 6) for weight in self.weights]]))
+        return 1 / (1 + F.exp(-F.transform(F.from_json(literal, "array<array<double>>"), margin)[0]))
 
 
 def host_and_path(url: Column | str) -> tuple[Column, Column]:
