@@ -16,6 +16,22 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
 FOLDS = 5
 
+# What documents_without_boilerplate returns, in DuckDB's dialect and with exact counts throughout.
+DOCUMENTS_WITHOUT_BOILERPLATE = r"""
+WITH split AS (SELECT *, string_split(text, chr(10)) AS lines FROM documents),
+widespread AS (
+    SELECT trim(line, E' \t\r') AS content FROM (SELECT source, unnest(lines) AS line FROM split)
+    GROUP BY content HAVING content <> '' AND count(DISTINCT source) >= 10
+),
+cleaned AS (
+    SELECT *, list_filter(lines, lambda line: NOT list_contains(unwanted, trim(line, E' \t\r'))) AS kept
+    FROM (SELECT *, (SELECT coalesce(list(content), []) FROM widespread) AS unwanted FROM split)
+)
+SELECT doc_id, source, if(len(kept) = 0, '', array_to_string(kept, chr(10))) AS text,
+    if(text <> '', len(lines), 0) AS n_lines, coalesce(len(lines) - len(kept), 0) AS n_removed_lines
+FROM cleaned
+"""
+
 
 def document_token_counts(spark: SparkSession, folder: str, tokenizer_file: str = TOKENIZER_FILE) -> DataFrame:
     """The bytes and tokens of every document, and whether it has more tokens than a context holds."""

@@ -83,8 +83,8 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit the model to whole texts: at most ``rows_per_class`` toxic and clean ones, and ``max_bytes`` in all.
 
-    Labels with a null or an unknown id are ignored, and of conflicting ones the toxic one counts. Without
-    examples of both classes nothing can be learnt, and the model scores every text 0.
+    Labels with a null or an unknown id are ignored, and of conflicting ones the toxic one counts. If a class
+    has no example, or no word or n-gram tells the classes apart, the model scores every text 0.
     """
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
     verdicts = labels.groupBy(F.col(id_column).alias("id")).agg(F.max(label_column).cast("boolean").alias("toxic"))
@@ -188,11 +188,11 @@ def _positions_in(values: pa.Array, known: pa.Array | np.ndarray) -> np.ndarray:
 def _fit(sample: pa.Table, prior: float) -> dict[str, Any]:
     """Labels belong to documents, so training alternates: find each document's worst windows, then learn on those."""
     texts, toxic = _without_near_copies(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
-    if toxic.all() or not toxic.any():
+    random, parts = np.random.default_rng(0), list(balanced_slices(byte_lengths(texts), BATCH_BYTES))
+    has_both_classes = toxic.any() and not toxic.all()
+    model = _initial_model([(texts[part], toxic[part]) for part in parts], random) if has_both_classes else None
+    if model is None:
         return vars(ToxicityModel([], np.empty(0, np.uint64), {}))
-    random = np.random.default_rng(0)
-    parts = list(balanced_slices(byte_lengths(texts), BATCH_BYTES))
-    model = _initial_model([(texts[part], toxic[part]) for part in parts], random)
     batches = [_Windows(model, texts[part]) for part in parts]
     optimizer = Adam(model.parameters, LEARNING_RATE, PASSES * STEPS_PER_PASS)
 
@@ -241,7 +241,7 @@ def _without_near_copies(texts: pa.Array, toxic: np.ndarray) -> tuple[pa.Array,
     return texts.filter(is_original), toxic[is_original]
 
 
-def _initial_model(batches: list[tuple[pa.Array, np.ndarray]], random: np.random.Generator) -> ToxicityModel:
+def _initial_model(batches: list[tuple[pa.Array, np.ndarray]], random: np.random.Generator) -> ToxicityModel | None:
     """Give embeddings to the commonest words and to the telling words and n-grams, starting from their evidence."""
     tallies = []
     for texts, toxic in batches:
@@ -261,6 +261,8 @@ def _initial_model(batches: list[tuple[pa.Array, np.ndarray]], random: np.random
     for owner, grams in _grams(word_counts["feature"].combine_chunks()):
         gram_counts = word_counts.drop_columns("feature").take(owner).append_column("feature", pa.array(grams))
         gram_evidence |= _telling(_totals(gram_counts), share)
+    if not telling_words and not gram_evidence:
+        return None
 
     first_unit = np.eye(1, EMBEDDING, dtype=np.float32)
     parameters = initial_parameters(random, 2 * EMBEDDING, UNITS) | {
