@@ -19,17 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinlake.graph.components import chain_labels, component_labels, merge_ends
+from kinlake.graph.components import component_labels, merge_ends
 from kinlake.llm.batches import text_function
 from kinlake.llm.documents import join_keys, keyed
 from kinlake.llm.shingles import Similarity
-from kinlake.operators.joins import skew_join
+from kinlake.operators.joins import broadcast_if_few, skew_join
 from kinlake.operators.ranking import top_per_group
 from kinlake.runtime import materialize, shuffle_tasks
 
 DEFAULT_SIMILARITY = Similarity()
-TILE_NODES = 2048
-PARTNERS_AT_FIRST = 8
+TILE_NODES = 1024
+PARTNERS_AT_FIRST, PARTNERS_GROWTH = 4, 256
 SKETCH = "size long, digest binary, halves array<long>"
 
 
@@ -107,21 +107,32 @@ def _node_labels(nodes: DataFrame, rows: DataFrame, similarity: Similarity, tile
     joined = _confirmed(spokes, texts, similarity).toDF("id", "label")
     labels = materialize(pivots.join(joined, "id", "left").select("id", F.coalesce("label", "id").alias("label")))
 
-    members = materialize(_unsettled_buckets(suspects.join(labels, "id")))
-    members = _thin_crowded_buckets(members, texts, similarity, tile_nodes).select("bucket", "id")
+    members = materialize(_unsettled_buckets(join_keys(suspects, labels, "id")))
+    return _settle(_thin_crowded_buckets(members, texts, similarity, tile_nodes), labels, texts, similarity, tile_nodes)
+
+
+def _settle(members: DataFrame, labels: DataFrame, texts: DataFrame, similarity: Similarity, tile: int) -> DataFrame:
+    """Merge the labels along every link that is left between the ``members`` of a bucket.
+
+    A few partners per node are enough to merge most groups, which spares confirming the other links between them.
+    """
+    members = materialize(members.join(texts.drop("text"), "id"))
     partners = PARTNERS_AT_FIRST
     while not members.isEmpty():
-        described = members.join(texts.drop("text").join(labels, "id"), "id")
-        proposals = materialize(_best_partners(described, similarity, tile_nodes, partners))
-        merges = materialize(merge_ends(_confirmed(proposals, texts, similarity), labels).distinct())
+        proposals = materialize(_best_partners(members, similarity, tile, partners))
+        links = _confirmed(proposals, texts, similarity)
+        merges = materialize(merge_ends(links, broadcast_if_few(labels, labels.count())))
         if not merges.isEmpty():
-            labels = materialize(chain_labels([labels, component_labels(merges)]))
+            merged = join_keys(labels, materialize(component_labels(merges)).toDF("label", "merged"), "label", "left")
+            labels = materialize(merged.select("id", F.coalesce("merged", "label").alias("label")))
 
         # A node that used up its allowance may have more partners, so its buckets are searched again.
         unfinished = proposals.where(F.col("rank") == partners).select(F.col("src").alias("id"))
-        buckets = members.join(unfinished, "id", "left_semi").select("bucket").distinct()
-        members = materialize(skew_join(members, buckets, "bucket", "left_semi"))
-        partners *= PARTNERS_AT_FIRST
+        if unfinished.isEmpty():
+            break
+        buckets = join_keys(members, unfinished, "id", "left_semi").select("bucket").distinct()
+        members = materialize(join_keys(skew_join(members, buckets, "bucket", "left_semi").drop("label"), labels, "id"))
+        partners *= PARTNERS_GROWTH
     return labels
 
 

@@ -12,7 +12,7 @@ import xxhash
 from kinlake.llm.batches import balanced_slices, offsets_of, owners, ranges, split_words, struct_of
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-BITS_PER_SHINGLE = 2
+BITS_PER_SHINGLE = 4
 SCREENED_WORDS_AT_ONCE = 1 << 20
 
 
