@@ -19,6 +19,15 @@ def spread(table: DataFrame) -> DataFrame:
     return table.repartition(max(cores, shuffle_tasks(spark))) if 2 * len(table.inputFiles()) < cores else table
 
 
+def sample_by_hash(rows: DataFrame, column: str, count: int) -> DataFrame:
+    """At most ``count`` rows: those whose ``column`` has the lowest hashes, whatever the partitioning.
+
+    All but a few times as many are filtered out first, so the final sort stays small on any number of tasks.
+    """
+    draw = F.xxhash64(column) / 2.0**64 + 0.5
+    return rows.where(draw <= 4 * count / max(rows.count(), 1)).orderBy(draw).limit(count)
+
+
 def text_or_empty(text: Column | str) -> Column:
     """The text, with a null as the empty text."""
     return F.coalesce(text, F.lit(""))

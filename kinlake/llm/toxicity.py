@@ -32,7 +32,7 @@ from kinlake.llm.batches import (
     text_function,
     utf8_bytes,
 )
-from kinlake.llm.documents import text_or_empty
+from kinlake.llm.documents import sample_by_hash, text_or_empty
 from kinlake.llm.learning import Adam, Parameters, fit_on_sample, log_sum_exp, sigmoid, softmax, sum_rows
 from kinlake.llm.shingles import Similarity
 from kinlake.runtime import materialize
@@ -91,10 +91,7 @@ def train_toxicity_model(
     verdicts = materialize(verdicts.dropna().join(texts.select("id").distinct(), "id"))
     toxic, clean = verdicts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
 
-    first, second = (
-        verdicts.where(F.col("toxic") == label).orderBy(F.xxhash64("id")).limit(rows_per_class)
-        for label in (True, False)
-    )
+    first, second = (sample_by_hash(verdicts.where(side), "id", rows_per_class) for side in ("toxic", "NOT toxic"))
     examples = materialize(texts.join(F.broadcast(first.union(second)), "id").drop("id"))
     prior = log((toxic + 1) / (clean + 1))
     return ToxicityModel(**fit_on_sample(examples, lambda sample: _fit(sample, prior), 2 * rows_per_class, max_bytes))

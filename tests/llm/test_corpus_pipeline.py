@@ -39,7 +39,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         "decontamination": {500: f"{article(500)} {prose(1, 20)}"},
     }
     everything = texts | {key: text for stage in removed.values() for key, text in stage.items()}
-    rows = [(key, text, None, key and f"site{key % 20}", None) for key, text in everything.items()]
+    rows = [(key, text, None, f"site{key % 20}" if key else None, None) for key, text in everything.items()]
     labels = [(key, int(key in removed["toxicity"])) for key in everything]
     folder = write_corpus(tmp_path, documents=[*rows, rows[7]], labels=labels, benchmark=[(1, prose(1, 20))])
 
