@@ -7,7 +7,8 @@ from kinlake.llm.page_tree import HEADINGS, TEXT, Node, PageTree
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 STEM_LETTERS = 6
-SHORT_TEXT = 300
+LABEL_TEXT, SHORT_TEXT = 30, 300
+
 # Wording that is typical of the text around an article.
 CUE = re.compile(
     r"©|copyright|rights reserved|cookie|privacy|advert|sponsor|subscribe|newsletter|sign in|sign up|log in"
@@ -19,78 +20,97 @@ MARGINS = frozenset({"nav", "aside", "footer"})
 
 def node_features(page: PageTree) -> list[list[str]]:
     """The names of each node's features; the first one is its tag."""
-    nodes = page.nodes
-    size, linked = [len(node.text) for node in nodes], [node.linked for node in nodes]
-    controls, blocks = [node.controls for node in nodes], [int(node.tag == TEXT) for node in nodes]
-    last, opening = list(range(len(nodes))), list(range(len(nodes)))
-    for index in range(len(nodes) - 1, 0, -1):
-        parent = nodes[index].parent
-        for totals in (size, linked, controls, blocks):
-            totals[parent] += totals[index]
-        last[parent] = max(last[parent], last[index])
-        opening[parent] = opening[index] if size[index] else opening[parent]
-
-    in_margin, prose = [False] * len(nodes), [0] * len(nodes)
-    for index, node in enumerate(nodes[1:], 1):
-        in_margin[index] = in_margin[node.parent] or node.tag in MARGINS
-        if not in_margin[index] and node.tag != TEXT and (node.tag in PARAGRAPHS or last[index] == index + 1):
-            prose[node.parent] += (size[index] - linked[index]) * (2 if node.tag in PARAGRAPHS else 1)
-    headline, densest = _headline(page, in_margin), prose.index(max(prose))
-    twins = Counter((node.parent, node.tag, node.names.partition(" ")[0]) for node in nodes)
-
-    def relation(index: int, landmark: int | None) -> str:
-        if landmark is None or landmark == index:
-            return "none" if landmark is None else "is"
-        if index < landmark:
-            return "holds" if landmark <= last[index] else "before"
-        if index <= last[landmark]:
-            return "inside"
-        return "after" if nodes[index].parent > landmark else f"beside{min(nodes[landmark].depth - nodes[index].depth, 2)}"
+    layout = _Layout(page)
+    return [layout.features(index) for index in range(len(page.nodes))]
+
+
+class _Layout:
+    """Totals over each node's subtree, and two landmarks: the headline, and the element with the most prose."""
 
-    features = []
-    for index, node in enumerate(nodes):
-        shape = "text" if node.tag == TEXT else "block" if blocks[index] <= 1 else "group"
-        to_headline, first = relation(index, headline), nodes[opening[index]]
-        own = [
+    def __init__(self, page: PageTree):
+        self._nodes = nodes = page.nodes
+        self._size, self._linked = [len(node.text) for node in nodes], [node.linked for node in nodes]
+        self._controls, self._blocks = [node.controls for node in nodes], [int(node.tag == TEXT) for node in nodes]
+        self._last, self._first_text = list(range(len(nodes))), list(range(len(nodes)))
+        for index in range(len(nodes) - 1, 0, -1):
+            parent = nodes[index].parent
+            for totals in (self._size, self._linked, self._controls, self._blocks):
+                totals[parent] += totals[index]
+            self._last[parent] = max(self._last[parent], self._last[index])
+            if self._size[index]:
+                self._first_text[parent] = self._first_text[index]
+
+        in_margin, prose, headings = [False] * len(nodes), [0] * len(nodes), []
+        for index, node in enumerate(nodes[1:], 1):
+            in_margin[index] = in_margin[node.parent] or node.tag in MARGINS
+            if in_margin[index]:
+                continue
+            if node.tag == TEXT and nodes[node.parent].tag in HEADINGS:
+                headings.append(node)
+            elif node.tag in PARAGRAPHS or self._last[index] == index + 1:
+                prose[node.parent] += self._unlinked(index) * (2 if node.tag in PARAGRAPHS else 1)
+        self._headline, self._densest = _headline(page, headings), prose.index(max(prose))
+        self._twins = Counter(map(_likeness, nodes))
+
+    def features(self, index: int) -> list[str]:
+        """The features of one node. Most are told apart by whether it is text, one block, or a group of blocks."""
+        nodes, node, size = self._nodes, self._nodes[index], self._size[index]
+        shape = "text" if node.tag == TEXT else "block" if self._blocks[index] <= 1 else "group"
+        to_headline = self._relation(index, self._headline)
+        names = [
             f"tag={node.tag}",
             f"tags={nodes[node.parent].tag if index else ''}/{node.tag}",
-            f"size={shape}/{min(size[index].bit_length(), 12)}",
-            f"links={shape}/{-(-4 * linked[index] // max(size[index], 1))}",
-            f"share={shape}/{4 * (size[index] - linked[index]) // max(size[0] - linked[0], 1)}",
+            f"size={shape}/{min(size.bit_length(), 12)}",
+            f"links={shape}/{-(-4 * self._linked[index] // max(size, 1))}",
+            f"share={shape}/{4 * self._unlinked(index) // max(self._unlinked(0), 1)}",
             f"headline={shape}/{to_headline}",
-            f"densest={shape}/{relation(index, densest)}",
+            f"densest={shape}/{self._relation(index, self._densest)}",
         ]
-        if node.tag == TEXT:
-            own += {f"cue={cue}": None for cue in CUE.findall(node.text.lower())} if size[index] < SHORT_TEXT else []
-        else:
-            own += [
+        if node.tag != TEXT:
+            stems = {word.lower().rstrip("s")[:STEM_LETTERS] for word in NAME_WORD.findall(node.names)}
+            names += [
                 f"place={node.tag}/{bool(node.names)}/{to_headline}",
-                f"twins={shape}/{node.tag}/{min(twins[node.parent, node.tag, node.names.partition(' ')[0]], 3)}",
-                f"controls={shape}/{min(controls[index], 2)}",
+                f"twins={shape}/{node.tag}/{min(self._twins[_likeness(node)], 3)}",
+                f"controls={shape}/{min(self._controls[index], 2)}",
+                *(f"name={stem}" for stem in sorted(stems)),
             ]
-            own += {f"name={word.lower().rstrip('s')[:STEM_LETTERS]}": None for word in NAME_WORD.findall(node.names)}
+        elif size < SHORT_TEXT:
+            names += [f"cue={cue}" for cue in sorted(set(CUE.findall(node.text.lower())))]
         if shape == "group":
-            own += [
-                f"opens={nodes[first.parent].tag}/{len(first.text) < 30}/{first.linked > 0}",
-                f"block_size={(size[index] // blocks[index]).bit_length()}",
+            first = nodes[self._first_text[index]]
+            names += [
+                f"opens={nodes[first.parent].tag}/{len(first.text) < LABEL_TEXT}/{first.linked > 0}",
+                f"block_size={min((size // self._blocks[index]).bit_length(), 10)}",
             ]
-        features.append(own)
-    return features
-
-
-def _headline(page: PageTree, in_margin: list[bool]) -> int | None:
-    """The heading that most probably names the article, if there is any."""
-
-    def fitness(text: Node) -> tuple[bool, ...]:
-        heading = page.nodes[text.parent]
-        in_title = len(text.text) > len(page.title) / 2 and page.title[:20] in text.text or text.text in page.title
-        is_long = 2 * len(text.text) > len(page.title)
-        return bool(page.title) and in_title and is_long, not text.linked, heading.tag == "h1", heading.tag == "h2"
-
-    candidates = [
-        node
-        for index, node in enumerate(page.nodes)
-        if node.tag == TEXT and page.nodes[node.parent].tag in HEADINGS and not in_margin[index]
-    ]
-    best = max(candidates, key=fitness, default=None)
-    return best.parent if best and (fitness(best)[0] or page.nodes[best.parent].tag == "h1" and not best.linked) else None
+        return names
+
+    def _unlinked(self, index: int) -> int:
+        return self._size[index] - self._linked[index]
+
+    def _relation(self, index: int, landmark: int | None) -> str:
+        """Where a node lies. It is ``beside`` a landmark that it follows as a sibling, or as one of an ancestor."""
+        if landmark is None:
+            return "none"
+        if index <= landmark:
+            return "is" if index == landmark else "holds" if landmark <= self._last[index] else "before"
+        if index <= self._last[landmark]:
+            return "inside"
+        if self._nodes[index].parent > landmark:
+            return "after"
+        return f"beside{min(self._nodes[landmark].depth - self._nodes[index].depth, 2)}"
+
+
+def _likeness(node: Node) -> tuple[int, str, str]:
+    """Equal for the siblings that one template repeats."""
+    return node.parent, node.tag, node.names.partition(" ")[0]
+
+
+def _headline(page: PageTree, heading_texts: list[Node]) -> int | None:
+    """The first heading that makes up most of the page's title, or else the first ``h1`` that is not a link."""
+
+    def is_title(text: str) -> bool:
+        return bool(page.title) and 2 * len(text) > len(page.title) and (text in page.title or page.title[:20] in text)
+
+    titled = [node for node in heading_texts if is_title(node.text)]
+    plain = [node for node in heading_texts if page.nodes[node.parent].tag == "h1" and not node.linked]
+    return next((node.parent for node in titled + plain), None)

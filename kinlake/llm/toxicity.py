@@ -5,11 +5,10 @@ forms of an insult still count. Every word lies in two overlapping windows, all
 document's score is a soft maximum of its worst ones. Length alone neither dilutes nor raises it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
 from math import log
-from string import punctuation
-from typing import Any
+from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
@@ -19,22 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinlake.llm.attention_gru import GruPass, initial_parameters
-from kinlake.llm.batches import (
-    BATCH_BYTES,
-    Words,
-    balanced_slices,
-    byte_lengths,
-    from_utf8_bytes,
-    offsets_of,
-    owners,
-    ranges,
-    split_words,
-    text_function,
-    utf8_bytes,
-)
+from kinlake.llm.batches import BATCH_BYTES, balanced_slices, byte_lengths, offsets_of, owners, ranges, text_function
 from kinlake.llm.documents import sample_by_hash, text_or_empty
 from kinlake.llm.learning import Adam, Parameters, fit_on_sample, log_sum_exp, sigmoid, softmax, sum_rows
 from kinlake.llm.shingles import Similarity
+from kinlake.llm.telling_words import Evidence, character_grams, gather_evidence, read_words
 from kinlake.runtime import materialize
 
 SAMPLE_ROWS_PER_CLASS = 3000
@@ -44,15 +32,9 @@ STRIDE = 32
 WORST_WINDOWS = 6
 SOFTNESS = 4.0
 WINDOWS_AT_ONCE = 512
-GRAM_BYTES = range(4, 9)
 EMBEDDING, UNITS = 4, 8
-
-TELLING_FEATURES, COMMON_WORDS = 8192, 64
-MIN_EVIDENCE, MIN_SURPRISE = 1.5, 10.0
 PASSES, STEPS_PER_PASS, BATCH_DOCUMENTS, LEARNING_RATE = 3, 120, 32, 0.02
 
-PUNCTUATION_TO_SPACE = np.frombuffer(bytes.maketrans(punctuation.encode(), b" " * len(punctuation)), np.uint8)
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -113,17 +95,62 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, te
     return docs.where(model.score(text_column) < threshold)
 
 
+@dataclass(frozen=True)
+class _Spellings:
+    """The embeddings of distinct words: each word's row, 0 if it has none, and the rows of its known n-grams."""
+
+    word_rows: np.ndarray
+    gram_owners: np.ndarray
+    gram_rows: np.ndarray
+
+    @classmethod
+    def of(cls, vocabulary: pa.Array, model: ToxicityModel) -> Self:
+        """Word 0 is padding, and the vocabulary follows."""
+        found = [(owner, _positions_in(grams, model.grams)) for owner, grams in character_grams(vocabulary)]
+        return cls(
+            np.append(0, _positions_in(vocabulary, model.words) + 1),
+            np.concatenate([owner[rows >= 0] + 1 for owner, rows in found]),
+            np.concatenate([rows[rows >= 0] for _, rows in found]),
+        )
+
+    @classmethod
+    def joined(cls, parts: Sequence[Self]) -> tuple[Self, np.ndarray]:
+        """The words of all parts, and the number at which each part starts."""
+        firsts = offsets_of([len(part.word_rows) for part in parts])[:-1]
+        return cls(
+            np.concatenate([part.word_rows for part in parts]),
+            np.concatenate([part.gram_owners + first for part, first in zip(parts, firsts, strict=True)]),
+            np.concatenate([part.gram_rows for part in parts]),
+        ), firsts
+
+    def only(self, words: np.ndarray) -> "_Spellings":
+        """The given words, which must be sorted, numbered anew."""
+        used = np.isin(self.gram_owners, words, kind="table")
+        return _Spellings(self.word_rows[words], np.searchsorted(words, self.gram_owners[used]), self.gram_rows[used])
+
+    def table(self, parameters: Parameters) -> np.ndarray:
+        """The network's input for each word."""
+        grams = parameters["grams"][self.gram_rows] * self._gram_shares()
+        return np.hstack([parameters["words"][self.word_rows], sum_rows(self.gram_owners, grams, len(self.word_rows))])
+
+    def gradients(self, d_table: np.ndarray, parameters: Parameters) -> Parameters:
+        """Pass a loss's derivative by the table on to the embeddings."""
+        d_grams = d_table[self.gram_owners, EMBEDDING:] * self._gram_shares()
+        return {
+            "words": sum_rows(self.word_rows, d_table[:, :EMBEDDING], len(parameters["words"])),
+            "grams": sum_rows(self.gram_rows, d_grams, len(parameters["grams"])),
+        }
+
+    def _gram_shares(self) -> np.ndarray:
+        return (np.bincount(self.gram_owners)[self.gram_owners, None] ** -0.5).astype(np.float32)
+
+
 class _Windows:
-    """A batch of texts as overlapping windows of indexes into a table of its distinct words; 0 is padding."""
+    """A batch of texts as overlapping windows of word numbers, with the ``spellings`` that those stand for."""
 
     def __init__(self, model: ToxicityModel, texts: pa.Array):
-        self._parameters = model.parameters
-        words = _read_words(texts)
-        self.word_rows = np.append(-1, _positions_in(words.vocabulary, pa.array(model.words, pa.large_string()))) + 1
-        found = [(owner + 1, _positions_in(pa.array(grams), model.grams)) for owner, grams in _grams(words.vocabulary)]
-        self.gram_owners = np.concatenate([owner[rows >= 0] for owner, rows in found])
-        self.gram_rows = np.concatenate([rows[rows >= 0] for _, rows in found])
-        self.gram_shares = (np.bincount(self.gram_owners)[self.gram_owners, None] ** -0.5).astype(np.float32)
+        words = read_words(texts)
+        self.spellings, self._parameters = _Spellings.of(words.vocabulary, model), model.parameters
 
         # Texts lie in one stream with padding between them, behind one window that is all padding.
         lengths = np.diff(words.offsets)
@@ -133,15 +160,13 @@ class _Windows:
         stream[ranges((self._firsts[:-1] + 2) * STRIDE, lengths)] = words.ids + 1
         self._windows = sliding_window_view(stream, 2 * STRIDE)[::STRIDE]
 
-    def table(self) -> np.ndarray:
-        """The network's input for each distinct word."""
-        characters = np.zeros((len(self.word_rows), EMBEDDING), np.float32)
-        np.add.at(characters, self.gram_owners, self._parameters["grams"][self.gram_rows] * self.gram_shares)
-        return np.hstack([self._parameters["words"].take(self.word_rows, axis=0), characters])
-
     def worst(self, by_evidence: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """The logits and words of each text's highest-scoring windows, filled up with empty windows."""
-        table, parts = self.table(), np.array_split(self._windows, len(self._windows) // WINDOWS_AT_ONCE + 1)
+        """The logits and words of each text's highest-scoring windows, filled up with empty windows.
+
+        ``by_evidence`` adds up the embeddings instead of running a network that is not trained yet.
+        """
+        table = self.spellings.table(self._parameters)
+        parts = np.array_split(self._windows, len(self._windows) // WINDOWS_AT_ONCE + 1)
         if by_evidence:
             logits = np.concatenate([table.take(part, axis=0).sum(axis=(1, 2)) for part in parts])
         else:
@@ -160,72 +185,48 @@ def _document_logits(window_logits: np.ndarray) -> np.ndarray:
     return SOFTNESS * (log_sum_exp(window_logits / SOFTNESS, axis=1)[:, 0] - log(WORST_WINDOWS))
 
 
-def _read_words(texts: pa.Array) -> Words:
-    data, offsets = utf8_bytes(pc.utf8_lower(texts))
-    return split_words(from_utf8_bytes(PUNCTUATION_TO_SPACE[data], offsets))
-
-
-def _grams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each size, the n-grams of the words between two spaces, as their word's number and their packed bytes."""
-    empty, space = (pa.scalar(text, words.type) for text in ("", " "))
-    data, offsets = utf8_bytes(pc.binary_join_element_wise(empty, words, empty, space))
-    owner, bytes_before = owners(np.diff(offsets)), ranges(0, np.diff(offsets))
-    packed = np.zeros(len(data), np.uint64)
-    for size in range(1, GRAM_BYTES.stop):
-        packed = np.roll(packed, 1) << 8 | data
-        if size in GRAM_BYTES:
-            inside = bytes_before >= size - 1
-            yield owner[inside], packed[inside]
-
-
-def _positions_in(values: pa.Array, known: pa.Array | np.ndarray) -> np.ndarray:
+def _positions_in(values: pa.Array | np.ndarray, known: list[str] | np.ndarray) -> np.ndarray:
     return pc.index_in(values, pa.array(known)).fill_null(-1).to_numpy()
 
 
 def _fit(sample: pa.Table, prior: float) -> dict[str, Any]:
     """Labels belong to documents, so training alternates: find each document's worst windows, then learn on those."""
     texts, toxic = _without_near_copies(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
-    random, parts = np.random.default_rng(0), list(balanced_slices(byte_lengths(texts), BATCH_BYTES))
+    parts = list(balanced_slices(byte_lengths(texts), BATCH_BYTES))
     has_both_classes = toxic.any() and not toxic.all()
-    model = _initial_model([(texts[part], toxic[part]) for part in parts], random) if has_both_classes else None
-    if model is None:
+    evidence = gather_evidence((texts[part], toxic[part]) for part in parts) if has_both_classes else None
+    if not evidence or not (evidence.words or evidence.grams):
         return vars(ToxicityModel([], np.empty(0, np.uint64), {}))
+
+    random = np.random.default_rng(0)
+    model = _initial_model(evidence, random)
     batches = [_Windows(model, texts[part]) for part in parts]
+    spellings, firsts = _Spellings.joined([batch.spellings for batch in batches])
     optimizer = Adam(model.parameters, LEARNING_RATE, PASSES * STEPS_PER_PASS)
-
-    firsts = offsets_of([len(batch.word_rows) for batch in batches])[:-1]
-    word_rows = np.concatenate([batch.word_rows for batch in batches])
-    gram_owners = np.concatenate([batch.gram_owners + first for batch, first in zip(batches, firsts, strict=True)])
-    gram_rows = np.concatenate([batch.gram_rows for batch in batches])
-    gram_shares = np.concatenate([batch.gram_shares for batch in batches])
-
-    def learn(windows: np.ndarray, labels: np.ndarray) -> None:
-        distinct, local = np.unique(windows.reshape(-1, 2 * STRIDE), return_inverse=True)
-        used = np.isin(gram_owners, distinct, kind="table")
-        owner, rows, shares = np.searchsorted(distinct, gram_owners[used]), gram_rows[used], gram_shares[used]
-        characters = sum_rows(owner, model.parameters["grams"][rows] * shares, len(distinct))
-        table = np.hstack([model.parameters["words"][word_rows[distinct]], characters])
-
-        network = GruPass(model.parameters, _inputs(table, local))
-        logits = network.logits.reshape(len(labels), WORST_WINDOWS)
-        # Batches hold both classes equally often; leaving out the prior makes the scores fit the true shares.
-        errors = (sigmoid(_document_logits(logits) - prior) - labels) / len(labels)
-        gradients, d_inputs = network.gradients((errors[:, None] * softmax(logits / SOFTNESS, axis=1)).ravel())
-        d_table = sum_rows(local.T.ravel(), d_inputs.mT.reshape(-1, 2 * EMBEDDING), len(distinct))
-        gradients["words"] = sum_rows(word_rows[distinct], d_table[:, :EMBEDDING], len(model.words) + 1)
-        gradients["grams"] = sum_rows(rows, d_table[owner, EMBEDDING:] * shares, len(model.grams))
-        optimizer.step(gradients)
-
     classes = np.flatnonzero(toxic), np.flatnonzero(~toxic)
     for number in range(PASSES):
         found = [batch.worst(by_evidence=number == 0)[1] for batch in batches]
         worst = np.concatenate([windows + first for windows, first in zip(found, firsts, strict=True)])
         for _ in range(STEPS_PER_PASS):
             chosen = np.concatenate([random.choice(members, BATCH_DOCUMENTS // 2) for members in classes])
-            learn(worst[chosen], toxic[chosen])
+            optimizer.step(_gradients(model.parameters, spellings, worst[chosen], toxic[chosen], prior))
     return vars(model)
 
 
+def _gradients(
+    parameters: Parameters, spellings: _Spellings, windows: np.ndarray, toxic: np.ndarray, prior: float
+) -> Parameters:
+    """Of the cross-entropy. Both classes are drawn equally often; the ``prior`` log odds restore their true shares."""
+    distinct, words = np.unique(windows.reshape(-1, 2 * STRIDE), return_inverse=True)
+    spellings = spellings.only(distinct)
+    network = GruPass(parameters, _inputs(spellings.table(parameters), words))
+    logits = network.logits.reshape(len(toxic), WORST_WINDOWS)
+    errors = (sigmoid(_document_logits(logits) - prior) - toxic) / len(toxic)
+    gradients, d_inputs = network.gradients((errors[:, None] * softmax(logits / SOFTNESS, axis=1)).ravel())
+    d_table = sum_rows(words.T.ravel(), d_inputs.mT.reshape(-1, 2 * EMBEDDING), len(distinct))
+    return gradients | spellings.gradients(d_table, parameters)
+
+
 def _without_near_copies(texts: pa.Array, toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Otherwise every rare word of a much copied toxic document would look like an insult."""
     seen: dict[bool, set[int]] = {True: set(), False: set()}
@@ -238,50 +239,11 @@ def _without_near_copies(texts: pa.Array, toxic: np.ndarray) -> tuple[pa.Array,
     return texts.filter(is_original), toxic[is_original]
 
 
-def _initial_model(batches: list[tuple[pa.Array, np.ndarray]], random: np.random.Generator) -> ToxicityModel | None:
-    """Give embeddings to the commonest words and to the telling words and n-grams, starting from their evidence."""
-    tallies = []
-    for texts, toxic in batches:
-        words = _read_words(texts)
-        size = max(len(words.vocabulary), 1)
-        document, word = np.divmod(np.unique(owners(np.diff(words.offsets)) * size + words.ids), size)
-        counts = {"toxic": toxic[document], "clean": ~toxic[document]}
-        tallies.append(_totals(pa.table({"feature": words.vocabulary.take(word), **counts})))
-    word_counts = _totals(pa.concat_tables(tallies))
-    toxic_total, clean_total = (word_counts[name].to_numpy().sum() + 1.0 for name in ("toxic", "clean"))
-    share = toxic_total / (toxic_total + clean_total)
-
-    telling_words = _telling(word_counts, share)
-    common = word_counts.sort_by([("clean", "descending"), ("feature", "ascending")])["feature"][:COMMON_WORDS]
-    word_evidence = dict.fromkeys(common.to_pylist(), 0.0) | telling_words
-    gram_evidence = {}
-    for owner, grams in _grams(word_counts["feature"].combine_chunks()):
-        gram_counts = word_counts.drop_columns("feature").take(owner).append_column("feature", pa.array(grams))
-        gram_evidence |= _telling(_totals(gram_counts), share)
-    if not telling_words and not gram_evidence:
-        return None
-
-    first_unit = np.eye(1, EMBEDDING, dtype=np.float32)
+def _initial_model(evidence: Evidence, random: np.random.Generator) -> ToxicityModel:
+    """Only common and telling features get an embedding, which starts from their evidence; rare ones would overfit."""
+    words, first_unit = dict.fromkeys(evidence.common_words, 0.0) | evidence.words, np.eye(1, EMBEDDING)
     parameters = initial_parameters(random, 2 * EMBEDDING, UNITS) | {
-        "words": np.array([0.0, *word_evidence.values()], np.float32)[:, None] * first_unit / 2,
-        "grams": np.array([*gram_evidence.values()], np.float32)[:, None] * first_unit / 4,
+        "words": np.outer([0.0, *words.values()], first_unit / 2).astype(np.float32),
+        "grams": np.outer([*evidence.grams.values()], first_unit / 4).astype(np.float32),
     }
-    return ToxicityModel(list(word_evidence), np.array(list(gram_evidence), np.uint64), parameters)
-
-
-def _totals(counts: pa.Table) -> pa.Table:
-    summed = counts.group_by("feature", use_threads=False).aggregate([("toxic", "sum"), ("clean", "sum")])
-    return summed.rename_columns({"toxic_sum": "toxic", "clean_sum": "clean"})
-
-
-def _telling(counts: pa.Table, share: float) -> dict[Any, float]:
-    """The features that toxic documents use far more than their ``share``, with that excess as smoothed log odds."""
-    toxic, clean = (counts[name].to_numpy().astype(np.float32) for name in ("toxic", "clean"))
-    evidence = np.log((toxic / share + 6) / (clean / (1 - share) + 6))
-    surprise = sum(
-        seen * np.log(np.maximum(seen, 1) / (expected * (toxic + clean)))
-        for seen, expected in ((toxic, share), (clean, 1 - share))
-    )
-    chosen = np.flatnonzero((evidence >= MIN_EVIDENCE) & (surprise >= MIN_SURPRISE))
-    chosen = chosen[np.argsort(-surprise[chosen], kind="stable")[:TELLING_FEATURES]]
-    return dict(zip(counts["feature"].take(chosen).to_pylist(), evidence[chosen].tolist(), strict=True))
+    return ToxicityModel(list(words), np.array(list(evidence.grams), np.uint64), parameters)

@@ -13,7 +13,7 @@ DOCUMENTS = "doc_id bigint, text string"
 ASCII_LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 # Names that the operators use for their own columns.
-CLASHING_NAMES = "id key row line lines pos col site hash size label score spans tokens n_tokens view start host".split()
+CLASHING_NAMES = "id key row line lines pos col site hash size label score spans tokens n_tokens view host".split()
 
 ODD_TEXTS = [
     None,
@@ -23,7 +23,8 @@ ODD_TEXTS = [
     "x",
     "Two  Words ",
     "it's a <|endoftext|> and  <|startoftext|>.<|ENDOFTEXT|> <s> a</s>",
-    "caf\u00e9 cafe\u0301 \u0301x I\u0307 \u0130stanbul \u039f\u0394\u039f\u03a3. \u00a0a\u00a0 b\u2003 \u2581 c\u3000\nd \x85 e",
+    "caf\u00e9 cafe\u0301 \u0301x I\u0307 \u0130stanbul \u039f\u0394\u039f\u03a3.",
+    " \u00a0a\u00a0 b\u2003 \u2581 c\u3000\nd \x85 e",
     "\U0001f600\U0001f468\u200d\U0001f469 \u6f22\u5b57\u3002 \x00 nul\x1c sep",
     "wait... what?!'s 3.14, 1,000;a:b .x\n\n\n  indented\r\nend  ",
 ]

@@ -42,7 +42,8 @@ def model(spark):
     ("html", "blocks"),
     [
         ("<p>a<b>b</b> <i>c<br>d</i>\n\t e&nbsp;f<p>g", ["ab c d e f", "g"]),
-        ("<P>&lt;p&gt; &amp;amp; &#233;&#x1F600; &copy 1 < 2 &bogus;", ["<p> &amp; \u00e9\U0001f600 \u00a9 1 < 2 &bogus;"]),
+        ("<P>&lt;p&gt; &amp;amp; &#233;&#x1F600;", ["<p> &amp; \u00e9\U0001f600"]),
+        ("&copy 1 < 2 &bogus;", ["\u00a9 1 < 2 &bogus;"]),
         ('<title>t</title><script>x="</p>"</SCRIPT ><style>p{}</style>a<!-- <p>no -->b', ["ab"]),
         ("<div title='a>b' x=\"'\">one<p>two</p>three</div>four", ["one", "two", "three", "four"]),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>", ["a", "b", "c", "d", "e"]),

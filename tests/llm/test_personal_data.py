@@ -27,7 +27,7 @@ def example(seed):
     lead, tail = prose(seed, random.randint(1, 4)) + " ", " " + prose(-seed, random.randint(1, 4))
     if seed % 3 == 0:
         return f"{lead}{random.randrange(10 ** random.randint(1, 9))}{tail}", []
-    kind, value = ("badge", f"B-{random.randrange(10**4, 10**5)}") if seed % 3 == 1 else ("name", prose(seed, 1).title())
+    kind, value = random.choice([("badge", f"B-{random.randrange(10**4, 10**5)}"), ("name", prose(seed, 1).title())])
     return lead + value + tail, [(kind, len(lead), len(lead + value))]
 
 

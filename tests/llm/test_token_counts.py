@@ -69,7 +69,8 @@ def test_other_files_are_refused(spark):
 
 
 def test_batches_hold_the_budget_or_one_item():
-    assert list(balanced_slices(np.array([4, 4, 4, 30, 0, 10]), 10)) == [slice(0, 2), slice(2, 3), slice(3, 4), slice(4, 6)]
+    batches = balanced_slices(np.array([4, 4, 4, 30, 0, 10]), 10)
+    assert list(batches) == [slice(0, 2), slice(2, 3), slice(3, 4), slice(4, 6)]
 
 
 def test_the_sample_corpus_is_counted_exactly(spark, sample_dir):

@@ -51,7 +51,8 @@ def test_held_out_texts_are_told_apart(spark, model):
 
 
 def test_unseen_spellings_are_caught_by_their_characters(spark, model):
-    (score,) = evaluate(spark, model.score, "string", [f"{remark(1, 0)} ZORKFACES!!! you zorkheaded,snivvelling blurghs"])
+    text = f"{remark(1, 0)} ZORKFACES!!! you zorkheaded,snivvelling blurghs"
+    (score,) = evaluate(spark, model.score, "string", [text])
     assert score > 0.5
 
 
