@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from kinlake.llm.documents import text_or_empty
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
+ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def text_function(
@@ -29,7 +30,9 @@ def text_function(
     def apply(*columns: pa.Array) -> pa.Array:
         sizes = sum(byte_lengths(column) for column in columns[:texts])
         parts = balanced_slices(sizes, batch_bytes)
-        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
+        results = [compute(*(column[part] for column in columns)) for part in parts]
+        release_memory()
+        return pa.concat_arrays(results)
 
     def call(*columns: Column | str) -> Column:
         readable = [F.make_valid_utf8(text_or_empty(column)) for column in columns[:texts]]
@@ -38,6 +41,12 @@ def text_function(
     return call
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark reuses its workers, and each would otherwise keep its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def balanced_slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Runs of consecutive items whose sizes add up to at most ``budget``; a larger item is a run of its own."""
     bounds, start = offsets_of(sizes), 0
@@ -63,6 +72,12 @@ def owners(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths)), lengths)
 
 
+def mix_in(state: np.ndarray | int, values: np.ndarray) -> np.ndarray:
+    """One step of a 64-bit hash of a sequence, for many sequences at once."""
+    mixed = (state + values) * ODD_MULTIPLIER
+    return mixed ^ (mixed >> 29)
+
+
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     """The size of each text in UTF-8."""
     return pc.binary_length(texts).to_numpy().astype(np.int64)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from kinlake.llm.batches import release_memory
+
 Parameters = dict[str, np.ndarray]
 
 
@@ -31,6 +33,7 @@ def fit_on_sample(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if received := list(batches):
             yield pa.record_batch({"model": [pickle.dumps(fit(pa.Table.from_batches(received).sort_by("draw")))]})
+        release_memory()
 
     fitted = sample.repartition(1).mapInArrow(run, "model binary").collect()
     return pickle.loads(fitted[0].model) if fitted else fit(schema.empty_table())

@@ -9,9 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from kinlake.llm.batches import balanced_slices, offsets_of, owners, ranges, split_words, struct_of
+from kinlake.llm.batches import balanced_slices, mix_in, offsets_of, owners, ranges, split_words, struct_of
 
-ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 BITS_PER_SHINGLE = 4
 SCREENED_WORDS_AT_ONCE = 1 << 20
 
@@ -55,7 +54,7 @@ class Similarity:
         starts, ends = ranges(words.offsets[:-1], counts), np.repeat(words.offsets[1:], counts)
         shingles = np.zeros(len(starts), np.uint64)
         for step in range(self.shingle_words):
-            shingles = _combine(shingles, word_hashes.take(starts + step, mode="clip") * (starts + step < ends))
+            shingles = mix_in(shingles, word_hashes.take(starts + step, mode="clip") * (starts + step < ends))
 
         offsets = offsets_of(counts)
         for start, end in pairwise(offsets.tolist()):
@@ -74,7 +73,7 @@ class Similarity:
             key = np.full(len(starts), half << 32, np.uint64)
             for number in range(self.hashes_per_half):
                 factor, shift = divmod(xxhash.xxh3_64_intdigest(f"{half}/{number}".encode()), 1 << 32)
-                key = _combine(key, np.minimum.reduceat(narrow * (factor | 1) + shift, starts))
+                key = mix_in(key, np.minimum.reduceat(narrow * (factor | 1) + shift, starts))
             halves[sizes > 0, half] = key
         digests = [xxhash.xxh3_128_digest(shingles[start:end].tobytes()) for start, end in pairwise(offsets.tolist())]
         keys = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * halves.shape[1], halves.view(np.int64).ravel())
@@ -147,8 +146,3 @@ class _TileSide:
         folds = self.widths[distinct] // width
         parts = self._words[ranges(self._starts[distinct], self.widths[distinct])].reshape(-1, width)
         return np.bitwise_xor.reduceat(parts, offsets_of(folds)[:-1]).take(encoded.indices.to_numpy(), axis=0)
-
-
-def _combine(state: np.ndarray, values: np.ndarray) -> np.ndarray:
-    mixed = (state + values) * ODD_MULTIPLIER
-    return mixed ^ (mixed >> 29)

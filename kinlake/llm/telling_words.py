@@ -13,6 +13,7 @@ from kinlake.llm.batches import Words, from_utf8_bytes, owners, ranges, split_wo
 GRAM_BYTES = range(4, 9)
 MOST_PER_KIND, COMMON_WORDS = 8192, 64
 MIN_EVIDENCE, MIN_SURPRISE, PRIOR_USES = 1.5, 10.0, 6
+WORDS_AT_ONCE, GRAM_BUCKETS = 20_000, 2_999_999
 
 PUNCTUATION_TO_SPACE = np.frombuffer(bytes.maketrans(punctuation.encode(), b" " * len(punctuation)), np.uint8)
 
@@ -54,15 +55,32 @@ def gather_evidence(batches: Iterable[tuple[pa.Array, np.ndarray]]) -> Evidence:
         is_toxic, word = toxic[uses // size], words.vocabulary.take(uses % size)
         tallies.append(_totals(pa.table({"feature": word, "toxic": is_toxic, "clean": ~is_toxic})))
     counts = _totals(pa.concat_tables(tallies))
-    toxic_uses, clean_uses = (counts[name].to_numpy().sum() + 1.0 for name in ("toxic", "clean"))
+    toxic_uses, clean_uses = (int(counts[name].to_numpy().sum()) + 1 for name in ("toxic", "clean"))
     share = toxic_uses / (toxic_uses + clean_uses)
 
-    grams = {}
-    for owner, packed in character_grams(counts["feature"].combine_chunks()):
-        gram_counts = counts.drop_columns("feature").take(owner).append_column("feature", pa.array(packed))
-        grams |= _telling(_totals(gram_counts), share)
     common = counts.sort_by([("clean", "descending"), ("feature", "ascending")])["feature"][:COMMON_WORDS]
-    return Evidence(_telling(counts, share), grams, common.to_pylist())
+    return Evidence(_telling(counts, share), _telling(_promising_grams(counts, share), share), common.to_pylist())
+
+
+def _promising_grams(words: pa.Table, share: float) -> pa.Table:
+    """The counts of the n-grams whose hash bucket leans to toxic; counting all of them would take far more memory."""
+
+    def uses() -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        for batch in words.to_batches(WORDS_AT_ONCE) or [pa.RecordBatch.from_pylist([], words.schema)]:
+            for owner, packed in character_grams(batch["feature"]):
+                counts = batch.drop_columns("feature").take(owner)
+                yield counts.append_column("feature", pa.array(packed)), (packed % GRAM_BUCKETS).view(np.int64)
+
+    buckets = {name: np.zeros(GRAM_BUCKETS, np.float32) for name in ("toxic", "clean")}
+    for grams, bucket in uses():
+        for name, totals in buckets.items():
+            np.add.at(totals, bucket, grams[name].to_numpy().astype(np.float32))
+    leans = _evidence(*buckets.values(), share) >= MIN_EVIDENCE / 2
+    return _totals(pa.Table.from_batches(grams.filter(leans[bucket]) for grams, bucket in uses()))
+
+
+def _evidence(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
+    return np.log((toxic / share + PRIOR_USES) / (clean / (1 - share) + PRIOR_USES))
 
 
 def _totals(counts: pa.Table) -> pa.Table:
@@ -73,7 +91,7 @@ def _totals(counts: pa.Table) -> pa.Table:
 def _telling(counts: pa.Table, share: float) -> dict[Any, float]:
     """The features that toxic texts use far more than their ``share``, and too often for that to be chance."""
     toxic, clean = (counts[name].to_numpy().astype(np.float32) for name in ("toxic", "clean"))
-    evidence = np.log((toxic / share + PRIOR_USES) / (clean / (1 - share) + PRIOR_USES))
+    evidence = _evidence(toxic, clean, share)
     surprise = sum(
         seen * np.log(np.maximum(seen, 1) / (expected * (toxic + clean)))
         for seen, expected in ((toxic, share), (clean, 1 - share))

@@ -7,24 +7,32 @@ lengths are kept.
 
 import json
 import os
+from functools import reduce
 from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from kinlake.llm.batches import balanced_slices, byte_lengths, from_utf8_bytes, offsets_of, text_function, utf8_bytes
+from kinlake.llm.batches import (
+    balanced_slices,
+    byte_lengths,
+    from_utf8_bytes,
+    mix_in,
+    offsets_of,
+    text_function,
+    utf8_bytes,
+)
 from kinlake.llm.documents import text_or_empty
 
-SPLIT_BYTES = 4 << 20
 ENCODE_BYTES = 2 << 10
-REMEMBERED_PIECES = 1_000_000
-REMEMBERED_LENGTH = 32
+MEMO_SLOT_BITS, MEMO_KEY_BYTES = 21, 24
 
 SPACE_MARK = "▁"
 # The last two UTF-8 bytes of the white space beyond ASCII, and of SentencePiece's sign for a space.
@@ -75,7 +83,7 @@ def count_tokens(
         return pa.array(state.counter.count(texts))
 
     n_bytes = F.octet_length(text_or_empty(text_column)).cast("long")
-    n_tokens = text_function(count, "long", batch_bytes=SPLIT_BYTES)(text_column)
+    n_tokens = text_function(count, "long")(text_column)
     return docs.select(id_column, n_bytes.alias("n_bytes"), n_tokens.alias("n_tokens"))
 
 
@@ -137,11 +145,12 @@ ENCODERS = {".json": JsonEncoder, ".model": SentencePieceEncoder}
 
 
 class TokenCounter:
-    """Counts piece by piece, and remembers the lengths of a bounded number of short pieces."""
+    """Counts piece by piece, and remembers short pieces in a table of fixed size, one per hash slot."""
 
     def __init__(self, encoder: JsonEncoder | SentencePieceEncoder):
         self._encoder = encoder
-        self._known: dict[str, int] = {}
+        self._keys = np.zeros((1 << MEMO_SLOT_BITS, MEMO_KEY_BYTES // 8), np.uint64)
+        self._lengths = np.zeros(1 << MEMO_SLOT_BITS, np.uint8)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
@@ -161,13 +170,19 @@ class TokenCounter:
         return np.diff(offsets_of(lengths)[np.searchsorted(bounds, offsets)])
 
     def _recall(self, pieces: pa.Array) -> np.ndarray:
-        strings = pieces.to_numpy(zero_copy_only=False)
-        lengths = np.array([self._known.get(piece, -1) for piece in strings], np.int64)
-        unseen = lengths < 0
+        """A key is the piece itself, padded, with its size in the last byte, so a hit is never a mere collision."""
+        (data, offsets), sizes = utf8_bytes(pieces), byte_lengths(pieces)
+        keys = sliding_window_view(np.pad(data, (0, MEMO_KEY_BYTES)), MEMO_KEY_BYTES)[offsets[:-1]]
+        keys *= np.arange(MEMO_KEY_BYTES) < sizes[:, None]
+        keys[:, -1] = np.minimum(sizes, MEMO_KEY_BYTES)
+        keys = keys.view(np.uint64)
+        slots = reduce(mix_in, keys.T, 0) >> (64 - MEMO_SLOT_BITS)
+
+        lengths, unseen = self._lengths[slots].astype(np.int64), (self._keys[slots] != keys).any(axis=1)
         lengths[unseen] = self._encode(pieces.filter(unseen), opening=False)
-        short = np.flatnonzero(unseen & (byte_lengths(pieces) <= REMEMBERED_LENGTH))
-        kept = short[: REMEMBERED_PIECES - len(self._known)]
-        self._known.update(zip(strings[kept], lengths[kept].tolist(), strict=True))
+        short = np.flatnonzero(unseen & (sizes < MEMO_KEY_BYTES))
+        slots, first = np.unique(slots[short], return_index=True)
+        self._keys[slots], self._lengths[slots] = keys[short[first]], lengths[short[first]]
         return lengths
 
     def _encode(self, pieces: pa.Array, opening: bool) -> np.ndarray:
