@@ -5,31 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinlake.functions.numbers import sum_or_zero
+from kinlake.functions.numbers import WIDE_INTEGER, sum_or_zero
 from kinlake.graph.components import chain_labels, merge_ends, name_groups
 from kinlake.graph.edges import both_ways, degrees, ordered_ends, with_degrees
 from kinlake.operators.joins import broadcast_if_few, skew_join
 from kinlake.operators.rows import union_all
 from kinlake.runtime import checkpoint, materialize
 
+MIN_GAIN = 0.01
 
-def communities(edges: DataFrame, sweeps: int = 4, min_gain: float = 0.01, max_levels: int = 10) -> DataFrame:
-    """Divide the nodes of distinct undirected edges into communities of high modularity.
 
-    On each level, nodes get ``sweeps`` chances to join a neighbouring community, and the communities then
-    become the nodes of the next, smaller level. It ends when no merging can add ``min_gain`` to the
-    modularity. Ties are broken by hashes of the ids, so the same edges give the same communities.
+def communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
+    """Divide the nodes of distinct undirected edges into communities of high modularity."""
+    return name_groups(chain_labels(community_levels(edges, min_gain)), "community")
+
+
+def community_levels(edges: DataFrame, min_gain: float = MIN_GAIN) -> list[DataFrame]:
+    """Ever coarser divisions: the first gives each node's ``id`` a ``label``, and each next one labels those labels.
+
+    On each level, nodes move to neighbouring communities until that stops adding ``min_gain`` to the modularity,
+    and the communities then become the nodes of the next level. It ends when a level brings no gain or no merging
+    could add ``min_gain``. Ties are broken by hashes of the ids, so the same edges give the same communities.
     """
     edges = materialize(ordered_ends(edges).withColumn("weight", F.lit(1).cast("bigint")))
     level = _Level(degrees(edges), edges, total_degree=2.0 * max(edges.count(), 1))
     divisions = []
-    while not divisions or (len(divisions) < max_levels and level.gain_left() >= min_gain):
-        labels = level.nodes.withColumn("label", F.col("id"))
-        for sweep in range(sweeps):
-            labels = checkpoint(level.move_nodes(labels, upward=sweep % 2 == 0))
+    while not divisions or level.gain_left() >= min_gain:
+        labels, gain = level.settle(min_gain)
+        if not gain:
+            return divisions or [labels]
         divisions.append(labels)
         level = level.coarsened(labels)
-    return name_groups(chain_labels(divisions), "community")
+    return divisions
 
 
 class _Level:
@@ -41,6 +48,18 @@ class _Level:
         self._edges = materialize(with_degrees(edges, self.nodes))
         self._total_degree = total_degree
 
+    def settle(self, min_gain: float) -> tuple[DataFrame, float]:
+        """Move nodes until the modularity converges; return the best labels and the modularity that they add."""
+        labels = self.nodes.withColumn("label", F.col("id"))
+        start = best = self._modularity(labels)
+        while True:
+            moved = checkpoint(self.move_nodes(checkpoint(self.move_nodes(labels, upward=True)), upward=False))
+            reached, before = self._modularity(moved), best
+            if reached > best:
+                labels, best = moved, reached
+            if reached <= before + min_gain:
+                return labels, best - start
+
     def move_nodes(self, labels: DataFrame, upward: bool) -> DataFrame:
         """Move each node to the neighbouring community that raises the modularity most.
 
@@ -76,5 +95,15 @@ class _Level:
         surplus = F.col("weight") - F.col("src_degree") / self._total_degree * F.col("dst_degree")
         return 2 * self._edges.where(surplus > 0).agg(sum_or_zero(surplus)).first()[0] / self._total_degree
 
+    def _modularity(self, labels: DataFrame) -> float:
+        """Without the edges inside the nodes, which no move changes. Whole-number sums make it repeatable."""
+        edges = self._edges
+        for end in ("src", "dst"):
+            edges = self._look_up(edges, labels.select(F.col("id").alias(end), F.col("label").alias(f"{end}_in")), end)
+        volumes = labels.groupBy("label").agg(F.sum("degree").cast(WIDE_INTEGER).alias("volume"))
+        parts = union_all([edges.where(F.col("src_in") == F.col("dst_in")), volumes])
+        inside, squares = parts.agg(sum_or_zero("weight"), sum_or_zero(F.col("volume") * F.col("volume"))).first()
+        return 2 * inside / self._total_degree - float(squares) / self._total_degree**2
+
     def _look_up(self, rows: DataFrame, per_node: DataFrame, key: str) -> DataFrame:
         return skew_join(rows, broadcast_if_few(per_node, self._node_count), key)

@@ -1,4 +1,4 @@
-"""Connected components and dense cores of undirected graphs."""
+"""Connected components of undirected graphs."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinlake.graph.edges import degrees, ordered_ends, without_nodes
+from kinlake.graph.edges import ordered_ends
 from kinlake.operators.joins import skew_join
 from kinlake.runtime import checkpoint, materialize
 
@@ -20,15 +20,19 @@ def component_labels(edges: DataFrame) -> DataFrame:
     """
     merges = []
     while not merges or not edges.isEmpty():
-        step = F.lit(len(merges))
-        lower_end = F.when(F.xxhash64("src", step) < F.xxhash64("dst", step), F.col("src")).otherwise(F.col("dst"))
-        choices = edges.select(F.explode(F.array("src", "dst")).alias("id"), lower_end.alias("label"))
-        merge = checkpoint(choices.groupBy("id").agg(F.min_by("label", F.xxhash64("label", step)).alias("label")))
-        merges.append(merge)
-        edges = materialize(merge_ends(edges, merge).distinct())
+        merges.append(checkpoint(lowest_neighbours(edges, seed=len(merges))))
+        edges = materialize(merge_ends(edges, merges[-1]).distinct())
     return chain_labels(merges)
 
 
+def lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For every ``id`` with an edge, the ``label``: itself or the neighbour, whichever has the lowest hash."""
+    salt = F.lit(seed)
+    lower_end = F.when(F.xxhash64("src", salt) < F.xxhash64("dst", salt), F.col("src")).otherwise(F.col("dst"))
+    choices = edges.select(F.explode(F.array("src", "dst")).alias("id"), lower_end.alias("label"))
+    return choices.groupBy("id").agg(F.min_by("label", F.xxhash64("label", salt)).alias("label"))
+
+
 def merge_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace both ends of each edge by their ``label``, and drop the edges that end up inside one."""
     for end in ("src", "dst"):
@@ -58,20 +62,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each node's component; a node without edges is a component of its own."""
     labelled = nodes.join(component_labels(materialize(edges)), "id", "left")
     return name_groups(labelled.select("id", F.coalesce("label", "id").alias("label")), "component")
-
-
-def core_edges(edges: DataFrame, min_degree: int) -> DataFrame:
-    """The largest subgraph in which every node has ``min_degree`` edges, found by peeling off the others."""
-    while True:
-        edges = checkpoint(edges)
-        weak = checkpoint(degrees(edges).where(F.col("degree") < min_degree).select("id"))
-        if weak.isEmpty():
-            return edges
-        edges = without_nodes(edges, weak)
-
-
-def dense_rings(edges: DataFrame, min_partners: int = 4) -> DataFrame:
-    """The connected parts of the dense core, with each member's ``partners`` inside it."""
-    core = core_edges(edges, min_partners)
-    rings = name_groups(component_labels(core), "ring")
-    return rings.join(degrees(core).toDF("user_id", "partners"), "user_id")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinlake.functions.numbers import sum_or_zero
+from kinlake.graph.components import component_labels
 from kinlake.graph.edges import both_ways, degrees, without_nodes
 from kinlake.operators.joins import broadcast_if_few, skew_join
 from kinlake.operators.ranking import first_per_key
@@ -18,8 +19,8 @@ from kinlake.runtime import checkpoint, materialize
 # The frontier has dwindled once this many times more nodes lie behind it.
 DWINDLE_FACTOR = 8
 
-# The most pairs of routes that may be joined to double the stride.
-DOUBLING_BUDGET = 1_000_000
+# Doubling the stride may join this many pairs of routes per remaining edge: more the deeper the search has gone.
+PAIRS_PER_HOP, MOST_PAIRS = 4, 512
 
 
 @dataclass(frozen=True)
@@ -49,19 +50,24 @@ def distances_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """For every node that undirected edges connect to a source: its ``hops`` and the node it is reached by.
 
     ``via_user_id`` is the smallest neighbour that is one hop nearer. Social graphs have a few huge levels and
-    a long thin tail. Whenever the frontier has dwindled, the finished nodes are cleared out of the graph, and
-    if the rest is thin enough its routes are doubled in length, so a long chain takes few steps.
+    a long thin tail. When the frontier has dwindled, what is finished or out of reach is cleared out of the graph,
+    and if the rest is thin enough for its size its routes are doubled in length, so a long chain takes few steps.
+    If it is not, the graph is left alone until the search is twice as deep.
     """
     routes, stride = both_ways(edges).withColumns({"length": F.lit(1), "via": F.col("src")}), 1
     start = sources.select("id", F.lit(0).alias("hops"), F.lit(None).cast("bigint").alias("via"))
-    finished, layers = [], [_Layer.stored(start, depth=0)]
+    finished, layers, next_review = [], [_Layer.stored(start, depth=0)], 0
     while (last := layers[-1]).frontier_size:
-        if last.frontier_size * DWINDLE_FACTOR < sum(layer.size for layer in layers):
+        if last.depth >= next_review and last.frontier_size * DWINDLE_FACTOR < sum(layer.size for layer in layers):
             behind = union_all(layer.nodes for layer in layers).where(F.col("hops") < last.depth)
+            routes, layers = materialize(without_nodes(routes, behind)), [last.frontier()]
+            if not finished:
+                routes = materialize(_within_reach(routes, layers[0].nodes))
             finished.append(behind)
-            routes, layers = checkpoint(without_nodes(routes, behind)), [last.frontier()]
-            if _doubling_cost(routes, stride) <= DOUBLING_BUDGET:
+            if _doubling_cost(routes, stride) <= min(PAIRS_PER_HOP * last.depth, MOST_PAIRS):
                 routes, stride = materialize(_doubled(routes, stride)), 2 * stride
+            else:
+                next_review = 2 * last.depth
         layers.append(_Layer.stored(_advance(routes, layers[-2:]), last.depth + stride))
     return union_all([*finished, *(layer.nodes for layer in layers)]).toDF("user_id", "hops", "via_user_id")
 
@@ -86,6 +92,16 @@ def _doubled(routes: DataFrame, stride: int) -> DataFrame:
 
 
 def _doubling_cost(routes: DataFrame, stride: int) -> float:
-    """Routes run both ways, so as many full strides end at a node as start there."""
+    """The pairs of routes to join per edge. Routes run both ways, so as many strides end at a node as start there."""
     pairs = F.count_if(F.col("length") == stride).cast("double") * F.count("*")
-    return routes.groupBy("src").agg(pairs.alias("pairs")).agg(sum_or_zero("pairs")).first()[0]
+    per_node = routes.groupBy("src").agg(pairs.alias("pairs"), F.count_if(F.col("length") == 1).alias("edges"))
+    total, edges = per_node.agg(sum_or_zero("pairs"), sum_or_zero("edges")).first()
+    return total / max(edges, 1)
+
+
+def _within_reach(routes: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The routes of the components that hold a node of the frontier."""
+    labels = materialize(component_labels(routes.where(F.col("src") < F.col("dst")).select("src", "dst")))
+    reached = labels.join(frontier, "id", "left_semi").select("label").distinct()
+    nodes = skew_join(labels, reached, "label", "left_semi").select(F.col("id").alias("src"))
+    return skew_join(routes, nodes, "src", "left_semi")

@@ -9,7 +9,8 @@ from kinlake import defaults
 from kinlake.functions.times import start_of
 from kinlake.graph import suggestions
 from kinlake.graph.communities import communities
-from kinlake.graph.components import connected_components, dense_rings
+from kinlake.graph.components import connected_components
+from kinlake.graph.cores import dense_rings
 from kinlake.graph.distances import best_connected, distances_from
 from kinlake.graph.edges import BLOCKED, FOLLOW, FRIEND, directed_edges, mutual_edges, node_ids, undirected_edges
 from kinlake.graph.pagerank import pagerank

@@ -1,16 +1,19 @@
 """Exact friend suggestions by the number of mutual friends, without pairing up the friends of a hub."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinlake.graph.edges import both_ways, degrees
 from kinlake.operators.joins import broadcast_if_few, fan_out_join, skew_join
-from kinlake.operators.ranking import top_per_group
+from kinlake.operators.ranking import first_places, number_rows, top_per_group
 from kinlake.operators.rows import union_all
-from kinlake.runtime import checkpoint, materialize
+from kinlake.runtime import materialize
 
 PAIR = ("user_id", "suggested_id")
 
+# A circle names at most this many hubs. The chains through a user's other hubs are counted one by one.
+CIRCLE_HUBS = 32
+
 
 def friend_suggestions(friendships: DataFrame, blocks: DataFrame, count: int = 10, hub_ties: int = 200) -> DataFrame:
     """Each user's ``count`` strangers with the most mutual friends, ties going to the smaller id.
@@ -27,7 +30,7 @@ def friend_suggestions(friendships: DataFrame, blocks: DataFrame, count: int = 1
     arcs = both_ways(friendships)
 
     if hub_count := hubs.count():
-        scores = _through_hubs(arcs, broadcast_if_few(hubs.toDF("via", "size"), hub_count), tie_counts, count, hub_ties)
+        scores = _through_hubs(arcs, broadcast_if_few(hubs.toDF("via", "size"), hub_count), tie_counts, count)
     else:
         scores = _count_chains(arcs.toDF("user_id", "via"), arcs)
 
@@ -45,29 +48,23 @@ def _count_chains(first_steps: DataFrame, arcs: DataFrame, origin: str = "user_i
     return chains.groupBy(origin, "suggested_id").agg(F.count("*").alias("mutual_friends"))
 
 
-def _through_hubs(arcs: DataFrame, hubs: DataFrame, tie_counts: DataFrame, count: int, hub_ties: int) -> DataFrame:
+def _through_hubs(arcs: DataFrame, hubs: DataFrame, tie_counts: DataFrame, count: int) -> DataFrame:
     """Exact scores for a set of pairs that is sure to contain every user's best suggestions.
 
-    Ordinary users who are friends with the same hubs form a circle, and all of them share equally many hubs
-    with any other user. A circle's candidates are therefore ranked once. A member needs only the top of that
-    ranking: ``count`` places, plus one for each user who must not be suggested. Anyone further down can get
-    ahead only through an ordinary mutual friend, and those chains are all counted.
+    Users, hubs among them, whose largest hub friends are the same form a circle, and all of them share equally
+    many of those hubs with any other user. A circle's candidates are therefore ranked once. A member needs only
+    the top of that ranking: ``count`` places, plus one for each user who must not be suggested. Anyone further
+    down can get ahead only through another mutual friend, and those chains are all counted.
     """
     steps = arcs.toDF("user_id", "via")
-    ordinary_steps = skew_join(steps, hubs.withColumnRenamed("via", "user_id"), "user_id", "left_anti")
-    to_hubs = checkpoint(skew_join(ordinary_steps, hubs, "via", "left_semi"))
-    direct = _count_chains(steps.join(to_hubs, ["user_id", "via"], "left_anti"), arcs)
-
-    # An ordinary user has at most hub_ties friends, which bounds the list. The largest hub comes first.
-    circle = F.sort_array(F.collect_list(F.struct("size", "via")), asc=False)["via"].alias("circle")
-    members = skew_join(to_hubs, hubs, "via").groupBy("user_id").agg(circle)
-    members = checkpoint(members.join(tie_counts.toDF("user_id", "ties"), "user_id"))
+    places = tie_counts.select(F.col("id").alias("user_id"), (count + 1 + F.col("degree")).alias("places"))
+    members = materialize(_circles(skew_join(steps, hubs, "via")).join(places, "user_id"))
+    in_circle = members.select("user_id", F.explode("circle").alias("via"))
+    direct = _count_chains(steps.join(in_circle, ["user_id", "via"], "left_anti"), arcs)
 
-    places = count + 1 + hub_ties
-    shared = checkpoint(_shared_hubs(members.select("circle").distinct(), arcs, hubs, places))
-    ranking = _best(_add_largest_hub(shared, arcs), "circle", places)
-    needed = members.withColumn("rank", F.explode(F.sequence(F.lit(1), (count + 1 + F.col("ties")).cast("int"))))
-    shortlisted = skew_join(needed, ranking, ["circle", "rank"])
+    shared = materialize(_shared_hubs(members.groupBy("circle").agg(F.max("places").alias("places")), arcs, hubs))
+    ranking = number_rows(_add_largest_hub(shared, arcs), ["circle"], [F.desc("mutual_friends"), "suggested_id"])
+    shortlisted = skew_join(first_places(members, F.col("places")), ranking, ["circle", "place"])
 
     candidates = union_all([direct, shortlisted.select(*PAIR, F.lit(0).alias("mutual_friends"))])
     candidates = candidates.groupBy(*PAIR).agg(F.sum("mutual_friends").alias("direct"))
@@ -77,7 +74,26 @@ def _through_hubs(arcs: DataFrame, hubs: DataFrame, tie_counts: DataFrame, count
     return totals.select(*PAIR, (F.col("direct") + F.col("mutual_friends")).alias("mutual_friends"))
 
 
-def _shared_hubs(circles: DataFrame, arcs: DataFrame, hubs: DataFrame, places: int) -> DataFrame:
+def _circles(to_hubs: DataFrame) -> DataFrame:
+    """Each user's ``circle``: so many of their largest hubs, largest first, as save the most work.
+
+    A hub in the circle saves the user a chain to each of its friends. Unless it is the largest, those are listed
+    for the circle instead, once for all users who can be in it.
+    """
+    largest = top_per_group(to_hubs, ["user_id"], [F.desc("size"), "via"], CIRCLE_HUBS)
+    so_far = Window.partitionBy("user_id").orderBy("rank")
+    options = largest.select(
+        "user_id",
+        F.collect_list("via").over(so_far).alias("circle"),
+        F.sum("size").over(so_far).alias("saved"),
+        F.max("size").over(so_far).alias("free"),
+    )
+    cost = (F.col("saved") - F.col("free")) / F.col("count") - F.col("saved")
+    priced = skew_join(options, options.groupBy("circle").count(), "circle")
+    return priced.groupBy("user_id").agg(F.min(F.struct(cost, "circle"))["circle"].alias("circle"))
+
+
+def _shared_hubs(circles: DataFrame, arcs: DataFrame, hubs: DataFrame) -> DataFrame:
     """Per circle, the users who can rank high in it, with the hubs they share apart from the largest.
 
     Whoever shares two hubs shares one that is not the largest. Those who share only the largest rank by
@@ -85,8 +101,8 @@ def _shared_hubs(circles: DataFrame, arcs: DataFrame, hubs: DataFrame, places: i
     """
     smaller_hubs = circles.select("circle", F.explode(F.slice("circle", 2, F.size("circle"))).alias("via"))
     hub_friends = skew_join(arcs.toDF("via", "suggested_id"), hubs, "via", "left_semi")
-    first_friends = top_per_group(hub_friends, ["via"], ["suggested_id"], places)
-    fallback = skew_join(circles.withColumn("via", F.get("circle", 0)), first_friends, "via")
+    wanted = first_places(circles.withColumn("via", F.get("circle", 0)), F.col("places"))
+    fallback = skew_join(wanted, number_rows(hub_friends, ["via"], ["suggested_id"]), ["via", "place"])
     found = [
         _count_chains(smaller_hubs, arcs, origin="circle"),
         fallback.select("circle", "suggested_id", F.lit(0).alias("mutual_friends")),

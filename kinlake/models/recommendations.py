@@ -1,16 +1,17 @@
-"""Group recommendations from the groups that people join together."""
+"""Group recommendations from the clusters of groups that people join together."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinlake.operators.joins import fan_out_join, skew_join
-from kinlake.operators.ranking import assign_ids, top_per_group
+from kinlake.graph.communities import community_levels
+from kinlake.graph.components import chain_labels
+from kinlake.operators.joins import skew_join
+from kinlake.operators.ranking import first_places, number_rows, top_per_group
 from kinlake.operators.rows import require_columns, union_all
-from kinlake.runtime import checkpoint
+from kinlake.runtime import materialize
 
 MEMBERSHIP = ("user_id", "group_id")
-BASKET_SIZE = 32
-NEIGHBOURS = 50
+CLUSTER = ("level", "label")
 
 
 def distinct_memberships(memberships: DataFrame) -> DataFrame:
@@ -26,65 +27,49 @@ def mark_held_out(members: DataFrame, min_groups: int = 3) -> DataFrame:
     return marked.select(*MEMBERSHIP, F.col("group_id").eqNullSafe(F.col("spare")).alias("is_held_out"))
 
 
-def recommend_groups(members: DataFrame, count: int = 10, popular_groups: int = 1000) -> DataFrame:
+def recommend_groups(members: DataFrame, count: int = 10) -> DataFrame:
     """For every member, the ``count`` best groups among those the user is not in, with ``rank`` and ``score``.
 
-    Item-based nearest neighbours: a group scores the sum of its similarities to the user's groups. Popular
-    groups fill the remaining places with score 0, so a list is short only if no further group exists.
+    The model is learnt from all memberships, and no two groups of a user are ever paired. A list is short only
+    if no further group exists.
     """
-    members = checkpoint(members)
-    users = checkpoint(members.groupBy("user_id").agg(F.count("*").alias("joined")))
-    groups = checkpoint(members.groupBy("group_id").agg(F.count("*").alias("size")))
-
-    neighbours = _similar_groups(members, users, groups)
-    related = fan_out_join(members.withColumnRenamed("group_id", "seed"), neighbours, "seed")
-    fillers = _popular_candidates(users, groups, count, popular_groups).withColumn("similarity", F.lit(0.0))
-    eligible = (
-        union_all([related, fillers])
-        .groupBy(*MEMBERSHIP)
-        .agg(F.round(F.sum("similarity"), 9).alias("score"), F.max("size").alias("size"))
-        .join(members, list(MEMBERSHIP), "left_anti")
-    )
-    ranked = top_per_group(eligible, ["user_id"], [F.desc("score"), F.desc("size"), "group_id"], count)
-    return ranked.select("user_id", "rank", "group_id", "score")
+    members = materialize(members)
+    return best_groups(members, materialize(group_clusters(members)), count)
 
 
-def _similar_groups(members: DataFrame, users: DataFrame, groups: DataFrame) -> DataFrame:
-    """The model: for each ``seed`` group, its nearest groups by the cosine of their joint memberships.
+def group_clusters(members: DataFrame) -> DataFrame:
+    """The ``label`` of each group's cluster on every ``level``, from fine communities up to one of all groups.
 
-    A user with very many groups is dealt into baskets of about ``BASKET_SIZE``, and groups meet only within
-    a basket. Every membership takes part, yet neither the work nor such a user's weight grows quadratically.
+    The communities are those of the graph in which users and groups are nodes and memberships are edges.
     """
-    basket = F.pmod(F.xxhash64(*MEMBERSHIP), F.ceil(F.col("joined") / BASKET_SIZE))
-    sized = skew_join(skew_join(members, users.where(F.col("joined") > 1), "user_id"), groups, "group_id")
-    baskets = sized.groupBy("user_id", basket).agg(F.collect_list(F.struct("group_id", "size")).alias("groups"))
-    pairs = (
-        baskets.select(F.inline("groups").alias("seed", "seed_size"), "groups")
-        .select("seed", "seed_size", F.inline("groups"))
-        .where(F.col("seed") != F.col("group_id"))
-        .groupBy("seed", "seed_size", "group_id", "size")
-        .agg((F.count("*") / F.sqrt("seed_size") / F.sqrt("size")).alias("similarity"))
-    )
-    return top_per_group(pairs, ["seed"], [F.desc("similarity"), "group_id"], NEIGHBOURS).drop("seed_size", "rank")
+    user, group = (F.xxhash64(F.lit(name), name) for name in MEMBERSHIP)
+    levels = community_levels(members.select(user.alias("src"), group.alias("dst")))
+    groups = members.select(F.col("group_id").alias("id"), group.alias("label")).distinct()
+    nested = [chain_labels([groups, *levels[:depth]]) for depth in range(1, len(levels) + 1)]
+    divisions = [*nested, groups.withColumn("label", F.lit(0))]
+    clusters = union_all(division.withColumn("level", F.lit(level)) for level, division in enumerate(divisions))
+    return clusters.withColumnRenamed("id", "group_id")
 
 
-def _popular_candidates(users: DataFrame, groups: DataFrame, count: int, popular_groups: int) -> DataFrame:
-    """For each user, enough groups that ``count`` remain once the user's own are taken out.
+def best_groups(members: DataFrame, clusters: DataFrame, count: int) -> DataFrame:
+    """Each user's exact top ``count`` by score, then by size, then by id.
 
-    The most popular groups take the first places. Only a user who is in nearly all of them gets as far as
-    the other groups, which follow in no particular order.
+    A cluster scores a group by the user's share of memberships in the cluster times the group's share of the
+    cluster's memberships, and the group's best score counts. Within a cluster that is the order of size, so a user
+    needs only its first ``count`` places, plus one for each group joined there.
     """
-    by_popularity = [F.desc("size"), "group_id"]
-    leaders = groups.orderBy(*by_popularity).limit(popular_groups)
-    leaders = checkpoint(leaders.withColumn("place", F.row_number().over(Window.orderBy(*by_popularity))))
-    needed = F.col("joined") + count
-    places = [leaders]
-    if not users.where(needed > popular_groups).isEmpty():
-        others = groups.join(leaders, "group_id", "left_anti")
-        places.append(assign_ids(others, "group_id", after=popular_groups, name="place"))
-
-    # Counting in blocks keeps the arrays short even for a user who is in most groups.
-    blocks = users.withColumn("first", F.explode(F.sequence(F.lit(1), needed, F.lit(popular_groups))))
-    last = F.least(F.col("first") + popular_groups - 1, needed)
-    wanted = blocks.select("user_id", F.explode(F.sequence("first", last)).alias("place"))
-    return skew_join(wanted, union_all(places), "place").drop("place")
+    sized = clusters.join(members.groupBy("group_id").agg(F.count("*").alias("size")), "group_id")
+    volumes = sized.groupBy(*CLUSTER).agg(F.sum("size").alias("volume"))
+    ranked = skew_join(number_rows(sized, CLUSTER, [F.desc("size"), "group_id"]), volumes, CLUSTER)
+
+    ties = skew_join(members, clusters, "group_id").groupBy("user_id", *CLUSTER).agg(F.count("*").alias("inside"))
+    ties = skew_join(ties, members.groupBy("user_id").agg(F.count("*").alias("joined")), "user_id")
+    score = F.col("inside") / F.col("joined") * (F.col("size") / F.col("volume"))
+    eligible = (
+        skew_join(first_places(ties, F.col("inside") + count), ranked, [*CLUSTER, "place"])
+        .groupBy(*MEMBERSHIP)
+        .agg(F.max(score).alias("score"), F.max("size").alias("size"))
+        .join(members, list(MEMBERSHIP), "left_anti")
+    )
+    best = top_per_group(eligible, ["user_id"], [F.desc("score"), F.desc("size"), "group_id"], count)
+    return best.select("user_id", "rank", "group_id", "score")

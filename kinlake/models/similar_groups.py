@@ -1,6 +1,6 @@
 """Pairs of groups with largely the same members, by prefix filtering (Xiao and others, 2008)."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinlake.functions.numbers import WIDE_INTEGER
@@ -9,6 +9,7 @@ from kinlake.operators.rows import union_all
 from kinlake.runtime import checkpoint
 
 ORDER_BUCKETS = 1024
+SIZE_CLASS_RATIO = 1.25
 
 # Keeps floating-point error from shortening a prefix; a longer one only adds candidates.
 SLACK = 1e-6
@@ -71,16 +72,34 @@ def _in_rarity_order(tokens: DataFrame) -> DataFrame:
 
 
 def _candidates(tokens: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a smaller and a larger group whose prefixes meet and whose sizes allow the threshold."""
+    """Pairs of a smaller and a larger group whose prefixes meet early enough for their sizes.
 
-    def prefix(side: str, least_shared: float) -> DataFrame:
-        leading = tokens.where(F.col("ahead") <= F.col("size") * (1 - least_shared) + SLACK)
-        return leading.select("user_id", F.col("group_id").alias(side), F.col("size").alias(f"{side}_size"))
+    Two groups share at most the ``rest`` that each has from their first common member on, which limits the size
+    of the larger one. They meet only within the size classes that this leaves, so most others are never paired.
+    """
+    needed = threshold / (1 + threshold)
 
-    met = skew_join(prefix("small", 2 * threshold / (1 + threshold)), prefix("large", threshold), "user_id")
+    def prefix(side: str, least_shared: float) -> DataFrame:
+        rest = F.col("size") - F.col("ahead") + SLACK
+        leading = tokens.where(rest >= F.col("size") * least_shared)
+        return leading.select("user_id", "group_id", "size", rest).toDF("user_id", side, f"{side}_size", f"{side}_rest")
+
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(SIZE_CLASS_RATIO, size))
+
+    # Identical groups were merged, so two of the same size differ in a member each.
+    small_size, large_size = F.col("small_size"), F.col("large_size")
+    lowest = F.when(small_size - 1 + SLACK >= 2 * small_size * needed, small_size).otherwise(small_size + 1)
+    highest = F.floor(F.col("small_rest") / needed) - small_size
+    classes = F.explode(F.sequence(size_class(lowest), size_class(highest)))
+    small = prefix("small", 2 * needed).where(lowest <= highest).withColumn("class", classes)
+    large = prefix("large", threshold).withColumn("class", size_class(large_size))
+
+    sides = (side.withColumn("key", F.struct("user_id", "class")).drop("user_id", "class") for side in (small, large))
     is_ordered = F.array("small_size", "small") < F.array("large_size", "large")
-    fits = F.col("small_size") + SLACK >= F.col("large_size") * threshold
-    return met.where(is_ordered & fits).drop("user_id").distinct()
+    fits = large_size.between(lowest, highest) & (F.col("large_rest") >= (small_size + large_size) * needed)
+    met = fan_out_join(*sides, "key").where(is_ordered & fits)
+    return met.select("small", "small_size", "large", "large_size").distinct()
 
 
 def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:

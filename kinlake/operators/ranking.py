@@ -1,11 +1,14 @@
-"""Choosing and numbering rows. Every operator reduces on the map side, so a hot key costs no more."""
+"""Choosing and numbering rows. No operator brings all rows of a key to one task, so a hot key costs no more."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ID_BUCKETS = 8192
+from kinlake.operators.joins import skew_join
+from kinlake.runtime import materialize
+
+PLACES_PER_BLOCK = 1000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], *extra: Column) -> DataFrame:
@@ -44,16 +47,23 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Colum
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def assign_ids(rows: DataFrame, unique_column: str, after: int = 0, name: str = "id") -> DataFrame:
-    """Number the rows ``after + 1``, ``after + 2``, ... without sorting them in one task.
+def number_rows(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
+    """Add each row's ``place`` in its group, from 1. Keys must not be null, and the order must leave no ties.
 
-    Rows are numbered within hash buckets and shifted by the sizes of the buckets before theirs; that
-    table of offsets has at most ``ID_BUCKETS`` rows. The same rows always get the same ids, so a task
-    that runs again cannot hand out an id twice.
+    The rows are sorted into ranges, so a large group spreads over many tasks. Each range numbers its own rows,
+    and only one count per group and range meets the rest of its group.
     """
-    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(unique_column), F.lit(ID_BUCKETS)))
-    offset = F.sum("count").over(Window.orderBy("_bucket")) - F.col("count") + after
-    offsets = bucketed.groupBy("_bucket").count().select("_bucket", offset.alias("_offset"))
-    position = F.row_number().over(Window.partitionBy("_bucket").orderBy(unique_column))
-    numbered = bucketed.withColumn(name, position).join(F.broadcast(offsets), "_bucket")
-    return numbered.select(*rows.columns, (F.col(name) + F.col("_offset")).alias(name))
+    ranged = rows.repartitionByRange(*keys, *order_by).sortWithinPartitions(*keys, *order_by)
+    counters = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    stored = materialize(ranged.withColumns(counters))
+    parts = stored.groupBy(*keys, "_range").agg(F.count("*").alias("_rows"), F.max("_row").alias("_last"))
+    shift = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("_last")
+    shifted = skew_join(stored, parts.select(*keys, "_range", shift.alias("_shift")), [*keys, "_range"])
+    return shifted.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias("place"))
+
+
+def first_places(rows: DataFrame, places: Column) -> DataFrame:
+    """Repeat each row with every ``place`` from 1 to ``places``. Counting in blocks keeps the arrays short."""
+    blocks = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), places, F.lit(PLACES_PER_BLOCK))))
+    last = F.least(F.col("_first") + PLACES_PER_BLOCK - 1, places)
+    return blocks.withColumn("place", F.explode(F.sequence("_first", last))).drop("_first")

@@ -4,32 +4,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinlake.operators.joins import skew_join
-from kinlake.operators.ranking import assign_ids, first_per_key
+from kinlake.operators.ranking import first_per_key, number_rows
 from kinlake.records.upserts import WRITE_ORDER
 from kinlake.records.validation import NEW_GROUP, SIGN_UP, valid_records, validate_and_store
-from kinlake.runtime import checkpoint
+from kinlake.runtime import materialize
 from kinlake.sources.folders import write_and_read
 from kinlake.sources.versioned import VersionedTable
 
 
-def insert_users(requests: DataFrame, users: VersionedTable, log_folder: str) -> DataFrame:
+def insert_users(requests: DataFrame, users: VersionedTable, log_folder: str, version: int | None = None) -> DataFrame:
     """Add the valid sign-ups whose email is free, and return each request's ``outcome`` and new ``id``.
 
     Of several sign-ups with one email the earliest wins, so applying the same requests again adds nobody.
-    The outcomes ``inserted``, ``duplicate`` and ``invalid`` are kept apart in the new ``log_folder``.
+    The outcomes ``inserted``, ``duplicate`` and ``invalid`` are kept apart in the new ``log_folder``. A batch
+    that is stored as a named ``version`` also gives the same outcomes again.
     """
     sign_ups = validate_and_store(requests, SIGN_UP, f"{log_folder}/requests")
-    existing = users.read()
+    existing = users.read_unmerged(before=version)
     firsts = first_per_key(valid_records(sign_ups), ["email"], WRITE_ORDER)
-    free = checkpoint(firsts.join(existing.select("email").distinct(), "email", "left_anti"))
-    inserted = checkpoint(assign_ids(free, "request_id", after=_highest_id(existing)))
+    free = materialize(firsts.join(existing.select("email").distinct(), "email", "left_anti"))
+    inserted = _with_new_ids(free, existing)
 
     outcome = F.when(~F.col("is_valid"), "invalid").when(F.isnull("id"), "duplicate").otherwise("inserted")
     outcomes = sign_ups.join(inserted.select("request_id", "id"), "request_id", "left").select(
         "request_id", outcome.alias("outcome"), "email", "id"
     )
     logged = write_and_read(outcomes, f"{log_folder}/outcomes", partition_by="outcome")
-    users.append(_stamped(inserted))
+    users.append(_stamped(inserted), version)
     return logged
 
 
@@ -48,7 +49,7 @@ def insert_groups(
     writes, stores the same groups under the same ids.
     """
     named = valid_records(validate_and_store(requests, NEW_GROUP, f"{log_folder}/requests"))
-    created = checkpoint(assign_ids(named, "request_id", after=_highest_id(groups.read_unmerged(before=version))))
+    created = _with_new_ids(named, groups.read_unmerged(before=version))
     wanted = created.select(F.col("id").alias("groups_id"), F.explode("member_ids").alias("users_id"))
     known = skew_join(wanted, users.select(F.col("id").alias("users_id")), "users_id", "left_semi")
 
@@ -61,8 +62,10 @@ def insert_groups(
     return created.join(members, "id", "left").select("request_id", "id", "name", "description", member_ids)
 
 
-def _highest_id(rows: DataFrame) -> int:
-    return rows.agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
+def _with_new_ids(writes: DataFrame, existing: DataFrame) -> DataFrame:
+    """Ids go on from the greatest existing one without a gap, in the order in which the writes were received."""
+    highest = existing.agg(F.max("id")).first()[0] or 0
+    return number_rows(writes, [], WRITE_ORDER).withColumn("id", F.col("place") + highest).drop("place")
 
 
 def _stamped(rows: DataFrame) -> DataFrame:

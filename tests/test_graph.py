@@ -6,14 +6,16 @@ from itertools import combinations, pairwise, permutations
 
 import pytest
 
-from kinlake.graph import queries
+from kinlake.graph import distances, queries
+from kinlake.graph.communities import community_levels
 from kinlake.graph.components import connected_components
+from kinlake.graph.cores import core_edges
 from kinlake.graph.distances import distances_from
 from kinlake.graph.pagerank import pagerank
 from kinlake.graph.store import GraphStore
 from kinlake.graph.suggestions import friend_suggestions
 from kinlake.schemas import RELATIONSHIPS
-from tests.support import assert_same_rows, defined_rows, frame, rows_of, utc, write_tables
+from tests.support import assert_same_rows, count_calls, defined_rows, frame, rows_of, utc, write_tables
 
 EDGES = "src bigint, dst bigint"
 
@@ -114,6 +116,24 @@ def test_distances_along_a_long_braided_loop(spark):
     assert_same_rows(rows_of(result), expected_distances(ids[0], neighbours(edges)))
 
 
+def test_an_island_out_of_reach_adds_no_steps_to_a_chain(spark, monkeypatch):
+    steps, chain = count_calls(monkeypatch, distances, "_advance"), list(pairwise(range(33)))
+    counts = []
+    for island in ([], list(combinations(range(100, 210), 2))):
+        steps.clear()
+        result = distances_from(frame(spark, "id bigint", [(0,)]), frame(spark, EDGES, chain + island))
+        assert_same_rows(rows_of(result), expected_distances(0, neighbours(chain)))
+        counts.append(len(steps))
+    assert counts[0] == counts[1] < 20
+
+
+def test_a_core_is_exact_when_its_blocks_cannot_grow(spark):
+    clique = list(combinations(range(5), 2))
+    strip = [(node, node + step) for node in range(4, 30) for step in (1, 2)]
+    core = core_edges(frame(spark, EDGES, clique + strip), 4, block_edges=24)
+    assert_same_rows(rows_of(core.select("src", "dst")), clique)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "shapes_dir", "empty_dir"])
 def test_mutual_follow_rings(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -149,6 +169,21 @@ def test_communities_find_planted_cliques_however_the_edges_are_stored(spark, tm
         assert_same_rows(rows_of(queries.friend_communities(spark, folder)), expected)
 
 
+def test_without_a_tolerance_nodes_move_until_none_can_gain(spark):
+    generator = random.Random(1)
+    pairs = combinations(range(60), 2)
+    edges = [(a, b) for a, b in pairs if generator.random() < (0.5 if a // 20 == b // 20 else 0.01)]
+    finest, *_ = community_levels(frame(spark, EDGES, edges), min_gain=0)
+    adjacent, label = neighbours(edges), dict(rows_of(finest.drop("degree")))
+
+    def gain(node, community):
+        volume = sum(len(adjacent[other]) for other in adjacent if other != node and label[other] == community)
+        ties = sum(label[other] == community for other in adjacent[node])
+        return ties - len(adjacent[node]) * volume / (2 * len(edges))
+
+    assert all(gain(node, label[node]) >= gain(node, label[other]) for node in adjacent for other in adjacent[node])
+
+
 def test_communities_of_an_empty_graph(spark, empty_dir):
     assert rows_of(queries.friend_communities(spark, empty_dir)) == []
 

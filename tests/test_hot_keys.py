@@ -1,15 +1,19 @@
 """One key with so many rows that pairing them up would never finish. The results have a closed form."""
 
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
 from kinlake.analytics.sessions import peak_concurrent_sessions, session_messages_and_spend
 from kinlake.functions.times import SECOND, utc_date
 from kinlake.gold.impact import sessions_after
+from kinlake.graph import cores
 from kinlake.graph.suggestions import friend_suggestions
 from kinlake.graph.triangles import triangles_per_user
+from kinlake.models.recommendations import recommend_groups
 from kinlake.models.similar_groups import similar_groups
-from tests.support import rows_of
+from tests.support import count_calls, frame, rows_of
 
 ROWS = 40_000
 
@@ -72,3 +76,45 @@ def test_the_hub_of_a_wheel_is_in_every_triangle(numbers):
 def test_a_user_who_is_in_every_group_makes_no_groups_similar(numbers):
     members = numbers.select(F.explode(F.array(F.lit(0), F.col("id"))).alias("user_id"), F.col("id").alias("group_id"))
     assert rows_of(similar_groups(members)) == []
+
+
+def test_all_couples_of_a_few_users_make_no_groups_similar(spark):
+    couples = spark.range(1, 700).select("id", F.explode(F.sequence(F.lit(0), F.col("id") - 1)).alias("other"))
+    group_id = (F.col("id") * 1000 + F.col("other")).alias("group_id")
+    members = couples.select(F.explode(F.array("id", "other")).alias("user_id"), group_id)
+    trio = spark.range(3).select("id", F.lit(-1))
+    similar = rows_of(similar_groups(members.union(trio)))
+    assert sorted(similar) == [(-1, group, 2, 2 / 3) for group in (1000, 2000, 2001)]
+
+
+def test_a_user_in_very_many_groups_is_offered_the_others(spark, numbers):
+    others = frame(spark, "user_id bigint, group_id bigint", [(1, 0), (2, 0), (2, -1)])
+    result = recommend_groups(others.union(numbers.select(F.lit(0), "id")), count=3)
+    assert sorted(rows_of(result.where("user_id < 2").drop("score"))) == [
+        (0, 1, 0),
+        (0, 2, -1),
+        (1, 1, -1),
+        (1, 2, 1),
+        (1, 3, 2),
+    ]
+
+
+def test_thousands_of_hubs_around_two_giants_share_one_ranking(numbers):
+    """Everybody is a friend of both giants, and the first 4,000 are hubs because they also form couples."""
+    spokes = numbers.select(F.explode(F.lit([-2, -1])).alias("src"), F.col("id").alias("dst"))
+    friendships = numbers.where("id <= 4000 AND id % 2 = 1").selectExpr("id AS src", "id + 1 AS dst").union(spokes)
+    suggested = friend_suggestions(friendships, friendships.limit(0), count=1, hub_ties=2)
+    assert set(rows_of(suggested.groupBy("suggested_id", "mutual_friends").count())) == {
+        (-2, ROWS, 1),
+        (-1, ROWS, 1),
+        (1, 2, ROWS - 2),
+        (3, 2, 2),
+    }
+
+
+def test_a_long_strip_unravels_in_a_few_rounds(spark, monkeypatch):
+    rounds, clique = count_calls(monkeypatch, cores, "without_nodes"), list(combinations(range(5), 2))
+    strip = [(node, node + step) for node in range(4, 2004) for step in (1, 2)]
+    rings = cores.dense_rings(frame(spark, "src bigint, dst bigint", clique + strip))
+    assert sorted(rows_of(rings)) == [(node, 0, 5, 4) for node in range(5)]
+    assert len(rounds) <= 8

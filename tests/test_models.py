@@ -14,7 +14,7 @@ from kinlake.defaults import PREDICTION_START
 from kinlake.models import queries
 from kinlake.models.churn import churn_probabilities
 from kinlake.models.clicks import click_probabilities
-from kinlake.models.recommendations import recommend_groups
+from kinlake.models.recommendations import best_groups, recommend_groups
 from kinlake.models.segments import user_segments
 from kinlake.models.similar_groups import similar_groups
 from kinlake.views import Views
@@ -120,10 +120,29 @@ def test_recommendations_beat_popularity_on_held_out_groups(spark, sample_dir):
 
 def test_a_user_in_nearly_every_group_gets_all_that_remain(spark):
     members = [(1, group) for group in range(3, 100)] + [(2, group) for group in range(100)] + [(3, 50), (4, 0)]
-    result = rows_of(recommend_groups(frame(spark, MEMBERS, members), count=5, popular_groups=8))
+    result = rows_of(recommend_groups(frame(spark, MEMBERS, members), count=5))
     assert_full_lists(result, grouped(members), 5)
 
 
+def test_the_shortlists_give_the_best_of_all_groups(spark):
+    generator = random.Random(3)
+    members = {(generator.randrange(40), int(generator.paretovariate(0.4)) % 90) for _ in range(700)}
+    joined, sizes = grouped(members), Counter(group for _, group in members)
+    clusters = [(group, group % parts, level) for group in sizes for level, parts in enumerate((12, 3, 1))]
+
+    def score(user, group):
+        cells = ({other for other in sizes if other % parts == group % parts} for parts in (12, 3, 1))
+        own = joined[user]
+        return max(len(own & cell) / len(own) * (sizes[group] / sum(map(sizes.get, cell))) for cell in cells)
+
+    expected = []
+    for user in joined:
+        best = sorted(sizes.keys() - joined[user], key=lambda group: (-score(user, group), -sizes[group], group))
+        expected += [(user, rank, group, score(user, group)) for rank, group in enumerate(best[:4], start=1)]
+    model = frame(spark, "group_id bigint, label bigint, level int", clusters)
+    assert_same_rows(rows_of(best_groups(frame(spark, MEMBERS, members), model, 4)), expected)
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8])
 def test_no_similar_pair_of_groups_is_missed(spark, threshold):
     generator = random.Random(5)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from kinlake.functions.times import DAY, HOUR, MINUTE
 from kinlake.operators.copies import thin_copies
 from kinlake.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_few, fan_out_join, skew_join
-from kinlake.operators.ranking import assign_ids, first_per_key, last_per_key
+from kinlake.operators.ranking import first_per_key, first_places, last_per_key, number_rows
 from kinlake.operators.timeline import asof_join, running, split_intervals
 from tests.support import assert_same_rows, executed_plan, frame, rows_of, utc
 
@@ -83,11 +83,19 @@ def test_picking_a_row_does_not_depend_on_row_order(spark):
         assert_same_rows(rows_of(counted), [("x", "a", 2, 3), (None, "b", 5, 1)])
 
 
-def test_assigned_ids_are_dense_and_independent_of_partitioning(spark):
-    tables = [spark.range(20_000, numPartitions=partitions).toDF("key") for partitions in (1, 7)]
-    one, other = (dict(rows_of(assign_ids(table, "key", after=2**40))) for table in tables)
-    assert one == other
-    assert sorted(one.values()) == list(range(2**40 + 1, 2**40 + 20_001))
+def test_rows_are_numbered_in_order_however_they_are_partitioned(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for partitions in (1, 7):
+        rows = session.range(20_000, numPartitions=partitions).withColumn("key", F.col("id") >= 15_000)
+        numbered = rows_of(number_rows(rows, ["key"], [F.desc("id")]).select("id", "place"))
+        assert dict(numbered) == {n: (20_000 if n >= 15_000 else 15_000) - n for n in range(20_000)}
+    assert dict(rows_of(number_rows(rows.select("id"), [], ["id"]))) == {n: n + 1 for n in range(20_000)}
+
+
+def test_places_are_counted_across_blocks(spark):
+    places = first_places(frame(spark, "n bigint", [(1,), (1000,), (2001,)]), F.col("n"))
+    assert sorted(rows_of(places)) == [(n, place + 1) for n in (1, 1000, 2001) for place in range(n)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
