@@ -10,5 +10,8 @@ CUTOFF = datetime(2024, 1, 31, tzinfo=UTC)
 # First day of the open reporting period: what came earlier is stored history, the rest is new.
 PERIOD_START = date(2024, 1, 1)
 
+# The run date whose backup is restored.
+RESTORE_DATE = date(2024, 1, 15)
+
 # Models learn from what happened before this instant and predict what happens from then on.
 PREDICTION_START = datetime(2024, 1, 17, tzinfo=UTC)

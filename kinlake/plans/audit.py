@@ -1,6 +1,6 @@
-"""Control totals. They are computed from the stored files, so they show what a reader would really get."""
+"""Control totals. They are computed from what was stored, so they show what a reader would really get."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kinlake import schemas
 from kinlake.functions.numbers import sum_or_zero
 from kinlake.functions.times import days_from, interval_micros
-from kinlake.operators.rows import stack_labelled, table_counts, union_all
+from kinlake.operators.rows import conform, stack_labelled, table_counts, union_all
 from kinlake.schemas import Table
 from kinlake.sources.lake import RUN_DATE_COLUMN, Lake, Layer
 from kinlake.sources.warehouse import Warehouse
@@ -60,15 +60,19 @@ def extract_counts(lake: Lake, day: date) -> DataFrame:
     return table_counts({**bronze, schemas.GRAPH_NODES.name: lake.read(Layer.BRONZE, schemas.GRAPH_NODES)})
 
 
-def run_counts(lake: Lake, warehouse: Warehouse, day: date) -> DataFrame:
-    """The ``row_count`` of every ``layer`` and ``table_name`` that a daily run stores."""
+def run_counts(lake: Lake, warehouse: Warehouse, day: date, bronze_rows: Mapping[str, int]) -> DataFrame:
+    """The ``row_count`` of every ``layer`` and ``table_name`` that a daily run stores.
+
+    Parquet files know their rows. CSV would have to be parsed again, so bronze is as counted while it was written.
+    """
+    written = F.create_map(*(F.lit(part) for entry in bronze_rows.items() for part in entry))
     loaded = tuple(schemas.GOLD_TO_WAREHOUSE.values())
 
     def in_lake(layer: Layer, tables: Sequence[Table]) -> DataFrame:
         return table_counts({table.name: lake.read(layer, table, day) for table in tables})
 
     layers = {
-        "bronze": extract_counts(lake, day),
+        "bronze": lake.spark.range(1, numPartitions=1).select(F.explode(written).alias("table_name", "row_count")),
         "silver": in_lake(Layer.SILVER, schemas.LAKE_TABLES),
         "gold": in_lake(Layer.GOLD, tuple(schemas.GOLD_TO_WAREHOUSE)),
         "warehouse": table_counts({table.name: warehouse.read(table) for table in loaded}),
@@ -95,6 +99,28 @@ def warehouse_totals(lake: Lake, warehouse: Warehouse, day: date) -> DataFrame:
     return stack_labelled({table.name: totals(table) for table in schemas.GOLD_TO_WAREHOUSE.values()})
 
 
+def restore_totals(lake: Lake, warehouse: Warehouse, day: date, replaced: Mapping[Table, DataFrame]) -> DataFrame:
+    """Per restored warehouse table and event date: how it differs from the ``replaced`` rows and from ``day``'s gold.
+
+    Rows are compared in all columns, so an altered row counts twice. ``mismatched_rows`` should be zero.
+    """
+
+    def totals(gold: Table, table: Table) -> DataFrame:
+        states = {"before": replaced[table], "after": warehouse.read(table), "gold": lake.read(Layer.GOLD, gold, day)}
+        stacked = stack_labelled({name: conform(rows, gold) for name, rows in states.items()}, "state")
+        copies = stacked.groupBy(*gold.columns).agg(*(F.count_if(stacked.state == name).alias(name) for name in states))
+        (duration,) = table.columns_of(schemas.INTERVAL)
+        return copies.groupBy(F.col(table.time_column).alias("event_date")).agg(
+            F.sum("before").alias("rows_before"),
+            F.sum("after").alias("rows_after"),
+            F.sum(F.abs(F.col("after") - F.col("before"))).alias("changed_rows"),
+            F.sum(F.abs(F.col("after") - F.col("gold"))).alias("mismatched_rows"),
+            sum_or_zero(F.col("after") * F.col(duration)).alias("total_time"),
+        )
+
+    return stack_labelled({table.name: totals(gold, table) for gold, table in schemas.GOLD_TO_WAREHOUSE.items()})
+
+
 def counts_per_day(lake: Lake, warehouse: Warehouse, first: date, last: date) -> DataFrame:
     """The ``row_count`` per day of the dated silver tables and the warehouse tables, zeros included."""
     days = days_from(first, last)

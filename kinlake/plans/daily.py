@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinlake.functions.times import end_of, start_of, utc_date
+from kinlake.operators.rows import require_columns
 from kinlake.plans import audit
 from kinlake.plans.extract import extract_days, extract_stores
 from kinlake.plans.refine import bronze_to_silver, build_gold, clean_days, load_warehouse
 from kinlake.runtime import run_together
 from kinlake.schemas import LAKE_TABLES, READ_MARKS
-from kinlake.silver.cleaning import clean_read_marks
 from kinlake.sources.lake import Lake, Layer
-from kinlake.sources.stores import Sources
+from kinlake.sources.stores import Sources, mark_digests
 from kinlake.sources.warehouse import Warehouse
 
 
@@ -27,31 +27,29 @@ def run_daily(
     complete, and every write replaces its own folder, so after a failure the run is simply started again.
     """
     cutoff = cutoff or end_of(day)
-    missed = missed_mark_days(sources, lake, day)
+    stale = stale_mark_days(sources, lake, day, cutoff)
 
     extracts = [partial(extract_stores, sources, lake, day)]
     refinements = [partial(bronze_to_silver, lake, LAKE_TABLES, day, cutoff)]
-    if missed:
-        extracts.append(partial(extract_days, sources, lake, READ_MARKS, missed))
-        refinements.append(partial(clean_days, lake, READ_MARKS, missed))
+    if stale:
+        extracts.append(partial(extract_days, sources, lake, READ_MARKS, stale))
+        refinements.append(partial(clean_days, lake, READ_MARKS, stale))
 
-    run_together(lake.spark, extracts)
+    bronze_rows, *_ = run_together(lake.spark, extracts)
     run_together(lake.spark, refinements)
     build_gold(lake, day, marks_before=cutoff)
     load_warehouse(lake, warehouse, day)
-    return audit.run_counts(lake, warehouse, day)
+    return audit.run_counts(lake, warehouse, day, bronze_rows)
 
 
-def missed_mark_days(sources: Sources, lake: Lake, day: date) -> list[date]:
-    """Earlier days of which silver lacks read marks: on a first run, after an outage, or because they came late.
+def stale_mark_days(sources: Sources, lake: Lake, day: date, cutoff: datetime) -> list[date]:
+    """The other days that begin before the cut-off and whose read marks in silver differ from the source's.
 
-    A notification read last week is still a success today, so the run has to catch up on them.
+    A notification read last week is still a success today, so the run has to catch up: the first time, after an
+    outage, and when marks came late, were deleted, or moved to another day by an update.
     """
-    earlier = sources.relational.read(READ_MARKS).where(F.col("updated_at") < start_of(day))
-    in_source = _marks_per_day(clean_read_marks(earlier))
-    in_silver = _marks_per_day(lake.read_days(Layer.SILVER, READ_MARKS, lake.stored_days(Layer.SILVER, READ_MARKS)))
-    return sorted(past for past, marks in in_source.items() if marks > in_silver.get(past, 0))
-
-
-def _marks_per_day(marks: DataFrame) -> dict[date, int]:
-    return dict(marks.groupBy(utc_date("updated_at")).count().collect())
+    silver = lake.read_days(Layer.SILVER, READ_MARKS, lake.stored_days(Layer.SILVER, READ_MARKS))
+    both = require_columns(sources.relational.read_mark_digests(), "status").union(mark_digests(silver))
+    unmatched = both.groupBy(*both.columns).count().where(F.col("count") == 1)
+    days = unmatched.select(F.explode(F.array(utc_date("first_at"), utc_date("last_at")))).distinct().collect()
+    return sorted(other for (other,) in days if other != day and start_of(other) < cutoff)

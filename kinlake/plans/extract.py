@@ -4,25 +4,26 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from kinlake.runtime import run_together
-from kinlake.schemas import DATED_TABLES, EVENT_TABLES, GRAPH_NODES, LAKE_TABLES, Table
+from kinlake.schemas import DATED_TABLES, EVENT_TABLES, GRAPH_NODES, LAKE_TABLES, NODE_PROPERTIES, Table
 from kinlake.sources.lake import Lake, Layer
 from kinlake.sources.stores import Sources
 
 
-def extract_tables(sources: Sources, lake: Lake, tables: Sequence[Table], day: date | None) -> None:
-    """Write the tables' bronze files for a run date, side by side.
+def extract_tables(sources: Sources, lake: Lake, tables: Sequence[Table], day: date | None) -> dict[str, int]:
+    """Write the tables' bronze files for a run date, side by side, and return the rows written by table name.
 
     A dated relational table contributes that day's rows; memberships and events are copied in full.
     Without a run date, every table is copied in full to its undated folder.
     """
 
-    def extract(table: Table) -> None:
-        lake.write(Layer.BRONZE, table, _source_rows(sources, table, day), day)
+    def extract(table: Table) -> tuple[str, int]:
+        return table.name, _write_counted(lake, table, _source_rows(sources, table, day), day)
 
-    run_together(lake.spark, [partial(extract, table) for table in tables])
+    return dict(run_together(lake.spark, [partial(extract, table) for table in tables]))
 
 
 def extract_days(sources: Sources, lake: Lake, table: Table, days: Sequence[date]) -> None:
@@ -30,20 +31,41 @@ def extract_days(sources: Sources, lake: Lake, table: Table, days: Sequence[date
     lake.write_days(Layer.BRONZE, table, sources.relational.read_days(table, min(days), max(days)), days)
 
 
-def export_graph_nodes(sources: Sources, lake: Lake, nodes: Table = GRAPH_NODES) -> None:
-    """Replace the undated bronze table of graph nodes, one column per property. Edges are not exported.
+def export_graph_nodes(sources: Sources, lake: Lake, nodes: Table = GRAPH_NODES) -> int:
+    """Replace the undated bronze table of graph nodes, one column per property, and return its rows.
 
-    The app's nodes have only an id. For a graph with more, pass ``GRAPH_NODES.with_types(properties)``.
+    The app's nodes have only an id. For more typed properties, pass ``GRAPH_NODES.with_types(properties)``.
     """
-    lake.write(Layer.BRONZE, nodes, sources.graph.read(nodes))
+    return _write_counted(lake, nodes, sources.graph.read(nodes), None)
+
+
+def export_node_properties(nodes: DataFrame, lake: Lake) -> DataFrame:
+    """Replace the undated bronze table of nodes of any label, and return it as read by its header alone.
+
+    ``nodes`` has a map of ``properties``. Every name that occurs in it becomes a column, so only those names
+    reach the application. Without any, the table has an empty column ``id``.
+    """
+    found = nodes.select(F.explode(F.map_keys("properties"))).distinct().collect()
+    names = sorted(name for (name,) in found) or ["id"]
+    flat = nodes.select(*(F.try_element_at("properties", F.lit(name)).alias(name) for name in names))
+    lake.write(Layer.BRONZE, NODE_PROPERTIES.with_types(dict.fromkeys(names, "string")), flat)
+    return lake.read_untyped(NODE_PROPERTIES)
 
 
 def extract_stores(
     sources: Sources, lake: Lake, day: date | None, tables: Sequence[Table] = LAKE_TABLES
-) -> None:
-    """Extract the relational, event and graph stores at the same time."""
+) -> dict[str, int]:
+    """Extract the relational, event and graph stores at the same time; return the rows written by table name."""
     jobs = [partial(extract_tables, sources, lake, tables, day), partial(export_graph_nodes, sources, lake)]
-    run_together(lake.spark, jobs)
+    written, nodes = run_together(lake.spark, jobs)
+    return {**written, GRAPH_NODES.name: nodes}
+
+
+def _write_counted(lake: Lake, table: Table, rows: DataFrame, day: date | None) -> int:
+    """The writing tasks count their rows, which spares parsing the files again and is not upset by retries."""
+    written = Observation()
+    lake.write(Layer.BRONZE, table, rows.observe(written, F.count("*").alias("rows")), day)
+    return written.get["rows"]
 
 
 def _source_rows(sources: Sources, table: Table, day: date | None) -> DataFrame:

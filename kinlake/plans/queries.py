@@ -14,6 +14,7 @@ from kinlake.plans import audit, extract, refine
 from kinlake.plans.backfill import backfill
 from kinlake.plans.daily import run_daily
 from kinlake.plans.snapshot import run_users_snapshot
+from kinlake.runtime import materialize
 from kinlake.sources.lake import Lake, Layer
 from kinlake.sources.stores import ParquetStore, Sources
 from kinlake.sources.warehouse import Warehouse
@@ -77,6 +78,19 @@ def warehouse_load(spark: SparkSession, data_dir: str, day: date = defaults.RUN_
     return audit.warehouse_totals(lake, warehouse, day)
 
 
+def warehouse_restore(
+    spark: SparkSession, data_dir: str, day: date = defaults.RESTORE_DATE, latest: date = defaults.RUN_DATE
+) -> DataFrame:
+    """Load and back up two run dates, restore the earlier one, and show that it equals that day's gold."""
+    lake, warehouse = Lake.scratch(spark), Warehouse.scratch(spark)
+    for run_date in (day, latest):
+        refine.rebuild_gold_as_of(ParquetStore(spark, data_dir), lake, run_date)
+        refine.load_warehouse(lake, warehouse, run_date)
+    replaced = {table: materialize(warehouse.read(table)) for table in schemas.GOLD_TO_WAREHOUSE.values()}
+    refine.restore_warehouse(lake, warehouse, day)
+    return audit.restore_totals(lake, warehouse, day, replaced)
+
+
 def users_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the undated snapshot and return the warehouse table of users who have an email."""
     sources = Sources.from_folder(spark, data_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinlake import schemas
-from kinlake.functions.times import following_midnight
+from kinlake.functions.times import end_of, following_midnight, start_of
 from kinlake.gold.activity import user_activity_per_day
 from kinlake.gold.impact import notif_impact_per_day
 from kinlake.operators.rows import table_counts
@@ -49,6 +49,19 @@ def store_to_silver(store: Store, lake: Lake, tables: Sequence[Table], day: date
     run_together(lake.spark, [partial(refine, table) for table in tables])
 
 
+def rebuild_gold_as_of(store: Store, lake: Lake, day: date) -> None:
+    """Write a past run date's gold tables straight from the source rows that are dated up to its end."""
+
+    def known(table: Table) -> DataFrame:
+        return clean(table, store.read(table).where(F.col(table.time_column) < end_of(day)), end_of(day))
+
+    gold = {
+        schemas.USER_ACTIVITY: user_activity_per_day(*map(known, ACTIVITY_INPUTS)),
+        schemas.NOTIFICATION_IMPACT: notif_impact_per_day(*map(known, IMPACT_INPUTS)),
+    }
+    run_together(lake.spark, [partial(lake.write, Layer.GOLD, table, rows, day) for table, rows in gold.items()])
+
+
 def build_user_activity(lake: Lake, day: date) -> None:
     """Write the run date's gold table of daily user activity from its silver tables."""
     inputs = [lake.read(Layer.SILVER, table, day) for table in ACTIVITY_INPUTS]
@@ -59,10 +72,11 @@ def build_notification_impact(lake: Lake, day: date, marks_before: datetime | No
     """Write the run date's gold table of notification impact from its silver tables.
 
     Events are full snapshots, but a run date holds only its own read marks, so those of all earlier run
-    dates are read too. With ``marks_before``, only marks dated before that instant count.
+    dates are read too. With ``marks_before``, exactly the marks dated before that instant count.
     """
-    earlier = [stored for stored in lake.stored_days(Layer.SILVER, schemas.READ_MARKS) if stored < day]
-    marks = lake.read_days(Layer.SILVER, schemas.READ_MARKS, [*earlier, day])
+    stored = lake.stored_days(Layer.SILVER, schemas.READ_MARKS)
+    days = {day, *(other for other in stored if start_of(other) < (marks_before or end_of(day)))}
+    marks = lake.read_days(Layer.SILVER, schemas.READ_MARKS, sorted(days))
     if marks_before is not None:
         marks = marks.where(F.col("updated_at") < marks_before)
     notifications = lake.read(Layer.SILVER, schemas.NOTIFICATIONS, day)

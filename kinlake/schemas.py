@@ -161,6 +161,9 @@ RELATIONSHIPS = Table(
 )
 GRAPH_NODES = Table("graph_nodes", {"id": "bigint"}, id_column="id")
 
+# Its columns are whatever properties the nodes have.
+NODE_PROPERTIES = Table("node_properties", {})
+
 API_REQUESTS = Table(
     "api_requests",
     {

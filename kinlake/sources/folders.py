@@ -1,6 +1,6 @@
 """Folders of table files on any file system that Spark can reach.
 
-Nothing here deletes: old rows only ever go away because a Spark write replaces them.
+Rows of earlier runs only ever go away because a Spark write replaces them.
 """
 
 from collections.abc import Callable, Sequence
@@ -21,6 +21,7 @@ class Folders:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.root: str = self._fs.makeQualified(self._path(root)).toString()
+        self._made: set[str] = set()
 
     def names(self, folder: str) -> set[str]:
         """The names of a folder's entries; none if the folder does not exist."""
@@ -33,6 +34,34 @@ class Folders:
         """True if a write into the folder ran to its end."""
         return self._fs.exists(self._path(folder, COMPLETE_MARKER))
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files below a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
+    def make(self, folder: str) -> None:
+        """Create a folder unless it exists."""
+        if not self._fs.exists(self._path(folder)) and self._fs.mkdirs(self._path(folder)):
+            self._made.add(folder)
+
+    def discard(self, folder: str) -> None:
+        """Remove a folder if this very object created it. Any other folder is left alone."""
+        if folder in self._made:
+            self._fs.delete(self._path(folder), True)
+            self._made.remove(folder)
+
+    def replace_partition(self, folder: str, rows: DataFrame, writer: Writer) -> None:
+        """Make a folder named ``<column>=<value>`` hold exactly ``rows``; if the job fails, its old files stay."""
+        if self.is_complete(folder):
+            parent, _, name = folder.rpartition("/")
+            (column, value), files_before = name.split("="), self.names(folder)
+            staged = writer(rows.withColumn(column, F.lit(value))).partitionBy(column)
+            staged.option("partitionOverwriteMode", "dynamic").save(parent)
+            if self.names(folder) != files_before:
+                self._mark_complete(folder)
+                return
+            rows = rows.limit(0)
+        writer(rows).save(folder)
+
     def replace_days(
         self, folder: str, rows: DataFrame, day_column: str, days: Sequence[date] | None, writer: Writer
     ) -> None:

@@ -7,6 +7,7 @@ from enum import StrEnum
 from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from kinlake.operators.rows import conform, no_rows
 from kinlake.runtime import scratch_folder
@@ -16,6 +17,7 @@ from kinlake.sources.folders import Folders, parquet_writer
 log = logging.getLogger(__name__)
 
 RUN_DATE_COLUMN = "ds"
+UNDATED_PARTITION = "lake_copy=latest"
 
 # RFC 4180 quoting with nothing trimmed, so that quotes, backslashes, padding and line breaks survive.
 CSV_DIALECT = {
@@ -57,9 +59,9 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 class Lake:
     """Reads and writes ``<root>/<layer>/<table>/ds=<run date>``.
 
-    Without a run date, a table lies in ``<root>/<layer>/undated/<table>``. A write replaces its own folder
-    only, and a day without rows is stored as an empty day. Reading a day that was never written, or whose
-    write was cut short, is an error rather than an empty result.
+    Without a run date, a table lies in ``<root>/<layer>/undated/<table>/lake_copy=latest``. A write replaces its
+    own folder only, and only once it has succeeded; a day without rows is stored as an empty day. Reading a day
+    of which no write has finished is an error rather than an empty result.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -75,13 +77,14 @@ class Lake:
     def folder(self, layer: Layer, table: Table, day: date | None = None) -> str:
         """Where one run date of a table, or its undated copy, is stored."""
         if day is None:
-            return f"{self.root}/{layer}/undated/{table.name}"
+            return f"{self.root}/{layer}/undated/{table.name}/{UNDATED_PARTITION}"
         return f"{self._table_folder(layer, table)}/{RUN_DATE_COLUMN}={day}"
 
     def write(self, layer: Layer, table: Table, rows: DataFrame, day: date | None = None) -> None:
         """Replace one run date of a table."""
         writer = csv_writer if layer is Layer.BRONZE else parquet_writer
-        writer(rows.select(*table.columns)).save(self.folder(layer, table, day))
+        columns = [f"`{name.replace('`', '``')}`" for name in table.columns]
+        self._folders.replace_partition(self.folder(layer, table, day), rows.select(*columns), writer)
         log.info("Wrote %s table %s, %s", layer, table.name, day or "undated")
 
     def write_days(self, layer: Layer, table: Table, rows: DataFrame, days: Sequence[date]) -> None:
@@ -94,10 +97,11 @@ class Lake:
     def read(self, layer: Layer, table: Table, day: date | None = None) -> DataFrame:
         """One run date of a table with its declared types.
 
-        In bronze, a header that differs from the schema or an unreadable value fails the job.
+        In bronze, a header that differs from the schema or an unreadable value fails the job, also on a row
+        that a later filter drops.
         """
         rows = self._reader(layer, table).load(self._finished_folder(layer, table, day))
-        return conform(rows, table) if layer is Layer.BRONZE else rows
+        return _checked(rows, table) if layer is Layer.BRONZE else rows
 
     def read_days(self, layer: Layer, table: Table, days: Sequence[date]) -> DataFrame:
         """Many run dates of a table, with each row's run date in the column ``ds``."""
@@ -105,7 +109,8 @@ class Lake:
         if not days:
             return no_rows(self.spark, dated.columns)
         reader = self._reader(layer, dated).option("basePath", self._table_folder(layer, table))
-        return conform(reader.load([self._finished_folder(layer, table, day) for day in days]), dated)
+        rows = reader.load([self._finished_folder(layer, table, day) for day in days])
+        return _checked(rows, dated) if layer is Layer.BRONZE else conform(rows, dated)
 
     def read_untyped(self, table: Table, day: date | None = None) -> DataFrame:
         """A bronze table as text, with the columns that its header names."""
@@ -136,5 +141,10 @@ class Lake:
         return self.spark.read.format("csv").options(**CSV_READ_OPTIONS).schema(as_text.ddl)
 
 
+def _checked(rows: DataFrame, table: Table) -> DataFrame:
+    """Whole typed rows pass through a generator, so the optimizer cannot move a filter ahead of their parsing."""
+    return conform(rows, table).select(F.inline(F.array(F.struct(*table.columns))))
+
+
 def _stored_as(layer: Layer, table: Table) -> Table:
     return table.with_types(table.silver_types) if layer is Layer.SILVER else table

@@ -13,11 +13,30 @@ from pyspark.sql import functions as F
 from kinlake.functions.times import leading_date, starts_within_days, utc_date, within_days
 from kinlake.graph.edges import node_ids
 from kinlake.operators.rows import conform
-from kinlake.schemas import GRAPH_NODES, RELATIONSHIPS, Table
+from kinlake.schemas import GRAPH_NODES, READ_MARKS, RELATIONSHIPS, Table
 from kinlake.sources.lake import RUN_DATE_COLUMN
 
 DayRange = tuple[date, date]
 
+# A checksum of a read mark's three ids, in SQL that Spark and relational databases evaluate alike.
+MARK_CHECKSUM = (
+    "MOD(MOD((MOD(CAST({id} AS BIGINT), 999999937) + 1000000007)"
+    " * (MOD(CAST({user_id} AS BIGINT), 999999929) + 1000000009), 2147483647)"
+    " * (MOD(CAST(COALESCE({notification_id}, -999999892) AS BIGINT), 999999893) + 1000000021), 2147483647)"
+)
+MARK_DIGESTS = Table(
+    "mark_digests",
+    {"status": "string", "marks": "bigint", "first_at": "timestamp", "last_at": "timestamp", "checksum": "bigint"},
+)
+
+
+def mark_digests(marks: DataFrame) -> DataFrame:
+    """Sum up the dated read marks that name a user, per UTC day and status, so that any change to a day shows."""
+    checksum = F.expr(MARK_CHECKSUM.format(**{name: name for name in READ_MARKS.columns}))
+    days = marks.dropna(subset=["user_id", "updated_at"]).groupBy(utc_date("updated_at").alias("day"), "status")
+    totals = days.agg(F.count("*"), F.min("updated_at"), F.max("updated_at"), F.sum(checksum))
+    return totals.drop("day").toDF(*MARK_DIGESTS.columns)
+
 
 class Store(ABC):
     """A database or folder that holds source tables."""
@@ -48,6 +67,10 @@ class Store(ABC):
         dated = rows.where(wanted).withColumn(RUN_DATE_COLUMN, day)
         return conform(dated, table.with_types({RUN_DATE_COLUMN: "date"}))
 
+    def read_mark_digests(self) -> DataFrame:
+        """The :func:`mark_digests` of the store's read marks."""
+        return mark_digests(self.read(READ_MARKS))
+
 
 @dataclass(frozen=True)
 class ParquetStore(Store):
@@ -99,6 +122,22 @@ class JdbcStore(Store):
             numPartitions=self.connections,
         )
 
+    def read_mark_digests(self) -> DataFrame:
+        """The database computes the digests, so no mark is sent. Unless it works in UTC, every day looks changed."""
+        checksum = MARK_CHECKSUM.format(**{name: f'"{name}"' for name in READ_MARKS.columns})
+        query = f"""
+            SELECT mark_status, COUNT(*) AS marks, MIN(marked_at) AS first_at, MAX(marked_at) AS last_at,
+                CAST(SUM(mark_sum) AS BIGINT) AS checksum
+            FROM (
+                SELECT CAST("updated_at" AS DATE) AS mark_day, CAST("status" AS VARCHAR(4000)) AS mark_status,
+                    "updated_at" AS marked_at, {checksum} AS mark_sum
+                FROM {self.table_names.get(READ_MARKS.name, READ_MARKS.name)}
+                WHERE "user_id" IS NOT NULL AND "updated_at" IS NOT NULL
+            ) AS dated_marks
+            GROUP BY mark_day, mark_status
+        """
+        return conform(self._load(query=query).toDF(*MARK_DIGESTS.columns), MARK_DIGESTS)
+
     def _load(self, **options: object) -> DataFrame:
         settings = {"url": self.url, "fetchsize": self.fetch_rows, **self.options, **options}
         return self.spark.read.format("jdbc").options(**settings).load()
@@ -145,6 +184,16 @@ class Neo4jStore(Store):
         reader = self.spark.read.format(self.connector).options(**self.options)
         return reader.load(url=self.url, labels=self.label, partitions=self.connections)
 
+    def all_nodes(self) -> DataFrame:
+        """The nodes of every label, each with all its ``properties`` as a map of text; a list becomes one text."""
+        query = (
+            "MATCH (n) RETURN keys(n) AS names, [name IN keys(n) | "
+            "substring(reduce(text = '', part IN [] + n[name] | text + ',' + toString(part)), 1)] AS texts"
+        )
+        reader = self.spark.read.format(self.connector).options(**self.options)
+        nodes = reader.load(url=self.url, query=query, partitions=self.connections)
+        return nodes.select(F.map_from_arrays("names", "texts").alias("properties"))
+
 
 @dataclass(frozen=True)
 class Sources:

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,70 +10,125 @@ from kinlake.operators.rows import conform, no_rows
 from kinlake.schemas import Table
 from kinlake.sources.folders import Folders, parquet_writer
 
-VERSION_FOLDER = re.compile(r"(?P<version>\d+)-(?P<kind>changes|snapshot)")
+VERSION_FOLDER = re.compile(r"(?P<last>\d+)-(?:(?P<single>changes)|since-(?P<first>\d+)|snapshot)")
+
+# A part joins the newer ones in a compaction unless it is this many times as large as they are together.
+SIZE_RATIO = 2
+
+# Small pages let a lookup in a sorted table skip nearly all of it.
+SORTED_PAGE_ROWS = 1000
 
 Merge = Callable[[DataFrame], DataFrame]
 
 
+class _Part(NamedTuple):
+    """A folder with the changes of the versions ``first`` to ``last``."""
+
+    first: int
+    last: int
+    folder: str
+
+
 class VersionedTable:
-    """A table stored as numbered folders: the latest full snapshot and the changes appended since.
+    """A table stored as folders that each hold the changes of one numbered version, or of a run of them.
 
-    ``merge`` reduces a snapshot and its later changes to the current rows, for instance by keeping the last
-    row per key. Each batch of changes must already be reduced in itself. Without ``merge``, changes are
-    simply further rows.
+    ``merge`` reduces the rows of several versions to the current ones, for instance by keeping the last row per
+    key. Each batch of changes must already be reduced in itself. Without ``merge``, changes are simply further
+    rows. With ``sorted_by``, files are ordered by that column, so that a filter on it reads few pages.
 
-    A folder counts only once its write has finished. Superseded folders are left to the retention rules of
-    the storage. There is one writer at a time.
+    A folder counts only once its write has finished. There is one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, columns: Mapping[str, str], merge: Merge | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        columns: Mapping[str, str],
+        merge: Merge | None = None,
+        sorted_by: str | None = None,
+    ):
         self.spark = spark
         self._folders = Folders(spark, folder)
         self._table = Table(folder, columns)
         self._merge = merge
+        self._sorted_by = sorted_by
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing was written yet."""
-        parts = self._live_parts()
-        rows = self._load(parts)
-        return conform(self._merge(rows), self._table) if self._merge and len(parts) > 1 else rows
+        return self._merged(self._live_parts())
 
-    def read_unmerged(self, before: int) -> DataFrame:
+    def read_unmerged(self, before: int | None) -> DataFrame:
         """The stored rows that make up the table before a version, for callers that filter, then merge."""
         return self._load(self._live_parts(before))
 
     def append(self, changes: DataFrame, version: int | None = None) -> DataFrame:
         """Store changes and return them as stored. Naming the version makes a repeated call harmless."""
-        return self._write(changes, self._latest_version() + 1 if version is None else version, "changes")
+        version = self._latest_version() + 1 if version is None else version
+        return self._write(changes, f"{version:010d}-changes")
 
     def compact(self, max_parts: int = 1) -> None:
-        """Fold the changes into a snapshot if a read would open more than ``max_parts`` folders."""
-        if len(self._live_parts()) > max_parts:
-            self._write(self.read(), self._latest_version(), "snapshot")
+        """If a read would open more than ``max_parts`` folders, fold the newest of them into one.
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
-        folder = f"{self._folders.root}/{version:010d}-{kind}"
-        parquet_writer(conform(rows, self._table)).save(folder)
+        A much larger old part is left alone, so a row is rewritten only a logarithmic number of times.
+        """
+        parts = self._live_parts()
+        if len(parts) <= max_parts:
+            return
+        sizes, folded = [self._folders.size(part.folder) for part in parts], len(parts) - max_parts + 1
+        while folded < len(parts) and sizes[folded] <= SIZE_RATIO * sum(sizes[:folded]):
+            folded += 1
+        rows = self._merged(parts[:folded])
+        if self._sorted_by:
+            rows = rows.repartitionByRange(self._sorted_by)
+        kind = "snapshot" if folded == len(parts) else f"since-{parts[folded - 1].first:010d}"
+        self._write(rows, f"{parts[0].last:010d}-{kind}")
+
+    def superseded(self, keep_versions: int) -> list[str]:
+        """The folders that neither the table nor its ``keep_versions`` previous states need, whatever their age."""
+        oldest_kept = self._latest_version() - keep_versions
+        needed = self._live_parts(before=oldest_kept + 1)
+        return [part.folder for part in self._parts() if part.last <= oldest_kept and part not in needed]
+
+    def discard_superseded(self, keep_versions: int) -> None:
+        """Remove the superseded folders that this object wrote itself. Those of earlier runs are left alone."""
+        for folder in self.superseded(keep_versions):
+            self._folders.discard(folder)
+
+    def _write(self, rows: DataFrame, name: str) -> DataFrame:
+        folder, rows, options = f"{self._folders.root}/{name}", conform(rows, self._table), {}
+        if self._sorted_by:
+            rows = rows.sortWithinPartitions(self._sorted_by)
+            options["parquet.page.row.count.limit"] = SORTED_PAGE_ROWS
+        self._folders.make(folder)
+        parquet_writer(rows).options(**options).save(folder)
         return self.spark.read.schema(self._table.ddl).parquet(folder)
 
-    def _load(self, parts: list[re.Match]) -> DataFrame:
+    def _merged(self, parts: list[_Part]) -> DataFrame:
+        rows = self._load(parts)
+        return conform(self._merge(rows), self._table) if self._merge and len(parts) > 1 else rows
+
+    def _load(self, parts: list[_Part]) -> DataFrame:
         if not parts:
             return no_rows(self.spark, self._table.columns)
-        folders = [f"{self._folders.root}/{part.string}" for part in parts]
-        return self.spark.read.schema(self._table.ddl).parquet(*folders)
+        return self.spark.read.schema(self._table.ddl).parquet(*(part.folder for part in parts))
 
     def _latest_version(self) -> int:
-        return max((int(part["version"]) for part in self._live_parts()), default=-1)
+        return max((part.last for part in self._live_parts()), default=-1)
 
-    def _live_parts(self, before: int | None = None) -> list[re.Match]:
-        """The finished folders from the newest back to the latest snapshot."""
+    def _parts(self) -> list[_Part]:
+        """All folders, the newest first and of equally new ones the widest."""
+        matches = filter(None, map(VERSION_FOLDER.fullmatch, self._folders.names(self._folders.root)))
         parts = []
-        for name in sorted(self._folders.names(self._folders.root), reverse=True):
-            part = VERSION_FOLDER.fullmatch(name)
-            if not part or (before is not None and int(part["version"]) >= before):
-                continue
-            if self._folders.is_complete(f"{self._folders.root}/{name}"):
-                parts.append(part)
-                if part["kind"] == "snapshot":
-                    break
-        return parts
+        for name in matches:
+            first = name["last"] if name["single"] else name["first"] or 0
+            parts.append(_Part(int(first), int(name["last"]), f"{self._folders.root}/{name.string}"))
+        return sorted(parts, key=lambda part: (-part.last, part.first))
+
+    def _live_parts(self, before: int | None = None) -> list[_Part]:
+        """The finished folders that cover each version once, the newest first."""
+        live = []
+        for part in self._parts():
+            if (before is None or part.last < before) and self._folders.is_complete(part.folder):
+                live.append(part)
+                before = part.first
+        return live

@@ -23,6 +23,12 @@ STATE_STORE_SETTINGS = {
 # A table is compacted once a read would have to merge more folders than this.
 MAX_PARTS = 24
 
+# Superseded files stay for this many micro-batches, so that a read which has begun can finish.
+KEPT_VERSIONS = 60
+
+# Up to this many changed keys are looked up in the files' page indexes. More are found by a scan.
+LOOKUP_KEYS = 400
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -104,35 +110,55 @@ def keep_summary(
         if reversal:
             bookings = bookings.unionByName(reversal(detail.replaced_by(changed, batch_id)))
         summary.append(combine(bookings), batch_id)
-        summary.compact(MAX_PARTS)
+        _tidy(summary)
 
     return LiveTable([_for_each_update(updates, book, target, name)], summary.read)
 
 
 class _KeyedTable:
-    """One version per micro-batch, so that a batch replayed after a crash overwrites only itself."""
+    """One version per micro-batch, so that a batch replayed after a crash overwrites only itself.
+
+    Rows are stored in the order of their key's hash, so a batch reads only the pages that hold its keys.
+    """
 
     def __init__(self, updates: DataFrame, keys: Sequence[str], folder: str):
         self._keys = list(keys)
-        columns = {**dict(updates.dtypes), "batch_id": "bigint"}
-        self._table = VersionedTable(updates.sparkSession, folder, columns, self._latest)
+        columns = {**dict(updates.dtypes), "batch_id": "bigint", "key_hash": "bigint"}
+        self._table = VersionedTable(updates.sparkSession, folder, columns, self._latest, sorted_by="key_hash")
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("batch_id")
+        return self._table.read().drop("batch_id", "key_hash")
 
     def update(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        changed = self._table.append(batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
-        self._table.compact(MAX_PARTS)
-        return changed.drop("batch_id")
+        stamped = batch.withColumns({"batch_id": F.lit(batch_id), "key_hash": F.xxhash64(*self._keys)})
+        changed = self._table.append(stamped, batch_id)
+        _tidy(self._table)
+        return changed.drop("batch_id", "key_hash")
 
     def replaced_by(self, changed: DataFrame, batch_id: int) -> DataFrame:
-        earlier = self._table.read_unmerged(before=batch_id).join(changed, self._keys, "left_semi")
-        return self._latest(earlier).drop("batch_id")
+        earlier = self._table.read_unmerged(before=batch_id)
+        hashes = [row[0] for row in changed.select(F.xxhash64(*self._keys)).take(LOOKUP_KEYS + 1)]
+        if len(hashes) <= LOOKUP_KEYS:
+            earlier = earlier.where(_equals_any("key_hash", hashes))
+        return self._latest(earlier.join(changed, self._keys, "left_semi")).drop("batch_id", "key_hash")
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self._keys, ["batch_id"])
 
 
+def _equals_any(column: str, values: Sequence[int]) -> str:
+    """A balanced tree of equalities. Parquet would skip pages for an IN list only by its least and greatest value."""
+    if len(values) <= 1:
+        return f"{column} = {values[0]}L" if values else "false"
+    half = len(values) // 2
+    return f"({_equals_any(column, values[:half])} OR {_equals_any(column, values[half:])})"
+
+
+def _tidy(table: VersionedTable) -> None:
+    table.compact(MAX_PARTS)
+    table.discard_superseded(KEPT_VERSIONS)
+
+
 def _for_each_update(
     updates: DataFrame, store: Callable[[DataFrame, int], object], target: Target, name: str
 ) -> StreamingQuery:

@@ -1,5 +1,6 @@
 """The batch jobs across reruns, failures and changing sources."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 from kinlake import schemas
 from kinlake.defaults import CUTOFF, RUN_DATE
 from kinlake.operators.rows import conform
-from kinlake.plans import audit, refine
+from kinlake.plans import audit, queries, refine
 from kinlake.plans.backfill import backfill
-from kinlake.plans.daily import missed_mark_days, run_daily
-from kinlake.plans.extract import extract_tables
+from kinlake.plans.daily import run_daily, stale_mark_days
+from kinlake.plans.extract import export_node_properties, extract_tables
 from kinlake.plans.snapshot import run_users_snapshot
 from kinlake.sources.lake import Layer, NotWrittenError
 from kinlake.sources.stores import Sources
+from tests.awkward_tables import awkward_tables
 from tests.support import (
     assert_matches_definition,
     assert_same_rows,
@@ -57,15 +59,82 @@ def test_reads_of_earlier_days_count_but_later_and_undated_ones_do_not(spark, tm
         schemas.READ_MARKS: [(number, 1, number, "read", time) for number, time in enumerate(read_at.values())],
     }
     sources = Sources.from_folder(spark, write_tables(tmp_path / "source", tables))
-    assert missed_mark_days(sources, lake, RUN_DATE) == [date(2024, 1, 3)]
+    assert stale_mark_days(sources, lake, RUN_DATE, CUTOFF) == [date(2024, 1, 3)]
 
     run_daily(sources, lake, warehouse, RUN_DATE)
     outcomes = dict(rows_of(warehouse.read(schemas.WAREHOUSE_IMPACT).select("content_notif", "is_success")))
     assert outcomes == {"earlier": True, "today": True, "later": False, "undated": False}
-    assert missed_mark_days(sources, lake, date(2024, 1, 31)) == []
+    assert stale_mark_days(sources, lake, date(2024, 1, 31), CUTOFF) == []
 
     write_tables(tmp_path / "source", {schemas.READ_MARKS: [(9, 1, 3, "read", utc("2024-01-03 08:00"))]}, part="late")
-    assert missed_mark_days(sources, lake, date(2024, 1, 31)) == [date(2024, 1, 3)]
+    assert stale_mark_days(sources, lake, date(2024, 1, 31), CUTOFF) == [date(2024, 1, 3)]
+
+
+def test_a_kept_lake_follows_moved_late_and_deleted_marks_up_to_the_cutoff(spark, tmp_path, lake, warehouse):
+    texts = ["moved", "late", "deleted", "edited", "before the cut-off", "after the cut-off"]
+    sent = [
+        (store_id("user", 1), utc("2024-01-02"), store_id("notification", number), text, "SEEN", None)
+        for number, text in enumerate(texts)
+    ]
+
+    def successes(day, marks, cutoff=None):
+        rows = [(texts.index(text), 1, texts.index(text), status, utc(time)) for text, status, time in marks]
+        folder = write_tables(tmp_path / str(day), {schemas.NOTIFICATIONS: sent, schemas.READ_MARKS: rows})
+        run_daily(Sources.from_folder(spark, folder), lake, warehouse, day, cutoff)
+        return {row[1] for row in rows_of(warehouse.read(schemas.WAREHOUSE_IMPACT).where("is_success"))}
+
+    before = [("moved", "read", "2024-01-03"), ("deleted", "read", "2024-01-04"), ("edited", "read", "2024-01-05")]
+    assert successes(date(2024, 1, 29), before) == {"moved", "deleted", "edited"}
+    after = [
+        ("moved", "read", "2024-01-30"),
+        ("late", "read", "2024-01-03"),
+        ("edited", "unread", "2024-01-05"),
+        ("before the cut-off", "read", "2024-01-31 05:00"),
+        ("after the cut-off", "read", "2024-01-31 06:00"),
+    ]
+    assert successes(RUN_DATE, after, utc("2024-01-31 06:00")) == {"moved", "late", "before the cut-off"}
+
+
+def test_counting_a_run_does_not_parse_bronze_again(spark, empty_dir):
+    assert not [path for path in queries.daily_run(spark, empty_dir).inputFiles() if "/bronze/" in path]
+
+
+def test_a_restore_is_compared_with_both_run_dates(spark, tmp_path, awkward_dir):
+    def gold_rows(midnight):
+        def is_known(table, row):
+            time = row[list(table.columns).index(table.time_column)]
+            return time is not None and time < utc(midnight)
+
+        tables = awkward_tables(seed=1)
+        known = {table: [row for row in tables[table] if is_known(table, row)] for table in refine.GOLD_INPUTS}
+        folder = write_tables(tmp_path / midnight, known)
+        layouts = {"user_activity_per_day": (1, 3), "notif_impact_per_day": (2, 4)}
+        return {
+            (f"gold_{name}", row[day], row[time], row)
+            for name, (day, time) in layouts.items()
+            for row in defined_rows(folder, name)
+        }
+
+    restored, replaced = gold_rows("2024-01-16"), gold_rows("2024-01-31")
+    before, after, changed = (Counter(row[:2] for row in rows) for rows in (replaced, restored, restored ^ replaced))
+    expected = [
+        (*key, before[key], after[key], changed[key], 0, sum(row[2] for row in restored if row[:2] == key))
+        for key in before | after
+    ]
+    assert restored and changed
+    assert_same_rows(rows_of(queries.warehouse_restore(spark, awkward_dir)), expected)
+
+
+def test_nodes_are_exported_with_whatever_properties_they_have(spark, lake):
+    def exported(*nodes):
+        graph = spark.createDataFrame([(node,) for node in nodes], "properties map<string, string>")
+        table = export_node_properties(graph, lake)
+        return table.columns, set(rows_of(table))
+
+    odd = ' "NA",\n'
+    assert exported({"ds": "1"}, {"ds": "2", "a.b": odd}) == (["a.b", "ds"], {(None, "1"), (odd, "2")})
+    assert exported({"ds": "3", "other": "x"}) == (["ds", "other"], {("3", "x")})
+    assert exported() == (["id"], set())
 
 
 def test_each_step_fails_on_a_day_that_was_never_written(lake, warehouse):

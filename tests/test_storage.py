@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinlake.operators.ranking import last_per_key
+from kinlake.plans.refine import bronze_to_silver
 from kinlake.runtime import unique_name
 from kinlake.schemas import MESSAGES, SESSION_EVENTS, USER_ACTIVITY, USER_SNAPSHOT, WAREHOUSE_ACTIVITY
 from kinlake.sources.lake import Layer, NotWrittenError
@@ -122,6 +123,23 @@ def test_reloading_a_day_is_repeatable_and_touches_no_other_day(spark, warehouse
     assert files and data_files(monday) == files
 
 
+@pytest.mark.parametrize(("layer", "day"), [(Layer.BRONZE, None), (Layer.SILVER, MONDAY), (Layer.BACKUP, MONDAY)])
+def test_a_failed_rewrite_leaves_the_stored_day(spark, lake, layer, day):
+    lake.write(layer, SESSION_EVENTS, frame(spark, SESSION_EVENTS, [event("ann")]), day)
+    broken = failing(frame(spark, SESSION_EVENTS, [event("broken")]).repartition(2), "user_id")
+    with pytest.raises(Exception, match="broken"):
+        lake.write(layer, SESSION_EVENTS, broken, day)
+    assert rows_of(lake.read(layer, SESSION_EVENTS, day)) == [event("ann")]
+
+
+@pytest.mark.parametrize("row", [("ann", "12:30", "session", "PING"), (None, "garbage", "session", "START")])
+def test_an_unreadable_time_fails_even_on_a_row_that_cleaning_drops(spark, lake, row):
+    as_text = SESSION_EVENTS.with_types({"event_time": "string"})
+    lake.write(Layer.BRONZE, as_text, frame(spark, as_text, [row]), MONDAY)
+    with pytest.raises(Exception, match="Unreadable time"):
+        bronze_to_silver(lake, [SESSION_EVENTS], MONDAY, utc("2024-01-02"))
+
+
 def test_a_new_catalog_finds_the_stored_tables(spark, warehouse):
     warehouse.replace(WAREHOUSE_ACTIVITY, activity(spark, ("ann", MONDAY)))
     assert warehouse.create_if_absent(USER_SNAPSHOT, frame(spark, USER_SNAPSHOT, [(1, *[None] * 5)]))
@@ -169,3 +187,25 @@ class TestVersionedTable:
         assert rows_of(table.read()) == [(1, 1, "a")]
         table.append(frame(spark, self.SCHEMA, [(1, 2, "b")]))
         assert rows_of(table.read()) == [(1, 2, "b")]
+
+    def test_small_changes_are_folded_without_rewriting_a_large_part(self, spark, table, tmp_path):
+        table.append(spark.range(50_000).selectExpr("id AS key", "0 AS n", "md5(string(id)) AS note"))
+        large = set(table.read().inputFiles())
+        for version in range(1, 6):
+            table.append(frame(spark, self.SCHEMA, [(version % 2, version, "new")]))
+            table.compact(max_parts=3)
+        assert large < set(table.read().inputFiles())
+        assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 3
+        assert_same_rows(rows_of(table.read().where("n > 0")), [(0, 4, "new"), (1, 5, "new")])
+        assert table.read().count() == 50_000
+
+    def test_only_its_own_superseded_folders_are_discarded(self, spark, table, tmp_path):
+        earlier_run = VersionedTable(spark, str(tmp_path), dict(table.read().dtypes))
+        earlier_run.append(frame(spark, self.SCHEMA, [(0, 0, "a")]))
+        for version in (1, 2, 3):
+            table.append(frame(spark, self.SCHEMA, [(version, version, "b")]))
+            table.compact()
+        table.discard_superseded(keep_versions=1)
+        assert [Path(folder).name for folder in table.superseded(keep_versions=1)] == ["0000000000-changes"]
+        assert len(list(tmp_path.iterdir())) == 4
+        assert (table.read().count(), table.read_unmerged(before=3).count()) == (4, 3)

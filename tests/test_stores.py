@@ -1,14 +1,15 @@
 """The source stores. An in-process Derby database, which opens no port, plays the relational store."""
 
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql.datasource import DataSource, DataSourceReader
 
 from kinlake.plans.extract import export_graph_nodes
-from kinlake.schemas import GRAPH_NODES, MEMBERSHIPS, MESSAGES, USERS
+from kinlake.schemas import GRAPH_NODES, MEMBERSHIPS, MESSAGES, READ_MARKS, USERS
 from kinlake.sources.lake import Layer
-from kinlake.sources.stores import CassandraStore, JdbcStore, Neo4jStore, Sources
+from kinlake.sources.stores import CassandraStore, JdbcStore, Neo4jStore, Sources, mark_digests
 from tests.support import assert_same_rows, executed_plan, frame, rows_of, utc
 
 DAY = date(2024, 1, 30)
@@ -37,6 +38,17 @@ def test_the_database_applies_the_day_filter_and_keeps_its_passwords(database):
     assert set(rows_of(day.select("created_at"))) == {("2024-01-30 00:00:00",), ("2024-01-30 23:59:59.999999",)}
 
 
+def test_the_database_sums_up_the_read_marks_itself(spark, database):
+    ids = [-(2**63), -1, 0, 7, 2**63 - 1, None]
+    times = [utc("2024-01-03 11:00"), utc("2024-01-03 11:00:00.000001"), utc("2024-01-09 11:00"), None]
+    rows = [(number, *rest) for number, rest in enumerate(product(ids, ids, ["read", "READ", None], times), -5)]
+    marks = frame(spark, READ_MARKS, rows)
+    marks.coalesce(1).write.jdbc(database.url, READ_MARKS.name)
+    digests = database.read_mark_digests()
+    assert "Aggregate" not in executed_plan(digests)
+    assert_same_rows(rows_of(digests), rows_of(mark_digests(marks)))
+
+
 def test_a_days_rows_are_shared_among_all_connections(database):
     per_connection = database.read_days(USERS, DAY, DAY).selectExpr("spark_partition_id() AS task").groupBy("task")
     counts = [count for _, count in rows_of(per_connection.count())]

@@ -5,6 +5,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from kinlake.catalog import queries_in
 from kinlake.runtime import run_together
@@ -13,7 +14,7 @@ from kinlake.sources.stores import ParquetStore
 from kinlake.streaming import jobs, queries, sinks
 from kinlake.streaming.sinks import Target
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_matches_definition, defined_rows, rows_of, sql_rows, utc, write_tables
+from tests.support import assert_matches_definition, defined_rows, rows_of, scanned_rows, sql_rows, utc, write_tables
 
 STREAMS = queries_in("streaming")
 DELIVERIES = 3
@@ -78,6 +79,18 @@ def test_a_late_first_attempt_empties_the_hour_of_its_retry(spark, tmp_path):
         assert rows_of(revenue) == [(attempt[1], "EUR", 1, 5.0)]
 
 
+@pytest.mark.parametrize("keys", [1, 12, sinks.LOOKUP_KEYS, sinks.LOOKUP_KEYS + 1])
+def test_a_small_batch_reads_only_the_pages_of_its_keys(spark, tmp_path, keys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    stored = session.range(200_000, numPartitions=1).withColumn("value", F.lit("old"))
+    detail = sinks._KeyedTable(stored, ["id"], str(tmp_path))
+    detail.update(stored, 0)
+    replaced = detail.replaced_by(detail.update(session.range(keys).withColumn("value", F.lit("new")), 1), 1)
+    assert 0 < scanned_rows(replaced) <= 2000 * keys
+    assert sorted(rows_of(replaced)) == [(key, "old") for key in range(keys)]
+
+
 def test_a_running_job_lowers_the_count_when_a_notification_is_read(spark, tmp_path):
     sent, read = utc("2024-01-01"), utc("2024-01-02")
     source = write_tables(tmp_path / "source", {READ_MARKS: [(1, 7, 1, "unread", sent)]})
