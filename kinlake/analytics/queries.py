@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinlake import defaults
 from kinlake.analytics import engagement, notifications, reports, revenue, sessions, sketches
-from kinlake.gold.impact import IMPACT_KEY, counted_sends
+from kinlake.gold.impact import IMPACT_KEY, dated_outcomes
 from kinlake.operators.rows import conform, table_counts
 from kinlake.schemas import (
     ACTIVITIES,
@@ -29,9 +29,9 @@ from kinlake.sources.warehouse import expose_to_sql
 from kinlake.views import Views
 
 
-def avg_time_after_notification(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_time_after_notification(spark: SparkSession, data_dir: str, days: int = 10) -> DataFrame:
     """The average session time after a notification, in minutes, for the ten latest days."""
-    return reports.avg_time_after_notification(Views(spark, data_dir).impact())
+    return reports.avg_time_after_notification(Views(spark, data_dir).latest_impact(days), days)
 
 
 def top_notification_content(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def notification_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten days on which the largest share of notifications was clicked or read."""
     views = Views(spark, data_dir)
     # The rate needs only the keys of the impact table, so no session is rebuilt for it.
-    outcomes = counted_sends(views.silver(NOTIFICATIONS), views.silver(READ_MARKS))
+    outcomes = dated_outcomes(views.silver(NOTIFICATIONS), views.silver(READ_MARKS))
     return reports.notification_success_rate(outcomes.select(*IMPACT_KEY).distinct())
 
 

@@ -15,6 +15,7 @@ from kinlake.plans.backfill import backfill
 from kinlake.plans.daily import run_daily
 from kinlake.plans.refine import restore_warehouse
 from kinlake.plans.snapshot import run_users_snapshot
+from kinlake.records.files import FileStore
 from kinlake.runtime import build_session
 from kinlake.schemas import WAREHOUSE_ACTIVITY, WAREHOUSE_IMPACT
 from kinlake.streaming.sinks import Target
@@ -99,6 +100,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return catalog.queries_in("streaming")[args.name](spark, args.data, Target(args.target, args.every))
 
 
+def _ingest_folder(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store every file of an upload folder under its own name, and list the file store."""
+    store = FileStore(spark, args.store)
+    store.ingest_folder(args.data)
+    return store.listing()
+
+
 def _print_queries() -> None:
     for area in catalog.AREAS:
         print(f"{area}:")
@@ -107,7 +115,7 @@ def _print_queries() -> None:
 
 
 def _parameters(query: catalog.Query) -> dict[str, Callable[[str], object]]:
-    parsers = {date: date.fromisoformat, datetime: _instant, str | None: str}
+    parsers = {date: date.fromisoformat, datetime: _instant, int: int, str | None: str}
     return {name: parsers[kind] for name, kind in inspect.get_annotations(query).items() if kind in parsers}
 
 
@@ -125,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         if on_folder:
-            added.add_argument("--data", required=True, help="folder of <table>.parquet source tables")
+            added.add_argument("--data", required=True, help="folder of <table>.parquet source tables, or of uploads")
         else:
             added.add_argument("--config", required=True, help="TOML file that names the stores and folders")
         added.add_argument("--master", help="Spark master, if not set by spark-submit")
@@ -154,4 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=catalog.queries_in("streaming"), metavar="name")
     stream.add_argument("--target", required=True, help="folder for the job's tables and progress")
     stream.add_argument("--every", help="keep running and look for new files this often, such as '1 minute'")
+
+    ingest = command("ingest-folder", _ingest_folder, on_folder=True)
+    ingest.add_argument("--store", required=True, help="folder of the file store")
     return parser

@@ -39,14 +39,19 @@ def attach_read_state(notifications: DataFrame, marks: DataFrame, namespace: UUI
     return joined.select(*notifications.columns, is_success.alias("is_success"))
 
 
+def dated_outcomes(notifications: DataFrame, marks: DataFrame, namespace: UUID = EVENT_STORE_NAMESPACE) -> DataFrame:
+    """The notification rows that have a time, with the columns of the impact key."""
+    outcomes = attach_read_state(require_columns(notifications, "notification_time"), marks, namespace)
+    return outcomes.withColumns({"content_notif": F.col("content"), "notif_date": utc_date("notification_time")})
+
+
 def counted_sends(notifications: DataFrame, marks: DataFrame, namespace: UUID = EVENT_STORE_NAMESPACE) -> DataFrame:
     """How many notification rows were ``sent`` per impact key and instant ``at``.
 
     Counting collapses redelivered rows and blasts to a single account, which no window could split.
     """
-    outcomes = attach_read_state(require_columns(notifications, "notification_time"), marks, namespace)
     return (
-        outcomes.withColumns({"content_notif": F.col("content"), "notif_date": utc_date("notification_time")})
+        dated_outcomes(notifications, marks, namespace)
         .groupBy(*IMPACT_KEY, F.col("notification_time").alias("at"))
         .agg(F.count("*").alias("sent"))
     )

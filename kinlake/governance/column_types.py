@@ -10,37 +10,22 @@ from kinlake.functions.times import parse_timestamp_lenient
 from kinlake.operators.rows import conform, empty_text_to_null, stack_labelled, union_all
 from kinlake.schemas import Table
 
-INTEGER_TEXT = r"-?[0-9]{1,18}"
-DECIMAL_TEXT = INTEGER_TEXT + r"\.[0-9]+"
+INTEGER_TEXT = r"-?[0-9]+"
+DECIMAL_TEXT = r"-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|-?Infinity|NaN"
 
-# How the extremes of bigint and double columns are printed. Free text can look the same, so these forms
-# count as numbers only in a column that holds nothing but numbers.
-LONG_INTEGER_TEXT = r"-?[0-9]{19}"
-SPECIAL_DOUBLE_TEXT = r"-?[0-9]\.[0-9]+E-?[0-9]+|-?Infinity|NaN"
-
-LONGEST_WITHOUT_POINT = len("YYYY-MM-DDThh:mm:ss+hh:mm")
-
-REPORTED_KINDS = ("missing", "integers", "decimals", "times", "texts")
-CELL_KINDS = (*REPORTED_KINDS, "long_integers", "special_doubles")
+CELL_KINDS = ("missing", "integers", "decimals", "times", "texts")
 
 
 def infer_types(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per column of all-text tables: its cells counted by kind, and the narrowest type that fits them all."""
-    per_column = (
+    """Per column of all-text tables: its cells counted by kind, and the narrowest type that fits them all.
+
+    A cell counts under the first kind that its own text fits. Digits beyond a 64-bit integer are a decimal.
+    """
+    counts = (
         stack_labelled({name: _cell_kinds(rows) for name, rows in tables.items()})
         .groupBy("table_name", "column_name")
         .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in CELL_KINDS))
     )
-
-    is_numeric = F.col("times") + F.col("texts") == 0
-    extremes = F.col("long_integers") + F.col("special_doubles")
-    counts = per_column.withColumns(
-        {
-            "integers": F.col("integers") + F.when(is_numeric, F.col("long_integers")).otherwise(0),
-            "decimals": F.col("decimals") + F.when(is_numeric, F.col("special_doubles")).otherwise(0),
-            "texts": F.col("texts") + F.when(is_numeric, 0).otherwise(extremes),
-        }
-    )
     numbers = F.col("integers") + F.col("decimals")
     filled = numbers + F.col("times") + F.col("texts")
     inferred = (
@@ -50,7 +35,7 @@ def infer_types(tables: Mapping[str, DataFrame]) -> DataFrame:
         .when(filled == F.col("times"), "timestamp")
         .otherwise("string")
     )
-    return counts.select("table_name", "column_name", inferred.alias("inferred_type"), *REPORTED_KINDS)
+    return counts.select("table_name", "column_name", inferred.alias("inferred_type"), *CELL_KINDS)
 
 
 def with_inferred_types(rows: DataFrame) -> DataFrame:
@@ -67,16 +52,13 @@ def _cell_kinds(rows: DataFrame) -> DataFrame:
 
 
 def _kind(cell: Column) -> Column:
-    # Most cells are words or UUIDs. Two quick tests settle those without trying any pattern.
+    # Most cells start with a letter. One comparison settles those without trying any pattern.
     is_word = (cell >= "A") & ~cell.isin("NaN", "Infinity")
-    is_too_long = (F.octet_length(cell) > LONGEST_WITHOUT_POINT) & ~cell.contains(".")
     return (
         F.when(cell.isNull() | (cell == ""), "missing")
-        .when(is_word | is_too_long, "texts")
-        .when(parse_timestamp_lenient(cell).isNotNull(), "times")
-        .when(matches_whole(cell, INTEGER_TEXT), "integers")
+        .when(is_word, "texts")
+        .when(matches_whole(cell, INTEGER_TEXT) & cell.try_cast("bigint").isNotNull(), "integers")
         .when(matches_whole(cell, DECIMAL_TEXT), "decimals")
-        .when(matches_whole(cell, LONG_INTEGER_TEXT) & cell.try_cast("bigint").isNotNull(), "long_integers")
-        .when(matches_whole(cell, SPECIAL_DOUBLE_TEXT), "special_doubles")
+        .when(parse_timestamp_lenient(cell).isNotNull(), "times")
         .otherwise("texts")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinlake import defaults, schemas
 from kinlake.governance import column_types, erasure, quality
+from kinlake.governance.archive import UserArchive
 from kinlake.plans.extract import extract_tables
 from kinlake.runtime import scratch_folder
 from kinlake.sources.lake import Lake
@@ -42,3 +43,10 @@ def erase_requested_users(spark: SparkSession, data_dir: str, folder: str | None
     user_ids = erasure.erasure_requests(store.read(schemas.API_REQUESTS))
     tables = store.read_all(erasure.PERSONAL_TABLES)
     return erasure.erase_users(tables, user_ids, folder or scratch_folder(spark, "erased"))
+
+
+def export_user_data(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive all that the stores hold about each account as JSON records; give totals per user and table."""
+    archive = UserArchive(spark, folder or scratch_folder(spark, "archive"))
+    archive.write(ParquetStore(spark, data_dir).read_all(erasure.PERSONAL_TABLES))
+    return archive.totals()

@@ -1,5 +1,10 @@
 """Uploaded files as Parquet rows. Versions are chosen from metadata alone, so bytes move at most once."""
 
+from pathlib import Path
+from urllib.parse import urlsplit
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,13 +12,14 @@ from kinlake.operators.joins import skew_join
 from kinlake.operators.ranking import last_per_key
 from kinlake.operators.rows import union_all
 from kinlake.operators.timeline import asof_join
-from kinlake.runtime import materialize
+from kinlake.runtime import materialize, shuffle_tasks
 from kinlake.schemas import FILE_UPLOADS
 from kinlake.sources.folders import write_and_read
 from kinlake.sources.versioned import VersionedTable
 
 VERSION_ORDER = ("uploaded_at", "upload_id")
 FINGERPRINT_COLUMNS = {"size_bytes": "bigint", "sha256": "string"}
+BYTES_PER_READING_TASK = 64 << 20
 
 
 class FileStore:
@@ -36,6 +42,17 @@ class FileStore:
         kept = uploads.join(arrivals.where("is_current"), "upload_id", "left_semi").withColumns(_fingerprint())
         self._log.append(union_all([kept, arrivals.where(F.isnull("is_current"))]))
 
+    def ingest_folder(self, folder: str) -> DataFrame:
+        """Store every file of a folder, replacing any of the same name; return the files as uploads.
+
+        Stored files that the folder does not name stay. A file that was taken in before and has not been touched
+        since is passed over, so ingesting a folder again changes nothing.
+        """
+        uploads = read_upload_folder(self._log.spark, folder)
+        latest = self._log.read().agg(F.max(F.unix_micros("uploaded_at"))).first()[0] or 0
+        self.ingest(uploads.withColumn("uploaded_at", F.greatest("uploaded_at", F.timestamp_micros(F.lit(latest + 1)))))
+        return uploads
+
     def listing(self) -> DataFrame:
         """Per name: its current upload, size and SHA-256, and how often it was uploaded. Reads no bytes."""
         log = self._log.read().select("file_name", "upload_id", "uploaded_at", *FINGERPRINT_COLUMNS)
@@ -49,19 +66,37 @@ class FileStore:
 
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The plain files of a drop folder as uploads, dated by when they were last modified.
+    """Every file directly in a drop folder as an upload, dated by when it was last modified.
 
-    Spark skips empty files and takes names that start with a dot or an underscore for hidden ones; such
-    files have to come through the upload table.
+    Spark's file sources skip empty files and names that start with a dot or an underscore. The folder is therefore
+    listed here, and the executors read the bytes, only if ``content`` is selected. A missing folder or an
+    unreadable file is an error.
     """
-    # The name arrives percent-encoded, in which a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    files = spark.read.format("binaryFile").load(folder)
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("upload_id"),
-        F.col("modificationTime").alias("uploaded_at"),
-        name.alias("file_name"),
-        "content",
+    system, root = fs.FileSystem.from_uri(folder if urlsplit(folder).scheme else Path(folder).absolute())
+    files = [info for info in system.get_file_info(fs.FileSelector(root)) if info.type != fs.FileType.Directory]
+    listing = {
+        "file_name": pa.array([info.base_name for info in files], pa.string()),
+        "size": pa.array([info.size for info in files], pa.int64()),
+        "modified": pa.array([info.mtime_ns // 1000 for info in files], pa.int64()),
+    }
+
+    def read(names: pa.Array) -> pa.Array:
+        contents = []
+        for name in names.to_pylist():
+            with system.open_input_file(f"{root}/{name}") as file:
+                contents.append(file.read())
+        return pa.array(contents, pa.binary())
+
+    tasks = max(shuffle_tasks(spark), sum(info.size or 0 for info in files) // BYTES_PER_READING_TASK)
+    return (
+        spark.createDataFrame(pa.table(listing))
+        .repartition(tasks)
+        .select(
+            F.xxhash64(F.lit(root), *listing).alias("upload_id"),
+            F.timestamp_micros("modified").alias("uploaded_at"),
+            "file_name",
+            F.arrow_udf(read, "binary")("file_name").alias("content"),
+        )
     )
 
 

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from kinlake.functions.numbers import floor_div
 from kinlake.operators.joins import skew_join
+from kinlake.operators.ranking import number_rows
 from kinlake.operators.rows import require_columns
+from kinlake.runtime import materialize
 
 PROFILE_COLUMNS = ("id", "first_name", "last_name", "email")
-MEMBER_PAGE_IDS = 10_000
+PAGE_MEMBERS = 10_000
 
 
 def lookup_users(users: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
@@ -22,31 +24,44 @@ def lookup_records(records: DataFrame, wanted: DataFrame, key: str) -> DataFrame
     return skew_join(records, wanted.select(key).distinct(), key, "left_semi").select(*records.columns)
 
 
-def group_member_pages(memberships: DataFrame, users: DataFrame, page_ids: int = MEMBER_PAGE_IDS) -> DataFrame:
-    """Each group's member profiles in ordered pages, for groups too large to travel as one row.
+def group_member_pages(memberships: DataFrame, users: DataFrame, page_members: int = PAGE_MEMBERS) -> DataFrame:
+    """Each group's member profiles by id, in pages from 0 of which all but the last hold ``page_members``.
 
-    Page ``n`` holds the members with ids from ``n * page_ids`` on, so never more than ``page_ids``.
+    Only the groups that need more than one page are sorted across tasks.
     """
     ids = ("groups_id", "users_id")
     links = require_columns(memberships, *ids).select(*ids).toDF("group_id", "id").distinct()
+    profiles = materialize(lookup_users(users, links))
+    large = profiles.groupBy("group_id").count().where(F.col("count") > page_members)
+    numbered = number_rows(skew_join(profiles, large, "group_id", "left_semi"), ["group_id"], ["id"])
     return (
-        lookup_users(users, links)
-        .groupBy("group_id", floor_div(F.col("id"), page_ids).alias("page"))
+        numbered.unionByName(skew_join(profiles, large, "group_id", "left_anti").withColumn("place", F.lit(1)))
+        .groupBy("group_id", floor_div(F.col("place") - 1, page_members).alias("page"))
         .agg(F.sort_array(F.collect_list(F.struct(*PROFILE_COLUMNS))).alias("members"))
     )
 
 
-def groups_with_members(
-    groups: DataFrame, memberships: DataFrame, users: DataFrame, wanted: DataFrame | None = None
+def lookup_groups(
+    groups: DataFrame, memberships: DataFrame, users: DataFrame, wanted: DataFrame, page_members: int = PAGE_MEMBERS
 ) -> DataFrame:
-    """Every group, or those whose ``id`` is in ``wanted``, with all its members' profiles in one array.
+    """A row per ``page`` of ``members`` of each group whose ``id`` is wanted; an empty group has one empty page."""
+    links = lookup_records(memberships, wanted.select(F.col("id").alias("groups_id")), "groups_id")
+    pages = group_member_pages(links, users, page_members).withColumnRenamed("group_id", "id")
+    return skew_join(pages, lookup_records(groups, wanted, "id"), "id", "right").select(
+        "id",
+        "name",
+        "description",
+        F.coalesce("page", F.lit(0)).alias("page"),
+        F.coalesce("members", F.array()).alias("members"),
+    )
+
+
+def groups_with_members(groups: DataFrame, memberships: DataFrame, users: DataFrame) -> DataFrame:
+    """Every group with all its members' profiles in one array.
 
     Joining and sorting are spread over the pages of :func:`group_member_pages`; only putting a group's
     finished pages end to end happens in one task, as a single row demands.
     """
-    if wanted is not None:
-        groups = lookup_records(groups, wanted, "id")
-        memberships = lookup_records(memberships, wanted.select(F.col("id").alias("groups_id")), "groups_id")
     pages = F.sort_array(F.collect_list(F.struct("page", "members")))
     nested = (
         group_member_pages(memberships, users)

@@ -10,9 +10,19 @@ from pyspark.sql import functions as F
 
 from kinlake import defaults
 from kinlake.functions.times import start_of
+from kinlake.operators.ranking import last_per_key
 from kinlake.records import files, inserts, lookups, upserts
+from kinlake.records.api_store import ApiStore
 from kinlake.records.requests import with_path_id, with_path_text
-from kinlake.records.validation import MESSAGE, NOTIFICATION, SIGN_UP, RecordType, validate_and_store
+from kinlake.records.validation import (
+    MESSAGE,
+    NOTIFICATION,
+    SIGN_UP,
+    RecordType,
+    valid_records,
+    validate,
+    validate_and_store,
+)
 from kinlake.runtime import scratch_folder
 from kinlake.schemas import API_REQUESTS, FILE_UPLOADS, GROUPS, MEMBERSHIPS, USERS, Table
 from kinlake.sources.stores import ParquetStore
@@ -62,6 +72,16 @@ def upsert_notifications(
     return _upsert(ParquetStore(spark, data_dir), NOTIFICATION, since, folder)
 
 
+def serve_api_log(
+    spark: SparkSession, data_dir: str, since: date = defaults.PERIOD_START, folder: str | None = None
+) -> DataFrame:
+    """Serve the requests before a date and then the rest: store each batch's writes and answer its reads from them."""
+    source, api = ParquetStore(spark, data_dir), ApiStore(spark, folder or scratch_folder(spark, "api"))
+    requests, is_new = source.read(API_REQUESTS), F.col("received_at") >= start_of(since)
+    api.load(source)
+    return api.serve(requests.where(~is_new), 1).outcomes.union(api.serve(requests.where(is_new), 2).outcomes)
+
+
 def list_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The public profile of every user."""
     return lookups.lookup_users(ParquetStore(spark, data_dir).read(USERS))
@@ -78,8 +98,9 @@ def lookup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current messages of every conversation that was asked for."""
     requests = ParquetStore(spark, data_dir).read(API_REQUESTS)
     wanted = with_path_text(requests, "GET", "/messages/", "key").select(F.lower("key").alias("conversation_id"))
-    messages = upserts.current_records(requests, MESSAGE).select(*MESSAGE.columns)
-    return lookups.lookup_records(messages, wanted, "conversation_id")
+    # The conversation is part of a message's key, so other conversations can go before the writes are reduced.
+    writes = lookups.lookup_records(valid_records(validate(requests, MESSAGE)), wanted, "conversation_id")
+    return last_per_key(writes, MESSAGE.key, upserts.WRITE_ORDER).select(*MESSAGE.columns)
 
 
 def lookup_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,10 +118,10 @@ def groups_with_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every group that was asked for by id, once, with its members nested inside it."""
+    """Every group that was asked for by id, with its members in ordered pages of bounded size."""
     store = ParquetStore(spark, data_dir)
     wanted = with_path_id(store.read(API_REQUESTS), "GET", "/groups/", "id")
-    return lookups.groups_with_members(store.read(GROUPS), store.read(MEMBERSHIPS), store.read(USERS), wanted)
+    return lookups.lookup_groups(store.read(GROUPS), store.read(MEMBERSHIPS), store.read(USERS), wanted)
 
 
 def group_member_pages(spark: SparkSession, data_dir: str) -> DataFrame:

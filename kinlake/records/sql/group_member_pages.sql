@@ -1,5 +1,5 @@
 -- uses: member_profiles
-SELECT groups_id AS group_id, users_id // 10000 - (users_id % 10000 < 0)::INT AS page,
-    list(profile ORDER BY users_id) AS members
-FROM member_profiles
+WITH numbered AS (SELECT *, row_number() OVER (PARTITION BY groups_id ORDER BY users_id) AS place FROM member_profiles)
+SELECT groups_id AS group_id, (place - 1) // 10000 AS page, list(profile ORDER BY users_id) AS members
+FROM numbered
 GROUP BY ALL

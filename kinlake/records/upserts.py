@@ -24,12 +24,17 @@ def upsert(
     order or twice. Until the merge is complete, readers get the previous state. Where batches are small beside
     the table, a greater ``max_parts`` lets that many pile up before the table is written anew.
     """
+    writes = valid_records(validate_and_store(requests, record, log_folder))
+    return merge_writes(writes, record, table_folder, max_parts)
+
+
+def merge_writes(writes: DataFrame, record: RecordType, table_folder: str, max_parts: int = 1) -> DataFrame:
+    """The part of :func:`upsert` that follows validation."""
 
     def last_writes(rows: DataFrame) -> DataFrame:
         return last_per_key(rows, record.key, WRITE_ORDER)
 
-    writes = valid_records(validate_and_store(requests, record, log_folder))
-    table = VersionedTable(requests.sparkSession, table_folder, dict(writes.dtypes), last_writes)
+    table = VersionedTable(writes.sparkSession, table_folder, dict(writes.dtypes), last_writes)
     table.append(last_writes(writes))
     table.compact(max_parts)
     return table.read()

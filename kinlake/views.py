@@ -3,11 +3,12 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kinlake import defaults
-from kinlake.functions.times import start_of
+from kinlake.functions.times import start_of, utc_date
 from kinlake.gold.activity import user_activity_per_day
-from kinlake.gold.impact import notif_impact_per_day
+from kinlake.gold.impact import counted_sends, notif_impact_per_day, sessions_after
 from kinlake.gold.sessions import reconstruct_sessions
 from kinlake.schemas import MESSAGES, NOTIFICATIONS, PURCHASES, READ_MARKS, SESSION_EVENTS, Table
 from kinlake.silver.cleaning import clean
@@ -44,3 +45,12 @@ class Views:
         """The gold table of notification impact."""
         inputs = map(self.silver, (NOTIFICATIONS, READ_MARKS, SESSION_EVENTS))
         return notif_impact_per_day(*inputs, only_successful=only_successful)
+
+    def latest_impact(self, days: int) -> DataFrame:
+        """The impact table's rows of its latest ``days`` dates; earlier sends and sessions never reach its windows."""
+        sends = self.silver(NOTIFICATIONS)
+        dates = sends.select(utc_date("notification_time").alias("day")).dropna().distinct()
+        latest = dates.orderBy(F.desc("day")).limit(days).collect()
+        start = start_of(latest[-1].day) if latest else self._cutoff
+        recent = counted_sends(sends.where(F.col("notification_time") >= start), self.silver(READ_MARKS))
+        return sessions_after(recent, self.sessions().where(F.col("session_start") >= start))

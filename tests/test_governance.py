@@ -1,3 +1,4 @@
+import json
 import re
 from collections import Counter
 from datetime import datetime
@@ -6,10 +7,11 @@ import pytest
 
 from kinlake import schemas
 from kinlake.governance import column_types, erasure, queries
+from kinlake.governance.archive import UserArchive
 from kinlake.silver.rules import CURRENCIES, quarantine
 from kinlake.sources.lake import Layer
 from kinlake.sources.stores import ParquetStore
-from tests.support import assert_same_rows, rows_of, sql_rows, store_id
+from tests.support import assert_same_rows, executed_plan, frame, rows_of, sql_rows, store_id
 
 TIME = re.compile(r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?", re.ASCII)
 KINDS = ("missing", "integers", "decimals", "times", "texts")
@@ -21,8 +23,10 @@ def kind_of(cell):
         return "missing"
     if not isinstance(cell, str):
         return {int: "integers", float: "decimals", datetime: "times"}[type(cell)]
-    if number := re.fullmatch(r"-?[0-9]{1,18}(\.[0-9]+)?", cell):
-        return "decimals" if number[1] else "integers"
+    if re.fullmatch(r"-?[0-9]+", cell) and -(2**63) <= int(cell) < 2**63:
+        return "integers"
+    if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN|-?Infinity", cell):
+        return "decimals"
     try:
         return "times" if TIME.fullmatch(cell) and datetime.fromisoformat(cell) else "texts"
     except ValueError:
@@ -41,6 +45,29 @@ def test_types_inferred_from_text_agree_with_the_typed_source(spark, request, ta
     assert_same_rows(rows_of(queries.infer_bronze_types(spark, folder)), expected)
 
 
+def test_a_cell_is_judged_by_its_own_text_alone(spark):
+    cells = [str(2**63 - 1), str(-(2**63)), "0" * 30, str(2**63), "1.0E7", "1e-3", "NaN"]
+    cells += ["1.", "+1", " 1", "nan", "1\n"]
+    inferred = column_types.infer_types({"t": frame(spark, "c string", [(cell,) for cell in cells])})
+    assert rows_of(inferred) == [("t", "c", "string", 0, 3, 4, 0, 5)]
+
+
+def test_one_users_records_come_from_one_bucket_of_the_latest_archive(spark, awkward_dir, empty_dir, tmp_path):
+    archive, source = UserArchive(spark, str(tmp_path), buckets=4), ParquetStore(spark, awkward_dir)
+    with pytest.raises(FileNotFoundError):
+        archive.records()
+    archive.write(source.read_all(erasure.PERSONAL_TABLES))
+    user_id, first_name = min(rows_of(source.read(schemas.USERS).select("id", "first_name")))
+    own = archive.records(user_id)
+    assert re.search(r"PartitionFilters: \[.*bucket#\d+L = ", executed_plan(own))
+    assert_same_rows(rows_of(own), [row for row in rows_of(archive.records()) if row[0] == user_id])
+    (account,) = (json.loads(values) for _, table, values in rows_of(own) if table == schemas.USERS.name)
+    assert (list(account), account["first_name"]) == (list(schemas.USERS.columns), first_name)
+
+    archive.write(ParquetStore(spark, empty_dir).read_all(erasure.PERSONAL_TABLES))
+    assert rows_of(archive.records()) == []
+
+
 def test_bronze_can_be_read_typed_without_a_schema(spark, sample_dir, lake):
     lake.write(Layer.BRONZE, schemas.PURCHASES, ParquetStore(spark, sample_dir).read(schemas.PURCHASES))
     typed = column_types.with_inferred_types(lake.read_untyped(schemas.PURCHASES))

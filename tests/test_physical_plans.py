@@ -22,6 +22,7 @@ SHUFFLE_BUDGETS = {
     "purchase_bursts": 3,
     "rolling_active_users": 4,
     "lookup_messages": 4,
+    "notification_success_rate": 5,
 }
 
 
@@ -68,3 +69,13 @@ def test_the_first_date_of_a_report_reaches_every_scan(plan_of):
 
 def test_a_request_body_is_parsed_once(plan_of):
     assert plan_of("lookup_messages").count("from_json") == 1
+
+
+def test_a_report_on_the_latest_days_reads_only_their_notifications(plan_of):
+    filters = pushed_filters(plan_of("avg_time_after_notification"))
+    assert any("GreaterThanOrEqual(notification_time" in pushed for pushed in filters)
+
+
+def test_other_conversations_are_dropped_before_messages_are_reduced(plan_of):
+    plan = plan_of("lookup_messages")
+    assert plan.index("Join type: LeftSemi") < plan.index("partial_max")

@@ -1,12 +1,14 @@
 """The API's bulk operations. All request bodies, passwords and file contents are made up for the tests."""
 
 import os
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from kinlake.records import files, inserts, lookups, queries, upserts
+from kinlake.records.api_store import ApiStore
 from kinlake.records.validation import MESSAGE, NOTIFICATION, SIGN_UP, validate_and_store
 from kinlake.schemas import API_REQUESTS, FILE_UPLOADS, GROUPS, MEMBERSHIPS, USERS
 from kinlake.sources.stores import ParquetStore
@@ -90,12 +92,34 @@ def test_listing_all_users_gives_their_profiles(store):
 
 
 def test_member_pages_are_bounded_and_add_up_to_the_whole_list(store):
-    pages = sorted(rows_of(lookups.group_member_pages(store.read(MEMBERSHIPS), store.read(USERS), page_ids=3)))
+    pages = sorted(rows_of(lookups.group_member_pages(store.read(MEMBERSHIPS), store.read(USERS), page_members=3)))
     assert max(len(members) for _, _, members in pages) == 3
     for group, *_, expected in defined_rows(store.folder, "groups_with_members"):
         assert sum((members for id_, _, members in pages if id_ == group), ()) == expected
 
 
+def test_a_looked_up_group_comes_in_as_few_pages_as_hold_it(spark):
+    users = spark.range(7).selectExpr("id * 1000000 AS id", "'' AS first_name", "'' AS last_name", "'' AS email")
+    links = frame(spark, MEMBERSHIPS, [(group, n * 1_000_000) for group, size in ((1, 7), (2, 3)) for n in range(size)])
+    groups = frame(spark, GROUPS, [(group, "name", None, None, None) for group in (1, 2, 3, 4)])
+    pages = rows_of(lookups.lookup_groups(groups, links, users, spark.range(4), page_members=3))
+    sizes = sorted((group, page, len(members)) for group, _, _, page, members in pages)
+    assert sizes == [(1, 0, 3), (1, 1, 3), (1, 2, 1), (2, 0, 3), (3, 0, 0)]
+
+
+def test_serving_a_batch_again_changes_nothing(spark, store, tmp_path):
+    api = ApiStore(spark, str(tmp_path))
+    api.load(store)
+
+    def served_state():
+        served = api.serve(store.read(API_REQUESTS), batch=1)
+        assert_matches_definition(served.found["messages"].select(*MESSAGE.columns), store.folder, "lookup_messages")
+        return list(map(rows_of, (served.outcomes, api.users.read(), api.groups.read(), api.memberships.read())))
+
+    for first, again in zip(served_state(), served_state(), strict=True):
+        assert_same_rows(again, first)
+
+
 def test_the_file_store_takes_overlapping_batches_in_any_order(spark, store, tmp_path):
     uploads, file_store = store.read(FILE_UPLOADS), files.FileStore(spark, str(tmp_path))
     for batch in ("upload_id >= 100", "upload_id < 60", "upload_id BETWEEN 40 AND 120"):
@@ -117,10 +141,29 @@ def test_a_download_gets_the_bytes_that_were_current_at_its_time(spark, tmp_path
 
 
 def test_plain_files_become_uploads_under_their_own_names(spark, tmp_path):
-    names = ["plain.txt", "a b+c%20[1].img", "caf\u00e9"]
+    names = ["plain.txt", "a b+c%20[1].img", "caf\u00e9", "cafe\u0301", ".env", "_draft", "a:b.gz", ".plain.txt.crc"]
     for name in names:
         Path(tmp_path, name).write_bytes(name.encode())
         os.utime(tmp_path / name, (0, utc("2024-01-01").timestamp()))
     uploads = files.read_upload_folder(spark, str(tmp_path))
     assert dict(uploads.dtypes) == FILE_UPLOADS.columns
     assert_same_rows(rows_of(uploads.drop("upload_id")), [(utc("2024-01-01"), name, name.encode()) for name in names])
+
+
+def test_a_later_folder_replaces_its_own_files_only(spark, tmp_path):
+    folders = {"first": {".env": b"old", "_draft": b"kept"}, "second": {".env": b"new", "empty": b""}}
+    store = files.FileStore(spark, f"{tmp_path}/store")
+    for age, (folder, contents) in enumerate(folders.items()):
+        (tmp_path / folder).mkdir()
+        for name, content in contents.items():
+            (tmp_path / folder / name).write_bytes(content)
+            os.utime(tmp_path / folder / name, (0, 1000 - age))
+        store.ingest_folder(f"{tmp_path}/{folder}")
+    listing, expected = rows_of(store.listing()), folders["first"] | folders["second"]
+    assert dict(rows_of(store.contents(store.listing()))) == expected
+    assert {row[0]: row[4] for row in listing} == {name: sha256(data).hexdigest() for name, data in expected.items()}
+
+    store.ingest_folder(f"{tmp_path}/second")
+    with pytest.raises(FileNotFoundError):
+        store.ingest_folder(f"{tmp_path}/missing")
+    assert_same_rows(rows_of(store.listing()), listing)
