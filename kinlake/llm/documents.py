@@ -30,7 +30,7 @@ def sample_by_hash(rows: DataFrame, column: str, count: int) -> DataFrame:
 
 def text_or_empty(text: Column | str) -> Column:
     """The text, with a null as the empty text."""
-    return F.coalesce(text, F.lit(""))
+    return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("string"), F.lit(""))
 
 
 def keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
