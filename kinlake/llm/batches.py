@@ -9,12 +9,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from kinlake.llm.documents import text_or_empty
+from kinlake.runtime import set_unless_chosen
 
 BATCH_BYTES = 1 << 20
+ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "3800k"}
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -23,8 +25,8 @@ def text_function(
 ) -> Callable[..., Column]:
     """A column function whose first ``texts`` arguments are texts, of which a null counts as empty.
 
-    Spark sizes Arrow batches mainly by rows. They are cut again here, so that ``compute`` gets at most
-    ``batch_bytes`` of text at once, or a single longer row.
+    ``compute`` gets at most ``batch_bytes`` of text at once, or a single longer row. Unless the session has a limit
+    of its own, Spark is also told to send small batches, whose buffers lie outside the executor's heap.
     """
 
     def apply(*columns: pa.Array) -> pa.Array:
@@ -35,6 +37,7 @@ def text_function(
         return pa.concat_arrays(results)
 
     def call(*columns: Column | str) -> Column:
+        set_unless_chosen(SparkSession.active(), ARROW_SETTINGS)
         readable = [F.make_valid_utf8(text_or_empty(column)) for column in columns[:texts]]
         return F.arrow_udf(apply, return_type)(*readable, *columns[texts:])
 

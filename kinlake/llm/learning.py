@@ -32,10 +32,11 @@ def fit_on_sample(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if received := list(batches):
-            yield pa.record_batch({"model": [pickle.dumps(fit(pa.Table.from_batches(received).sort_by("draw")))]})
+            yield pa.record_batch({"model": [pickle.dumps(fit(pa.Table.from_batches(received)))]})
+        received.clear()
         release_memory()
 
-    fitted = sample.repartition(1).mapInArrow(run, "model binary").collect()
+    fitted = sample.repartition(1).sortWithinPartitions("draw").mapInArrow(run, "model binary").collect()
     return pickle.loads(fitted[0].model) if fitted else fit(schema.empty_table())
 
 

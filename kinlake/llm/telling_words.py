@@ -8,12 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from kinlake.llm.batches import Words, from_utf8_bytes, owners, ranges, split_words, utf8_bytes
+from kinlake.llm.batches import Words, from_utf8_bytes, owners, ranges, release_memory, split_words, utf8_bytes
 
 GRAM_BYTES = range(4, 9)
 MOST_PER_KIND, COMMON_WORDS = 8192, 64
 MIN_EVIDENCE, MIN_SURPRISE, PRIOR_USES = 1.5, 10.0, 6
-WORDS_AT_ONCE, GRAM_BUCKETS = 20_000, 2_999_999
+TALLIES_AT_ONCE, WORDS_AT_ONCE, GRAM_BUCKETS = 8, 20_000, 2_999_999
 
 PUNCTUATION_TO_SPACE = np.frombuffer(bytes.maketrans(punctuation.encode(), b" " * len(punctuation)), np.uint8)
 
@@ -54,7 +54,11 @@ def gather_evidence(batches: Iterable[tuple[pa.Array, np.ndarray]]) -> Evidence:
         uses = pc.unique(owners(np.diff(words.offsets)) * size + words.ids).to_numpy()
         is_toxic, word = toxic[uses // size], words.vocabulary.take(uses % size)
         tallies.append(_totals(pa.table({"feature": word, "toxic": is_toxic, "clean": ~is_toxic})))
+        if len(tallies) == TALLIES_AT_ONCE:
+            tallies = [_totals(pa.concat_tables(tallies))]
     counts = _totals(pa.concat_tables(tallies))
+    tallies.clear()
+    release_memory()
     toxic_uses, clean_uses = (int(counts[name].to_numpy().sum()) + 1 for name in ("toxic", "clean"))
     share = toxic_uses / (toxic_uses + clean_uses)
 

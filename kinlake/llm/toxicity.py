@@ -5,7 +5,7 @@ forms of an insult still count. Every word lies in two overlapping windows, all
 document's score is a soft maximum of its worst ones. Length alone neither dilutes nor raises it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import log
 from typing import Any, Self
@@ -18,7 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinlake.llm.attention_gru import GruPass, initial_parameters
-from kinlake.llm.batches import BATCH_BYTES, balanced_slices, byte_lengths, offsets_of, owners, ranges, text_function
+from kinlake.llm.batches import (
+    BATCH_BYTES,
+    balanced_slices,
+    byte_lengths,
+    offsets_of,
+    owners,
+    ranges,
+    release_memory,
+    text_function,
+)
 from kinlake.llm.documents import sample_by_hash, text_or_empty
 from kinlake.llm.learning import Adam, Parameters, fit_on_sample, log_sum_exp, sigmoid, softmax, sum_rows
 from kinlake.llm.shingles import Similarity
@@ -116,7 +125,7 @@ class _Spellings:
     @classmethod
     def joined(cls, parts: Sequence[Self]) -> tuple[Self, np.ndarray]:
         """The words of all parts, and the number at which each part starts."""
-        firsts = offsets_of([len(part.word_rows) for part in parts])[:-1]
+        firsts = offsets_of([len(part.word_rows) for part in parts])[:-1].astype(np.int32)
         return cls(
             np.concatenate([part.word_rows for part in parts]),
             np.concatenate([part.gram_owners + first for part, first in zip(parts, firsts, strict=True)]),
@@ -191,16 +200,22 @@ def _positions_in(values: pa.Array | np.ndarray, known: list[str] | np.ndarray)
 
 def _fit(sample: pa.Table, prior: float) -> dict[str, Any]:
     """Labels belong to documents, so training alternates: find each document's worst windows, then learn on those."""
-    texts, toxic = _without_near_copies(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
-    parts = list(balanced_slices(byte_lengths(texts), BATCH_BYTES))
-    has_both_classes = toxic.any() and not toxic.all()
-    evidence = gather_evidence((texts[part], toxic[part]) for part in parts) if has_both_classes else None
+    originals = _without_near_copies(sample)
+    toxic = sample["toxic"].to_numpy()[originals]
+
+    def parts() -> Iterator[tuple[pa.Array, np.ndarray]]:
+        for part in balanced_slices(byte_lengths(sample["text"])[originals], BATCH_BYTES):
+            rows = originals[part]
+            yield sample["text"][rows[0] : rows[-1] + 1].combine_chunks().take(rows - rows[0]), toxic[part]
+
+    evidence = gather_evidence(parts()) if toxic.any() and not toxic.all() else None
+    release_memory()
     if not evidence or not (evidence.words or evidence.grams):
         return vars(ToxicityModel([], np.empty(0, np.uint64), {}))
 
     random = np.random.default_rng(0)
     model = _initial_model(evidence, random)
-    batches = [_Windows(model, texts[part]) for part in parts]
+    batches = [_Windows(model, texts) for texts, _ in parts()]
     spellings, firsts = _Spellings.joined([batch.spellings for batch in batches])
     optimizer = Adam(model.parameters, LEARNING_RATE, PASSES * STEPS_PER_PASS)
     classes = np.flatnonzero(toxic), np.flatnonzero(~toxic)
@@ -227,16 +242,17 @@ def _gradients(
     return gradients | spellings.gradients(d_table, parameters)
 
 
-def _without_near_copies(texts: pa.Array, toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Otherwise every rare word of a much copied toxic document would look like an insult."""
+def _without_near_copies(sample: pa.Table) -> np.ndarray:
+    """The rows that resemble no earlier one, or every rare word of a much copied toxic text would seem an insult."""
     seen: dict[bool, set[int]] = {True: set(), False: set()}
-    is_original = np.zeros(len(texts), bool)
-    for part in balanced_slices(byte_lengths(texts), BATCH_BYTES):
-        sketches = Similarity(shingle_words=2).sketches(texts[part])
+    toxic, originals = sample["toxic"].to_pylist(), []
+    for part in balanced_slices(byte_lengths(sample["text"]), BATCH_BYTES):
+        sketches = Similarity(shingle_words=2).sketches(sample["text"][part].combine_chunks())
         for row, halves in enumerate(sketches.field("halves").to_pylist(), part.start):
-            is_original[row] = len(seen[toxic[row]].intersection(halves)) < 2
-            seen[toxic[row]].update(halves if is_original[row] else ())
-    return texts.filter(is_original), toxic[is_original]
+            if len(seen[toxic[row]].intersection(halves)) < 2:
+                seen[toxic[row]].update(halves)
+                originals.append(row)
+    return np.array(originals, np.int64)
 
 
 def _initial_model(evidence: Evidence, random: np.random.Generator) -> ToxicityModel:
