@@ -5,4 +5,5 @@ import sys
 from pyspark import cloudpickle
 
 # Tasks carry the code that they run, so executors need the third-party packages but no copy of this one.
+# That holds as long as such code calls nothing in the rest of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

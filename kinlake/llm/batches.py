@@ -13,10 +13,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from kinlake.llm.documents import text_or_empty
-from kinlake.runtime import set_unless_chosen
 
 BATCH_BYTES = 1 << 20
-ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "3800k"}
+SENT_BYTES_SETTING, SENT_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3800k"
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -37,7 +36,8 @@ def text_function(
         return pa.concat_arrays(results)
 
     def call(*columns: Column | str) -> Column:
-        set_unless_chosen(SparkSession.active(), ARROW_SETTINGS)
+        settings = SparkSession.active().conf
+        settings.set(SENT_BYTES_SETTING, settings.get(SENT_BYTES_SETTING, SENT_BYTES))
         readable = [F.make_valid_utf8(text_or_empty(column)) for column in columns[:texts]]
         return F.arrow_udf(apply, return_type)(*readable, *columns[texts:])
 
