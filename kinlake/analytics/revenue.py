@@ -1,6 +1,6 @@
 """Revenue and purchase patterns from the cleaned purchases."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinlake.functions.numbers import floor_div, money, sum_or_zero
@@ -18,10 +18,14 @@ def booked_purchases(purchases: DataFrame) -> DataFrame:
     return require_columns(purchases, "purchase_time").fillna(UNKNOWN_CURRENCY, ["currency"])
 
 
-def distinct_purchases(purchases: DataFrame) -> DataFrame:
-    """One row per user and purchase id, so that retries count once: the earliest, then the cheapest."""
+def distinct_purchases(purchases: DataFrame, *extra: Column) -> DataFrame:
+    """One row per user and purchase id, so that retries count once: the earliest, then the cheapest.
+
+    Any ``extra`` aggregates are taken over all its attempts.
+    """
     description = ("purchase_time", "amount", "currency")
-    return first_per_key(booked_purchases(purchases).select(*PURCHASE_KEY, *description), PURCHASE_KEY, description)
+    attempts = booked_purchases(purchases).select(*PURCHASE_KEY, *description)
+    return first_per_key(attempts, PURCHASE_KEY, description, *extra)
 
 
 def revenue_by_product_and_currency(purchases: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from kinlake.operators.rows import require_columns, union_all
 from kinlake.records.upserts import WRITE_ORDER
 from kinlake.records.validation import MESSAGE, valid_records, validate
 from kinlake.silver import cleaning
-from kinlake.streaming.sinks import LiveTable, Target, append_files, keep_latest, keep_summary
+from kinlake.streaming.sinks import ARRIVALS, LiveTable, Target, append_files, keep_latest, keep_summary
 
 # Most of a micro-batch falls on one date, so a date gets one writing task for this many cores.
 CORES_PER_DATE_WRITER = 8
@@ -100,7 +100,7 @@ def unread_counts(marks: DataFrame, target: Target) -> LiveTable:
         )
 
     return keep_summary(
-        last_per_key(status_changes(marks), NOTIFICATION_KEY, ["updated_at", "id"]),
+        last_per_key(status_changes(marks), NOTIFICATION_KEY, ["updated_at", "id"], F.count("*").alias(ARRIVALS)),
         NOTIFICATION_KEY,
         target,
         "unread_counts",
@@ -129,7 +129,7 @@ def hourly_revenue(purchases: DataFrame, target: Target) -> LiveTable:
         return bookings.groupBy("hour_start", "currency").agg(*totals)
 
     ledger = keep_summary(
-        distinct_purchases(cleaning.clean_purchases(purchases)),
+        distinct_purchases(cleaning.clean_purchases(purchases), F.count("*").alias(ARRIVALS)),
         PURCHASE_KEY,
         target,
         "hourly_revenue",

@@ -29,6 +29,8 @@ KEPT_VERSIONS = 60
 # Up to this many changed keys are looked up in the files' page indexes. More are found by a scan.
 LOOKUP_KEYS = 400
 
+ARRIVALS = "arrivals"
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -98,7 +100,8 @@ def keep_summary(
 
     The latest row per key is stored as ``<name>_detail``. Each changed row books an ``entry`` in the table
     ``name``, and the row that it replaces books its ``reversal`` where one is needed; ``combine`` adds
-    bookings up. The summary is thus corrected, never recomputed.
+    bookings up. The summary is thus corrected, never recomputed. With a reversal, the updates must count each
+    key's ``arrivals``: a key that has arrived only once replaces nothing and is not looked up.
     """
     detail = _KeyedTable(updates, keys, f"{target.folder}/{name}_detail")
     columns = dict(combine(entry(detail.read())).dtypes)
@@ -108,7 +111,8 @@ def keep_summary(
         changed = detail.update(batch, batch_id)
         bookings = entry(changed)
         if reversal:
-            bookings = bookings.unionByName(reversal(detail.replaced_by(changed, batch_id)))
+            replaced = detail.replaced_by(changed.where(F.col(ARRIVALS) > 1), batch_id)
+            bookings = bookings.unionByName(reversal(replaced))
         summary.append(combine(bookings), batch_id)
         _tidy(summary)
 
