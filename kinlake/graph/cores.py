@@ -13,8 +13,8 @@ from kinlake.operators.joins import skew_join
 from kinlake.runtime import materialize, shuffle_tasks
 
 BLOCK_EDGES = 200_000
-PLAIN_ROUNDS = 2
-MERGES_PER_ROUND = 3
+PLAIN_PASSES = 2
+MERGES_PER_PASS = 3
 
 
 def dense_rings(edges: DataFrame, min_partners: int = 4) -> DataFrame:
@@ -27,9 +27,9 @@ def dense_rings(edges: DataFrame, min_partners: int = 4) -> DataFrame:
 def core_edges(edges: DataFrame, min_degree: int, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """The largest subgraph in which every node has ``min_degree`` edges.
 
-    The first rounds peel one layer each, which removes most of a social graph. What still unravels then is a
+    The first passes peel one layer each, which removes most of a social graph. What still unravels then is a
     cascade, and may be long. Neighbouring nodes are therefore merged into growing blocks of at most
-    ``block_edges``, and a task follows the cascade through a whole block in one round.
+    ``block_edges``, and a task follows the cascade through a whole block in one pass.
     """
     blocks = None
     for step in count():
@@ -38,11 +38,11 @@ def core_edges(edges: DataFrame, min_degree: int, block_edges: int = BLOCK_EDGES
         doomed = nodes.where(F.col("degree") < min_degree).select("id")
         if doomed.isEmpty():
             return edges
-        if step >= PLAIN_ROUNDS:
+        if step >= PLAIN_PASSES:
             alone = nodes.withColumn("label", F.col("id"))
             blocks = alone if blocks is None else nodes.join(blocks.drop("degree"), "id")
-            for merge in range(MERGES_PER_ROUND):
-                blocks = materialize(_merged(blocks, edges, step * MERGES_PER_ROUND + merge, block_edges))
+            for merge in range(MERGES_PER_PASS):
+                blocks = materialize(_merged(blocks, edges, step * MERGES_PER_PASS + merge, block_edges))
             doomed = materialize(doomed.union(_peeled_within_blocks(edges, blocks, min_degree, block_edges)))
         edges = without_nodes(edges, doomed)
 

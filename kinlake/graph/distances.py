@@ -56,9 +56,9 @@ def distances_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """
     routes, stride = both_ways(edges).withColumns({"length": F.lit(1), "via": F.col("src")}), 1
     start = sources.select("id", F.lit(0).alias("hops"), F.lit(None).cast("bigint").alias("via"))
-    finished, layers, next_review = [], [_Layer.stored(start, depth=0)], 0
+    finished, layers, next_clearing = [], [_Layer.stored(start, depth=0)], 0
     while (last := layers[-1]).frontier_size:
-        if last.depth >= next_review and last.frontier_size * DWINDLE_FACTOR < sum(layer.size for layer in layers):
+        if last.depth >= next_clearing and last.frontier_size * DWINDLE_FACTOR < sum(layer.size for layer in layers):
             behind = union_all(layer.nodes for layer in layers).where(F.col("hops") < last.depth)
             routes, layers = materialize(without_nodes(routes, behind)), [last.frontier()]
             if not finished:
@@ -67,7 +67,7 @@ def distances_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
             if _doubling_cost(routes, stride) <= min(PAIRS_PER_HOP * last.depth, MOST_PAIRS):
                 routes, stride = materialize(_doubled(routes, stride)), 2 * stride
             else:
-                next_review = 2 * last.depth
+                next_clearing = 2 * last.depth
         layers.append(_Layer.stored(_advance(routes, layers[-2:]), last.depth + stride))
     return union_all([*finished, *(layer.nodes for layer in layers)]).toDF("user_id", "hops", "via_user_id")
 

@@ -37,6 +37,12 @@ def test_a_day_from_the_sources_to_the_analysts_reports(spark, run, awkward_dir,
         assert_matches_definition(spark.read.parquet(str(tmp_path / name)), awkward_dir, name)
 
 
+def test_a_folder_of_uploads_is_ingested(run, tmp_path):
+    (tmp_path / "uploads").mkdir()
+    (tmp_path / "uploads" / ".hidden").touch()
+    assert ".hidden" in run("ingest-folder", "--data", tmp_path / "uploads", "--store", tmp_path / "store")
+
+
 def test_a_query_takes_its_dates_from_the_command_line(spark, run, awkward_dir, tmp_path):
     run("query", "activity_since", "--data", awkward_dir, "--set", "first=2024-01-31", "--output", tmp_path / "out")
     assert set(rows_of(spark.read.parquet(f"{tmp_path}/out").select("date"))) == {(date(2024, 1, 31),)}

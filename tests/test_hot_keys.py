@@ -112,9 +112,9 @@ def test_thousands_of_hubs_around_two_giants_share_one_ranking(numbers):
     }
 
 
-def test_a_long_strip_unravels_in_a_few_rounds(spark, monkeypatch):
-    rounds, clique = count_calls(monkeypatch, cores, "without_nodes"), list(combinations(range(5), 2))
+def test_a_long_strip_unravels_in_a_few_passes(spark, monkeypatch):
+    passes, clique = count_calls(monkeypatch, cores, "without_nodes"), list(combinations(range(5), 2))
     strip = [(node, node + step) for node in range(4, 2004) for step in (1, 2)]
     rings = cores.dense_rings(frame(spark, "src bigint, dst bigint", clique + strip))
     assert sorted(rows_of(rings)) == [(node, 0, 5, 4) for node in range(5)]
-    assert len(rounds) <= 8
+    assert len(passes) <= 8
