@@ -22,7 +22,7 @@ from kinlake.llm.learning import Adam, Parameters, fit_on_sample, softmax
 from kinlake.llm.personal_patterns import PATTERN_KINDS, Span, pattern_spans
 
 SAMPLE_ROWS, SAMPLE_BYTES = 16_000, 4 << 20
-TRAINING_STEPS, CROP, CROPS_PER_STEP, LEARNING_RATE, LOCAL_LOSS = 1400, 64, 48, 0.08, 0.3
+TRAINING_STEPS, CROP, CROPS_PER_STEP, LEARNING_RATE, LOCAL_LOSS = 1400, 64, 48, 0.05, 0.3
 
 CORE, MARGIN = 320, 32
 WINDOWS_AT_ONCE = 1024
@@ -80,7 +80,8 @@ def train_span_tagger(
 ) -> SpanTagger:
     """Fit the tagger to at most ``max_rows`` and ``max_bytes`` of ``text`` with its ``spans`` (kind, start, end).
 
-    Rows without a text and spans with a null are ignored. A tagger that has seen no span finds none.
+    Rows without a text, spans with a null and spans longer than a ``CROP`` are ignored.
+    A tagger that has seen no span finds none.
     """
     examples = labelled.select("text", "spans").where(F.col("text") != "")
     return SpanTagger(**fit_on_sample(examples, lambda sample: _fit(sample, steps), max_rows, max_bytes))
@@ -91,9 +92,9 @@ def find_personal_data(
 ) -> DataFrame:
     """Each row's id and ``spans`` (kind, start, end, by_pattern) in code points, without a shuffle.
 
-    All spans of the patterns are reported. The tagger adds those that overlap none of them; if one is of a
-    pattern's kind, it must pass that pattern on its own. Spans are ordered by kind, the patterns' first, and
-    then by start. A null or empty text has none. Every input row gives one row, also if it is repeated or its
+    All spans of the patterns are reported. The tagger adds those that overlap none of them and cut no word; if one
+    is of a pattern's kind, it must pass that pattern on its own. Spans are ordered by kind, the patterns' first,
+    and then by start. A null or empty text has none. Every input row gives one row, also if it is repeated or its
     id is null; other columns are ignored.
     """
     alphabet = _alphabet()
@@ -130,12 +131,18 @@ def _reconcile(text: str, tagged: list[Span]) -> list[tuple[str, int, int, bool]
     starts, reach = [span.start for span in certain], [0, *accumulate((span.end for span in certain), max)]
     spans = [(*span, True) for span in certain]
     for kind, start, end in tagged:
-        is_new = reach[bisect_left(starts, end)] <= start
+        is_new = reach[bisect_left(starts, end)] <= start and _stands_alone(text, start, end)
         if is_new and (kind not in PATTERN_KINDS or (kind, 0, end - start) in pattern_spans(text[start:end])):
             spans.append((kind, start, end, False))
     return sorted(spans, key=lambda span: ((*PATTERN_KINDS, span[0]).index(span[0]), span))
 
 
+def _stands_alone(text: str, start: int, end: int) -> bool:
+    neighbours = text[max(start - 1, 0) : start] + text[end : end + 1]
+    touches_word = any(other.islower() or other.isupper() or other.isdigit() for other in neighbours)
+    return not (touches_word or text[start].isspace() or text[end - 1].isspace())
+
+
 def _alphabet() -> np.ndarray:
     """The symbol of each code point: ASCII stands for itself, all digits are alike, the rest fall into classes."""
 
@@ -179,12 +186,20 @@ def _fit(sample: pa.Table, steps: int) -> dict[str, Any]:
         parameters["symbols"][first : first + 26] += parameters["symbols"][other]
     optimizer, one_hot = Adam(parameters, LEARNING_RATE, steps), np.eye(len(kinds) + 1, dtype=np.float32)
     for _ in range(steps):
-        crops = random.integers(firsts[-1], size=CROPS_PER_STEP) + np.arange(CROP)[:, None]
-        network = LstmPass(parameters, symbols[crops], learning=True)
-        d_emissions, d_transitions = crf_gradients(network.emissions, parameters["transitions"], tags[crops])
+        seen, wanted = _crops(symbols, tags, random.integers(firsts[-1], size=CROPS_PER_STEP))
+        network = LstmPass(parameters, seen, learning=True)
+        d_emissions, d_transitions = crf_gradients(network.emissions, parameters["transitions"], wanted)
         # A second loss on each character alone keeps the network from leaning on the transitions.
-        d_emissions += LOCAL_LOSS * (softmax(network.emissions, axis=1) - one_hot[tags[crops]].mT)
+        d_emissions += LOCAL_LOSS * (softmax(network.emissions, axis=1) - one_hot[wanted].mT)
         gradients = network.gradients(d_emissions) | {"transitions": d_transitions}
         optimizer.step({name: gradient / CROPS_PER_STEP for name, gradient in gradients.items()})
     longest = [max(int(end - start) for own, start, end in spans if own == kind) for kind in kinds]
     return {"kinds": kinds, "longest": longest, "parameters": parameters}
+
+
+def _crops(symbols: np.ndarray, tags: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols and tags from each start on. A span that the crop cuts is blanked, as its part would mislead."""
+    positions = starts + np.arange(CROP)[:, None]
+    in_span = tags[positions] > 0
+    is_cut = np.logical_and.accumulate(in_span) | np.logical_and.accumulate(in_span[::-1])[::-1]
+    return np.where(is_cut, PADDING, symbols[positions]), np.where(is_cut, 0, tags[positions])
