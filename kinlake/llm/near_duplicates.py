@@ -183,8 +183,8 @@ def _with_several_labels(rows: DataFrame, column: str) -> DataFrame:
 def _thin_crowded_buckets(members: DataFrame, texts: DataFrame, similarity: Similarity, tile_nodes: int) -> DataFrame:
     """From buckets of more groups than a tile holds, remove the nodes that cannot be linked with another group.
 
-    Such a link needs the threshold's share of a node's shingles to occur under other labels. This clears out, in
-    linear work, the crowds that have a long passage in common and little else.
+    Two groups have in common only shingles that occur under several labels, while the other shingles of both nodes
+    enlarge the union. This clears out, in linear work, crowds that share a passage or template but differ too much.
     """
     groups = members.groupBy("bucket").agg(F.count_distinct("label").alias("groups"))
     crowded = materialize(groups.where(F.col("groups") > tile_nodes).select("bucket"))
@@ -200,9 +200,11 @@ def _thin_crowded_buckets(members: DataFrame, texts: DataFrame, similarity: Simi
     shingle = F.explode(text_function(shingle_lists, "array<long>")("text"))
     shingles = nodes.select("id", "label", "size", shingle.alias("shingle"))
     shared = skew_join(shingles, _with_several_labels(shingles, "shingle"), "shingle").groupBy("id", "size").count()
-    able = shared.where(100 * F.col("count") >= similarity.percent * F.col("size"))
-    elsewhere = skew_join(members, crowded, "bucket", "left_anti")
-    return materialize(elsewhere.unionByName(crowd.join(able, "id", "left_semi")))
+    able = materialize(crowd.join(shared.where(100 * F.col("count") >= similarity.percent * F.col("size")), "id"))
+    purest = able.groupBy("bucket").agg(F.min(F.col("size") - F.col("count")).alias("least_unshared"))
+    least_union = F.col("size") + F.col("least_unshared")
+    able = skew_join(able, purest, "bucket").where(100 * F.col("count") >= similarity.percent * least_union)
+    return skew_join(members, crowded, "bucket", "left_anti").unionByName(able.select(*members.columns))
 
 
 def _best_partners(members: DataFrame, similarity: Similarity, tile_nodes: int, wanted: int) -> DataFrame:

@@ -4,12 +4,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from kinlake.llm import queries
+from kinlake.llm import near_duplicates, queries
 from kinlake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from kinlake.llm.shingles import Similarity
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, all_pairs_groups, documents, prose, with_clashing_columns
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, count_calls, frame, rows_of
 
 
 def edited(text, edits, random):
@@ -38,6 +39,17 @@ def test_hard_groups_match_the_comparison_of_all_pairs(spark):
     assert_same_rows(rows_of(groups), all_pairs_groups(texts, 3, 85))
 
 
+def test_crowds_of_a_third_each_are_settled_without_searching_their_pairs(spark, monkeypatch):
+    """Exact copies, near copies, and pages of one template that are just too different to be linked."""
+    searches, kind = count_calls(monkeypatch, near_duplicates, "_best_partners"), F.col("id") % 3
+    own_words = F.transform(F.sequence(F.lit(1), F.lit(8)), lambda place: F.concat_ws("-", "id", place))
+    ending = F.slice(own_words, 1, F.lit([0, 1, 8])[kind])
+    text = F.concat_ws(" ", F.lit([prose(seed, 54) for seed in range(3)])[kind], ending)
+    groups = near_duplicate_groups(spark.range(18_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert dict(rows_of(groups.select("doc_id", "component_id"))) == {n: (0, 1, n)[n % 3] for n in range(18_000)}
+    assert not searches
+
+
 def test_the_sample_corpus_matches_the_comparison_of_all_pairs(spark, sample_dir):
     texts = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     assert_same_rows(rows_of(queries.near_duplicate_documents(spark, sample_dir)), all_pairs_groups(texts, 3, 85))
