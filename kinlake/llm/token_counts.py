@@ -7,7 +7,8 @@ lengths are kept.
 
 import json
 import os
-from functools import reduce
+from collections.abc import Callable, Sized
+from functools import partial, reduce
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -103,12 +104,15 @@ class JsonEncoder:
         works_word_by_word = (
             all(step in LOCAL_NORMALIZERS for step in normalizers)
             and (splitters[0].get("use_regex", False) or splitters[0] == WORD_SPLITTER)
-            and all(step["type"] in ("Split", "ByteLevel") and not step.get("add_prefix_space") for step in splitters)
+            and all(step["type"] == "ByteLevel" for step in splitters[1:])
+            and not any(step.get("add_prefix_space") for step in splitters)
             and not any(token["lstrip"] or token["rstrip"] or set(token["content"]) & set(WORD_ENDS) for token in added)
         )
         self.cut_before = WORD_ENDS if works_word_by_word else ""
         self._drops_spaces = splitters[0] == WORD_SPLITTER
         self._drops_case = LOWERCASE in normalizers and not any(token["content"].isalpha() for token in added)
+        is_plain = works_word_by_word and self._drops_spaces and self._drops_case
+        self._bare = Tokenizer(self._tokenizer.model) if is_plain else self._tokenizer
 
     def simplest(self, pieces: pa.Array) -> pa.Array:
         """The pieces without the leading space and the capitals that this tokenizer ignores, so that more are equal."""
@@ -116,9 +120,17 @@ class JsonEncoder:
             pieces = pc.ascii_ltrim(pieces, " \n")
         return pc.if_else(pc.utf8_is_alpha(pieces), pc.ascii_lower(pieces), pieces) if self._drops_case else pieces
 
-    def lengths(self, pieces: list[str], opening: bool) -> list[int]:
-        """The tokens of each piece, which are the same at the opening of a text as inside it."""
-        return [len(tokens) for tokens in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    def lengths(self, pieces: pa.Array, opening: bool) -> np.ndarray:
+        """The tokens of each piece, which are the same at the opening of a text as inside it.
+
+        Where the steps before the model cannot change a word of a-z, such words skip them.
+        """
+        is_word = pc.match_substring_regex(pieces, r"\A[a-z]+\z").to_numpy(zero_copy_only=False)
+        lengths = np.empty(len(pieces), np.int64)
+        for tokenizer, chosen in ((self._bare, is_word), (self._tokenizer, ~is_word)):
+            encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+            lengths[chosen] = batch_lengths(pieces.filter(chosen), encode)
+        return lengths
 
 
 class SentencePieceEncoder:
@@ -133,12 +145,14 @@ class SentencePieceEncoder:
         """The pieces as they are, since spaces and capitals count."""
         return pieces
 
-    def lengths(self, pieces: list[str], opening: bool) -> list[int]:
+    def lengths(self, pieces: pa.Array, opening: bool) -> np.ndarray:
         """The tokens of each piece. The model marks the opening of a text, so inner pieces follow a lead word."""
         lead = "" if opening else "a"
-        lead_tokens = len(self._model.encode(lead))
-        encoded = self._model.encode([lead + piece for piece in pieces], num_threads=1)
-        return [len(tokens) - lead_tokens for tokens in encoded]
+
+        def encode(batch: list[str]) -> list[list[int]]:
+            return self._model.encode([lead + piece for piece in batch], num_threads=1)
+
+        return batch_lengths(pieces, encode) - len(self._model.encode(lead))
 
 
 ENCODERS = {".json": JsonEncoder, ".model": SentencePieceEncoder}
@@ -163,7 +177,7 @@ class TokenCounter:
         pieces, opening = from_utf8_bytes(data, bounds), opens_text[bounds[:-1]]
 
         lengths = np.empty(len(pieces), np.int64)
-        lengths[opening] = self._encode(pieces.filter(opening), opening=True)
+        lengths[opening] = self._encoder.lengths(pieces.filter(opening), opening=True)
         inner = pieces.filter(~opening).dictionary_encode()
         simplest = self._encoder.simplest(inner.dictionary).dictionary_encode()
         lengths[~opening] = self._recall(simplest.dictionary)[simplest.indices.to_numpy()][inner.indices.to_numpy()]
@@ -179,17 +193,19 @@ class TokenCounter:
         slots = reduce(mix_in, keys.T, 0) >> (64 - MEMO_SLOT_BITS)
 
         lengths, unseen = self._lengths[slots].astype(np.int64), (self._keys[slots] != keys).any(axis=1)
-        lengths[unseen] = self._encode(pieces.filter(unseen), opening=False)
+        lengths[unseen] = self._encoder.lengths(pieces.filter(unseen), opening=False)
         short = np.flatnonzero(unseen & (sizes < MEMO_KEY_BYTES))
         slots, first = np.unique(slots[short], return_index=True)
         self._keys[slots], self._lengths[slots] = keys[short[first]], lengths[short[first]]
         return lengths
 
-    def _encode(self, pieces: pa.Array, opening: bool) -> np.ndarray:
-        strings, lengths = pieces.to_numpy(zero_copy_only=False).tolist(), np.empty(len(pieces), np.int64)
-        for part in balanced_slices(byte_lengths(pieces), ENCODE_BYTES):
-            lengths[part] = self._encoder.lengths(strings[part], opening)
-        return lengths
+
+def batch_lengths(pieces: pa.Array, encode: Callable[[list[str]], list[Sized]]) -> np.ndarray:
+    """Encode the pieces in batches of equal bytes and keep only their lengths."""
+    strings, lengths = pieces.to_numpy(zero_copy_only=False).tolist(), np.empty(len(pieces), np.int64)
+    for part in balanced_slices(byte_lengths(pieces), ENCODE_BYTES):
+        lengths[part] = list(map(len, encode(strings[part])))
+    return lengths
 
 
 def safe_boundaries(data: np.ndarray, cut_before: str) -> np.ndarray:
