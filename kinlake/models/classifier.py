@@ -13,6 +13,15 @@ from kinlake.runtime import checkpoint
 # hides that noise, so the same examples give the same probabilities.
 WEIGHT_DECIMALS = 6
 
+# Solvers end by their tolerance. This bound only keeps one that cannot converge from running for ever.
+MAX_ITERATIONS = 1000
+
+
+def require_convergence(iterations: int) -> None:
+    """Fail if a solver was stopped by the bound instead of converging."""
+    if iterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"The solver did not converge in {MAX_ITERATIONS} iterations.")
+
 
 def sigmoid(log_odds: Column) -> Column:
     """The probability that belongs to the log-odds."""
@@ -35,6 +44,7 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], label: str)
     if positive in (0, total):
         return F.lit((positive + 1) / (total + 2))
 
-    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(training)
+    model = LogisticRegression(regParam=0.001, maxIter=MAX_ITERATIONS, tol=1e-4).fit(training)
+    require_convergence(model.summary.totalIterations)
     weights = [round(float(weight), WEIGHT_DECIMALS) for weight in (model.intercept, *model.coefficients)]
     return sigmoid(sum(feature * weight for feature, weight in zip([F.lit(1.0), *features], weights, strict=True)))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinlake.gold.activity import activity_per_user
+from kinlake.models.classifier import MAX_ITERATIONS, require_convergence
 from kinlake.runtime import checkpoint, run_together
 
 MEASURES = ("active_days", "sessions", "messages", "spend")
@@ -28,8 +29,10 @@ def user_segments(activity: DataFrame, segments: int = 5, restarts: int = 3) ->
         return users.withColumn("segment", F.lit(0))
 
     points = users.select(array_to_vector(F.array(*point)).alias("features"))
-    fits = [partial(KMeans(k=segments, seed=seed, maxIter=20, tol=0.01).fit, points) for seed in range(restarts)]
+    solvers = [KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=0.01) for seed in range(restarts)]
+    fits = [partial(solver.fit, points) for solver in solvers]
     best = min(run_together(users.sparkSession, fits), key=lambda model: model.summary.trainingCost)
+    require_convergence(best.summary.numIter)
 
     def distance(centre: Sequence[float]) -> Column:
         return sum((value - float(mean)) ** 2 for value, mean in zip(point, centre, strict=True))
