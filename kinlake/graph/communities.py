@@ -10,7 +10,7 @@ from kinlake.graph.components import chain_labels, merge_ends, name_groups
 from kinlake.graph.edges import both_ways, degrees, ordered_ends, with_degrees
 from kinlake.operators.joins import broadcast_if_few, skew_join
 from kinlake.operators.rows import union_all
-from kinlake.runtime import checkpoint, materialize
+from kinlake.runtime import materialize
 
 MIN_GAIN = 0.01
 
@@ -53,7 +53,7 @@ class _Level:
         labels = self.nodes.withColumn("label", F.col("id"))
         start = best = self._modularity(labels)
         while True:
-            moved = checkpoint(self.move_nodes(checkpoint(self.move_nodes(labels, upward=True)), upward=False))
+            moved = materialize(self.move_nodes(materialize(self.move_nodes(labels, upward=True)), upward=False))
             reached, before = self._modularity(moved), best
             if reached > best:
                 labels, best = moved, reached

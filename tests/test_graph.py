@@ -174,6 +174,8 @@ def test_without_a_tolerance_nodes_move_until_none_can_gain(spark):
     pairs = combinations(range(60), 2)
     edges = [(a, b) for a, b in pairs if generator.random() < (0.5 if a // 20 == b // 20 else 0.01)]
     finest, *_ = community_levels(frame(spark, EDGES, edges), min_gain=0)
+    # An estimate that compounds from sweep to sweep soon takes longer to compute than the sweeps themselves.
+    assert finest._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**6
     adjacent, label = neighbours(edges), dict(rows_of(finest.drop("degree")))
 
     def gain(node, community):
