@@ -22,7 +22,7 @@ from kinlake.llm.learning import Adam, Parameters, fit_on_sample, softmax
 from kinlake.llm.personal_patterns import PATTERN_KINDS, Span, pattern_spans
 
 SAMPLE_ROWS, SAMPLE_BYTES = 16_000, 4 << 20
-TRAINING_STEPS, CROP, CROPS_PER_STEP, LEARNING_RATE, LOCAL_LOSS = 1400, 64, 48, 0.05, 0.3
+TRAINING_STEPS, CROP, CROPS_PER_STEP, LEARNING_RATE, LOCAL_LOSS = 1400, 64, 48, 0.08, 0.3
 
 CORE, MARGIN = 320, 32
 WINDOWS_AT_ONCE = 1024
@@ -80,8 +80,7 @@ def train_span_tagger(
 ) -> SpanTagger:
     """Fit the tagger to at most ``max_rows`` and ``max_bytes`` of ``text`` with its ``spans`` (kind, start, end).
 
-    Rows without a text, spans with a null and spans longer than a ``CROP`` are ignored.
-    A tagger that has seen no span finds none.
+    Rows without a text and spans with a null are ignored. A tagger that has seen no span finds none.
     """
     examples = labelled.select("text", "spans").where(F.col("text") != "")
     return SpanTagger(**fit_on_sample(examples, lambda sample: _fit(sample, steps), max_rows, max_bytes))
@@ -186,7 +185,8 @@ def _fit(sample: pa.Table, steps: int) -> dict[str, Any]:
         parameters["symbols"][first : first + 26] += parameters["symbols"][other]
     optimizer, one_hot = Adam(parameters, LEARNING_RATE, steps), np.eye(len(kinds) + 1, dtype=np.float32)
     for _ in range(steps):
-        seen, wanted = _crops(symbols, tags, random.integers(firsts[-1], size=CROPS_PER_STEP))
+        crops = random.integers(firsts[-1], size=CROPS_PER_STEP) + np.arange(CROP)[:, None]
+        seen, wanted = symbols[crops], tags[crops]
         network = LstmPass(parameters, seen, learning=True)
         d_emissions, d_transitions = crf_gradients(network.emissions, parameters["transitions"], wanted)
         # A second loss on each character alone keeps the network from leaning on the transitions.
@@ -195,11 +195,3 @@ def _fit(sample: pa.Table, steps: int) -> dict[str, Any]:
         optimizer.step({name: gradient / CROPS_PER_STEP for name, gradient in gradients.items()})
     longest = [max(int(end - start) for own, start, end in spans if own == kind) for kind in kinds]
     return {"kinds": kinds, "longest": longest, "parameters": parameters}
-
-
-def _crops(symbols: np.ndarray, tags: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols and tags from each start on. A span that the crop cuts is blanked, as its part would mislead."""
-    positions = starts + np.arange(CROP)[:, None]
-    in_span = tags[positions] > 0
-    is_cut = np.logical_and.accumulate(in_span) | np.logical_and.accumulate(in_span[::-1])[::-1]
-    return np.where(is_cut, PADDING, symbols[positions]), np.where(is_cut, 0, tags[positions])
