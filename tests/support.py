@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from kinlake import runtime
 from kinlake.functions.ids import EVENT_STORE_NAMESPACE
 from kinlake.schemas import SOURCE_TABLES, Table
 from kinlake.sql_definitions import definition
@@ -105,6 +106,18 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def stored_plans(monkeypatch):
+    """A list that receives the executed plan of every intermediate table."""
+    plans, original = [], runtime.write_and_read
+
+    def recorded(rows, folder):
+        plans.append(executed_plan(rows))
+        return original(rows, folder)
+
+    monkeypatch.setattr(runtime, "write_and_read", recorded)
+    return plans
+
+
 def scanned_rows(result):
     """Run a DataFrame of a session without adaptive execution, and count the rows that its scans produce."""
     result.collect()

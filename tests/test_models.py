@@ -1,6 +1,7 @@
 """Held-out accuracy, freedom from leakage, and behaviour on degenerate input. The fraud cases are made up."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations, pairwise
@@ -18,7 +19,18 @@ from kinlake.models.recommendations import best_groups, recommend_groups
 from kinlake.models.segments import user_segments
 from kinlake.models.similar_groups import similar_groups
 from kinlake.views import Views
-from tests.support import assert_same_rows, defined_rows, frame, rows_of, sql_rows, store_id, utc, write_tables
+from tests.support import (
+    assert_same_rows,
+    defined_rows,
+    executed_plan,
+    frame,
+    rows_of,
+    sql_rows,
+    store_id,
+    stored_plans,
+    utc,
+    write_tables,
+)
 
 MEMBERS = "user_id bigint, group_id bigint"
 
@@ -124,6 +136,17 @@ def test_a_user_in_nearly_every_group_gets_all_that_remain(spark):
     assert_full_lists(result, grouped(members), 5)
 
 
+def test_recommendations_broadcast_neither_users_nor_their_communities(spark, tmp_path, monkeypatch):
+    circles = [range(start, start + 4) for start in (0, 10)]
+    memberships = [(group, user) for circle in circles for group in circle for user in circle]
+    plans = stored_plans(monkeypatch)
+    result = queries.group_recommendations(spark, write_tables(tmp_path, {schemas.MEMBERSHIPS: memberships}))
+    plans.append(executed_plan(result))
+    joins = re.findall(r"(\w+Join)\S* \[(user_id|src|dst|label)#", "".join(plans))
+    assert set(joins) == {("SortMergeJoin", key) for key in ("user_id", "src", "dst", "label")}
+    assert_full_lists(rows_of(result), {user: set(circle[:-1]) for circle in circles for user in circle}, 10)
+
+
 def test_the_shortlists_give_the_best_of_all_groups(spark):
     generator = random.Random(3)
     members = {(generator.randrange(40), int(generator.paretovariate(0.4)) % 90) for _ in range(700)}
