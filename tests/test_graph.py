@@ -15,7 +15,7 @@ from kinlake.graph.pagerank import pagerank
 from kinlake.graph.store import GraphStore
 from kinlake.graph.suggestions import friend_suggestions
 from kinlake.schemas import RELATIONSHIPS
-from tests.support import assert_same_rows, count_calls, defined_rows, frame, rows_of, utc, write_tables
+from tests.support import assert_same_rows, count_calls, defined_rows, frame, rows_of, stored_plans, utc, write_tables
 
 EDGES = "src bigint, dst bigint"
 
@@ -169,6 +169,17 @@ def test_communities_find_planted_cliques_however_the_edges_are_stored(spark, tm
         assert_same_rows(rows_of(queries.friend_communities(spark, folder)), expected)
 
 
+def test_no_sweep_or_level_of_the_communities_is_broadcast(spark, tmp_path, monkeypatch):
+    cliques = [range(start, start + 4) for start in (0, 10)]
+    edges = [pair for clique in cliques for pair in combinations(clique, 2)] + [(0, 10)]
+    folder = write_tables(tmp_path, {RELATIONSHIPS: [(*edge, "FRIEND", None) for edge in edges]})
+    plans = stored_plans(monkeypatch)
+    result = rows_of(queries.friend_communities(spark, folder))
+    assert_same_rows(result, [(user, clique[0], 4) for clique in cliques for user in clique])
+    assert any("Join" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_without_a_tolerance_nodes_move_until_none_can_gain(spark):
     generator = random.Random(1)
     pairs = combinations(range(60), 2)
