@@ -6,7 +6,7 @@ from itertools import combinations, pairwise, permutations
 
 import pytest
 
-from kinlake.graph import distances, queries
+from kinlake.graph import communities, components, distances, queries
 from kinlake.graph.communities import community_levels
 from kinlake.graph.components import connected_components
 from kinlake.graph.cores import core_edges
@@ -14,8 +14,19 @@ from kinlake.graph.distances import distances_from
 from kinlake.graph.pagerank import pagerank
 from kinlake.graph.store import GraphStore
 from kinlake.graph.suggestions import friend_suggestions
+from kinlake.runtime import materialize
 from kinlake.schemas import RELATIONSHIPS
-from tests.support import assert_same_rows, count_calls, defined_rows, frame, rows_of, stored_plans, utc, write_tables
+from tests.support import (
+    assert_same_rows,
+    count_calls,
+    defined_rows,
+    executed_plan,
+    frame,
+    rows_of,
+    stored_plans,
+    utc,
+    write_tables,
+)
 
 EDGES = "src bigint, dst bigint"
 
@@ -180,6 +191,29 @@ def test_no_sweep_or_level_of_the_communities_is_broadcast(spark, tmp_path, monk
     assert not any("Broadcast" in plan for plan in plans)
 
 
+def test_communities_are_chained_and_named_without_a_broadcast(spark, monkeypatch):
+    divisions = [[(1, 2), (2, 2), (3, 3), (4, 4)], [(2, 3), (3, 3), (4, 4)]]
+    levels = [frame(spark, "id bigint, label bigint", division) for division in divisions]
+    monkeypatch.setattr(communities, "community_levels", lambda *_: levels)
+    monkeypatch.setattr(components, "checkpoint", materialize)
+    plans = stored_plans(monkeypatch)
+    result = communities.communities(frame(spark, EDGES, pairwise(range(1, 5))))
+    plans.append(executed_plan(result))
+    assert_same_rows(rows_of(result), [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1)])
+    assert [("Join" in plan, "Broadcast" in plan) for plan in plans] == [(True, False)] * 2
+
+
+def test_hubs_and_split_neighbour_lists_change_no_community(spark, monkeypatch):
+    cliques = [range(start, start + 4) for start in (0, 10)]
+    spokes = [(user, 20) for user in (0, 1, 2, 3, 10, 11)]
+    edges = frame(spark, EDGES, [pair for clique in cliques for pair in combinations(clique, 2)] + spokes)
+    expected = [(user, 0, 5) for user in (*cliques[0], 20)] + [(user, 10, 4) for user in cliques[1]]
+    assert_same_rows(rows_of(communities.communities(edges)), expected)
+    monkeypatch.setattr(communities, "HUB_DEGREE", 3)
+    monkeypatch.setattr(communities, "TIES_PER_ROW", 2)
+    assert_same_rows(rows_of(communities.communities(edges)), expected)
+
+
 def test_without_a_tolerance_nodes_move_until_none_can_gain(spark):
     generator = random.Random(1)
     pairs = combinations(range(60), 2)
